@@ -1,0 +1,156 @@
+"""Changes to stored partitions that can stop at any point and be run again.
+
+Spark cannot overwrite a table from a query that reads it, and replacing several partitions is not
+atomic. So a change first copies the old rows of the partitions it will replace, and notes the copy
+in a small journal file. The new rows are computed from that copy. If the change does not finish,
+the next one puts the copy back before it does anything else.
+
+A journal allows one writer at a time. Readers are not isolated: while partitions are swapped, and
+between a stop and the next change, they may see some partitions changed and others not.
+"""
+
+import copy
+import json
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import asdict
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.frames import cached, materialize
+from tallyhouse.storage import Storage
+from tallyhouse.warehouse.stores import (
+    KeyedTable,
+    Partition,
+    PartitionedTable,
+    PeriodFolder,
+    Store,
+    balanced,
+    partitions_of,
+)
+
+Transform = Callable[[DataFrame], DataFrame]
+
+_STORE_KINDS = {kind.__name__: kind for kind in (PeriodFolder, PartitionedTable, KeyedTable)}
+
+
+class Merged(NamedTuple):
+    """The partitions that a merge replaced, and their old rows, readable until the change ends."""
+
+    partitions: set[Partition]
+    before: DataFrame
+
+
+class Change:
+    """Writes that count together or not at all. Open one with `journalled` or `table_change`.
+
+    `progress` is a JSON dictionary for the job's own bookmarks, such as its finished loads. Edits
+    to it are saved by the same write that declares the change finished.
+    """
+
+    def __init__(self, spark: SparkSession, record_path: str, scratch: str):
+        self.spark = spark
+        self._storage = Storage(spark)
+        self._record_path = record_path
+        self._scratch = scratch
+        record = json.loads(self._storage.read_text(record_path) or "{}")
+        self._saved_progress = record.get("progress", {})
+        self._undo = record.get("undo", [])
+        self._is_open = self._is_retry = record.get("open", False)
+        self.progress = copy.deepcopy(self._saved_progress)
+
+    def back_up(self, store: Store, partitions: Collection[Partition]) -> DataFrame:
+        """Secure the rows of `partitions` and return them. They may be overwritten afterwards."""
+        rows = store.read(self.spark, partitions)
+        path = None if rows.isEmpty() else f"{self._scratch}/{len(self._undo)}"
+        before = materialize(rows, path) if path else rows.limit(0)
+        self._undo.append(
+            {
+                "kind": type(store).__name__,
+                "store": asdict(store),
+                "partitions": sorted(partitions),
+                "copy": path,
+            }
+        )
+        self._save(is_open=True)
+        return before
+
+    def rewrite(
+        self, store: Store, partitions: Collection[Partition], transform: Transform
+    ) -> None:
+        """Replace `partitions` with `transform` of their rows, which must stay within them."""
+        if partitions:
+            before = self.back_up(store, partitions)
+            self._replace(store, before, transform(before))
+
+    def merge(self, store: Store, rows: DataFrame, combine: Transform | None = None) -> Merged:
+        """Add `rows` to the partitions that they belong to.
+
+        `combine` folds old and new rows with equal keys into one. To delete rows, use `rewrite`.
+        """
+        with cached(rows):
+            partitions = partitions_of(store, rows)
+            before = self.back_up(store, partitions)
+            if partitions:
+                together = rows.unionByName(before)
+                store.overwrite(balanced(store, combine(together) if combine else together))
+        return Merged(partitions, before)
+
+    def append(self, table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append rows that `keys` identify, without copying or rewriting any old ones.
+
+        An append is completed rather than undone: after a stop, the same rows must be offered
+        again, and only those that are still missing are written.
+        """
+        if self._is_retry:
+            present = table.read(self.spark, partitions_of(table, rows)).select(*keys)
+            rows = rows.join(present, list(keys), "left_anti")
+        self._save(is_open=True)
+        table.append(balanced(table, rows))
+
+    def _replace(self, store: Store, old: DataFrame, new: DataFrame) -> None:
+        occupied = partitions_of(store, old)
+        emptied = occupied and occupied - partitions_of(store, new)
+        store.overwrite(balanced(store, new))
+        for partition in emptied:
+            store.clear(self.spark, partition)
+
+    def _undo_unfinished(self) -> None:
+        while self._undo:
+            entry = self._undo[-1]
+            store = _STORE_KINDS[entry["kind"]](**entry["store"])
+            now = store.read(self.spark, entry["partitions"])
+            if entry["copy"]:
+                self._replace(store, now, self.spark.read.schema(now.schema).parquet(entry["copy"]))
+            else:
+                for partition in partitions_of(store, now):
+                    store.clear(self.spark, partition)
+            self._undo.pop()
+            self._save(is_open=True)
+
+    def _finish(self) -> None:
+        if self._is_open or self.progress != self._saved_progress:
+            self._saved_progress, self._undo = self.progress, []
+            self._save(is_open=False)
+
+    def _save(self, is_open: bool) -> None:
+        self._is_open = is_open
+        record = {"open": is_open, "progress": self._saved_progress, "undo": self._undo}
+        self._storage.write_text(self._record_path, json.dumps(record))
+
+
+@contextmanager
+def journalled(spark: SparkSession, folder: str) -> Iterator[Change]:
+    """Open a change with its journal in `folder`. It counts once the block ends without error."""
+    with Storage(spark).scratch_folder(folder) as scratch:
+        change = Change(spark, f"{folder}/journal.json", scratch)
+        change._undo_unfinished()
+        yield change
+        change._finish()
+
+
+def table_change(spark: SparkSession, name: str) -> AbstractContextManager[Change]:
+    """Open a change whose journal lies in the table's own folder, hidden from its readers."""
+    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    return journalled(spark, f"{details['Location']}/_journal")
