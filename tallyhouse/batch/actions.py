@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import cached
 from tallyhouse.operators.messages import (
     LOG_ORDER,
-    RECORD_ID,
     accepted,
     decode_actions,
     rejected,
@@ -20,7 +19,7 @@ ACTION_COLUMNS = ["action_id", "user_name", "action_type", "amount", "acted_at",
 
 
 def _actions(records: DataFrame) -> DataFrame:
-    return accepted(decode_actions(records.dropDuplicates(RECORD_ID)))
+    return accepted(decode_actions(records.distinct()))
 
 
 def append_actions(records: DataFrame, table: str) -> None:
@@ -42,6 +41,6 @@ def merge_actions(records: DataFrame, table: str, dead_letters: str) -> None:
     reason = F.coalesce("reason", F.when(F.col("action_id").isNull(), "no_id"))
     decoded = decode_actions(records).withColumn("reason", reason)
     with cached(without_usable_bytes(decoded)) as checked:
-        rejected(checked).dropDuplicates(RECORD_ID).write.parquet(dead_letters, "overwrite")
+        rejected(checked).distinct().write.parquet(dead_letters, "overwrite")
         updates = latest(accepted(checked), ["action_id"], LOG_ORDER)
         merge_into(table, updates.select(*records.sparkSession.table(table).columns), "action_id")

@@ -78,7 +78,7 @@ def as_text(token: Column) -> Column:
 
 def as_integer(token: Column, data_type: T.DataType | str = "bigint") -> Column:
     """Return an unquoted JSON integer that fits `data_type`, and null for anything else."""
-    return F.when(token.rlike(_INTEGER), token.try_cast(data_type))
+    return F.when(~token.startswith(_MARK), token.try_cast(data_type))
 
 
 def json_type(token: Column) -> Column:

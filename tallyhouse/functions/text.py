@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Only space, tab, LF, VT, FF and CR separate words. Other Unicode spaces belong to them.
-_WORD = r"[^ \t\n\x0B\f\r]+"
+# In Java, \s is space, tab, LF, VT, FF and CR. Other Unicode spaces belong to words.
+_WORD = r"\S+"
 _LINE = r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"
 
 

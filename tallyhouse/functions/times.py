@@ -8,6 +8,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 # The first and last millisecond of the years 1 to 9999, counted from the epoch.
 _FIRST_MILLISECOND = -62_135_596_800_000
 _LAST_MILLISECOND = 253_402_300_799_999
@@ -27,7 +28,10 @@ def interval_start(time: Column | str, length_seconds: int) -> Column:
 
 
 def epoch_seconds(time: Column | str, step: int = 1) -> Column:
-    """Return the whole seconds from the epoch to `time`, cut down to a multiple of `step`."""
+    """Return the whole seconds from the epoch to `time`, cut down to a multiple of `step`.
+
+    A fraction of a second is cut towards the epoch.
+    """
     elapsed = F.unix_timestamp(time)
     return elapsed if step == 1 else elapsed - F.pmod(elapsed, F.lit(step))
 
@@ -45,12 +49,12 @@ def from_epoch_millis(elapsed: Column) -> Column:
 
 def microseconds(interval: Column) -> Column:
     """Return the exact length of a day-time interval in microseconds."""
-    return (interval.cast("decimal(19,6)") * 1_000_000).cast("bigint")
+    return F.call_function("div", interval, F.expr(_MICROSECOND))
 
 
 def from_instant(instant: Column | str) -> Column:
     """Turn a TIMESTAMP, as Spark's sources deliver it, into the UTC time."""
-    return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+    return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr(_MICROSECOND)
 
 
 def to_instant(time: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import epoch_seconds, seconds
+from tallyhouse.functions.times import interval_start, seconds
 
 
 def _fold(spans: DataFrame, key: str, group: Column, sums: Sequence[str]) -> DataFrame:
@@ -30,7 +30,7 @@ def short_spans(
     the windows of `join_spans` safe for very busy keys.
     """
     points = events.withColumns({"first_at": F.col(time), "last_at": F.col(time)})
-    return _fold(points, key, epoch_seconds(time, gap_seconds), sums)
+    return _fold(points, key, interval_start(time, gap_seconds), sums)
 
 
 def join_spans(spans: DataFrame, key: str, gap_seconds: int, sums: Sequence[str] = ()) -> DataFrame:

@@ -64,9 +64,9 @@ def user_versions(records: DataFrame) -> DataFrame:
     the next deletion or version. Each user's log is handled minute by minute, so a user with a
     large part of all changes is still spread over many tasks.
     """
-    # Copies of a record are dropped before it is parsed, and the parsed changes are read four times.
+    # Written out, because the block windows read their input more than once.
     changes = materialize(
-        decode_user_changes(records.dropDuplicates(["partition_no", "offset_no"]))
+        decode_user_changes(records.distinct())
         .where(F.col("reason").isNull())
         .select("user_name", *LOG_ORDER, "sex", "age", "is_deletion")
     )

@@ -55,5 +55,5 @@ def resume_consumer(
             step.write(taken.select(*RECORD_COLUMNS), output)
             commit(step, taken)
 
-    query = start_record_steps(records.select(*RECORD_COLUMNS), handle, options)
+    query = start_record_steps(records, handle, options)
     return RunningJob(lambda: read_steps(spark, output, RECORDS), query)

@@ -32,7 +32,6 @@ from tallyhouse.streaming.steps import (
     start_query,
     start_steps,
 )
-from tallyhouse.warehouse.stores import balanced, partitions_of
 
 BATCH_COUNTS = "batch_start timestamp_ntz, batch_end timestamp_ntz, line string, n bigint"
 WINDOW_COUNTS = "window_start timestamp_ntz, window_end timestamp_ntz, line string, n bigint"
@@ -224,9 +223,9 @@ def publish_line_counts(
         batch_end = (F.col("batch_start") + seconds(batch_seconds)).alias("logged_at")
         counts = count_per_batch(step.rows, batch_seconds).select(batch_end, "line", "n")
         with cached(counts):
-            periods = partitions_of(messages, counts)
+            periods = messages.partitions_of(counts)
             before = step.change.back_up(messages, periods)
-            messages.overwrite(balanced(messages, encode(add_counts(counts.union(decode(before))))))
+            messages.overwrite(encode(add_counts(counts.union(decode(before)))))
         if send:
             send(messages.read(step.spark, periods).subtract(before))
 

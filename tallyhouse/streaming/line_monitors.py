@@ -20,7 +20,6 @@ from tallyhouse.operators.line_counts import (
 from tallyhouse.operators.sketches import estimate_with_total, merge_sketches, sketch_distinct
 from tallyhouse.operators.spans import join_spans, short_spans
 from tallyhouse.streaming.steps import RunningJob, Step, StreamOptions, start_steps
-from tallyhouse.warehouse.stores import partitions_of
 
 _COUNTS = "batch_start timestamp_ntz, line string, n bigint"
 RUNNING_TOTALS = f"{_COUNTS}, running_n bigint, is_new boolean"
@@ -55,7 +54,7 @@ def keep_running_totals(
 
         with cached(add_counts(step.rows)) as counts:
             new = counts.where(~is_total)
-            periods = totals.onward(step.spark, partitions_of(totals, new))
+            periods = totals.onward(step.spark, totals.partitions_of(new))
             step.change.rewrite(totals, periods, restated)
 
     query = start_steps(arrivals_and_totals, handle, options, "update")
@@ -124,7 +123,7 @@ def report_silences(
 
         with cached(short_spans(step.rows, "conn_id", "received_at", silence_seconds)) as new:
             starts = new.select(F.col("first_at").alias("resumed_at"))
-            periods = activity.onward(step.spark, partitions_of(activity, starts))
+            periods = activity.onward(step.spark, activity.partitions_of(starts))
             periods.add(activity.OPEN_ENDED)
             step.change.rewrite(activity, periods, extended)
 

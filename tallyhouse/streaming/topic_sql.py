@@ -9,7 +9,7 @@ from tallyhouse.operators.line_counts import BATCH_SECONDS
 from tallyhouse.operators.messages import accepted, decode_values, of_topic
 from tallyhouse.sources.datasets import stream_parquet
 from tallyhouse.storage import Storage
-from tallyhouse.streaming.records import start_decoded_steps
+from tallyhouse.streaming.records import start_decoded_steps, start_record_steps
 from tallyhouse.streaming.steps import RunningJob, Step, StreamOptions, read_steps, start_steps
 
 
@@ -95,7 +95,6 @@ def answer_sql_per_batch(
     value_schema: str,
     sql: str,
     output: str,
-    dead_letters: str,
     options: StreamOptions,
     batch_seconds: int = BATCH_SECONDS,
 ) -> RunningJob:
@@ -108,16 +107,16 @@ def answer_sql_per_batch(
 
     def decode(rows: DataFrame) -> DataFrame:
         batch_start = interval_start(F.col("logged_at"), batch_seconds)
-        return decode_values(rows, value_schema).withColumn("batch_start", batch_start)
+        return accepted(decode_values(rows, value_schema)).withColumn("batch_start", batch_start)
 
-    messages = options.state_folder("messages", schema_text(accepted(decode(records))), "batch_start")
+    messages = options.state_folder("messages", schema_text(decode(records)), "batch_start")
     answer_schema = schema_text(_answer_each_batch(empty_frame(spark, messages.schema), sql))
     answers = options.output_folder(output, answer_schema, "batch_start")
 
     def handle(step: Step) -> None:
-        periods = step.change.merge(messages, step.rows).partitions
+        periods = step.change.merge(messages, decode(step.rows)).partitions
         answered = _answer_each_batch(messages.read(step.spark, periods), sql)
         step.change.rewrite(answers, periods, lambda _: answered)
 
-    query = start_decoded_steps(of_topic(records, topic), decode, handle, dead_letters, options)
+    query = start_record_steps(of_topic(records, topic), handle, options)
     return RunningJob(lambda: answers.read(spark), query)

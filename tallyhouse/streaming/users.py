@@ -54,13 +54,13 @@ def apply_user_changes(
     """
     spark = records.sparkSession
     users = KeyedTable.open(spark, table, USERS_FROM_TOPIC, "user_name")
-    changes = decode_user_changes(records)
-    last_changes = latest(accepted(changes).drop("topic"), ["user_name"], LOG_ORDER)
+    changes = accepted(decode_user_changes(records)).drop("topic")
+    last_changes = latest(changes, ["user_name"], LOG_ORDER)
 
     def handle(step: Step) -> None:
         last = step.rows.withColumnRenamed("logged_at", "changed_at")
         apply_changes(step.change, users, last, deleted=F.col("is_deletion"))
 
     applying = start_steps(last_changes, handle, options.part("changes"), "update")
-    rejecting = keep_dead_letters(changes, dead_letters, options.part("dead_letters"))
+    rejecting = keep_dead_letters(records, decode_user_changes, dead_letters, options.part("faults"))
     return RunningJob(lambda: users.read(spark), applying, *rejecting.queries)

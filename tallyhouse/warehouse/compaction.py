@@ -32,29 +32,24 @@ def compact_table(spark: SparkSession, name: str, target_bytes: int = TARGET_FIL
     """
     table = PartitionedTable.named(spark, name)
     n_files, file_bytes = F.col("n_files"), F.col("file_bytes")
+    place = F.struct(*map(quoted, table.columns))
     with (
         table_change(spark, name) as change,
         Storage(spark).scratch_folder(shared_folder(spark)) as scratch,
     ):
-        fragmented = file_census(spark, name).where(
-            (n_files > 1) & (file_bytes < n_files * (target_bytes / 2))
-        )
         goals = materialize(
-            fragmented.select(
-                table.partition().alias("_partition"),
-                F.ceil(file_bytes / target_bytes).alias("_n_files"),
-            ),
+            file_census(spark, name)
+            .where((n_files > 1) & (file_bytes < n_files * (target_bytes / 2)))
+            .withColumn("_n_files", F.ceil(file_bytes / target_bytes)),
             scratch,
         )
-        files_per_partition = dict(goals.collect())
+        files_per_partition = dict(goals.select(table.partition(), "_n_files").collect())
         if not files_per_partition:
             return
         rows = change.back_up(table, files_per_partition).withColumns(
-            {"_partition": table.partition(), "_row": F.monotonically_increasing_id()}
+            {"_place": place, "_row": F.monotonically_increasing_id()}
         )
         file_no = F.pmod(F.xxhash64("_row"), F.col("_n_files"))
-        table.overwrite(
-            lookup(rows, goals, ["_partition"])
-            .repartition(sum(files_per_partition.values()), "_partition", file_no)
-            .drop("_partition", "_row", "_n_files")
-        )
+        arranged = lookup(rows, goals.select(place.alias("_place"), "_n_files"), ["_place"])
+        arranged = arranged.repartition(sum(files_per_partition.values()), "_place", file_no)
+        table.insert(arranged.drop("_place", "_row", "_n_files"), overwrite=True)

@@ -26,8 +26,7 @@ from tallyhouse.warehouse.stores import (
     PartitionedTable,
     PeriodFolder,
     Store,
-    balanced,
-    partitions_of,
+    table_details,
 )
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -90,11 +89,11 @@ class Change:
         `combine` folds old and new rows with equal keys into one. To delete rows, use `rewrite`.
         """
         with cached(rows):
-            partitions = partitions_of(store, rows)
+            partitions = store.partitions_of(rows)
             before = self.back_up(store, partitions)
             if partitions:
                 together = rows.unionByName(before)
-                store.overwrite(balanced(store, combine(together) if combine else together))
+                store.overwrite(combine(together) if combine else together)
         return Merged(partitions, before)
 
     def append(self, table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -104,15 +103,15 @@ class Change:
         again, and only those that are still missing are written.
         """
         if self._is_retry:
-            present = table.read(self.spark, partitions_of(table, rows)).select(*keys)
+            present = table.read(self.spark, table.partitions_of(rows)).select(*keys)
             rows = rows.join(present, list(keys), "left_anti")
         self._save(is_open=True)
-        table.append(balanced(table, rows))
+        table.append(rows)
 
     def _replace(self, store: Store, old: DataFrame, new: DataFrame) -> None:
-        occupied = partitions_of(store, old)
-        emptied = occupied and occupied - partitions_of(store, new)
-        store.overwrite(balanced(store, new))
+        occupied = store.partitions_of(old)
+        emptied = occupied and occupied - store.partitions_of(new)
+        store.overwrite(new)
         for partition in emptied:
             store.clear(self.spark, partition)
 
@@ -124,7 +123,7 @@ class Change:
             if entry["copy"]:
                 self._replace(store, now, self.spark.read.schema(now.schema).parquet(entry["copy"]))
             else:
-                for partition in partitions_of(store, now):
+                for partition in store.partitions_of(now):
                     store.clear(self.spark, partition)
             self._undo.pop()
             self._save(is_open=True)
@@ -152,5 +151,4 @@ def journalled(spark: SparkSession, folder: str) -> Iterator[Change]:
 
 def table_change(spark: SparkSession, name: str) -> AbstractContextManager[Change]:
     """Open a change whose journal lies in the table's own folder, hidden from its readers."""
-    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-    return journalled(spark, f"{details['Location']}/_journal")
+    return journalled(spark, table_details(spark, name)["location"] + "/_journal")

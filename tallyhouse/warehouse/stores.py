@@ -5,12 +5,13 @@ All three kinds are ordinary partitioned Parquet or catalog tables, which any re
 
 import json
 import secrets
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.frames import empty_frame, quoted
 from tallyhouse.functions.times import epoch_seconds
@@ -19,42 +20,44 @@ from tallyhouse.storage import Storage
 
 Partition = int | str
 
-_DYNAMIC_PARTITIONS = {
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "hive.exec.dynamic.partition.mode": "nonstrict",
-}
+# Every partition gets its own file anyway, so small ones gain nothing from sharing a task.
+PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _SHARDS_PROPERTY = "tallyhouse.shards"
 
 
-class Store(Protocol):
+class Store(ABC):
     """Rows kept in partitions that can be read and replaced separately."""
 
+    @abstractmethod
     def partition(self) -> Column:
         """Return the partition that a row belongs to."""
 
+    @abstractmethod
     def read(self, spark: SparkSession, only: Collection[Partition] | None = None) -> DataFrame:
         """Read all partitions, or `only` some."""
 
+    @abstractmethod
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has rows for."""
 
+    @abstractmethod
     def clear(self, spark: SparkSession, partition: Partition) -> None:
         """Replace one partition with no rows."""
 
-
-def partitions_of(store: Store, rows: DataFrame) -> set[Partition]:
-    """Return the partitions of `store` that `rows` belong to."""
-    return {row[0] for row in rows.select(store.partition()).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """Return the partitions that `rows` belong to."""
+        return {row[0] for row in rows.select(self.partition()).distinct().collect()}
 
 
-def balanced(store: Store, rows: DataFrame) -> DataFrame:
+def balanced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Arrange rows for writing: one file for a small partition, many tasks for a large one."""
-    labelled = rows.withColumn("_partition", store.partition())
-    return labelled.hint("rebalance", "_partition").drop("_partition")
+    return rows.hint("rebalance", *map(quoted, columns)) if columns else rows
 
 
 @dataclass(frozen=True)
-class PeriodFolder:
+class PeriodFolder(Store):
     """A Parquet folder with one subfolder ``period=<epoch seconds>`` per period of `time_column`.
 
     Rows whose time is null, such as those still open-ended, lie in a period after all others.
@@ -71,16 +74,12 @@ class PeriodFolder:
         start = epoch_seconds(self.time_column, self.period_seconds)
         return F.coalesce(start, F.lit(self.OPEN_ENDED))
 
-    def periods(self, spark: SparkSession) -> list[int]:
-        """Return the stored periods, ascending."""
-        return Storage(spark).numbered_folders(self.path, "period")
-
     def onward(self, spark: SparkSession, periods: Collection[int]) -> set[int]:
         """Return `periods` together with every stored period after the earliest of them."""
         if not periods:
             return set()
-        earliest = min(periods)
-        return {*periods, *(period for period in self.periods(spark) if period > earliest)}
+        stored, earliest = Storage(spark).numbered_folders(self.path, "period"), min(periods)
+        return {*periods, *(period for period in stored if period > earliest)}
 
     def around(self, periods: Collection[int], before: int = 0, after: int = 0) -> set[int]:
         """Return `periods` together with those within so many seconds `before` or `after` them."""
@@ -90,17 +89,18 @@ class PeriodFolder:
 
     def read(self, spark: SparkSession, only: Collection[int] | None = None) -> DataFrame:
         storage = Storage(spark)
-        nothing = empty_frame(spark, self.schema)
-        if not storage.exists(self.path):
-            return nothing
         wanted = [self.path] if only is None else map(self._folder, only)
-        folders = [folder for folder in wanted if storage.exists(folder)]
-        return spark.read.schema(self.schema).parquet(*folders).drop("period") if folders else nothing
+        folders = list(filter(storage.exists, wanted)) if storage.exists(self.path) else []
+        if not folders:
+            return empty_frame(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def overwrite(self, rows: DataFrame) -> None:
-        declared = rows.to(empty_frame(rows.sparkSession, self.schema).schema)
-        writer = declared.withColumn("period", self.partition()).write.partitionBy("period")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+        spark = rows.sparkSession
+        declared = rows.to(StructType.fromDDL(self.schema)).withColumn("period", self.partition())
+        writer = balanced(declared, ["period"]).write.option("partitionOverwriteMode", "dynamic")
+        with session_settings(spark, PARTITIONED_WRITE):
+            writer.parquet(self.path, "overwrite", "period")
 
     def clear(self, spark: SparkSession, partition: int) -> None:
         empty_frame(spark, self.schema).write.parquet(self._folder(partition), "overwrite")
@@ -109,32 +109,19 @@ class PeriodFolder:
         return f"{self.path}/period={period}"
 
 
-def _insert(rows: DataFrame, name: str, overwrite: bool) -> None:
-    spark = rows.sparkSession
-    columns = spark.table(name).columns
-    if unknown := rows.drop(*columns).columns:
-        raise ValueError(f"table {name} has no column {', '.join(unknown)}")
-    # Under a shared attempt number, Hadoop would also commit files that a killed job left behind.
-    attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-    with session_settings(spark, {**_DYNAMIC_PARTITIONS, **attempt}):
-        rows.select(*map(quoted, columns)).write.insertInto(name, overwrite)
-
+def table_details(spark: SparkSession, name: str) -> dict:
+    """Return the catalog's entry for a table, with its location, layout and properties."""
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
 
-def _clear(spark: SparkSession, name: str, values: Mapping[str, object]) -> None:
-    def literal(value: object) -> str:
-        if value is None:
-            return "NULL"
-        return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    nothing = ", ".join("NULL" for _ in spark.table(name).drop(*values).columns)
-    place = ", ".join(f"{quoted(column)} = {literal(value)}" for column, value in values.items())
-    target = f"{name} PARTITION ({place})" if values else name
-    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-        spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT {nothing} WHERE false")
+def _literal(value: object) -> str:
+    if value is None:
+        return "NULL"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 @dataclass(frozen=True)
-class PartitionedTable:
+class PartitionedTable(Store):
     """A catalog table, split by its own partition `columns`; without any it is one partition.
 
     A partition is named by a JSON object of its values, which also covers nulls.
@@ -146,30 +133,53 @@ class PartitionedTable:
     @classmethod
     def named(cls, spark: SparkSession, name: str) -> "PartitionedTable":
         """Look the table's partition columns up in the catalog."""
-        columns = spark.catalog.listColumns(name)
-        return cls(name, tuple(column.name for column in columns if column.isPartition))
+        return cls(name, table_details(spark, name).get("partition_columns", []))
 
     def partition(self) -> Column:
         values = [F.col(quoted(column)).cast("string").alias(column) for column in self.columns]
         return F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
 
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        return super().partitions_of(rows.select(*map(quoted, self.columns)).distinct())
+
     def read(self, spark: SparkSession, only: Collection[str] | None = None) -> DataFrame:
         spark.catalog.refreshTable(self.name)
         rows = spark.table(self.name)
         return rows if only is None else rows.where(self.partition().isin(list(only)))
 
     def append(self, rows: DataFrame) -> None:
-        _insert(rows, self.name, overwrite=False)
+        self.insert(balanced(rows, self.columns), overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
-        _insert(rows, self.name, overwrite=True)
+        self.insert(balanced(rows, self.columns), overwrite=True)
+
+    def insert(self, rows: DataFrame, overwrite: bool) -> None:
+        """Write rows from the tasks that hold them now, matching columns by name."""
+        spark = rows.sparkSession
+        columns = spark.table(self.name).columns
+        if unknown := rows.drop(*columns).columns:
+            raise ValueError(f"table {self.name} has no column {', '.join(unknown)}")
+        settings = {
+            **(PARTITIONED_WRITE if self.columns else {}),
+            _OVERWRITE_MODE: "dynamic",
+            "hive.exec.dynamic.partition.mode": "nonstrict",
+            # Under a shared number, Hadoop would also commit files that a killed job left behind.
+            "mapreduce.job.application.attempt.id": str(secrets.randbits(31)),
+        }
+        with session_settings(spark, settings):
+            rows.select(*map(quoted, columns)).write.insertInto(self.name, overwrite)
 
     def clear(self, spark: SparkSession, partition: str) -> None:
-        _clear(spark, self.name, json.loads(partition))
+        values: Mapping[str, object] = json.loads(partition)
+        place = ", ".join(f"{quoted(name)} = {_literal(value)}" for name, value in values.items())
+        target = f"{self.name} PARTITION ({place})" if values else self.name
+        nothing = ", ".join("NULL" for _ in spark.table(self.name).drop(*values).columns)
+        with session_settings(spark, {_OVERWRITE_MODE: "static"}):
+            spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT {nothing} WHERE false")
 
 
 @dataclass(frozen=True)
-class KeyedTable:
+class KeyedTable(Store):
     """A catalog table with one row per `key`, partitioned by ``shard``, a hash of the key.
 
     A key's place is known without a search, and an update rewrites only the shards of its keys.
@@ -189,21 +199,24 @@ class KeyedTable:
             f"CREATE TABLE IF NOT EXISTS {name} ({schema}, shard int) USING parquet"
             f" PARTITIONED BY (shard) TBLPROPERTIES ('{_SHARDS_PROPERTY}' = '{n_shards:d}')"
         )
-        stored = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_SHARDS_PROPERTY)
+        stored = table_details(spark, name).get("table_properties", {}).get(_SHARDS_PROPERTY)
         if stored is None:
             raise ValueError(f"table {name} exists, but was not created as a keyed table")
         return cls(name, key, int(stored))
 
+    @property
+    def _shards(self) -> PartitionedTable:
+        return PartitionedTable(self.name, ["shard"])
+
     def partition(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.n_shards)).cast("int")
 
     def read(self, spark: SparkSession, only: Collection[int] | None = None) -> DataFrame:
-        spark.catalog.refreshTable(self.name)
-        rows = spark.table(self.name)
+        rows = self._shards.read(spark)
         return (rows if only is None else rows.where(F.col("shard").isin(list(only)))).drop("shard")
 
     def overwrite(self, rows: DataFrame) -> None:
-        _insert(rows.withColumn("shard", self.partition()), self.name, overwrite=True)
+        self._shards.overwrite(rows.withColumn("shard", self.partition()))
 
     def clear(self, spark: SparkSession, partition: int) -> None:
-        _clear(spark, self.name, {"shard": partition})
+        self._shards.clear(spark, json.dumps({"shard": partition}))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.frames import schema_text
+from tallyhouse.session import session_settings
 from tallyhouse.warehouse.journal import table_change
-from tallyhouse.warehouse.stores import PartitionedTable, balanced
+from tallyhouse.warehouse.stores import PARTITIONED_WRITE, PartitionedTable, balanced
 
 SAVE_MODES = ("error", "append", "overwrite", "overwrite_partitions")
 
@@ -58,24 +59,23 @@ def save_table(
         raise ValueError(f"mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
     spark = rows.sparkSession
     if mode == "overwrite" or not spark.catalog.tableExists(name):
-        writer = (rows.hint("rebalance", *partition_by) if partition_by else rows).write
-        if path:
-            writer = writer.option("path", path)
+        writer = balanced(rows, partition_by).write.options(**({"path": path} if path else {}))
         spark_mode = "overwrite" if mode == "overwrite" else "error"
-        writer.saveAsTable(name, file_format, spark_mode, list(partition_by))
+        with session_settings(spark, PARTITIONED_WRITE if partition_by else {}):
+            writer.saveAsTable(name, file_format, spark_mode, list(partition_by))
         return
     if mode == "error":
         raise TableExistsError(f"table {name} exists already")
 
     table = PartitionedTable.named(spark, name)
-    if partition_by and tuple(partition_by) != table.columns:
+    if partition_by and list(partition_by) != table.columns:
         raise ValueError(f"table {name} is partitioned by {table.columns}, not {partition_by}")
     # A half-finished rewrite is undone first. Undoing it later would take these rows with it.
     with table_change(spark, name):
         if mode == "append":
-            table.append(balanced(table, rows))
+            table.append(rows)
         else:
-            table.overwrite(balanced(table, rows))
+            table.overwrite(rows)
 
 
 def append_widening(rows: DataFrame, name: str) -> None:
