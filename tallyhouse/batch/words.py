@@ -7,9 +7,9 @@ from tallyhouse.frames import spread
 from tallyhouse.functions.text import lower_case, words
 from tallyhouse.operators.word_counts import count_with_holders, count_words
 from tallyhouse.sources.files import read_text
-from tallyhouse.warehouse.journal import table_change
-from tallyhouse.warehouse.stores import KeyedTable
-from tallyhouse.warehouse.tables import load_table, save_table
+from tallyhouse.warehouse.partitions import WHOLE_TABLE
+from tallyhouse.warehouse.rewrites import open_table, rewrite
+from tallyhouse.warehouse.tables import create_table, load_table, save_table
 
 WORD_TOTALS = "word string, n bigint, first_day date, last_day date"
 
@@ -28,31 +28,33 @@ def count_words_in_table(spark: SparkSession, source: str, column: str, target:
     save_table(counts, target, "overwrite")
 
 
-def open_word_totals(spark: SparkSession, name: str) -> KeyedTable:
-    """Open a table of `WORD_TOTALS`, which starts empty if it does not exist."""
-    return KeyedTable.open(spark, name, WORD_TOTALS, "word")
+def add_word_load(files: DataFrame, load_id: str, table: str) -> bool:
+    """Add the words of new (modified_at, body) rows to a table of `WORD_TOTALS`, once per load.
 
-
-def add_word_load(totals: KeyedTable, files: DataFrame, load_id: str) -> bool:
-    """Add the words of new (modified_at, body) rows to `totals`, unless the load is in already.
-
-    The load is recorded as finished by the same write that makes its counts final, so it counts
-    once even if the job stops halfway. Returns whether it was added.
+    The table starts empty if it is missing. Only the new text is read; the totals are rewritten
+    whole, since any sizeable load has words from all over the vocabulary. The load is recorded as
+    finished together with its counts, so it counts once even if the job stops halfway. Returns
+    whether this call added it.
     """
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("word").agg(
-            F.sum("n").alias("n"),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
+    spark, finished = files.sparkSession, f"tallyhouse.load.{load_id}"
+    create_table(spark, table, WORD_TOTALS)
+    totals = open_table(spark, table)
+    if finished in totals.properties:
+        return False
+
+    day = F.col("modified_at").cast("date")
+    occurrences = files.select(F.explode(words("body")), F.lit(1), day, day)
+
+    def with_load(stored: DataFrame) -> DataFrame:
+        return (
+            stored.union(occurrences)
+            .groupBy("word")
+            .agg(
+                F.sum("n").alias("n"),
+                F.min("first_day").alias("first_day"),
+                F.max("last_day").alias("last_day"),
+            )
         )
 
-    with table_change(files.sparkSession, totals.name) as change:
-        finished = change.progress.setdefault("finished_loads", [])
-        if load_id in finished:
-            return False
-        dated = files.withColumn("first_day", F.col("modified_at").cast("date"))
-        counts = count_words(dated, "body", "first_day").withColumn("last_day", F.col("first_day"))
-        change.merge(totals, counts, add_up)
-        finished.append(load_id)
-        return True
+    rewrite(totals, [WHOLE_TABLE], with_load, bookmarks={finished: "finished"})
+    return True

@@ -1,18 +1,21 @@
 """Small DataFrame helpers: empty frames, scoped caching, cutting lineage and running SQL text."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.storage import new_folder
 
+Transform = Callable[[DataFrame], DataFrame]
+
+# The usual size of a Parquet row group, which is the least that a task can be given to read.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """Return a frame without rows, which the optimizer removes from unions and joins."""
-    row = F.lit(None).cast(f"struct<{schema}>").alias("row")
-    return spark.range(0).select(row).select("row.*").limit(0)
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS row) LIMIT 0")
 
 
 def schema_text(rows: DataFrame) -> str:
@@ -25,6 +28,13 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_literal(value: str | None) -> str:
+    """Write a text as a Spark SQL literal, for statements that take no parameters."""
+    if value is None:
+        return "NULL"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in executor memory or disk inside the block. Lost blocks are recomputed."""
@@ -46,13 +56,19 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return Spark's estimate of the size of `rows`, the same by which it chooses a join."""
+    return rows.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out over all cores if it has too few splits to keep them busy.
+    """Deal a file scan out over all cores if it has too few files and bytes to keep them busy.
 
     This pays off before work that is heavy per row. Large inputs pass through without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    is_small = estimated_bytes(scan) < cores * _ROW_GROUP_BYTES and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_small else scan
 
 
 def as_subquery(sql: str) -> str:

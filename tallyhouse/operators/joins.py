@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import estimated_bytes
+
 ROWS_PER_SALT = 250_000
 # Bounds the broadcast list of hot keys. Any other key holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
+def _is_small(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def lookup(
@@ -24,12 +26,12 @@ def lookup(
 ) -> DataFrame:
     """Return ``facts.join(dimension, keys, how)`` for an inner, left, semi or anti join.
 
-    A dimension within the session's broadcast limit needs no shuffle, so the plain join is used.
+    If either side is within the session's broadcast limit, the plain join cannot be lopsided.
     Beyond it, keys with more than `rows_per_salt` facts, null among them, are dealt out over
     several tasks, and only their dimension rows are copied to each.
     """
     keys = list(keys)
-    if _will_be_broadcast(dimension):
+    if _is_small(dimension) or _is_small(facts):
         return facts.join(dimension, keys, how)
 
     key = F.struct(*keys)
@@ -52,3 +54,10 @@ def lookup(
         for rows, salt in ((facts, one_salt), (dimension, every_salt))
     )
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def matching(rows: DataFrame, wanted: DataFrame, *keys: Column | str) -> DataFrame:
+    """Keep the `rows` whose `keys` also occur in `wanted`. Null equals null."""
+    key = F.struct(*keys).alias("_key")
+    keyed = rows.select("*", key)
+    return lookup(keyed, wanted.select(key).distinct(), ["_key"], "left_semi").drop("_key")

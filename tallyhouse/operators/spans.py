@@ -8,34 +8,33 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import interval_start, seconds
 
 
-def _fold(spans: DataFrame, key: str, group: Column, sums: Sequence[str]) -> DataFrame:
+def _fold(spans: DataFrame, key: str, group: Column, measures: Sequence[Column]) -> DataFrame:
     return (
         spans.withColumn("_group", group)
         .groupBy(key, "_group")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            *[F.sum(name).alias(name) for name in sums],
-        )
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *measures)
         .drop("_group")
     )
 
 
 def short_spans(
-    events: DataFrame, key: str, time: str, gap_seconds: int, sums: Sequence[str] = ()
+    events: DataFrame, key: str, time: str, gap_seconds: int, measures: Sequence[Column] = ()
 ) -> DataFrame:
-    """Sum events up into spans (key, first_at, last_at, sums) too short to hide a pause.
+    """Sum events up into spans (key, first_at, last_at, measures) too short to hide a pause.
 
+    `measures` are aggregates that can be applied again to their own results, such as sums.
     However many events a key has, it is left with one row per `gap_seconds`, which is what makes
     the windows of `join_spans` safe for very busy keys.
     """
     points = events.withColumns({"first_at": F.col(time), "last_at": F.col(time)})
-    return _fold(points, key, interval_start(time, gap_seconds), sums)
+    return _fold(points, key, interval_start(time, gap_seconds), measures)
 
 
-def join_spans(spans: DataFrame, key: str, gap_seconds: int, sums: Sequence[str] = ()) -> DataFrame:
+def join_spans(
+    spans: DataFrame, key: str, gap_seconds: int, measures: Sequence[Column] = ()
+) -> DataFrame:
     """Join the spans of a key that overlap or lie at most `gap_seconds` apart."""
     in_order = Window.partitionBy(key).orderBy("first_at", "last_at")
     reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("_after_pause", F.col("first_at") - reach > seconds(gap_seconds))
-    return _fold(marked, key, F.count_if("_after_pause").over(in_order), sums)
+    return _fold(marked, key, F.count_if("_after_pause").over(in_order), measures)

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.line_counts import top_per_batch
 from tallyhouse.plans.sql_parts import BATCH_COUNTS, WORD_PATTERN
 from tallyhouse.plans.workspace import Workspace
-from tallyhouse.session import session_settings
-from tallyhouse.sources.datasets import read_dataset, stream_dataset
+from tallyhouse.sources.datasets import dataset_path, read_dataset, stream_dataset
 from tallyhouse.sources.deliveries import Replay
+from tallyhouse.storage import Storage
 from tallyhouse.streaming import line_counts, line_monitors
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_STATE_PARTITION = 2 * 2**20
+
 _log = logging.getLogger(__name__)
 
 
@@ -63,10 +66,15 @@ LINE_COUNT_PER_DROP_SQL = "SELECT drop_no, line, count(*) AS n FROM socket_lines
 def line_count_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per closed 10-second slice of the senders' time, fed one delivery at a time."""
     run, replay = Workspace(spark, "slices"), Replay(read_dataset(spark, data_dir, "socket_lines"))
-    lines, endless = replay.inbox.stream(spark), replace(run.stream_options, trigger_seconds=0)
+    lines = replay.inbox.stream(spark)
+    # Every step commits every partition of the state, and adaptive execution cannot merge them.
+    n_bytes = Storage(spark).size(dataset_path(data_dir, "socket_lines"))
+    n_partitions = min(n_bytes // _BYTES_PER_STATE_PARTITION + 1, int(spark.conf.get(_PARTITIONS)))
+    options = replace(run.stream_options, settings={_PARTITIONS: str(n_partitions)})
     # Each delivery's slices are closed by the step of the next, so no empty steps are needed.
-    with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        job = line_counts.count_closed_slices(lines, run.output, endless)
+    no_empty_steps = {**options.settings, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    endless = replace(options, trigger_seconds=0, settings=no_empty_steps)
+    job = line_counts.count_closed_slices(lines, run.output, endless)
     try:
         for number in replay.numbers[:-1]:
             replay.deliver(number)
@@ -74,7 +82,7 @@ def line_count_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         job.stop()
     replay.deliver(*replay.numbers[-1:])
-    return line_counts.count_closed_slices(lines, run.output, run.stream_options).finish()
+    return line_counts.count_closed_slices(lines, run.output, options).finish()
 
 
 def line_count_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +175,8 @@ QUALIFY n >= 10 AND 6 * n > prior_n AND batch_start >= min(batch_start) OVER ()
 def connection_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time a connection sent nothing for more than five minutes."""
     run, lines = Workspace(spark, "silences"), stream_dataset(spark, data_dir, "socket_lines")
-    return line_monitors.report_silences(lines, run.output, run.stream_options).finish()
+    job = line_monitors.report_silences(lines, run.output, run.stream_options)
+    return job.finish().drop("active_from")
 
 
 CONNECTION_SILENCES_SQL = """

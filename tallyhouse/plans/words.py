@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.batch.words import (
+    WORD_TOTALS,
     add_word_load,
     count_words_in_folder,
     count_words_in_table,
-    open_word_totals,
 )
 from tallyhouse.functions.text import lines, top_folder
 from tallyhouse.operators.sketches import frequent_words
@@ -19,7 +19,7 @@ from tallyhouse.plans.workspace import Workspace
 from tallyhouse.sources.datasets import dataset_path
 from tallyhouse.sources.deliveries import split_deliveries
 from tallyhouse.sources.files import read_files
-from tallyhouse.warehouse.tables import load_table
+from tallyhouse.warehouse.tables import create_table, load_table
 
 
 def _text_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +37,14 @@ WORD_COUNT_SQL = f"WITH {FILE_WORDS} SELECT word, count(*) AS n FROM file_words
 
 def word_count_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word totals built up from one load of files per day. The last load is submitted twice."""
-    totals = open_word_totals(spark, Workspace(spark, "word-totals").table("word_totals"))
+    table = Workspace(spark, "word-totals").table("word_totals")
+    create_table(spark, table, WORD_TOTALS)
     day = F.unix_date(F.col("modified_at").cast("date"))
     loads = split_deliveries(_text_files(spark, data_dir).withColumn("day", day), "day")
     days = loads.numbers(spark)
     for number in days + days[-1:]:
-        add_word_load(totals, loads.read(spark, number), f"day-{number}")
-    return totals.read(spark)
+        add_word_load(loads.read(spark, number), f"day-{number}", table)
+    return load_table(spark, table)
 
 
 WORD_COUNT_INCREMENTAL_SQL = f"""

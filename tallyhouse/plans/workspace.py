@@ -5,6 +5,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.frames import sql_literal
+from tallyhouse.functions.times import HOUR
 from tallyhouse.sources.datasets import SCHEMAS, dataset_path
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.storage import new_folder
@@ -20,18 +22,18 @@ class Workspace:
     Runs therefore never collide, with each other or with existing tables.
     """
 
-    def __init__(self, spark: SparkSession, label: str):
+    def __init__(self, spark: SparkSession, label: str, period_seconds: int = HOUR):
         self._spark = spark
         self._name = f"tallyhouse_{uuid.uuid4().hex[:12]}"
         self.folder = new_folder(spark, label)
         self.output = f"{self.folder}/output"
         self.dead_letters = f"{self.folder}/dead_letters"
-        self.stream_options = StreamOptions(f"{self.folder}/checkpoint")
+        self.stream_options = StreamOptions(f"{self.folder}/checkpoint", None, period_seconds)
 
     @cached_property
     def _namespace(self) -> str:
-        location = f"{self.folder}/warehouse".replace("'", "\\'")
-        self._spark.sql(f"CREATE DATABASE {self._name} LOCATION '{location}'")
+        location = sql_literal(f"{self.folder}/warehouse")
+        self._spark.sql(f"CREATE DATABASE {self._name} LOCATION {location}")
         return self._name
 
     def table(self, name: str) -> str:

@@ -1,4 +1,4 @@
-"""Bookkeeping on the cluster's file system: listings, small records and working folders."""
+"""Bookkeeping on the cluster's file system: listings, small notes and working folders."""
 
 import tempfile
 import uuid
@@ -12,9 +12,7 @@ class Storage:
     """Metadata operations on any file system that the session's Hadoop settings can reach."""
 
     def __init__(self, spark: SparkSession):
-        self._context = spark.sparkContext
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._new_path = self._hadoop.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _open(self, path: str):
@@ -29,6 +27,11 @@ class Storage:
         system, location = self._open(path)
         return system.isFile(location)
 
+    def size(self, path: str) -> int:
+        """Return the bytes in a file, or in all files under a folder."""
+        system, location = self._open(path)
+        return system.getContentSummary(location).getLength()
+
     def qualified(self, path: str) -> str:
         """Return `path` as Spark reports it in file listings: absolute and with its scheme."""
         system, location = self._open(path)
@@ -56,11 +59,9 @@ class Storage:
         if not system.rename(self._new_path(finished), location):
             raise OSError(f"could not rename {finished} to {path}")
 
-    def read_text(self, path: str) -> str | None:
-        """Return the content of a small UTF-8 file, or None if there is no such file."""
+    def read_text(self, path: str) -> str:
+        """Return the content of a small UTF-8 file."""
         system, location = self._open(path)
-        if not system.exists(location):
-            return None
         stream = system.open(location)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -68,22 +69,13 @@ class Storage:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a small UTF-8 file, so that a stop leaves either the old content or the new."""
+        """Write a small UTF-8 file that does not exist yet."""
         system, location = self._open(path)
-        if system.getUri().getScheme() == "file":
-            # A local checksum file cannot be swapped in the same instant as its data.
-            system = system.getRaw()
-        draft = location.suffix(".draft")
-        stream = system.create(draft, True)
+        stream = system.create(location, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        rename = self._hadoop.Options.Rename
-        flags = self._context._gateway.new_array(rename, 1)
-        flags[0] = rename.OVERWRITE
-        files = self._hadoop.FileContext.getFileContext(system.getUri(), self._settings)
-        files.rename(system.makeQualified(draft), system.makeQualified(location), flags)
 
     @contextmanager
     def scratch_folder(self, parent: str) -> Iterator[str]:
@@ -92,6 +84,7 @@ class Storage:
         After a failure it stays, since recovery may need what it holds.
         """
         path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self.make_folder(path)
         yield path
         system, location = self._open(path)
         system.delete(location, True)

@@ -1,6 +1,6 @@
 """Taking over from a consumer group that stopped, by its saved offsets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import cached
@@ -8,13 +8,34 @@ from tallyhouse.functions.times import from_instant
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.messages import RECORD_COLUMNS
 from tallyhouse.operators.offsets import PARTITION_ID, current_positions, is_pending
-from tallyhouse.sources.datasets import SCHEMAS
-from tallyhouse.streaming.records import RECORDS, start_record_steps
-from tallyhouse.streaming.steps import RunningJob, Step, StreamOptions, read_steps
-from tallyhouse.warehouse.journal import journalled
+from tallyhouse.storage import Storage
+from tallyhouse.streaming.records import RECORDS, SeenOffsets
+from tallyhouse.streaming.steps import RunningJob, Step, StreamOptions, read_output, start_steps
 from tallyhouse.warehouse.tables import load_table, save_table
 
 
+def _positions(spark: SparkSession, commits_table: str, group: str) -> DataFrame:
+    return current_positions(load_table(spark, commits_table, where=F.col("group_name") == group))
+
+
+def _commit(taken: DataFrame, commits_table: str, group: str) -> None:
+    """Save the position after the `taken` records, in the partitions where that is a step ahead."""
+    reached = taken.groupBy(*PARTITION_ID).agg(F.max("offset_no").alias("offset_no"))
+    # Only the newest commit counts, so a new one must not be dated before the one it follows.
+    now = F.greatest(from_instant(F.current_timestamp()), "committed_at")
+    commits = (
+        reached.join(_positions(taken.sparkSession, commits_table, group), PARTITION_ID, "left")
+        .where(is_pending())
+        .select(
+            F.lit(group).alias("group_name"),
+            *PARTITION_ID,
+            (F.col("offset_no") + 1).alias("next_offset"),
+            now.alias("committed_at"),
+        )
+    )
+    save_table(commits, commits_table, "append")
+
+
 def resume_consumer(
     records: DataFrame, group: str, commits_table: str, output: str, options: StreamOptions
 ) -> RunningJob:
@@ -25,35 +46,19 @@ def resume_consumer(
     taken, so one that is delivered after a higher offset was committed is not lost.
     """
     spark = records.sparkSession
-    start_folder = f"{options.checkpoint}/start_positions"
-    with journalled(spark, f"{options.checkpoint}/start") as change:
-        if not change.progress.get("has_positions"):
-            commits = load_table(spark, commits_table, where=F.col("group_name") == group)
-            current_positions(commits).write.parquet(start_folder, "overwrite")
-            change.progress["has_positions"] = True
-    start = spark.read.schema(SCHEMAS["offset_commits"]).parquet(start_folder).drop("group_name")
-    # Only the newest commit counts, so a new one must not be dated before the one it follows.
-    commit_time = F.greatest(from_instant(F.current_timestamp()), F.max("committed_at"))
-    place = F.concat_ws("/", *PARTITION_ID)
-
-    def commit(step: Step, taken: DataFrame) -> None:
-        reached = taken.groupBy(F.lit(group).alias("group_name"), *PARTITION_ID).agg(
-            (F.max("offset_no") + 1).alias("next_offset"), commit_time.alias("committed_at")
-        )
-        committed = step.change.progress.setdefault("committed", {})
-        advanced = {
-            partition: offset
-            for partition, offset in reached.select(place, "next_offset").collect()
-            if partition not in committed or offset > committed[partition]
-        }
-        if advanced:
-            save_table(reached.where(place.isin(*advanced)), commits_table, "append")
-            committed.update(advanced)
+    storage, seen = Storage(spark), SeenOffsets(spark, options)
+    positions = _positions(spark, commits_table, group).select(*PARTITION_ID, "next_offset")
+    start_folder = options.state_folder("start_positions")
+    if not storage.exists(start_folder):
+        positions.write.parquet(f"{start_folder}-draft", "overwrite")
+        storage.publish(f"{start_folder}-draft", start_folder)
+    start = spark.read.schema(positions.schema).parquet(start_folder)
 
     def handle(step: Step) -> None:
-        with cached(lookup(step.rows, start, PARTITION_ID).where(is_pending())) as taken:
-            step.write(taken.select(*RECORD_COLUMNS), output)
-            commit(step, taken)
+        pending = lookup(step.rows, start, PARTITION_ID).where(is_pending())
+        with cached(pending.select(*RECORD_COLUMNS)) as taken:
+            step.write(seen.take_new(step, taken), output)
+            _commit(taken, commits_table, group)
 
-    query = start_record_steps(records, handle, options)
-    return RunningJob(lambda: read_steps(spark, output, RECORDS), query)
+    query = start_steps(records, handle, options)
+    return RunningJob(lambda: read_output(spark, output, RECORDS), query)

@@ -4,7 +4,7 @@ A batch is an epoch-aligned interval of received_at. Unless a job says otherwise
 same however the stream is ordered, cut into steps or restarted.
 """
 
-import uuid
+import time
 from collections.abc import Callable
 from dataclasses import replace
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import cached
 from tallyhouse.functions.times import epoch_seconds, from_instant, seconds, to_instant
+from tallyhouse.operators.joins import matching
 from tallyhouse.operators.line_counts import (
     BATCH_SECONDS,
     add_counts,
@@ -24,11 +25,12 @@ from tallyhouse.operators.line_counts import (
 )
 from tallyhouse.operators.word_counts import count_words
 from tallyhouse.sources.deliveries import Inbox
+from tallyhouse.streaming.ledgers import Ledger, RevisableLedger
 from tallyhouse.streaming.steps import (
     RunningJob,
     Step,
     StreamOptions,
-    read_steps,
+    read_output,
     start_query,
     start_steps,
 )
@@ -51,7 +53,7 @@ def print_batches(top: DataFrame, show: Callable[[str], None] = print) -> None:
     heading = F.concat(F.lit("Time: "), F.col("batch_start").cast("string"))
     text = F.concat_ws("\n", heading, pairs, F.when(F.bool_or("has_more"), "..."))
     blocks = top.groupBy("batch_start").agg(text.alias("text")).orderBy("batch_start")
-    for block in blocks.toLocalIterator():
+    for block in blocks.select("text").toLocalIterator():
         show(block.text)
 
 
@@ -64,21 +66,27 @@ def count_lines_per_batch(
 ) -> RunningJob:
     """Keep `BATCH_COUNTS` in `output`: how often each line occurs in each batch alone.
 
-    With `show`, for example ``print``, every step also shows the ten most frequent lines of the
-    batches it added to. A batch that gets more lines later is shown again.
+    Each step appends its own counts and keeps no state; reading adds up a batch that came in
+    several steps. With `show`, for example ``print``, every step also shows the ten most frequent
+    lines of the batches it added to. A batch that gets more lines later is shown again.
     """
-    counts = options.output_folder(output, BATCH_COUNTS, "batch_start")
+    counts = Ledger(lines.sparkSession, output, BATCH_COUNTS, "batch_start", options, add_counts)
     batch_end = F.col("batch_start") + seconds(batch_seconds)
 
-    def handle(step: Step) -> None:
-        new = count_per_batch(step.rows, batch_seconds).withColumn("batch_end", batch_end)
-        merged = step.change.merge(counts, new, add_counts)
-        if show:
-            top = top_per_batch(counts.read(step.spark, merged.partitions))
-            print_batches(top.join(new.select("batch_start").distinct(), "batch_start"), show)
+    def count(step: Step) -> DataFrame:
+        return count_per_batch(step.rows, batch_seconds).withColumn("batch_end", batch_end)
+
+    def store(step: Step) -> None:
+        counts.append(step, count(step))
+
+    def store_and_show(step: Step) -> None:
+        with cached(count(step)) as new:
+            counts.append(step, new)
+            print_batches(top_per_batch(counts.completed(step, new, "batch_start")), show)
 
+    handle = store_and_show if show else store
     query = start_steps(lines.select("received_at", "line"), handle, options)
-    return RunningJob(lambda: counts.read(lines.sparkSession), query)
+    return RunningJob(counts.read, query)
 
 
 def count_live_lines(
@@ -90,25 +98,25 @@ def count_live_lines(
 ) -> RunningJob:
     """Count and print per batch from a feed that cannot be replayed, such as `stream_socket`.
 
-    Every start is a new connection, so it begins with fresh read positions while it goes on adding
-    to the same output.
+    Every start is a new connection with fresh read positions. Its steps are numbered on from the
+    clock's milliseconds, so that they add to those of earlier connections in the same output.
     """
-    connection = replace(options, source_name=f"connection-{uuid.uuid4().hex}")
+    connection = replace(options, first_step=time.time_ns() // 1_000_000)
     return count_lines_per_batch(lines, output, connection, batch_seconds, show)
 
 
 def count_lines_per_step(lines: DataFrame, output: str, options: StreamOptions) -> RunningJob:
     """Write (step, line, n), counting whatever arrived between two triggers on its own.
 
-    This needs no times on the lines and no state, but where the cuts fall depends on the run.
+    This needs no times on the lines, but where the cuts fall depends on the run.
     """
 
     def handle(step: Step) -> None:
         step.write(count_lines(step.rows), output)
 
     query = start_steps(lines.select("line"), handle, options)
-    schema = "step string, line string, n bigint"
-    return RunningJob(lambda: read_steps(lines.sparkSession, output, schema), query)
+    schema = "step bigint, line string, n bigint"
+    return RunningJob(lambda: read_output(lines.sparkSession, output, schema), query)
 
 
 def count_lines_per_delivery(
@@ -123,12 +131,12 @@ def count_lines_per_delivery(
     def handle(step: Step) -> None:
         if numbers := [row[0] for row in step.rows.distinct().collect()]:
             counts = count_lines(inbox.read(step.spark, *numbers), inbox.column)
-            writer = counts.hint("rebalance", inbox.column).write.partitionBy(inbox.column)
-            writer.option("partitionOverwriteMode", "dynamic").parquet(output, "overwrite")
+            writer = counts.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(output, "overwrite", inbox.column)
 
     query = start_steps(inbox.stream(spark).select(inbox.column), handle, options)
     schema = f"{inbox.column} int, line string, n bigint"
-    return RunningJob(lambda: read_steps(spark, output, schema), query)
+    return RunningJob(lambda: read_output(spark, output, schema), query)
 
 
 def count_lines_sliding(
@@ -141,28 +149,28 @@ def count_lines_sliding(
     """Keep `WINDOW_COUNTS` for windows of `window_seconds` that start every `slide_seconds`."""
     if window_seconds % slide_seconds:
         raise ValueError("window_seconds must be a multiple of slide_seconds")
-    counts = options.output_folder(output, WINDOW_COUNTS, "window_start")
+    counts = Ledger(lines.sparkSession, output, WINDOW_COUNTS, "window_start", options, add_counts)
 
     def handle(step: Step) -> None:
-        new = slide(count_per_batch(step.rows, slide_seconds), window_seconds, slide_seconds)
-        step.change.merge(counts, new, add_counts)
+        per_slide = count_per_batch(step.rows, slide_seconds)
+        counts.append(step, slide(per_slide, window_seconds, slide_seconds))
 
     query = start_steps(lines.select("received_at", "line"), handle, options)
-    return RunningJob(lambda: counts.read(lines.sparkSession), query)
+    return RunningJob(counts.read, query)
 
 
 def count_words_per_batch(
     lines: DataFrame, output: str, options: StreamOptions, batch_seconds: int = BATCH_SECONDS
 ) -> RunningJob:
     """Keep `WORD_COUNTS`: how often each word occurs in the lines of each batch."""
-    counts = options.output_folder(output, WORD_COUNTS, "batch_start")
+    counts = Ledger(lines.sparkSession, output, WORD_COUNTS, "batch_start", options, add_counts)
 
     def handle(step: Step) -> None:
-        new = count_words(with_batch(step.rows, batch_seconds), "line", "batch_start")
-        step.change.merge(counts, new, add_counts)
+        batched = with_batch(step.rows, batch_seconds)
+        counts.append(step, count_words(batched, "line", "batch_start"))
 
     query = start_steps(lines.select("received_at", "line"), handle, options)
-    return RunningJob(lambda: counts.read(lines.sparkSession), query)
+    return RunningJob(counts.read, query)
 
 
 def count_closed_slices(
@@ -186,7 +194,7 @@ def count_closed_slices(
         .select(from_instant("window.start").alias("slice_start"), "line", "n")
     )
     query = start_query(spark, counts.writeStream.format("parquet").option("path", output), options)
-    return RunningJob(lambda: spark.read.schema(SLICE_COUNTS).parquet(output), query)
+    return RunningJob(lambda: read_output(spark, output, SLICE_COUNTS), query)
 
 
 def publish_line_counts(
@@ -203,31 +211,31 @@ def publish_line_counts(
     `send` gets each step's new and corrected messages, to pass them on to a broker. They carry
     whole counts, so a consumer that keeps the last one per batch and line is safe from repeats.
     """
-    messages = options.output_folder(outbox, MESSAGES, "logged_at")
+    messages = RevisableLedger(lines.sparkSession, outbox, MESSAGES, "logged_at", options)
+    batch_end = F.col("batch_start") + seconds(batch_seconds)
+    sent_count = F.from_json(F.col("msg_value").cast("string"), COUNT_MESSAGE)["n"]
 
     def encode(counts: DataFrame) -> DataFrame:
         start = (epoch_seconds("logged_at") - batch_seconds) * 1000
-        value = F.struct(start.alias("batch_start"), "line", "n")
+        line = F.col("msg_key").cast("string")
+        value = F.struct(start.alias("batch_start"), line.alias("line"), "n")
         return counts.select(
             F.lit(topic).alias("topic"),
             "logged_at",
-            F.col("line").cast("binary").alias("msg_key"),
+            "msg_key",
             F.to_json(value, {"ignoreNullFields": "false"}).cast("binary").alias("msg_value"),
         )
 
-    def decode(stored: DataFrame) -> DataFrame:
-        n = F.from_json(F.col("msg_value").cast("string"), COUNT_MESSAGE)["n"]
-        return stored.select("logged_at", F.col("msg_key").cast("string").alias("line"), n.alias("n"))
-
     def handle(step: Step) -> None:
-        batch_end = (F.col("batch_start") + seconds(batch_seconds)).alias("logged_at")
-        counts = count_per_batch(step.rows, batch_seconds).select(batch_end, "line", "n")
-        with cached(counts):
-            periods = messages.partitions_of(counts)
-            before = step.change.back_up(messages, periods)
-            messages.overwrite(encode(add_counts(counts.union(decode(before)))))
+        counts = count_per_batch(step.rows, batch_seconds).select(
+            batch_end.alias("logged_at"), F.col("line").cast("binary").alias("msg_key"), "n"
+        )
+        outdated = matching(messages.near(step, counts), counts, "logged_at", "msg_key")
+        sent = outdated.select("logged_at", "msg_key", sent_count)
+        current = encode(counts if step.is_first else add_counts(counts.union(sent)))
+        messages.revise(step, outdated, current)
         if send:
-            send(messages.read(step.spark, periods).subtract(before))
+            send(current)
 
     query = start_steps(lines.select("received_at", "line"), handle, options)
-    return RunningJob(lambda: messages.read(lines.sparkSession), query)
+    return RunningJob(messages.read, query)

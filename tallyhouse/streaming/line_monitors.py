@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import cached
-from tallyhouse.functions.times import MINUTE, epoch_seconds, interval_start, seconds
+from tallyhouse.functions.times import MINUTE, interval_start, seconds
+from tallyhouse.operators.joins import matching
 from tallyhouse.operators.line_counts import (
     BATCH_SECONDS,
     add_counts,
@@ -19,14 +20,16 @@ from tallyhouse.operators.line_counts import (
 )
 from tallyhouse.operators.sketches import estimate_with_total, merge_sketches, sketch_distinct
 from tallyhouse.operators.spans import join_spans, short_spans
+from tallyhouse.streaming.ledgers import Ledger, RevisableLedger, Snapshot
 from tallyhouse.streaming.steps import RunningJob, Step, StreamOptions, start_steps
 
 _COUNTS = "batch_start timestamp_ntz, line string, n bigint"
 RUNNING_TOTALS = f"{_COUNTS}, running_n bigint, is_new boolean"
 BURSTS = f"{_COUNTS}, prior_n bigint"
-SILENCES = "conn_id bigint, silent_from timestamp_ntz, resumed_at timestamp_ntz"
+SILENCES = (
+    "conn_id bigint, active_from timestamp_ntz, silent_from timestamp_ntz, resumed_at timestamp_ntz"
+)
 MINUTE_SKETCHES = "minute_start timestamp_ntz, n bigint, sketch binary"
-_ACTIVITY = "conn_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, resumed_at timestamp_ntz"
 
 
 def keep_running_totals(
@@ -38,27 +41,21 @@ def keep_running_totals(
     it. So a step reads no history before its own earliest period; a late line corrects the running
     totals from its period on.
     """
-    totals = options.output_folder(output, RUNNING_TOTALS, "batch_start")
+    totals = RevisableLedger(lines.sparkSession, output, RUNNING_TOTALS, "batch_start", options)
     arrivals = with_batch(lines, batch_seconds).select("batch_start", "line", F.lit(1).alias("n"))
     arrivals_and_totals = arrivals.unionByName(count_lines(lines), allowMissingColumns=True)
     is_total = F.col("batch_start").isNull()
 
     def handle(step: Step) -> None:
-        def restated(stored: DataFrame) -> DataFrame:
-            return running_totals(
-                add_counts(new.unionByName(stored.select(*new.columns))),
-                counts.where(is_total)
-                .select("line", F.col("n").alias("total"))
-                .union(stored.select("line", "running_n")),
-            )
-
         with cached(add_counts(step.rows)) as counts:
             new = counts.where(~is_total)
-            periods = totals.onward(step.spark, totals.partitions_of(new))
-            step.change.rewrite(totals, periods, restated)
+            present = counts.where(is_total).select("line", F.col("n").alias("total"))
+            outdated = matching(totals.since(step, new, "batch_start"), present, "line")
+            if not step.is_first:
+                new = add_counts(new.unionByName(outdated.select(*new.columns)))
+            totals.revise(step, outdated, running_totals(new, present))
 
-    query = start_steps(arrivals_and_totals, handle, options, "update")
-    return RunningJob(lambda: totals.read(lines.sparkSession), query)
+    return RunningJob(totals.read, start_steps(arrivals_and_totals, handle, options, "update"))
 
 
 def flag_bursts(
@@ -72,35 +69,35 @@ def flag_bursts(
 ) -> RunningJob:
     """Keep `BURSTS`: batches in which a line exceeds `factor` times its mean over the lookback.
 
-    A line needs `min_count` rows in the batch, and the feed must be a whole lookback old.
+    A line needs `min_count` rows in the batch, and the feed must be a whole lookback old. A step
+    judges the counts around its own twice, without and with its rows, and writes what differs.
     """
-    counts = options.state_folder("counts", _COUNTS, "batch_start")
-    flagged = options.output_folder(output, BURSTS, "batch_start")
-    lookback = lookback_batches * batch_seconds
+    spark, lookback = lines.sparkSession, lookback_batches * batch_seconds
+    counts = Ledger(
+        spark, options.state_folder("counts"), _COUNTS, "batch_start", options, add_counts
+    )
+    flagged = RevisableLedger(spark, output, BURSTS, "batch_start", options)
+
+    def first_batch(batch_counts: DataFrame) -> DataFrame:
+        return batch_counts.agg(F.min("batch_start").alias("batch_start"))
+
+    def judge(batch_counts: DataFrame, feed_start: DataFrame) -> DataFrame:
+        found = bursts(batch_counts, batch_seconds, lookback_batches, factor, min_count)
+        return found.where(F.col("batch_start") >= feed_start.scalar() + seconds(lookback))
 
     def handle(step: Step) -> None:
-        new = count_per_batch(step.rows, batch_seconds)
-        touched = step.change.merge(counts, new, add_counts).partitions
-        if not touched:
-            return
-        earliest = counts.read(step.spark, [min(touched)]).agg(F.min(epoch_seconds("batch_start")))
-        start = earliest.first()[0]
-        known_start = step.change.progress.get("feed_start", start)
-        if start < known_start:
-            # The feed is older than was known, so its former first batches can be judged now.
-            touched.add(known_start - known_start % counts.period_seconds)
-        feed_start = step.change.progress["feed_start"] = min(start, known_start)
-
-        affected = counts.around(touched, after=lookback)
-        context = counts.read(step.spark, counts.around(affected, before=lookback))
-        found = bursts(context, batch_seconds, lookback_batches, factor, min_count).where(
-            flagged.partition().isin(affected)
-            & (epoch_seconds("batch_start") >= feed_start + lookback)
-        )
-        step.change.rewrite(flagged, affected, lambda _: found)
+        with cached(count_per_batch(step.rows, batch_seconds)) as new:
+            counts.append(step, new)
+            known_start = first_batch(counts.oldest(step))
+            start = first_batch(new.select("batch_start").union(known_start))
+            # If the feed is older than was known, its former first batches can be judged now.
+            overtaken = known_start.where(F.col("batch_start") > start.scalar())
+            before = counts.near(step, new.select("batch_start").union(overtaken), lookback)
+            after = new if step.is_first else add_counts(new.unionByName(before))
+            flagged.revise(step, judge(before, known_start), judge(after, start))
 
     query = start_steps(lines.select("received_at", "line"), handle, options)
-    return RunningJob(lambda: flagged.read(lines.sparkSession), query)
+    return RunningJob(flagged.read, query)
 
 
 def report_silences(
@@ -108,34 +105,32 @@ def report_silences(
 ) -> RunningJob:
     """Keep `SILENCES`: every time a connection sent nothing for more than `silence_seconds`.
 
-    resumed_at is null while the silence lasts, as measured against the feed's latest line. The
-    state is each connection's stretches of activity, filed under the time at which the next one
-    began. A new line can only affect those filed after it, and each connection's last stretch.
+    resumed_at is null while the silence lasts, as measured against the feed's latest line.
+    active_from starts the stretch of activity before it. The job remembers each connection's last
+    stretch; earlier ones stand in the output, and a line can only affect those resumed after it.
     """
-    activity = options.state_folder("activity", _ACTIVITY, "resumed_at")
-    silences = options.output_folder(output, SILENCES, "resumed_at")
+    last_stretches = Snapshot(options.state_folder("last_stretches"), SILENCES)
+    silences = RevisableLedger(
+        lines.sparkSession, output, SILENCES, "coalesce(resumed_at, silent_from)", options
+    )
     next_start = F.lead("first_at").over(Window.partitionBy("conn_id").orderBy("first_at"))
+    is_last = F.col("resumed_at").isNull()
+
+    def followed_by_silence(stretches: DataFrame) -> DataFrame:
+        quiet_for = stretches.agg(F.max("silent_from")).scalar() - F.col("silent_from")
+        return stretches.where(quiet_for > seconds(silence_seconds))
 
     def handle(step: Step) -> None:
-        def extended(stored: DataFrame) -> DataFrame:
-            spans = join_spans(new.unionByName(stored.drop("resumed_at")), "conn_id", silence_seconds)
-            return spans.withColumn("resumed_at", next_start)
-
-        with cached(short_spans(step.rows, "conn_id", "received_at", silence_seconds)) as new:
-            starts = new.select(F.col("first_at").alias("resumed_at"))
-            periods = activity.onward(step.spark, activity.partitions_of(starts))
-            periods.add(activity.OPEN_ENDED)
-            step.change.rewrite(activity, periods, extended)
-
-        spans = activity.read(step.spark, periods)
-        quiet_for = spans.agg(F.max("last_at")).scalar() - F.col("last_at")
-        found = spans.where(quiet_for > seconds(silence_seconds)).select(
-            "conn_id", F.col("last_at").alias("silent_from"), "resumed_at"
-        )
-        step.change.rewrite(silences, periods, lambda _: found)
+        new = short_spans(step.rows, "conn_id", "received_at", silence_seconds)
+        ended = silences.since(step, step.rows, "received_at").where(~is_last)
+        before = ended.union(last_stretches.before(step))
+        joined = join_spans(new.union(before.drop("resumed_at")), "conn_id", silence_seconds)
+        with cached(joined.withColumn("resumed_at", next_start).toDF(*before.columns)) as after:
+            last_stretches.save(step, after.where(is_last))
+            silences.revise(step, followed_by_silence(before), followed_by_silence(after))
 
     query = start_steps(lines.select("conn_id", "received_at"), handle, options)
-    return RunningJob(lambda: silences.read(lines.sparkSession), query)
+    return RunningJob(silences.read, query)
 
 
 def estimate_distinct_lines(lines: DataFrame, output: str, options: StreamOptions) -> RunningJob:
@@ -144,15 +139,18 @@ def estimate_distinct_lines(lines: DataFrame, output: str, options: StreamOption
     The job reads back as (minute_start, n_lines, distinct_lines), with a null minute for the whole
     stream. No line is remembered.
     """
-    sketches = options.output_folder(output, MINUTE_SKETCHES, "minute_start")
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return merge_sketches(rows, "minute_start")
+
+    sketches = Ledger(lines.sparkSession, output, MINUTE_SKETCHES, "minute_start", options, merge)
 
     def handle(step: Step) -> None:
         timed = step.rows.withColumn("minute_start", interval_start("received_at", MINUTE))
-        new = sketch_distinct(timed, "minute_start", "line")
-        step.change.merge(sketches, new, lambda rows: merge_sketches(rows, "minute_start"))
+        sketches.append(step, sketch_distinct(timed, "minute_start", "line"))
 
     def read() -> DataFrame:
-        estimates = estimate_with_total(sketches.read(lines.sparkSession), "minute_start")
+        estimates = estimate_with_total(sketches.read(), "minute_start")
         return estimates.toDF("minute_start", "n_lines", "distinct_lines")
 
     return RunningJob(read, start_steps(lines.select("received_at", "line"), handle, options))

@@ -3,23 +3,20 @@
 A *step* is one Spark micro-batch. The word *batch* is kept for the fixed intervals of time that
 results are grouped by, which do not depend on how the stream happens to be cut into steps.
 
-Most jobs keep their state in their own output, partitioned by time, and correct the periods that a
-step touches. Unlike a watermark this never drops a late row, and unlike a state store without a
-watermark it costs nothing for periods that have gone quiet.
+After a stop, Spark offers its last step again with the same number and rows. One rule makes that
+harmless: a step writes only under its own number, and reads only what earlier steps wrote.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.frames import empty_frame
+from tallyhouse.frames import empty_frame, quoted
 from tallyhouse.functions.times import HOUR
 from tallyhouse.session import session_settings
 from tallyhouse.storage import Storage
-from tallyhouse.warehouse.journal import Change, journalled
-from tallyhouse.warehouse.stores import PeriodFolder
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
@@ -34,23 +31,23 @@ class StreamOptions:
 
     checkpoint: a shared folder for the job's progress and state. Reuse it to resume the job.
     trigger_seconds: start a step this often, without end. If None, work off the input and stop.
-    period_seconds: the length of the time partitions that the job keeps. A step rewrites those it
-        touches, so choose a few times the span that one step's input covers. It cannot be changed
-        after the first step.
-    source_name: whose read positions to resume. A source that cannot be replayed needs a new name
+    period_seconds: the length of the time partitions that the job keeps. A step that looks back
+        reads those it touches, so choose a modest multiple of the time that one step's input
+        covers. It cannot be changed after the first start.
+    settings: Spark settings for this job alone, such as its number of shuffle partitions.
+    first_step: the number of the first step. A source that cannot be replayed needs a greater one
         at every start.
     """
 
     checkpoint: str
     trigger_seconds: int | None = None
     period_seconds: int = HOUR
-    source_name: str = "source"
+    settings: Mapping[str, str] = field(default_factory=dict)
+    first_step: int = 0
 
-    def output_folder(self, path: str, schema: str, time_column: str) -> PeriodFolder:
-        return PeriodFolder(path, schema, time_column, self.period_seconds)
-
-    def state_folder(self, name: str, schema: str, time_column: str) -> PeriodFolder:
-        return self.output_folder(f"{self.checkpoint}/state/{name}", schema, time_column)
+    def state_folder(self, name: str) -> str:
+        """Return a folder for something that the job has to remember."""
+        return f"{self.checkpoint}/state/{name}"
 
     def part(self, name: str) -> "StreamOptions":
         """Return the options for one of several queries that make up a job."""
@@ -59,27 +56,30 @@ class StreamOptions:
 
 @dataclass(frozen=True)
 class Step:
-    """One micro-batch: its rows, a name that a replay keeps, and the change to write through."""
+    """One micro-batch: its rows, and a number that a replay keeps."""
 
     rows: DataFrame
-    name: str
-    change: Change
+    number: int
 
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    @property
+    def is_first(self) -> bool:
+        return self.number == 0
+
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write `rows` to this step's own subfolder, which a replay of the step replaces."""
-        rows.write.parquet(f"{folder}/step={self.name}", "overwrite")
+        rows.write.parquet(f"{folder}/step={self.number}", "overwrite")
 
 
-def read_steps(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read everything that `Step.write` has put into `folder`."""
+def read_output(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Read the columns of `schema` from a job's Parquet folder, which may not exist yet."""
     nothing = empty_frame(spark, schema)
     if not Storage(spark).exists(folder):
         return nothing
-    return spark.read.schema(schema).parquet(folder).select(*nothing.columns)
+    return spark.read.schema(schema).parquet(folder).select(*map(quoted, nothing.columns))
 
 
 class RunningJob:
@@ -117,8 +117,9 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{options.trigger_seconds} seconds")
-    with session_settings(spark, {} if spark.conf.get(_STATE_PROVIDER, None) else _STATE_ON_DISK):
-        return writer.start(checkpointLocation=f"{options.checkpoint}/{options.source_name}")
+    state_store = {} if spark.conf.get(_STATE_PROVIDER, None) else _STATE_ON_DISK
+    with session_settings(spark, {**state_store, **options.settings}):
+        return writer.start(checkpointLocation=f"{options.checkpoint}/from-{options.first_step}")
 
 
 def start_steps(
@@ -127,28 +128,12 @@ def start_steps(
     options: StreamOptions,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call `handle` for every step of `stream`, so that each step counts exactly once.
-
-    After a stop, Spark offers its last step again. If that step had finished, it is skipped; if
-    not, what it wrote through its change is undone and it runs afresh.
-    """
+    """Call `handle` for every step of `stream`. It must be safe to call twice for the same step."""
 
-    def run_step(rows: DataFrame, number: int) -> None:
-        spark, name = rows.sparkSession, f"{options.source_name}-{number:08d}"
+    def run_step(rows: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off in a stateful stream, also for these batch queries.
-        with (
-            session_settings(spark, {"spark.sql.adaptive.enabled": "true"}),
-            journalled(spark, options.checkpoint) as change,
-        ):
-            period_seconds = change.progress.setdefault("period_seconds", options.period_seconds)
-            if period_seconds != options.period_seconds:
-                raise ValueError(f"this job was started with period_seconds={period_seconds}")
-            if change.progress.get("step") == name:
-                # The rows are still read, because that is what commits Spark's state stores.
-                rows.write.save(format="noop", mode="overwrite")
-            else:
-                handle(Step(rows, name, change))
-                change.progress["step"] = name
+        with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            handle(Step(rows, options.first_step + batch_id))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_step)
     return start_query(stream.sparkSession, writer, options)

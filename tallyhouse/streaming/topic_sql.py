@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import as_subquery, empty_frame, run_sql, schema_text
+from tallyhouse.frames import as_subquery, cached, empty_frame, run_sql, schema_text
 from tallyhouse.functions.times import interval_start
+from tallyhouse.operators.joins import matching
 from tallyhouse.operators.line_counts import BATCH_SECONDS
 from tallyhouse.operators.messages import accepted, decode_values, of_topic
 from tallyhouse.sources.datasets import stream_parquet
 from tallyhouse.storage import Storage
+from tallyhouse.streaming.ledgers import Ledger, RevisableLedger
 from tallyhouse.streaming.records import start_decoded_steps, start_record_steps
-from tallyhouse.streaming.steps import RunningJob, Step, StreamOptions, read_steps, start_steps
+from tallyhouse.streaming.steps import RunningJob, Step, StreamOptions, read_output, start_steps
 
 
 def keep_sql_answer(
@@ -42,9 +44,9 @@ def keep_sql_answer(
 
     def land(step: Step) -> None:
         # The second query knows files by name, so a replay must not write published ones anew.
-        if not storage.exists(f"{landed}/{step.name}"):
+        if not storage.exists(f"{landed}/{step.number}"):
             step.rows.write.parquet(f"{options.checkpoint}/landing", "overwrite")
-            storage.publish(f"{options.checkpoint}/landing", f"{landed}/{step.name}")
+            storage.publish(f"{options.checkpoint}/landing", f"{landed}/{step.number}")
 
     def write_answer(step: Step) -> None:
         if output_mode == "complete":
@@ -66,7 +68,7 @@ def keep_sql_answer(
     except Exception:
         landing.stop()
         raise
-    return RunningJob(lambda: read_steps(spark, output, schema_text(answer)), landing, answering)
+    return RunningJob(lambda: read_output(spark, output, schema_text(answer)), landing, answering)
 
 
 def _answer_each_batch(messages: DataFrame, sql: str) -> DataFrame:
@@ -109,14 +111,17 @@ def answer_sql_per_batch(
         batch_start = interval_start(F.col("logged_at"), batch_seconds)
         return accepted(decode_values(rows, value_schema)).withColumn("batch_start", batch_start)
 
-    messages = options.state_folder("messages", schema_text(decode(records)), "batch_start")
-    answer_schema = schema_text(_answer_each_batch(empty_frame(spark, messages.schema), sql))
-    answers = options.output_folder(output, answer_schema, "batch_start")
+    message_schema = schema_text(decode(records))
+    answer_schema = schema_text(_answer_each_batch(empty_frame(spark, message_schema), sql))
+    state = options.state_folder("messages")
+    messages = Ledger(spark, state, message_schema, "batch_start", options, fold=lambda rows: rows)
+    answers = RevisableLedger(spark, output, answer_schema, "batch_start", options)
 
     def handle(step: Step) -> None:
-        periods = step.change.merge(messages, decode(step.rows)).partitions
-        answered = _answer_each_batch(messages.read(step.spark, periods), sql)
-        step.change.rewrite(answers, periods, lambda _: answered)
+        with cached(decode(step.rows)) as new:
+            messages.append(step, new)
+            outdated = matching(answers.near(step, new), new, "batch_start")
+            whole_batches = messages.completed(step, new, "batch_start")
+            answers.revise(step, outdated, _answer_each_batch(whole_batches, sql))
 
-    query = start_record_steps(of_topic(records, topic), handle, options)
-    return RunningJob(lambda: answers.read(spark), query)
+    return RunningJob(answers.read, start_record_steps(of_topic(records, topic), handle, options))

@@ -10,8 +10,7 @@ from tallyhouse.operators.users import check_user_files, decode_user_changes
 from tallyhouse.sources.files import stream_files
 from tallyhouse.streaming.records import keep_dead_letters
 from tallyhouse.streaming.steps import RunningJob, Step, StreamOptions, start_steps
-from tallyhouse.warehouse.merge import apply_changes
-from tallyhouse.warehouse.stores import KeyedTable
+from tallyhouse.warehouse.merge import KeyedTable
 
 USERS_FROM_FILES = "name string, sex string, age int, file_path string, modified_at timestamp_ntz"
 USERS_FROM_TOPIC = "user_name string, sex string, age int, changed_at timestamp_ntz"
@@ -26,7 +25,7 @@ def upsert_user_files(
     The table has `USERS_FROM_FILES`. The file's time decides, not its arrival, so a late and older
     file never wins. Files that are no JSON object or have no name go to `quarantine`.
     """
-    users = KeyedTable.open(spark, table, USERS_FROM_FILES, "name")
+    users = KeyedTable(spark, table, USERS_FROM_FILES, "name")
     is_unusable = F.col("status").isin("not_object", "no_name")
 
     def newest(documents: DataFrame) -> DataFrame:
@@ -37,10 +36,10 @@ def upsert_user_files(
         with cached(checked):
             reason = F.col("status").alias("reason")
             step.write(checked.where(is_unusable).select("file_path", "body", reason), quarantine)
-            step.change.merge(users, checked.where(~is_unusable).drop("body", "status"), newest)
+            new = checked.where(~is_unusable).drop("body", "status")
+            users.update(new, lambda stored: newest(stored.unionByName(new)))
 
-    query = start_steps(stream_files(spark, folder), handle, options)
-    return RunningJob(lambda: users.read(spark), query)
+    return RunningJob(users.read, start_steps(stream_files(spark, folder), handle, options))
 
 
 def apply_user_changes(
@@ -53,14 +52,18 @@ def apply_user_changes(
     that arrives late cannot bring a deleted user back.
     """
     spark = records.sparkSession
-    users = KeyedTable.open(spark, table, USERS_FROM_TOPIC, "user_name")
+    users = KeyedTable(spark, table, USERS_FROM_TOPIC, "user_name")
     changes = accepted(decode_user_changes(records)).drop("topic")
     last_changes = latest(changes, ["user_name"], LOG_ORDER)
 
     def handle(step: Step) -> None:
-        last = step.rows.withColumnRenamed("logged_at", "changed_at")
-        apply_changes(step.change, users, last, deleted=F.col("is_deletion"))
+        def applied(stored: DataFrame) -> DataFrame:
+            living = last.where(~F.col("is_deletion")).select(*stored.columns)
+            return stored.join(last, "user_name", "left_anti").unionByName(living)
+
+        with cached(step.rows.withColumnRenamed("logged_at", "changed_at")) as last:
+            users.update(last, applied)
 
     applying = start_steps(last_changes, handle, options.part("changes"), "update")
-    rejecting = keep_dead_letters(records, decode_user_changes, dead_letters, options.part("faults"))
-    return RunningJob(lambda: users.read(spark), applying, *rejecting.queries)
+    faults = keep_dead_letters(records, decode_user_changes, dead_letters, options.part("faults"))
+    return RunningJob(users.read, applying, *faults.queries)

@@ -1 +1 @@
-"""Loading, saving and safely changing catalog tables and partitioned folders."""
+"""Loading, saving and safely changing catalog tables."""

@@ -6,19 +6,20 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import materialize, quoted
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage import Storage, shared_folder
-from tallyhouse.warehouse.journal import table_change
-from tallyhouse.warehouse.stores import PartitionedTable
+from tallyhouse.warehouse.partitions import Table
+from tallyhouse.warehouse.rewrites import open_table, rewrite
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 
 def file_census(spark: SparkSession, name: str) -> DataFrame:
     """Return each partition of a table with n_files and file_bytes, for files that hold rows."""
-    table = PartitionedTable.named(spark, name)
-    columns = list(map(quoted, table.columns))
-    files = table.read(spark).select(*columns, "_metadata.file_path", "_metadata.file_size")
+    table = Table(spark, name)
+    columns = list(map(quoted, table.partition_columns))
     return (
-        files.distinct()
+        table.read()
+        .select(*columns, "_metadata.file_path", "_metadata.file_size")
+        .distinct()
         .groupBy(*columns)
         .agg(F.count("*").alias("n_files"), F.sum("file_size").alias("file_bytes"))
     )
@@ -27,29 +28,31 @@ def file_census(spark: SparkSession, name: str) -> DataFrame:
 def compact_table(spark: SparkSession, name: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite every partition whose files average under half of `target_bytes`.
 
-    Other partitions are left alone, so a second run does nothing. The old rows are secured before
-    any file is replaced; after a stop, the next change to the table puts them back.
+    Other partitions are left alone, so a second run does nothing. Each new file is written by a
+    task of its own, so a large partition is shared out. A stop loses no rows.
     """
-    table = PartitionedTable.named(spark, name)
+    table = open_table(spark, name)
     n_files, file_bytes = F.col("n_files"), F.col("file_bytes")
-    place = F.struct(*map(quoted, table.columns))
-    with (
-        table_change(spark, name) as change,
-        Storage(spark).scratch_folder(shared_folder(spark)) as scratch,
-    ):
-        goals = materialize(
-            file_census(spark, name)
-            .where((n_files > 1) & (file_bytes < n_files * (target_bytes / 2)))
-            .withColumn("_n_files", F.ceil(file_bytes / target_bytes)),
-            scratch,
-        )
-        files_per_partition = dict(goals.select(table.partition(), "_n_files").collect())
-        if not files_per_partition:
-            return
-        rows = change.back_up(table, files_per_partition).withColumns(
-            {"_place": place, "_row": F.monotonically_increasing_id()}
-        )
-        file_no = F.pmod(F.xxhash64("_row"), F.col("_n_files"))
-        arranged = lookup(rows, goals.select(place.alias("_place"), "_n_files"), ["_place"])
-        arranged = arranged.repartition(sum(files_per_partition.values()), "_place", file_no)
-        table.insert(arranged.drop("_place", "_row", "_n_files"), overwrite=True)
+    fragmented = file_census(spark, name).where(
+        (n_files > 1) & (file_bytes < n_files * (target_bytes / 2))
+    )
+    place = F.struct(F.lit(0), *map(quoted, table.partition_columns))
+    goals = fragmented.select(
+        table.partition().alias("partition"),
+        place.alias("_place"),
+        F.ceil(file_bytes / target_bytes).alias("_n_files"),
+    )
+    with Storage(spark).scratch_folder(shared_folder(spark)) as scratch:
+        goals = materialize(goals, f"{scratch}/goals")
+        files_per_partition = dict(goals.select("partition", "_n_files").collect())
+
+        def into_files(rows: DataFrame) -> DataFrame:
+            placed = rows.withColumns({"_place": place, "_row": F.monotonically_increasing_id()})
+            file_no = F.pmod(F.xxhash64("_row"), F.col("_n_files"))
+            return (
+                lookup(placed, goals.drop("partition"), ["_place"])
+                .repartition(sum(files_per_partition.values()), "_place", file_no)
+                .drop("_place", "_row", "_n_files")
+            )
+
+        rewrite(table, files_per_partition, lambda rows: rows, arrange=into_files)

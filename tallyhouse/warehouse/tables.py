@@ -1,14 +1,14 @@
 """Loading and saving catalog tables by name, with the in-memory catalog or a Hive metastore."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.frames import schema_text
+from tallyhouse.frames import quoted, schema_text, sql_literal
 from tallyhouse.session import session_settings
-from tallyhouse.warehouse.journal import table_change
-from tallyhouse.warehouse.stores import PARTITIONED_WRITE, PartitionedTable, balanced
+from tallyhouse.warehouse.partitions import PARTITIONED_WRITE, balanced
+from tallyhouse.warehouse.rewrites import open_table
 
 SAVE_MODES = ("error", "append", "overwrite", "overwrite_partitions")
 
@@ -32,6 +32,23 @@ def load_table(
     return rows.select(*columns) if columns else rows
 
 
+def create_table(
+    spark: SparkSession,
+    name: str,
+    schema: str,
+    partition_by: Sequence[str] = (),
+    properties: Mapping[str, str] | None = None,
+) -> None:
+    """Create an empty Parquet table, unless one of that name exists."""
+    clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet"]
+    if partition_by:
+        clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
+    if properties:
+        pairs = (f"{sql_literal(key)} = {sql_literal(value)}" for key, value in properties.items())
+        clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
+    spark.sql(" ".join(clauses))
+
+
 def register_table(spark: SparkSession, name: str, path: str, schema: str) -> None:
     """Enter unpartitioned Parquet data in the catalog where it lies, without copying it."""
     spark.catalog.createTable(name, path, "parquet", StructType.fromDDL(schema))
@@ -67,15 +84,10 @@ def save_table(
     if mode == "error":
         raise TableExistsError(f"table {name} exists already")
 
-    table = PartitionedTable.named(spark, name)
-    if partition_by and list(partition_by) != table.columns:
-        raise ValueError(f"table {name} is partitioned by {table.columns}, not {partition_by}")
-    # A half-finished rewrite is undone first. Undoing it later would take these rows with it.
-    with table_change(spark, name):
-        if mode == "append":
-            table.append(rows)
-        else:
-            table.overwrite(rows)
+    table = open_table(spark, name)
+    if partition_by and list(partition_by) != table.partition_columns:
+        raise ValueError(f"{name} is partitioned by {table.partition_columns}, not {partition_by}")
+    table.insert(table.balanced(rows), overwrite=mode == "overwrite_partitions")
 
 
 def append_widening(rows: DataFrame, name: str) -> None:
