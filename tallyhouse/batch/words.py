@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import spread
-from tallyhouse.functions.text import lower_case, words
+from tallyhouse.functions.text import LAZY_ICU, lower_case, words
 from tallyhouse.operators.word_counts import count_with_holders, count_words
+from tallyhouse.session import session_settings
 from tallyhouse.sources.files import read_text
 from tallyhouse.warehouse.partitions import WHOLE_TABLE
 from tallyhouse.warehouse.rewrites import open_table, rewrite
@@ -24,8 +25,9 @@ def count_words_in_folder(spark: SparkSession, input_folder: str, output_folder:
 def count_words_in_table(spark: SparkSession, source: str, column: str, target: str) -> None:
     """Save (word, n, n_docs) for a text column, ignoring case, replacing the `target` table."""
     texts = spread(load_table(spark, source, [column]))
-    counts = count_with_holders(texts, words(lower_case(column)), "word", "n_docs")
-    save_table(counts, target, "overwrite")
+    counts = count_with_holders(texts, words(lower_case(F.col(column))), "word", "n_docs")
+    with session_settings(spark, LAZY_ICU):
+        save_table(counts, target, "overwrite")
 
 
 def add_word_load(files: DataFrame, load_id: str, table: str) -> bool:

@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 # In Java, \s is space, tab, LF, VT, FF and CR. Other Unicode spaces belong to words.
 _WORD = r"\S+"
 _LINE = r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"
+# Java has its own idea of a final sigma, and does not know the newest letters.
+_BEYOND_JAVA = r"[Σ\p{Cn}]"
+
+# Spark takes many seconds to set up ICU in each executor. Under these settings `lower_case` does
+# so only if some text needs it. They do not change its result.
+LAZY_ICU = {"spark.sql.icu.caseMappings.enabled": "false"}
 
 
 def words(text: Column | str) -> Column:
@@ -18,9 +24,13 @@ def lines(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_LINE), 1)
 
 
-def lower_case(text: Column | str) -> Column:
+def lower_case(text: Column) -> Column:
     """Lower `text` by Unicode's default rules, whatever the locale of the executor."""
-    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    # Turkish, Azeri and Lithuanian lower these letters their own way. The empty piece of the text
+    # keeps the optimizer from working the test out anywhere but on the executor.
+    has_plain_locale = F.lower(F.concat(F.lit("IÌ"), F.left(text, F.lit(0)))) == "iì"
+    by_icu = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
+    return F.when(has_plain_locale & ~text.rlike(_BEYOND_JAVA), F.lower(text)).otherwise(by_icu)
 
 
 def utf8_text(data: Column) -> Column:
