@@ -19,7 +19,11 @@ _RANGE_TOLERANCE = 0.25
 
 @dataclass(frozen=True)
 class Database:
-    """How to reach a database. `properties` holds JDBC options such as user and password."""
+    """How to reach a database. `properties` holds JDBC options such as user and password.
+
+    With most databases, Spark takes stored times to be in the zone of its own JVMs. Run those with
+    ``-Duser.timezone=UTC`` against a database that stores UTC.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -30,10 +34,19 @@ class Database:
         defaults = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
         return {**defaults, **self.properties}
 
+    def _dialect(self, spark: SparkSession):
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
     def quoted(self, spark: SparkSession, column: str) -> str:
         """Quote a column name in this database's own way."""
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return dialect.quoteIdentifier(column)
+        return self._dialect(spark).quoteIdentifier(column)
+
+    def rows_since(self, spark: SparkSession, table: str, column: str, time: str) -> str:
+        """Return a subquery for the rows of `table` in which `column` reads as `time` or later."""
+        # Spark converts the times that it reads, but not those in a filter that it pushes down.
+        as_read = spark._jvm.java.time.LocalDateTime.parse(time.replace(" ", "T"))
+        stored = self._dialect(spark).convertTimestampNTZToJavaTimestamp(as_read).toString()
+        return f"(SELECT * FROM {table} WHERE {self.quoted(spark, column)} >= {{ts '{stored}'}}) recent"
 
     def read(
         self, spark: SparkSession, table: str, conditions: list[str] | None = None
@@ -48,11 +61,11 @@ class Database:
 
     def execute(self, spark: SparkSession, *statements: str) -> None:
         """Run `statements` in one transaction."""
-        sql = spark._jvm.org.apache.spark.sql
+        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
         properties = spark._jvm.PythonUtils.toScalaMap(self._options)
-        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", properties)
+        options = jdbc.JDBCOptions(self.url, "unused", properties)
         # Spark's own factory also finds connector jars that were added with --jars.
-        connection = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        connection = self._dialect(spark).createConnectionFactory(options).apply(-1)
         try:
             connection.setAutoCommit(False)
             for statement in statements:

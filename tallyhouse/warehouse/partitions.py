@@ -18,6 +18,7 @@ PARTITIONED_WRITE = {
 }
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def balanced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -88,9 +89,11 @@ class Table:
 
     def clear(self, partition: str) -> None:
         """Replace one partition with no rows."""
-        values = json.loads(partition)
+        values = {name: text or _NULL_PARTITION for name, text in json.loads(partition).items()}
         place = ", ".join(f"{quoted(name)} = {sql_literal(text)}" for name, text in values.items())
         target = f"{self.name} PARTITION ({place})"
         nothing = ", ".join("NULL" for name in self.columns if name not in values)
-        with session_settings(self.spark, {_OVERWRITE_MODE: "static"}):
+        # Strict casts would refuse the null partition's name as a number or a date.
+        settings = {_OVERWRITE_MODE: "static", "spark.sql.storeAssignmentPolicy": "legacy"}
+        with session_settings(self.spark, settings):
             self.spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT {nothing} WHERE false")
