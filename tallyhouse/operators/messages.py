@@ -1,5 +1,7 @@
 """Decoding the JSON values of broker records, and what follows from the decoded actions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,13 +11,20 @@ from tallyhouse.functions.text import utf8_text
 from tallyhouse.functions.times import epoch_seconds, microseconds, seconds
 
 RECORD_ID = ["topic", "partition_no", "offset_no"]
-RECORD_COLUMNS = [*RECORD_ID, "logged_at", "msg_key", "msg_value"]
+RECORD_PLACE = [*RECORD_ID, "logged_at"]
+RECORD_COLUMNS = [*RECORD_PLACE, "msg_key", "msg_value"]
 # The order in which the records of one topic count as having happened.
 LOG_ORDER = ["logged_at", "partition_no", "offset_no"]
 
-# An action's amount is in cents, and ts is when the user acted.
-ACTION = "id string, name string, action string, amount bigint, ts timestamp_ntz, device string"
-_ACTION_COLUMNS = {"id": "action_id", "name": "user_name", "action": "action_type", "ts": "acted_at"}
+# The columns of an action, with the JSON field and type of each. Amounts are in cents.
+ACTION_FIELDS = {
+    "action_id": ("id", "string"),
+    "user_name": ("name", "string"),
+    "action_type": ("action", "string"),
+    "amount": ("amount", "bigint"),
+    "acted_at": ("ts", "timestamp_ntz"),
+    "device": ("device", "string"),
+}
 
 
 def of_topic(records: DataFrame, *topics: str) -> DataFrame:
@@ -23,6 +32,13 @@ def of_topic(records: DataFrame, *topics: str) -> DataFrame:
     return records.where(F.col("topic").isin(*topics))
 
 
+def without_repeats(records: DataFrame) -> DataFrame:
+    """Keep one of the copies of each record."""
+    # Comparing whole rows runs as a hash aggregate and needs no sort, but maps cannot be compared.
+    has_maps = any("map<" in data_type for _, data_type in records.dtypes)
+    return records.dropDuplicates(RECORD_ID) if has_maps else records.distinct()
+
+
 def _undecodable() -> Column:
     value = F.col("msg_value")
     return (
@@ -47,11 +63,12 @@ def decode_values(records: DataFrame, schema: str) -> DataFrame:
     )
 
 
-def decode_actions(records: DataFrame) -> DataFrame:
-    """Decode action records under the warehouse's column names, with their log_day."""
+def decode_actions(records: DataFrame, columns: Iterable[str] = ACTION_FIELDS) -> DataFrame:
+    """Decode action records into the given `columns`, all by default, and their log_day."""
+    fields = {column: ACTION_FIELDS[column] for column in columns}
     return (
-        decode_values(records, ACTION)
-        .withColumnsRenamed(_ACTION_COLUMNS)
+        decode_values(records, ", ".join(map(" ".join, fields.values())))
+        .withColumnsRenamed({name: column for column, (name, _) in fields.items()})
         .withColumn("log_day", F.col("logged_at").cast("date"))
     )
 
@@ -76,7 +93,7 @@ def check_actions(records: DataFrame) -> DataFrame:
 
 
 def without_usable_bytes(decoded: DataFrame) -> DataFrame:
-    """Keep the raw key and value only on unusable records, to make a cache of all much smaller."""
+    """Keep the raw key and value only on unusable records, which makes the rest much smaller."""
     is_unusable = F.col("reason").isNotNull()
     return decoded.withColumns(
         {name: F.when(is_unusable, F.col(name)) for name in ("msg_key", "msg_value")}

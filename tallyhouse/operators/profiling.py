@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tallyhouse.frames import materialize
 from tallyhouse.functions.json_fields import all_tokens, json_type, with_tokens
 
 
@@ -64,7 +65,7 @@ def field_census(files: DataFrame) -> DataFrame:
         F.filter(fields, lambda field, place: F.array_position(names, field["name"]) == place + 1)
     )
     # One nameless entry per file makes the same pass count the files as well.
-    counts = (
+    counts = materialize(
         objects.select(F.reverse(all_tokens(body)).alias("fields"))
         .withColumn("names", fields["name"])
         .select(F.inline(F.array_append(last_of_each, F.lit(None))))

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from tallyhouse.frames import sql_literal
-from tallyhouse.functions.times import HOUR
+from tallyhouse.functions.times import DAY
 from tallyhouse.sources.datasets import SCHEMAS, dataset_path
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.storage import new_folder
@@ -22,13 +22,14 @@ class Workspace:
     Runs therefore never collide, with each other or with existing tables.
     """
 
-    def __init__(self, spark: SparkSession, label: str, period_seconds: int = HOUR):
+    def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
         self._name = f"tallyhouse_{uuid.uuid4().hex[:12]}"
         self.folder = new_folder(spark, label)
         self.output = f"{self.folder}/output"
         self.dead_letters = f"{self.folder}/dead_letters"
-        self.stream_options = StreamOptions(f"{self.folder}/checkpoint", None, period_seconds)
+        # Stored data is worked off in steps that span many hours, so outputs are filed by day.
+        self.stream_options = StreamOptions(f"{self.folder}/checkpoint", period_seconds=DAY)
 
     @cached_property
     def _namespace(self) -> str:

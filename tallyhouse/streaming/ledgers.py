@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import Transform, empty_frame, quoted
 from tallyhouse.functions.times import epoch_seconds
 from tallyhouse.operators.joins import matching
+from tallyhouse.operators.line_counts import add_counts
+from tallyhouse.operators.sketches import estimate_with_total, merge_sketches
 from tallyhouse.storage import Storage
 from tallyhouse.streaming.steps import Step, StreamOptions
 
@@ -34,7 +36,7 @@ class Ledger:
         schema: str,
         time: str,
         options: StreamOptions,
-        fold: Transform,
+        fold: Transform | None = None,
     ):
         self._spark = spark
         self._storage = Storage(spark)
@@ -99,7 +101,8 @@ class Ledger:
         """Combine the `rows` of `step` with what earlier steps left under the same `keys`."""
         if step.is_first:
             return rows
-        return self._fold(rows.unionByName(matching(self.near(step, rows), rows, *keys)))
+        earlier = matching(self.near(step, rows), rows, *keys)
+        return self._combine(rows.unionByName(earlier), has_several_steps=True)
 
     def oldest(self, step: Step) -> DataFrame:
         """Return what earlier steps left in the earliest period that they wrote to."""
@@ -126,7 +129,7 @@ class Ledger:
 
     def _combine(self, filed: DataFrame, has_several_steps: bool) -> DataFrame:
         rows = filed.drop("period", "step")
-        return self._fold(rows) if has_several_steps else rows
+        return self._fold(rows) if self._fold and has_several_steps else rows
 
 
 def _cancel_out(changes: DataFrame) -> DataFrame:
@@ -159,6 +162,16 @@ class RevisableLedger(Ledger):
         return super()._combine(filed, has_several_steps).drop(_SIGN)
 
 
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Read a job's ledger from any session: its standing rows, sketches or counts, combined."""
+    rows = spark.read.parquet(path).drop("period", "step")
+    if _SIGN in rows.columns:
+        return _cancel_out(rows).drop(_SIGN)
+    if "sketch" in rows.columns:
+        return estimate_with_total(merge_sketches(rows, rows.columns[0]), rows.columns[0])
+    return add_counts(rows)
+
+
 class Snapshot:
     """State that every step replaces as a whole.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import as_subquery, cached, empty_frame, run_sql, schema_text
+from tallyhouse.frames import as_subquery, empty_frame, run_sql, schema_text
 from tallyhouse.functions.times import interval_start
 from tallyhouse.operators.joins import matching
 from tallyhouse.operators.line_counts import BATCH_SECONDS
@@ -39,7 +39,8 @@ def keep_sql_answer(
     spark = records.sparkSession
     storage, landed = Storage(spark), f"{options.checkpoint}/landed"
     storage.make_folder(landed)
-    message_schema = schema_text(accepted(decode_values(records, value_schema)))
+    decoded = decode_values(of_topic(records, topic), value_schema)
+    message_schema = schema_text(accepted(decoded))
     answer = run_sql(sql, messages=stream_parquet(spark, f"{landed}/*", message_schema))
 
     def land(step: Step) -> None:
@@ -54,13 +55,7 @@ def keep_sql_answer(
         else:
             step.write(step.rows, output)
 
-    landing = start_decoded_steps(
-        of_topic(records, topic),
-        lambda rows: decode_values(rows, value_schema),
-        land,
-        dead_letters,
-        options.part("decode"),
-    )
+    landing = start_decoded_steps(decoded, land, dead_letters, options.part("decode"))
     if options.trigger_seconds is None:
         landing.awaitTermination()
     try:
@@ -106,22 +101,17 @@ def answer_sql_per_batch(
     distinct counts, ranks and limits are all allowed. A late record has its batch answered again.
     """
     spark = records.sparkSession
-
-    def decode(rows: DataFrame) -> DataFrame:
-        batch_start = interval_start(F.col("logged_at"), batch_seconds)
-        return accepted(decode_values(rows, value_schema)).withColumn("batch_start", batch_start)
-
-    message_schema = schema_text(decode(records))
+    decoded = accepted(decode_values(of_topic(records, topic), value_schema))
+    batched = decoded.withColumn("batch_start", interval_start("logged_at", batch_seconds))
+    message_schema = schema_text(batched)
     answer_schema = schema_text(_answer_each_batch(empty_frame(spark, message_schema), sql))
-    state = options.state_folder("messages")
-    messages = Ledger(spark, state, message_schema, "batch_start", options, fold=lambda rows: rows)
+    messages = Ledger(spark, options.state_folder("messages"), message_schema, "batch_start", options)
     answers = RevisableLedger(spark, output, answer_schema, "batch_start", options)
 
     def handle(step: Step) -> None:
-        with cached(decode(step.rows)) as new:
-            messages.append(step, new)
-            outdated = matching(answers.near(step, new), new, "batch_start")
-            whole_batches = messages.completed(step, new, "batch_start")
-            answers.revise(step, outdated, _answer_each_batch(whole_batches, sql))
+        messages.append(step, step.rows)
+        outdated = matching(answers.near(step, step.rows), step.rows, "batch_start")
+        whole_batches = messages.completed(step, step.rows, "batch_start")
+        answers.revise(step, outdated, _answer_each_batch(whole_batches, sql))
 
-    return RunningJob(answers.read, start_record_steps(of_topic(records, topic), handle, options))
+    return RunningJob(answers.read, start_record_steps(batched, handle, options))

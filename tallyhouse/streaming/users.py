@@ -53,8 +53,8 @@ def apply_user_changes(
     """
     spark = records.sparkSession
     users = KeyedTable(spark, table, USERS_FROM_TOPIC, "user_name")
-    changes = accepted(decode_user_changes(records)).drop("topic")
-    last_changes = latest(changes, ["user_name"], LOG_ORDER)
+    decoded = decode_user_changes(records)
+    last_changes = latest(accepted(decoded).drop("topic"), ["user_name"], LOG_ORDER)
 
     def handle(step: Step) -> None:
         def applied(stored: DataFrame) -> DataFrame:
@@ -65,5 +65,5 @@ def apply_user_changes(
             users.update(last, applied)
 
     applying = start_steps(last_changes, handle, options.part("changes"), "update")
-    faults = keep_dead_letters(records, decode_user_changes, dead_letters, options.part("faults"))
+    faults = keep_dead_letters(decoded, dead_letters, options.part("faults"))
     return RunningJob(users.read, applying, *faults.queries)

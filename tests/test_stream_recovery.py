@@ -162,7 +162,7 @@ def test_totals_in_a_database(rough_run, database, table, options, awkward_dir):
 
 def test_dead_letters(rough_run, output, options, awkward_dir):
     def start(feed):
-        return keep_dead_letters(action_records(feed), check_actions, output, options)
+        return keep_dead_letters(check_actions(action_records(feed)), output, options)
 
     result = rough_run("topic_records", start).select(
         "partition_no", "offset_no", "logged_at", F.length("msg_value").alias("n_bytes"), "reason"
