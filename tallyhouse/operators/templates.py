@@ -1,6 +1,6 @@
 """Learning the patterns behind lines that differ only in variable pieces."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import materialize
@@ -10,6 +10,7 @@ from tallyhouse.operators.line_counts import count_lines
 NUMBER, IDENTIFIER, ANY_WORD = "<num>", "<id>", "<*>"
 
 _LETTER = r"[\p{L}\p{M}_]"
+_WORD = rf"\A{_LETTER}++"
 _HEX = "[0-9a-fA-F]"
 # A UUID, or at least eight hexadecimal digits that mix numerals and letters.
 _IDENTIFIER = (
@@ -19,8 +20,7 @@ _IDENTIFIER = (
 _NUMBER = r"[0-9]++(?:\.[0-9]++)*+"
 # Every character falls into exactly one piece, so the pieces join up to the line again.
 _PIECE = rf"{NUMBER}|{IDENTIFIER}|{_LETTER}++|<|[^\p{{L}}\p{{M}}_<]++"
-# With fewer words and numbers than this, too little would be left to call a pattern.
-_MIN_TERMS = 3
+_SAYS_NOTHING = r"\A(?:<\*>|\s)*+\z"
 
 
 def _fold(patterns: DataFrame, key: str) -> DataFrame:
@@ -29,58 +29,58 @@ def _fold(patterns: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _is_word(piece: Column) -> Column:
-    return piece.rlike(rf"\A{_LETTER}")
+def _refine(patterns: DataFrame, min_variants: int) -> DataFrame:
+    """Fill in the words that are common at their place among the patterns of the same template.
 
-
-def _open_one_word(patterns: DataFrame, min_variants: int) -> DataFrame:
-    """Replace in each pattern the word that varies most among patterns equal in all the rest.
-
-    A word's context is the hash of its pattern without it. Counting contexts finds the varying
-    places without comparing patterns in pairs. A pattern's last fixed word is never given up.
+    Words are only counted, so no two patterns are ever compared, and however large a family of
+    patterns is, it has fewer than `min_variants` common words per place.
     """
-    pieces = F.col("pieces")
-    n_words = F.size(F.filter(pieces, _is_word))
-    n_open = F.size(F.filter(pieces, lambda piece: piece.isin(NUMBER, IDENTIFIER, ANY_WORD)))
-    whole = F.aggregate(
-        F.transform(pieces, lambda piece, place: F.xxhash64(place, piece)),
-        F.lit(0).cast("bigint"),
-        lambda so_far, piece_hash: so_far.bitwiseXOR(piece_hash),
-    )
-    identified = patterns.withColumn("id", F.sha2(F.to_json(pieces), 256))
-    places = (
-        identified.where((n_words > 1) & (n_words + n_open >= _MIN_TERMS))
-        .withColumn("whole", whole)
-        .select("id", "whole", F.posexplode(pieces).alias("place", "piece"))
-        .where(_is_word(F.col("piece")))
-        .select("id", "place", F.xxhash64("place", "piece").bitwiseXOR(F.col("whole")).alias("rest"))
+    members = patterns.withColumn("family", F.sha2(F.to_json("template"), 256))
+    sizes = members.groupBy("family").agg(F.count("*").alias("size"))
+    large = lookup(members, sizes.where(F.col("size") >= min_variants), ["family"], "inner")
+    is_common = F.col("count") * min_variants > F.col("size")
+    common = (
+        large.select("family", "size", F.posexplode("pieces").alias("place", "piece"))
+        .groupBy("family", "size", "place", "piece")
+        .count()
+        .groupBy("family", "place")
+        .agg(F.collect_list(F.when(is_common, F.col("piece"))).alias("words"))
+        .groupBy("family")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "words")))["words"].alias("common"))
     )
-    varying = places.groupBy("rest").count().where(F.col("count") >= min_variants)
-    chosen = (
-        lookup(places, varying, ["rest"], "inner")
-        .groupBy("id")
-        .agg(F.max_by("place", F.struct("count", "place")).alias("open_place"))
+    filled = F.zip_with(
+        "pieces",
+        "common",
+        lambda piece, words: F.when(F.array_contains(words, piece), piece).otherwise(ANY_WORD),
     )
-    opened = F.transform(
-        pieces, lambda piece, place: F.when(place == F.col("open_place"), ANY_WORD).otherwise(piece)
+    return (
+        lookup(members, common, ["family"])
+        .withColumn("template", F.coalesce(filled, "pieces"))
+        .select(*patterns.columns)
     )
-    return _fold(identified.join(chosen, "id", "left").withColumn("pieces", opened), "pieces")
 
 
-def learn_templates(lines: DataFrame, min_variants: int = 10, passes: int = 2) -> DataFrame:
+def learn_templates(lines: DataFrame, min_variants: int = 10, passes: int = 3) -> DataFrame:
     """Group all lines by pattern: (template, n, n_lines, example).
 
-    Numbers and ids are masked first. Then a word becomes `ANY_WORD` where at least `min_variants`
-    patterns differ in that word alone; each pass can open one more word of a pattern. n counts
-    rows, n_lines distinct lines, and example is the least of them. Null lines have a null template.
+    Numbers and ids are masked, and at first every word counts as variable. Each pass then splits
+    the templates: a word is fixed if more than one in `min_variants` of a template's distinct
+    patterns has it in that place. A line is its own template if nothing else of it would be left.
+    n counts rows, n_lines distinct lines, and example is the least of them. Null lines have a null
+    template.
     """
     masked = F.regexp_replace(F.regexp_replace("line", _IDENTIFIER, IDENTIFIER), _NUMBER, NUMBER)
     singles = count_lines(lines).select(
-        masked.alias("pieces"), "n", F.lit(1).alias("n_lines"), F.col("line").alias("example")
+        masked.alias("pattern"), "n", F.lit(1).alias("n_lines"), F.col("line").alias("example")
     )
-    patterns = _fold(singles, "pieces").withColumn(
-        "pieces", F.regexp_extract_all("pieces", F.lit(_PIECE), 0)
+    open_words = F.transform("pieces", lambda piece: F.regexp_replace(piece, _WORD, ANY_WORD))
+    patterns = (
+        _fold(singles, "pattern")
+        .withColumn("pieces", F.regexp_extract_all("pattern", F.lit(_PIECE), 0))
+        .withColumn("template", open_words)
     )
     for _ in range(passes):
-        patterns = _open_one_word(materialize(patterns), min_variants)
-    return _fold(patterns.withColumn("template", F.array_join("pieces", "")), "template")
+        patterns = _refine(materialize(patterns), min_variants)
+    text = F.array_join("template", "")
+    template = F.when(text.rlike(_SAYS_NOTHING), F.col("pattern")).otherwise(text)
+    return _fold(patterns.withColumn("template", template), "template")

@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import empty_frame, materialize, spread
-from tallyhouse.functions.text import lower_case
+from tallyhouse.functions.text import LAZY_ICU, lower_case
+from tallyhouse.session import session_settings
 
 THEME_WORDS = "theme int, place int, word string, weight double"
 FILE_MIXES = "file_path string, place int, theme int, weight double"
 
 _TERM = r"[\p{L}\p{M}]{2,}+"
+# Training passes over all files this often, or more if they are too few to fill its updates.
+_EPOCHS = 3
+_LEAST_FILES_PER_UPDATE = 1000
 
 
 class Themes(NamedTuple):
@@ -24,21 +28,52 @@ class Themes(NamedTuple):
     mixes: DataFrame
 
 
+def _term_counts(terms: DataFrame) -> DataFrame:
+    """Count each term within each row of ``terms``, without a shuffle: (term, n, n_terms)."""
+    ordered = F.col("ordered")
+    places = F.transform(ordered, lambda term, place: F.when(term != F.get(ordered, place - 1), place))
+    runs = F.arrays_zip(F.array_prepend("changes", 0), F.array_append("changes", F.size(ordered)))
+    counted = F.transform(
+        runs, lambda run: F.struct(F.get(ordered, run["0"]), run["1"] - run["0"], F.size(ordered))
+    )
+    return (
+        terms.select(F.sort_array("terms").alias("ordered"))
+        .withColumn("changes", F.array_compact(places))
+        .select(F.inline(counted).alias("term", "n", "n_terms"))
+        .where(F.col("n") > 0)
+    )
+
+
 def _vocabulary(terms: DataFrame, size: int, max_files: float) -> list[str]:
-    """Return the `size` terms found in the most files, of those in 2 to `max_files` files."""
-    spread_over = terms.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
-    telling = spread_over.count().where(F.col("count").between(2, max_files))
-    return [row.term for row in telling.orderBy(F.desc("count"), "term").take(size)]
+    """Return the `size` most telling terms of those that occur in 2 to `max_files` files.
+
+    A word of a theme tends to recur in a file that has it once. So terms are ranked by how far
+    their repeats exceed twice what an even scatter over all text would give.
+    """
+    n = F.col("n")
+    pairs = n.cast("double") * (n - 1)
+    totals = materialize(
+        _term_counts(terms)
+        .groupBy("term")
+        .agg(
+            F.sum(n).alias("n"),
+            F.count("*").alias("n_files"),
+            F.sum(pairs / F.col("n_terms")).alias("repeats"),
+        )
+    )
+    n_total = totals.agg(F.sum(n)).first()[0]
+    excess = F.col("repeats") - 2 * pairs / n_total
+    candidates = totals.where(F.col("n_files").between(2, max_files))
+    return [row.term for row in candidates.orderBy(excess.desc(), "term").take(size)]
 
 
 def learn_themes(
     files: DataFrame,
     n_themes: int = 7,
     words_per_theme: int = 10,
-    vocabulary_size: int = 4096,
+    vocabulary_size: int = 1024,
     max_file_share: float = 0.3,
     iterations: int = 20,
-    files_per_iteration: int = 100_000,
     seed: int = 1,
 ) -> Themes:
     """Fit a topic model to (file_path, body) rows, and describe its themes and every file.
@@ -46,25 +81,25 @@ def learn_themes(
     Terms are runs of letters in lower case. Those in more than `max_file_share` of the files are
     stop words, in whatever language. The model has `n_themes` times `vocabulary_size` numbers
     however many files there are. It is trained by online variational Bayes (Hoffman, Blei and Bach,
-    2010), with each update on about `files_per_iteration` files, and then applied to all of them.
-    A file without any term of the vocabulary gets an even mix.
+    2010). A file without any term of the vocabulary gets an even mix.
     """
     spark = files.sparkSession
     found = F.regexp_extract_all(lower_case(F.coalesce("body", F.lit(""))), F.lit(_TERM), 0)
     terms = files.select("file_path", found.alias("terms"))
     n_files = files.count()
-    vocabulary = _vocabulary(terms, vocabulary_size, max(2, max_file_share * n_files))
-    if not vocabulary:
-        return Themes(empty_frame(spark, THEME_WORDS), empty_frame(spark, FILE_MIXES))
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    counts = spread(materialize(counter.transform(terms).select("file_path", "features")))
+    with session_settings(spark, LAZY_ICU):
+        vocabulary = _vocabulary(terms, vocabulary_size, max(2, max_file_share * n_files))
+        if not vocabulary:
+            return Themes(empty_frame(spark, THEME_WORDS), empty_frame(spark, FILE_MIXES))
+        counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+        counts = spread(materialize(counter.transform(terms).select("file_path", "features")))
     model = LDA(
         k=n_themes,
         maxIter=iterations,
         seed=seed,
-        subsamplingRate=min(1.0, files_per_iteration / n_files),
+        subsamplingRate=min(1.0, max(_EPOCHS / iterations, _LEAST_FILES_PER_UPDATE / n_files)),
         learningOffset=1.0,
+        optimizeDocConcentration=False,
     ).fit(counts)
 
     words = model.describeTopics(words_per_theme).select(
