@@ -28,8 +28,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def sql_literal(value: str) -> str:
+def sql_literal(value: str | None) -> str:
     """Write a text as a Spark SQL literal, for statements that take no parameters."""
+    if value is None:
+        return "NULL"
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 

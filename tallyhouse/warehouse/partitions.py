@@ -4,6 +4,7 @@ import json
 import secrets
 from collections.abc import Collection, Mapping, Sequence
 
+from pyspark.errors import NumberFormatException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,6 @@ PARTITIONED_WRITE = {
 }
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def balanced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -89,11 +89,14 @@ class Table:
 
     def clear(self, partition: str) -> None:
         """Replace one partition with no rows."""
-        values = {name: text or _NULL_PARTITION for name, text in json.loads(partition).items()}
+        values = json.loads(partition)
         place = ", ".join(f"{quoted(name)} = {sql_literal(text)}" for name, text in values.items())
         target = f"{self.name} PARTITION ({place})"
         nothing = ", ".join("NULL" for name in self.columns if name not in values)
-        # Strict casts would refuse the null partition's name as a number or a date.
-        settings = {_OVERWRITE_MODE: "static", "spark.sql.storeAssignmentPolicy": "legacy"}
-        with session_settings(self.spark, settings):
-            self.spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT {nothing} WHERE false")
+        try:
+            with session_settings(self.spark, {_OVERWRITE_MODE: "static"}):
+                self.spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT {nothing} WHERE false")
+        except NumberFormatException:
+            # Spark empties the null partition of a numeric column, and then fails to parse its name.
+            if not self.read([partition]).isEmpty():
+                raise
