@@ -6,6 +6,14 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import cached, materialize
 from tallyhouse.functions.text import words
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import session_settings
+
+# All iterations have the same, evenly partitioned plan. So they can share their generated code,
+# and there is nothing to gain from planning again after each.
+_LOOP_SETTINGS = {
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.adaptive.enabled": "false",
+}
 
 
 def _links(rows: DataFrame, text: Column | str) -> DataFrame:
@@ -13,14 +21,27 @@ def _links(rows: DataFrame, text: Column | str) -> DataFrame:
     sequence = F.col("sequence")
     n_pairs = F.greatest(F.size(sequence) - 1, F.lit(0))
     adjacent = F.arrays_zip(F.slice(sequence, 1, n_pairs), F.slice(sequence, 2, n_pairs))
-    pairs = (
+    pairs = materialize(
         rows.select(words(text).alias("sequence"))
         .select(F.inline(adjacent).alias("left", "right"))
         .where(F.col("left") != F.col("right"))
-        .select(F.least("left", "right").alias("low"), F.greatest("left", "right").alias("high"))
+        .selectExpr("least(left, right) AS word", "greatest(left, right) AS neighbour")
         .distinct()
     )
-    return pairs.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("word", "neighbour"))
+    return pairs.union(pairs.select("neighbour", "word"))
+
+
+def _neighbour_chunks(links: DataFrame, vocabulary: DataFrame, n_chunks: Column) -> DataFrame:
+    """Return (id, chunk, targets): each word's neighbours by id, laid out for a merge join."""
+    targets = vocabulary.selectExpr("word AS neighbour", "id AS target")
+    return (
+        lookup(lookup(links, vocabulary, ["word"], "inner"), targets, ["neighbour"], "inner")
+        .withColumn("chunk", F.pmod(F.xxhash64("target"), n_chunks))
+        .repartition("id", "chunk")
+        .groupBy("id", "chunk")
+        .agg(F.collect_list("target").alias("targets"))
+        .sortWithinPartitions("id", "chunk")
+    )
 
 
 def rank_words(
@@ -36,32 +57,27 @@ def rank_words(
     neighbours, and gets ``1 - damping`` plus `damping` times what it is given.
 
     A common word neighbours much of the vocabulary, so neighbour lists are cut into chunks of
-    about `chunk_size`. The chunks stay where they are; only scores are shuffled.
+    about `chunk_size`. The chunks stay where they are; only ids and scores are shuffled.
     """
-    n_chunks = F.ceil(F.coalesce("degree", F.lit(1)) / chunk_size)
-    with cached(_links(rows, text)) as links:
-        degrees = materialize(links.groupBy("word").agg(F.count("*").alias("degree")))
-        chunked = (
-            lookup(links, degrees.where(n_chunks > 1), ["word"])
-            .groupBy("word", F.pmod(F.xxhash64("neighbour"), n_chunks).alias("chunk"))
-            .agg(F.collect_list("neighbour").alias("neighbours"))
-        )
-        with cached(chunked) as chunks:
-            scores = degrees.withColumn("score", F.lit(1.0))
-            for _ in range(iterations):
-                shares = scores.select(
-                    "word",
-                    F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("chunk"),
-                    (F.col("score") / F.col("degree")).alias("share"),
-                )
-                # Links run both ways, so a word receives as many shares as it has neighbours.
-                scores = (
-                    chunks.join(shares.hint("shuffle_hash"), ["word", "chunk"])
-                    .select(F.explode("neighbours").alias("word"), "share")
-                    .groupBy("word")
-                    .agg(
-                        F.count("*").alias("degree"),
-                        (1 - damping + damping * F.sum("share")).alias("score"),
-                    )
-                )
-            return materialize(scores)
+    links = _links(rows, text)
+    degrees = links.groupBy("word").agg(F.count("*").alias("degree"))
+    vocabulary = materialize(degrees.withColumn("id", F.monotonically_increasing_id()))
+
+    n_chunks = F.ceil(F.col("degree") / chunk_size)
+    every_chunk = F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("chunk")
+    share = (F.col("score") / F.col("degree")).alias("share")
+    new_score = (1 - damping + damping * F.sum("share")).alias("score")
+    scores = vocabulary.select("id", "degree", F.lit(1.0).alias("score"))
+    with (
+        session_settings(rows.sparkSession, _LOOP_SETTINGS),
+        cached(_neighbour_chunks(links, vocabulary, n_chunks)) as chunks,
+    ):
+        for _ in range(iterations):
+            # Links run both ways, so a word receives as many shares as it has neighbours.
+            scores = (
+                chunks.join(scores.select("id", every_chunk, share).hint("merge"), ["id", "chunk"])
+                .select(F.explode("targets").alias("id"), "share")
+                .groupBy("id")
+                .agg(F.count("*").alias("degree"), new_score)
+            )
+        return materialize(vocabulary.join(scores.drop("degree").hint("merge"), "id").drop("id"))
