@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import cached
+from tallyhouse.frames import cached, spread
 from tallyhouse.operators.messages import (
     LOG_ORDER,
     accepted,
@@ -39,7 +39,7 @@ def merge_actions(records: DataFrame, table: str, dead_letters: str) -> None:
     Records that cannot be decoded or have no id replace the content of the folder `dead_letters`.
     """
     reason = F.coalesce("reason", F.when(F.col("action_id").isNull(), "no_id"))
-    decoded = decode_actions(records).withColumn("reason", reason)
+    decoded = decode_actions(spread(records)).withColumn("reason", reason)
     with cached(without_usable_bytes(decoded)) as checked:
         rejected(checked).distinct().write.parquet(dead_letters, "overwrite")
         updates = latest(accepted(checked), ["action_id"], LOG_ORDER)

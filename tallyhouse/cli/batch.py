@@ -11,7 +11,7 @@ from tallyhouse.cli.common import add_command, positive, settings_file
 from tallyhouse.plans.registry import PLANS
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.json_folder import export_json_lines, load_json_folder
-from tallyhouse.streaming import ledgers
+from tallyhouse.streaming import results
 from tallyhouse.warehouse import compaction, tables
 
 
@@ -64,8 +64,13 @@ def copy_database(spark: SparkSession, args: Namespace) -> None:
 
 
 def read_ledger(spark: SparkSession, args: Namespace) -> None:
-    """Read the current result of count-lines, watch-lines or topic-batch-sql."""
-    _deliver(ledgers.read_ledger(spark, args.folder), args)
+    """Read the current result of count-lines, watch-lines, watch-actions or topic-batch-sql."""
+    _deliver(results.read_ledger(spark, args.folder), args)
+
+
+def publish_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Bring a warehouse table up to date with what read-ledger gives."""
+    results.publish_ledger(spark, args.folder, args.table)
 
 
 def run_plan(spark: SparkSession, args: Namespace) -> None:
@@ -126,6 +131,10 @@ def add_commands(commands) -> None:
     parser.add_argument("folder", help="the output folder of the job")
     _add_output(parser)
 
+    parser = add_command(commands, publish_ledger)
+    parser.add_argument("folder", help="the output folder of the job")
+    parser.add_argument("table")
+
     parser = add_command(commands, run_plan)
     parser.formatter_class, parser.epilog = RawDescriptionHelpFormatter, _describe_plans()
     parser.add_argument("plan", choices=PLANS, metavar="plan")

@@ -2,6 +2,7 @@
 
 import json
 from argparse import ArgumentParser, Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from tallyhouse.cli.common import add_command, positive, settings_file
 from tallyhouse.functions.times import HOUR
 from tallyhouse.operators.line_counts import BATCH_SECONDS
 from tallyhouse.operators.messages import of_topic
-from tallyhouse.sources.broker import Subscription, subscribe
+from tallyhouse.sources.broker import Subscription, send_messages, subscribe
 from tallyhouse.sources.datasets import SCHEMAS, stream_parquet
 from tallyhouse.sources.line_feeds import stream_socket, stream_text_folder
 from tallyhouse.streaming import actions, line_counts, line_monitors
@@ -23,6 +24,7 @@ _LINE_REPORTS = {
     "bursts": line_monitors.flag_bursts,
     "variety": line_monitors.estimate_distinct_lines,
 }
+_ACTION_REPORTS = {"unique": actions.keep_first_actions, "sessions": actions.keep_sessions}
 
 
 def _add_options(parser: ArgumentParser) -> None:
@@ -74,6 +76,10 @@ def _add_record_sources(parser: ArgumentParser) -> None:
         help='on the brokers: earliest, latest, or {"topic": {"partition": offset}}',
     )
     parser.add_argument("--max-records", type=positive, help="to fetch from the brokers per step")
+    _add_client_settings(parser)
+
+
+def _add_client_settings(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--settings", type=settings_file, default={}, help="a JSON file of Kafka client settings"
     )
@@ -109,6 +115,18 @@ def watch_lines(spark: SparkSession, args: Namespace) -> None:
     _LINE_REPORTS[args.report](_lines(spark, args), args.output, _options(args)).finish()
 
 
+def send_counts(spark: SparkSession, args: Namespace) -> None:
+    """Send each batch's line counts to a Kafka topic as JSON messages."""
+    send = partial(send_messages, servers=args.brokers, client_settings=args.settings)
+    lines, options = _lines(spark, args), _options(args)
+    line_counts.publish_line_counts(lines, args.topic, args.outbox, options, send=send).finish()
+
+
+def watch_actions(spark: SparkSession, args: Namespace) -> None:
+    """Keep a topic's actions without re-sends, or its users' sessions, up to date."""
+    _ACTION_REPORTS[args.report](_records(spark, args), args.output, _options(args)).finish()
+
+
 def topic_sql(spark: SparkSession, args: Namespace) -> None:
     """Keep the answer to a SQL query over a topic's JSON messages up to date."""
     query = (args.topic, args.value_schema, args.sql, args.output)
@@ -144,6 +162,20 @@ def add_commands(commands) -> None:
     parser.add_argument("--output", required=True)
     _add_options(parser)
 
+    parser = add_command(commands, send_counts)
+    parser.add_argument("topic")
+    _add_line_sources(parser)
+    parser.add_argument("--brokers", required=True, metavar="HOST:PORT,...")
+    _add_client_settings(parser)
+    parser.add_argument("--outbox", required=True, help="a folder that keeps the messages sent")
+    _add_options(parser)
+
+    parser = add_command(commands, watch_actions)
+    parser.add_argument("report", choices=_ACTION_REPORTS)
+    _add_record_sources(parser)
+    parser.add_argument("--output", required=True)
+    _add_options(parser)
+
     parser = add_command(commands, topic_sql)
     _add_record_sources(parser)
     _add_query(parser)

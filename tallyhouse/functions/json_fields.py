@@ -1,10 +1,10 @@
 """Strict reading of JSON objects, field by field.
 
 On its own, ``from_json`` accepts text after the closing brace, and reads both ``"7"`` and ``7``
-as the string 7. Validation has to tell those apart. So a mark is put at the start of every JSON
-string before parsing, and each field is read as a *token*: the mark and the content for a string,
-the JSON text for any other value, and null for an absent field or JSON null. One parse thus gives
-both value and type, and a field of the wrong type cannot spoil its neighbours.
+as the string 7. Validation has to tell those apart. So each field is read as a *token*: the opening
+quote and the content for a string, the JSON text for any other value, and null for an absent field
+or JSON null. One pass thus gives both value and type, and a field of the wrong type cannot spoil
+its neighbours. The functions here take a token as its SQL expression, such as ``tokens.name``.
 """
 
 from collections.abc import Sequence
@@ -13,108 +13,134 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.frames import quoted, sql_literal
 from tallyhouse.functions.times import from_epoch_millis
 
-_MARK = "~"
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
-_INTEGER = r"\A-?[0-9]+\z"
-_SYNTAX_ERROR = "syntax_error"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _SYNTAX_ERROR,
-}
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_FIELD = rf"{_PLAIN_STRING}: ?(?:{_PLAIN_STRING}|-?[1-9][0-9]*+|0)"
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_FIELD}(?:, ?{_PLAIN_FIELD})*+\}}\n?\z"
+_STRICT = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'syntax_error'
+)"""
 
 
-def _marked(text: Column) -> Column:
-    return F.regexp_replace(text, f'(?s)"{_STRING_REST}', f'"{_MARK}$1')
+def _marked(text: str) -> str:
+    """Start every string in `text`, field names included, with a quote that survives parsing."""
+    return rf"""regexp_replace({text}, r'(?s)"{_STRING_REST}', r'"\\"$1')"""
 
 
-def _unmarked(text: Column) -> Column:
-    return F.regexp_replace(text, f'(?s)"{_MARK}{_STRING_REST}', '"$1')
+def _unmarked(text: str) -> str:
+    return rf"""regexp_replace({text}, r'(?s)"\\"{_STRING_REST}', '"$1')"""
 
 
-def _nothing_follows(text: Column) -> Column:
-    """Whether an object at the start of `text` is all that `text` holds.
+def _is_string(token: str) -> str:
+    return f"""startswith({token}, '"')"""
 
-    Usually the only closing brace is the last character. Otherwise the text must fill exactly one
-    place of an array; the second count catches a text that closes the array by itself.
+
+def _nothing_follows(text: str) -> str:
+    """Whether a value at the start of `text` is all that `text` holds.
+
+    It must fill exactly one place of an array. The second count catches a text that closes the
+    array by itself.
+    """
+    return f"""
+        json_array_length('[' || {text} || ']') = 1 AND json_array_length('[' || {text} || ',0]') = 2
     """
 
-    def places(ending: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
 
-    return text.rlike(r"\A[^}]*+\}[ \t\r\n]*+\z") | ((places("]") == 1) & (places(",0]") == 2))
+def _cut_out(text: str, field: str) -> str:
+    """Return the token of `field` in a `_PLAIN_OBJECT`, where nothing else can look like a name."""
+    name = f"""'"{field}":'"""
+    token = f"""regexp_extract(substring_index({text}, {name}, -1), '"[^"]*|[-0-9]+', 0)"""
+    return f"if(contains({text}, {name}), {token}, NULL)"
 
 
 def with_tokens(rows: DataFrame, text: Column, fields: Sequence[str]) -> DataFrame:
     """Add ``tokens``, a struct of the top-level `fields`, null unless `text` is one JSON object.
 
-    Names match in case, and the last of a repeated field counts.
+    Names match in case, and the last of a repeated field counts. Most messages hold nothing but
+    integers and strings without escapes. Their fields are cut out, which costs far less than parsing.
     """
-    names = [_MARK + field for field in fields] + [_SYNTAX_ERROR]
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    parse = F.when(_nothing_follows(text), F.from_json(_marked(text), schema, _STRICT))
-    parsed = F.col("tokens")
-    tokens = F.struct(*[parsed[_MARK + field].alias(field) for field in fields])
-    # Filters are not pushed through a generator, where each would parse the text once more.
-    return rows.withColumn("tokens", F.explode(F.array(parse))).withColumn(
-        "tokens", F.when(parsed.isNotNull() & parsed[_SYNTAX_ERROR].isNull(), tokens)
+
+    def as_struct(tokens: Sequence[str]) -> str:
+        named = (f"{token} AS {quoted(field)}" for token, field in zip(tokens, fields))
+        return f"struct({', '.join(named)})"
+
+    marked_names = [quoted(f'"{field}') for field in fields]
+    schema = ", ".join(f"{name} string" for name in [*marked_names, "syntax_error"])
+    parse = f"from_json({_marked('_text')}, {sql_literal(schema)}, {_STRICT})"
+    parsed = as_struct([f"_parsed.{name}" for name in marked_names])
+    if all(field.isidentifier() for field in fields):
+        is_plain = f"_text RLIKE r'{_PLAIN_OBJECT}'"
+        cut_out = as_struct([_cut_out("_text", field) for field in fields])
+    else:
+        is_plain, cut_out = "false", "NULL"
+    staged = rows.withColumn("_text", text).selectExpr(
+        "*",
+        f"{is_plain} AS _is_plain",
+        f"if(NOT _is_plain AND {_nothing_follows('_text')}, {parse}, NULL) AS _parsed",
+        f"""CASE WHEN _is_plain THEN {cut_out}
+            WHEN _parsed IS NOT NULL AND _parsed.syntax_error IS NULL THEN {parsed} END AS _tokens""",
+    )
+    # Filters are not pushed through a generator, where each would read the text once more.
+    return staged.selectExpr(
+        "* EXCEPT (_text, _is_plain, _parsed, _tokens)", "explode(array(_tokens)) AS tokens"
     )
 
 
-def all_tokens(text: Column) -> Column:
+def all_tokens(text: str) -> Column:
     """Return every top-level field of a valid JSON object, as an array of (name, token)."""
-    return F.transform(
-        F.map_entries(F.from_json(_marked(text), "map<string,string>", _STRICT)),
-        lambda entry: F.struct(as_text(entry["key"]).alias("name"), entry["value"].alias("token")),
-    )
+    entries = f"map_entries(from_json({_marked(text)}, 'map<string,string>', {_STRICT}))"
+    return F.expr(f"transform({entries}, e -> struct(substr(e.key, 2) AS name, e.value AS token))")
 
 
-def as_text(token: Column) -> Column:
+def as_text(token: str) -> Column:
     """Return a string's content, or the JSON text of any other value."""
-    return F.when(token.startswith(_MARK), F.substr(token, F.lit(2))).otherwise(_unmarked(token))
+    return F.expr(f"if({_is_string(token)}, substr({token}, 2), {_unmarked(token)})")
 
 
-def as_integer(token: Column, data_type: T.DataType | str = "bigint") -> Column:
-    """Return an unquoted JSON integer that fits `data_type`, and null for anything else."""
-    return F.when(~token.startswith(_MARK), token.try_cast(data_type))
+def as_number(token: str, data_type: str = "bigint") -> Column:
+    """Return an unquoted JSON number that fits `data_type`, and null for anything else."""
+    return F.expr(f"try_cast(if({_is_string(token)}, NULL, {token}) AS {data_type})")
 
 
-def json_type(token: Column) -> Column:
+def json_type(token: str) -> Column:
     """Name a token's type. An ``integer`` is a number written without fraction or exponent."""
-    return (
-        F.when(token.isNull(), "null")
-        .when(token.startswith(_MARK), "string")
-        .when(token.startswith("{"), "object")
-        .when(token.startswith("["), "array")
-        .when(token.isin("true", "false"), "boolean")
-        .when(token.rlike(_INTEGER), "integer")
-        .otherwise("number")
-    )
-
-
-def as_declared(token: Column, data_type: T.DataType) -> Column:
+    return F.expr(f"""
+        CASE WHEN {token} IS NULL THEN 'null'
+            WHEN {_is_string(token)} THEN 'string'
+            WHEN startswith({token}, '{{') THEN 'object'
+            WHEN startswith({token}, '[') THEN 'array'
+            WHEN {token} IN ('true', 'false') THEN 'boolean'
+            WHEN {token} RLIKE '^-?[0-9]+$' THEN 'integer'
+            ELSE 'number' END
+    """)
+
+
+def as_declared(token: str, data_type: T.DataType) -> Column:
     """Convert a token to a declared type, giving null where the JSON value is of another kind.
 
     Any value can be read as a string. TIMESTAMP_NTZ stands for epoch milliseconds.
     """
     if isinstance(data_type, T.StringType):
         return as_text(token)
-    if isinstance(data_type, T.IntegralType):
-        return as_integer(token, data_type)
+    if isinstance(data_type, T.NumericType):
+        return as_number(token, data_type.simpleString())
     if isinstance(data_type, T.TimestampNTZType):
-        return from_epoch_millis(as_integer(token))
-    if isinstance(data_type, T.FractionalType):
-        return token.try_cast(data_type)
+        return from_epoch_millis(as_number(token))
     if isinstance(data_type, T.BooleanType):
-        return F.when(token.isin("true", "false"), token == "true")
+        return F.expr(f"CASE {token} WHEN 'true' THEN true WHEN 'false' THEN false END")
     if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
-        return F.from_json(F.when(~token.startswith(_MARK), _unmarked(token)), data_type)
+        return F.from_json(F.expr(f"if({_is_string(token)}, NULL, {_unmarked(token)})"), data_type)
     raise ValueError(f"JSON fields cannot be declared as {data_type.simpleString()}")
 
 
 def declared_fields(schema: T.StructType) -> list[Column]:
     """Return the fields of `schema` as typed columns, for a frame from `with_tokens`."""
-    tokens = F.col("tokens")
-    return [as_declared(tokens[field.name], field.dataType).alias(field.name) for field in schema]
+    return [
+        as_declared(f"tokens.{quoted(field.name)}", field.dataType).alias(field.name)
+        for field in schema
+    ]

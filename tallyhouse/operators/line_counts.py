@@ -5,9 +5,12 @@ line are keys of their own. Every count starts with a partial aggregate, so a li
 most of the traffic leaves each task as one row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import materialize
 from tallyhouse.functions.times import (
     DAY,
     HOUR,
@@ -17,6 +20,7 @@ from tallyhouse.functions.times import (
     interval_start,
     seconds,
 )
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import most_frequent, over_blocks
 
 BATCH_SECONDS = 10
@@ -62,6 +66,33 @@ def count_per_slice(
     )
 
 
+def loss_per_wait(
+    lines: DataFrame, waits: Sequence[int], slice_seconds: int = BATCH_SECONDS
+) -> DataFrame:
+    """Count the rows that a watermark could drop, for each wait: (wait_seconds, n_late, share).
+
+    A row is late if its slice of sent_at ended at least the wait before the greatest sent_at of
+    earlier deliveries. Unlike delays, this shows the harm that one fast clock does to all other
+    senders. share is of the rows with a sent_at.
+    """
+    slice_end = interval_start("sent_at", slice_seconds) + seconds(slice_seconds)
+    slices = materialize(
+        lines.groupBy("drop_no", slice_end.alias("slice_end")).agg(
+            F.count("*").alias("n"), F.max("sent_at").alias("newest")
+        )
+    )
+    earlier = Window.orderBy("drop_no").rowsBetween(Window.unboundedPreceding, -1)
+    clocks = slices.groupBy("drop_no").agg(F.max(F.max("newest")).over(earlier).alias("clock"))
+    is_late = F.col("slice_end") + F.col("wait_seconds") * seconds(1) <= F.col("clock")
+    n_late = F.sum(F.when(is_late, F.col("n")).otherwise(0))
+    return (
+        lookup(slices, clocks, ["drop_no"])
+        .withColumn("wait_seconds", F.explode(F.lit(list(waits))))
+        .groupBy("wait_seconds")
+        .agg(n_late.alias("n_late"), (n_late / F.sum("n")).alias("share"))
+    )
+
+
 def slide(batch_counts: DataFrame, window_seconds: int, batch_seconds: int) -> DataFrame:
     """Sum batch counts into overlapping windows: (window_start, window_end, line, n).
 

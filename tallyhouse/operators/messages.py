@@ -2,11 +2,11 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.json_fields import as_integer, declared_fields, with_tokens
+from tallyhouse.functions.json_fields import as_number, declared_fields, with_tokens
 from tallyhouse.functions.text import utf8_text
 from tallyhouse.functions.times import epoch_seconds, microseconds, seconds
 
@@ -26,6 +26,13 @@ ACTION_FIELDS = {
     "device": ("device", "string"),
 }
 
+_UNDECODABLE = """
+    CASE WHEN tokens IS NOT NULL THEN NULL
+        WHEN msg_value IS NULL THEN 'null_value'
+        WHEN NOT is_valid_utf8(string(msg_value)) THEN 'not_utf8'
+        ELSE 'not_object' END
+"""
+
 
 def of_topic(records: DataFrame, *topics: str) -> DataFrame:
     """Keep the records of the given topics."""
@@ -39,16 +46,6 @@ def without_repeats(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_ID) if has_maps else records.distinct()
 
 
-def _undecodable() -> Column:
-    value = F.col("msg_value")
-    return (
-        F.when(F.col("tokens").isNotNull(), None)
-        .when(value.isNull(), "null_value")
-        .when(utf8_text(value).isNull(), "not_utf8")
-        .otherwise("not_object")
-    )
-
-
 def decode_values(records: DataFrame, schema: str) -> DataFrame:
     """Add the fields that `schema` declares for the records' values, and a ``reason``.
 
@@ -59,7 +56,7 @@ def decode_values(records: DataFrame, schema: str) -> DataFrame:
     if taken := {name.lower() for name in declared.names} & {*RECORD_COLUMNS, "reason"}:
         raise ValueError(f"value fields cannot be named {', '.join(sorted(taken))}")
     return with_tokens(records, utf8_text(F.col("msg_value")), declared.names).select(
-        *RECORD_COLUMNS, _undecodable().alias("reason"), *declared_fields(declared)
+        *RECORD_COLUMNS, F.expr(f"{_UNDECODABLE} AS reason"), *declared_fields(declared)
     )
 
 
@@ -80,13 +77,12 @@ def check_actions(records: DataFrame) -> DataFrame:
     action or ts, and bad_number, for a ts or amount that is not a 64-bit JSON integer.
     """
     required, numbers = ["id", "name", "action", "ts"], ["ts", "amount"]
-    tokens = F.col("tokens")
-    is_missing = F.greatest(*[tokens[name].isNull() for name in required])
+    is_missing = F.expr(" OR ".join(f"tokens.{name} IS NULL" for name in required))
     is_bad = F.greatest(
-        *[tokens[name].isNotNull() & as_integer(tokens[name]).isNull() for name in numbers]
+        *[F.isnotnull(f"tokens.{name}") & F.isnull(as_number(f"tokens.{name}")) for name in numbers]
     )
     reason = F.coalesce(
-        _undecodable(), F.when(is_missing, "missing_field").when(is_bad, "bad_number")
+        F.expr(_UNDECODABLE), F.when(is_missing, "missing_field").when(is_bad, "bad_number")
     )
     checked = with_tokens(records, utf8_text(F.col("msg_value")), [*required, "amount"])
     return checked.select(*RECORD_COLUMNS, reason.alias("reason"))

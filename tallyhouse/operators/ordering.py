@@ -35,13 +35,14 @@ def over_blocks(
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
     running_sum: Mapping[str, Column] | None = None,
+    last_known: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add lag, lead and running-sum columns per key, for keys too large for a single window.
+    """Add window columns per key, for keys too large for a single window.
 
     `block` cuts each key's rows into stretches and must never fall as `order` rises. Windows run
     within blocks; a second window over one summary row per block carries values across borders.
-    Each mapping goes from a new column's name to its input. Keys and inputs must not be null, and
-    `order` must be unique within a key.
+    Each mapping goes from a new column's name to its input. `last_known` fills nulls with the
+    value before them; other inputs and the keys must not be null. `order` is unique within a key.
     """
     within = Window.partitionBy(*keys, "_block").orderBy(*order)
     across = Window.partitionBy(*keys).orderBy("_block")
@@ -56,6 +57,11 @@ def over_blocks(
         summaries.append(F.sum(value).alias(name))
         carried.append((F.sum(name).over(across) - F.col(name)).alias(name))
         results[name] = F.sum(value).over(within) + F.col(name)
+    for name, value in (last_known or {}).items():
+        summaries.append(F.max_by(value, F.when(value.isNotNull(), position)).alias(name))
+        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+        carried.append(F.last(name, ignorenulls=True).over(earlier).alias(name))
+        results[name] = F.coalesce(F.last(value, ignorenulls=True).over(within), F.col(name))
 
     blocked = rows.withColumn("_block", block)
     borders = blocked.groupBy(*keys, "_block").agg(*summaries).select(*keys, "_block", *carried)

@@ -1,11 +1,13 @@
-"""Describing unfamiliar data: statistics per column, and the fields of JSON documents."""
+"""Checking data: statistics per column, the size of daily loads, and the fields of JSON objects."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyhouse.frames import materialize
 from tallyhouse.functions.json_fields import all_tokens, json_type, with_tokens
+from tallyhouse.functions.text import utf8_text
+from tallyhouse.operators.joins import lookup
 
 
 def column_stats(rows: DataFrame) -> DataFrame:
@@ -54,25 +56,79 @@ def column_stats(rows: DataFrame) -> DataFrame:
     )
 
 
-def field_census(files: DataFrame) -> DataFrame:
-    """Count the top-level fields of the bodies that are one JSON object, by name and type.
+def daily_load_health(
+    rows: DataFrame, day: str, lookback_days: int = 7, tolerance: float = 1.5
+) -> DataFrame:
+    """Compare each day's row count with that of the days before: (day, n_rows, usual_rows, finding).
 
-    Returns (field_name, json_type, n_files, share). The last of a repeated field counts.
+    Every day from the first to the last gets a row. usual_rows is the median over the days with
+    rows among the `lookback_days` before. The finding is missing, low or high if the count is off
+    by more than the factor `tolerance`, and otherwise ok.
     """
-    body, fields, names = F.col("body"), F.col("fields"), F.col("names")
-    objects = with_tokens(files, body, []).where(F.col("tokens").isNotNull())
+    counts = materialize(rows.where(F.isnotnull(day)).groupBy(day).count())
+    first, last = counts.agg(F.min(F.unix_date(day)), F.max(F.unix_date(day))).first()
+    calendar = rows.sparkSession.range(*((0,) if first is None else (first, last + 1)))
+    n_rows, usual_rows, is_own_day = F.col("n_rows"), F.col("usual_rows"), F.col("age") == 0
+    measured = (
+        counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(lookback_days))))
+        .groupBy((F.unix_date(day) + F.col("age")).alias("id"))
+        .agg(
+            F.sum(F.when(is_own_day, F.col("count"))).alias("n_rows"),
+            F.median(F.when(~is_own_day, F.col("count"))).alias("usual_rows"),
+        )
+    )
+    finding = (
+        F.when(n_rows == 0, "missing")
+        .when(n_rows * tolerance < usual_rows, "low")
+        .when(n_rows > usual_rows * tolerance, "high")
+        .otherwise("ok")
+    )
+    return (
+        calendar.join(measured, "id", "left")
+        .fillna({"n_rows": 0})
+        .select(F.date_from_unix_date("id").alias(day), n_rows, usual_rows, finding.alias("finding"))
+    )
+
+
+def field_census(rows: DataFrame, *groups: str) -> DataFrame:
+    """Count the top-level fields of every ``body`` that is one JSON object, by name and type.
+
+    Returns (groups, field_name, json_type, n, share), where share is n over the number of objects
+    in the group. The last of a repeated field counts.
+    """
+    fields, names = F.col("fields"), F.col("names")
+    objects = with_tokens(rows, F.col("body"), []).where(F.col("tokens").isNotNull())
     last_of_each = F.when(F.size(F.array_distinct(names)) == F.size(names), fields).otherwise(
         F.filter(fields, lambda field, place: F.array_position(names, field["name"]) == place + 1)
     )
-    # One nameless entry per file makes the same pass count the files as well.
+    # One nameless entry per object makes the same pass count the objects as well.
     counts = materialize(
-        objects.select(F.reverse(all_tokens(body)).alias("fields"))
+        objects.select(*groups, F.reverse(all_tokens("body")).alias("fields"))
         .withColumn("names", fields["name"])
-        .select(F.inline(F.array_append(last_of_each, F.lit(None))))
-        .groupBy(F.col("name").alias("field_name"), json_type(F.col("token")).alias("json_type"))
-        .agg(F.count("*").alias("n_files"))
+        .select(*groups, F.inline(F.array_append(last_of_each, F.lit(None))))
+        .groupBy(*groups, F.col("name").alias("field_name"), json_type("token").alias("json_type"))
+        .agg(F.count("*").alias("n"))
+    )
+    totals = counts.where("field_name IS NULL").select(*groups, F.col("n").alias("total"))
+    named = counts.where("field_name IS NOT NULL")
+    shared = lookup(named, totals, groups) if groups else named.withColumn("total", totals.scalar())
+    return shared.withColumn("share", F.col("n") / F.col("total")).drop("total")
+
+
+def field_drift(records: DataFrame) -> DataFrame:
+    """Take a `field_census` per topic and log_day, counting each record once, and add is_new.
+
+    A field and type are new on the first day that has them, unless that is the topic's first.
+    """
+    bodies = records.distinct().select(
+        "topic",
+        F.col("logged_at").cast("date").alias("log_day"),
+        utf8_text(F.col("msg_value")).alias("body"),
     )
-    n_objects = counts.agg(F.max("n_files")).scalar()
-    return counts.where(F.col("field_name").isNotNull()).withColumn(
-        "share", F.col("n_files") / n_objects
+    census, day = field_census(bodies, "topic", "log_day"), F.col("log_day")
+    first_seen = F.min(day).over(Window.partitionBy("topic", "field_name", "json_type"))
+    return (
+        lookup(census, census.groupBy("topic").agg(F.min(day).alias("start")), ["topic"])
+        .withColumn("is_new", (day == first_seen) & (day > F.col("start")))
+        .drop("start")
     )

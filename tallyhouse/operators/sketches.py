@@ -25,9 +25,9 @@ def sketch_distinct(rows: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
-def merge_sketches(sketches: DataFrame, group: str) -> DataFrame:
+def merge_sketches(sketches: DataFrame, *groups: str) -> DataFrame:
     """Fold the summaries of each group into one."""
-    return sketches.groupBy(group).agg(
+    return sketches.groupBy(*groups).agg(
         F.sum("n").alias("n"), F.hll_union_agg("sketch").alias("sketch")
     )
 

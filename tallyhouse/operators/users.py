@@ -6,8 +6,14 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import materialize
 from tallyhouse.functions.json_fields import as_text, with_tokens
 from tallyhouse.functions.text import utf8_text
-from tallyhouse.functions.times import MINUTE, epoch_seconds
-from tallyhouse.operators.messages import LOG_ORDER, RECORD_COLUMNS, decode_values
+from tallyhouse.functions.times import epoch_seconds
+from tallyhouse.operators.messages import (
+    LOG_ORDER,
+    RECORD_COLUMNS,
+    accepted,
+    decode_actions,
+    decode_values,
+)
 from tallyhouse.operators.ordering import over_blocks
 
 # Documents write the age as a quoted number, so it is declared as text.
@@ -25,10 +31,9 @@ def check_user_files(files: DataFrame) -> DataFrame:
     The status is the first that applies of not_object, no_name (null or empty), bad_age (given but
     unreadable) and ok.
     """
-    tokens = F.col("tokens")
-    name, sex, age = (as_text(tokens[field]) for field in ("name", "sex", "age"))
+    name, sex, age = (as_text(f"tokens.{field}") for field in ("name", "sex", "age"))
     status = (
-        F.when(tokens.isNull(), "not_object")
+        F.when(F.isnull("tokens"), "not_object")
         .when(name.isNull() | (name == ""), "no_name")
         .when(age.isNotNull() & age_in_years(age).isNull(), "bad_age")
         .otherwise("ok")
@@ -61,7 +66,7 @@ def user_versions(records: DataFrame) -> DataFrame:
     """Turn a topic of user changes into (user_name, version_no, sex, age, valid_from, valid_to).
 
     A document starts a version unless it repeats the document just before it. A version ends with
-    the next deletion or version. Each user's log is handled minute by minute, so a user with a
+    the next deletion or version. Each user's log is handled second by second, so a user with a
     large part of all changes is still spread over many tasks.
     """
     # Written out, because the block windows read their input more than once.
@@ -70,7 +75,7 @@ def user_versions(records: DataFrame) -> DataFrame:
         .where(F.col("reason").isNull())
         .select("user_name", *LOG_ORDER, "sex", "age", "is_deletion")
     )
-    per_user = (["user_name"], LOG_ORDER, epoch_seconds("logged_at", MINUTE))
+    per_user = (["user_name"], LOG_ORDER, epoch_seconds("logged_at"))
     content, is_document = F.struct("is_deletion", "sex", "age"), ~F.col("is_deletion")
     turns = over_blocks(changes, *per_user, previous={"before": content}).where(
         ~content.eqNullSafe(F.col("before"))
@@ -89,3 +94,29 @@ def user_versions(records: DataFrame) -> DataFrame:
         F.col("logged_at").alias("valid_from"),
         "valid_to",
     )
+
+
+def actions_with_profiles(action_records: DataFrame, user_records: DataFrame) -> DataFrame:
+    """Give each action the sex and age that its user had when the action was logged.
+
+    Returns (partition_no, offset_no, user_name, action_type, sex, age, profile_at). The last three
+    are from the user's last document up to that moment, and null for an unknown or deleted user.
+    Both topics are merged into one log per user, so actions and documents are never paired up.
+    """
+    profile = F.struct("sex", "age", F.expr("if(is_deletion, NULL, logged_at) AS profile_at"))
+    changes = accepted(decode_user_changes(user_records.distinct())).select(
+        "user_name", *LOG_ORDER, profile.alias("profile")
+    )
+    actions = accepted(decode_actions(action_records.distinct(), ["user_name", "action_type"]))
+    log = materialize(changes.unionByName(actions.drop("topic", "log_day"), allowMissingColumns=True))
+    return (
+        over_blocks(
+            log.selectExpr("*", "struct(user_name) AS user", "profile IS NULL AS is_action"),
+            keys=["user"],
+            order=["logged_at", "is_action", "partition_no", "offset_no"],
+            block=epoch_seconds("logged_at"),
+            last_known={"known": F.col("profile")},
+        )
+        .where("is_action")
+        .select("partition_no", "offset_no", "user_name", "action_type", "known.*")
+    )

@@ -13,6 +13,8 @@ from tallyhouse.sources.datasets import dataset_path, read_dataset, stream_datas
 from tallyhouse.sources.deliveries import Replay
 from tallyhouse.storage import Storage
 from tallyhouse.streaming import line_counts, line_monitors
+from tallyhouse.streaming.results import publish_ledger
+from tallyhouse.warehouse.tables import create_table, load_table
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_STATE_PARTITION = 2 * 2**20
@@ -141,6 +143,19 @@ FROM batch_counts
 """
 
 
+def line_counts_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's counts in a plain warehouse table, published from the streaming job's output."""
+    run, lines = Workspace(spark, "publish"), stream_dataset(spark, data_dir, "socket_lines")
+    table = run.table("line_counts")
+    create_table(spark, table, f"{line_counts.BATCH_COUNTS}, period bigint", ["period"])
+    line_counts.count_lines_per_batch(lines, run.output, run.stream_options).finish()
+    publish_ledger(spark, run.output, table)
+    return load_table(spark, table).drop("period")
+
+
+LINE_COUNTS_TO_TABLE_SQL = NETWORK_LINE_COUNT_SQL
+
+
 def line_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's count per batch, with its total so far."""
     run, lines = Workspace(spark, "totals"), stream_dataset(spark, data_dir, "socket_lines")

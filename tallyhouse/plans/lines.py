@@ -86,6 +86,27 @@ def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_quantiles(read_dataset(spark, data_dir, "socket_lines"))
 
 
+_WAITS = [0, 10, 60, 300, 1800, 3600, 7200]
+
+
+def line_watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines a watermarked count could lose, for waits of up to two hours."""
+    return line_counts.loss_per_wait(read_dataset(spark, data_dir, "socket_lines"), _WAITS)
+
+
+LINE_WATERMARK_LOSS_SQL = f"""
+SELECT wait_seconds, count(*) FILTER (slice_end + to_seconds(wait_seconds) <= clock) AS n_late,
+    n_late / count(*) AS share
+FROM (
+    SELECT time_bucket(INTERVAL 10 SECOND, sent_at) + INTERVAL 10 SECOND AS slice_end,
+        (SELECT max(sent_at) FROM socket_lines WHERE drop_no < own.drop_no) AS clock,
+        unnest({_WAITS}) AS wait_seconds
+    FROM socket_lines own WHERE sent_at IS NOT NULL
+)
+GROUP BY wait_seconds
+"""
+
+
 def line_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected count of every frequent line in each minute of the next hour."""
     return forecast_volume(read_dataset(spark, data_dir, "socket_lines"))

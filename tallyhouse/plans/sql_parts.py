@@ -16,6 +16,10 @@ _AGE = "CASE WHEN regexp_full_match(doc ->> '$.age', '[0-9]{1,3}') THEN (doc ->>
 
 WORD_PATTERN = r"'[^ \t\n\x0B\f\r]+'"
 
+JSON_TYPE_NAME = """
+CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'number'
+    WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer' ELSE lower(kind) END"""
+
 BATCH_COUNTS = """
 batch_counts AS (
     SELECT time_bucket(INTERVAL 10 SECOND, received_at) AS batch_start, line, count(*) AS n

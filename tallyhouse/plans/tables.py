@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.batch.actions import append_actions, merge_actions, reload_action_days
 from tallyhouse.frames import materialize, run_sql
 from tallyhouse.operators.messages import of_topic
-from tallyhouse.operators.profiling import column_stats
+from tallyhouse.operators.profiling import column_stats, daily_load_health
 from tallyhouse.operators.sketches import estimate_trailing, sketch_distinct
 from tallyhouse.plans.sql_parts import ACTIONS
 from tallyhouse.plans.workspace import Workspace
@@ -196,6 +196,26 @@ TABLE_COLUMN_STATS_SQL = " UNION ALL ".join(
     for column in ("action_id", "user_name", "action_type", "amount", "acted_at", "log_day")
 )
 
+
+def table_load_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's load of the table of actions against the week before, to spot broken loads."""
+    table = Workspace(spark, "health").register(data_dir, "stored_actions")
+    return daily_load_health(load_table(spark, table), "log_day")
+
+
+TABLE_LOAD_HEALTH_SQL = """
+WITH counts AS (SELECT log_day, count(*) AS n FROM stored_actions GROUP BY log_day),
+calendar AS (
+    SELECT unnest(generate_series(min(log_day), max(log_day), INTERVAL 1 DAY))::DATE AS log_day
+    FROM counts
+)
+SELECT log_day, coalesce(n, 0) AS n_rows,
+    median(n) OVER (ORDER BY log_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_rows,
+    CASE WHEN n IS NULL THEN 'missing' WHEN n * 1.5 < usual_rows THEN 'low'
+        WHEN n > usual_rows * 1.5 THEN 'high' ELSE 'ok' END AS finding
+FROM calendar LEFT JOIN counts USING (log_day)
+"""
+
 # Actions are summed per name and day before the join, so the busiest user joins as a few rows.
 _DAILY_ACTIVITY = """
 WITH profiles AS (

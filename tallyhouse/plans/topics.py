@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.messages import of_topic
 from tallyhouse.operators.offsets import audit_offsets, consumer_lag
-from tallyhouse.operators.users import user_versions
-from tallyhouse.plans.sql_parts import POSITIONS, USER_CHANGES
+from tallyhouse.operators.profiling import field_drift
+from tallyhouse.operators.users import actions_with_profiles, user_versions
+from tallyhouse.plans.sql_parts import ACTIONS, JSON_TYPE_NAME, POSITIONS, RECORDS, USER_CHANGES
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.warehouse.tables import load_table, save_table
@@ -35,6 +36,52 @@ QUALIFY NOT is_deletion
 """
 
 
+def topic_enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each action with the sex and age that its user had at the time, by the user topic."""
+    records = read_dataset(spark, data_dir, "topic_records")
+    return actions_with_profiles(of_topic(records, "actions"), of_topic(records, "users"))
+
+
+TOPIC_ENRICH_AS_OF_SQL = f"""
+WITH {ACTIONS}
+SELECT partition_no, offset_no, actions.user_name, action_type, sex, age,
+    if(is_deletion, NULL, changed_at) AS profile_at
+FROM actions ASOF LEFT JOIN (
+    WITH {USER_CHANGES}
+    SELECT user_name, sex, age, is_deletion, logged_at AS changed_at FROM user_changes
+    QUALIFY row_number() OVER (
+        PARTITION BY user_name, logged_at ORDER BY partition_no DESC, offset_no DESC
+    ) = 1
+) changes ON actions.user_name = changes.user_name AND logged_at >= changed_at
+"""
+
+
+def topic_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON fields of each topic per day, marking those that producers newly brought in."""
+    return field_drift(read_dataset(spark, data_dir, "topic_records"))
+
+
+TOPIC_FIELD_DRIFT_SQL = f"""
+WITH {RECORDS},
+objects AS (
+    SELECT topic, logged_at::DATE AS log_day, doc,
+        count(*) OVER (PARTITION BY topic, logged_at::DATE) AS n_objects
+    FROM records WHERE doc IS NOT NULL
+)
+SELECT *, log_day > min(log_day) OVER (PARTITION BY topic)
+    AND log_day = min(log_day) OVER (PARTITION BY topic, field_name, json_type) AS is_new
+FROM (
+    SELECT topic, log_day, field_name, {JSON_TYPE_NAME} AS json_type, count(*) AS n,
+        count(*) / any_value(n_objects) AS share
+    FROM (
+        SELECT *, unnest(json_keys(doc)) AS field_name, unnest(json_type(doc, '$.*')) AS kind
+        FROM objects
+    )
+    GROUP BY 1, 2, 3, 4
+)
+"""
+
+
 def topic_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each consumer group still has to read, per partition."""
     records = read_dataset(spark, data_dir, "topic_records")

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import from_instant
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.messages import RECORD_COLUMNS
 from tallyhouse.operators.offsets import PARTITION_ID, current_positions, is_pending
 from tallyhouse.storage import Storage
-from tallyhouse.streaming.records import RECORDS, start_record_steps
-from tallyhouse.streaming.steps import RunningJob, Step, StreamOptions, read_output
+from tallyhouse.streaming.records import RECORDS, SeenOffsets
+from tallyhouse.streaming.steps import RunningJob, Step, StreamOptions, read_output, start_steps
 from tallyhouse.warehouse.tables import load_table, save_table
 
-_MAX_BROADCAST_BYTES = 32 * 2**20
-
 
 def _positions(spark: SparkSession, commits_table: str, group: str) -> DataFrame:
     return current_positions(load_table(spark, commits_table, where=F.col("group_name") == group))
@@ -46,21 +45,19 @@ def resume_consumer(
     taken, so one that is delivered after a higher offset was committed is not lost.
     """
     spark = records.sparkSession
-    storage = Storage(spark)
+    storage, seen = Storage(spark), SeenOffsets(spark, options)
     positions = _positions(spark, commits_table, group).select(*PARTITION_ID, "next_offset")
     start_folder = options.state_folder("start_positions")
     if not storage.exists(start_folder):
         positions.write.parquet(f"{start_folder}-draft", "overwrite")
         storage.publish(f"{start_folder}-draft", start_folder)
     start = spark.read.schema(positions.schema).parquet(start_folder)
-    # One row per partition. Should they be too many to broadcast, they also spread a shuffle well.
-    if storage.size(start_folder) <= _MAX_BROADCAST_BYTES:
-        start = F.broadcast(start)
 
     def handle(step: Step) -> None:
-        step.write(step.rows, output)
-        _commit(step.rows, commits_table, group)
+        pending = lookup(step.rows, start, PARTITION_ID).where(is_pending())
+        with seen.take_new(step, pending.select(*RECORD_COLUMNS)) as taken:
+            step.write(taken, output)
+            _commit(taken, commits_table, group)
 
-    pending = records.join(start, PARTITION_ID, "left").where(is_pending())
-    query = start_record_steps(pending.select(*RECORD_COLUMNS), handle, options)
+    query = start_steps(records, handle, options)
     return RunningJob(lambda: read_output(spark, output, RECORDS), query)

@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import Transform, empty_frame, quoted
 from tallyhouse.functions.times import epoch_seconds
 from tallyhouse.operators.joins import matching
-from tallyhouse.operators.line_counts import add_counts
-from tallyhouse.operators.sketches import estimate_with_total, merge_sketches
 from tallyhouse.storage import Storage
 from tallyhouse.streaming.steps import Step, StreamOptions
 
-_SIGN = "change_sign"
+SIGN = "change_sign"
 
 
 class Ledger:
@@ -132,11 +130,11 @@ class Ledger:
         return self._fold(rows) if self._fold and has_several_steps else rows
 
 
-def _cancel_out(changes: DataFrame) -> DataFrame:
+def cancel_out(changes: DataFrame) -> DataFrame:
     """Let every row that is taken back cancel one equal row that was added."""
-    same_row = changes.groupBy(*map(quoted, changes.drop(_SIGN).columns))
-    left_over = F.expr(f"explode(array_repeat(int(sign({_SIGN})), int(abs({_SIGN}))))")
-    return same_row.agg(F.sum(_SIGN).alias(_SIGN)).withColumn(_SIGN, left_over)
+    same_row = changes.groupBy(*map(quoted, changes.drop(SIGN).columns))
+    left_over = F.expr(f"explode(array_repeat(int(sign({SIGN})), int(abs({SIGN}))))")
+    return same_row.agg(F.sum(SIGN).alias(SIGN)).withColumn(SIGN, left_over)
 
 
 class RevisableLedger(Ledger):
@@ -149,27 +147,17 @@ class RevisableLedger(Ledger):
     def __init__(
         self, spark: SparkSession, path: str, schema: str, time: str, options: StreamOptions
     ):
-        super().__init__(spark, path, f"{schema}, {_SIGN} int", time, options, _cancel_out)
+        super().__init__(spark, path, f"{schema}, {SIGN} int", time, options, cancel_out)
 
     def revise(self, step: Step, old: DataFrame, new: DataFrame) -> None:
         """Put `new` in the place of the standing rows `old`, writing only the differences."""
-        changes = new.withColumn(_SIGN, F.lit(1))
+        changes = new.withColumn(SIGN, F.lit(1))
         if not step.is_first:
-            changes = _cancel_out(changes.unionByName(old.withColumn(_SIGN, F.lit(-1))))
+            changes = cancel_out(changes.unionByName(old.withColumn(SIGN, F.lit(-1))))
         self.append(step, changes)
 
     def _combine(self, filed: DataFrame, has_several_steps: bool) -> DataFrame:
-        return super()._combine(filed, has_several_steps).drop(_SIGN)
-
-
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Read a job's ledger from any session: its standing rows, sketches or counts, combined."""
-    rows = spark.read.parquet(path).drop("period", "step")
-    if _SIGN in rows.columns:
-        return _cancel_out(rows).drop(_SIGN)
-    if "sketch" in rows.columns:
-        return estimate_with_total(merge_sketches(rows, rows.columns[0]), rows.columns[0])
-    return add_counts(rows)
+        return super()._combine(filed, has_several_steps).drop(SIGN)
 
 
 class Snapshot:

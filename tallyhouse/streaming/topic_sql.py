@@ -1,7 +1,6 @@
 """SQL over a message stream: one answer that stays current, or one answer per batch."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.frames import as_subquery, empty_frame, run_sql, schema_text
 from tallyhouse.functions.times import interval_start

@@ -18,7 +18,7 @@ from tallyhouse.streaming.topic_sql import answer_sql_per_batch, keep_sql_answer
 from tallyhouse.streaming.users import QUARANTINE, apply_user_changes, upsert_user_files
 from tallyhouse.warehouse.tables import load_table, save_table
 from tests.awkward_data import rows_of
-from tests.support import Feed, ask_duckdb, assert_matches_sql, bag, forget_last_commit
+from tests.support import Feed, assert_matches_sql, bag, forget_last_commit
 
 TIME_COLUMN = {"socket_lines": 3, "topic_records": 3, "user_files": 1}
 

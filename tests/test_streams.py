@@ -10,11 +10,13 @@ from tallyhouse.operators.messages import of_topic
 from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.deliveries import Inbox
 from tallyhouse.sources.line_feeds import stream_text_folder
-from tallyhouse.streaming import line_counts
+from tallyhouse.streaming import line_counts, line_monitors
+from tallyhouse.streaming.actions import keep_sessions
 from tallyhouse.streaming.consumers import resume_consumer
+from tallyhouse.streaming.results import publish_ledger, read_ledger
 from tallyhouse.streaming.topic_sql import answer_sql_per_batch, keep_sql_answer
 from tallyhouse.warehouse.tables import create_table, load_table
-from tests.support import Feed, bag, forget_last_commit, frame, write_tree
+from tests.support import Feed, bag, forget_last_commit, frame
 
 
 def at(second):
@@ -112,6 +114,44 @@ def test_an_output_belongs_to_one_checkpoint_and_period_length(lines, output, op
             line_counts.count_lines_per_batch(lines.stream(), output, other)
 
 
+def test_publishing_rewrites_only_the_periods_that_changed(spark, lines, table, output, options):
+    def publish(*seconds):
+        lines.add([(at(second), "a") for second in seconds])
+        counts = line_counts.count_lines_per_batch(lines.stream(), output, options).finish()
+        publish_ledger(spark, output, table)
+        assert bag(load_table(spark, table).drop("period")) == bag(counts)
+        return set(load_table(spark, table).inputFiles())
+
+    first = publish(0, 3600)
+    publish(7200)
+    last = publish(3601)
+    assert (len(first), len(last), len(first & last)) == (2, 3, 1)
+
+
+def test_withdrawn_rows_leave_the_published_table(spark, tmp_path, table, output, options):
+    feed = Feed(spark, tmp_path / "lines", "conn_id bigint, received_at timestamp_ntz")
+    for seconds, n_silences in (([0, 400], 1), ([200], 0)):
+        feed.add([(1, at(second)) for second in seconds])
+        line_monitors.report_silences(feed.stream(), output, options).finish()
+        publish_ledger(spark, output, table)
+        assert load_table(spark, table).count() == n_silences
+
+
+def test_a_ledger_of_sketches_is_read_with_estimates(spark, lines, output, options):
+    for letters in ("ab", "bc"):
+        lines.add([(at(0), letter) for letter in letters])
+        line_monitors.estimate_distinct_lines(lines.stream(), output, options).finish()
+    assert bag(read_ledger(spark, output).drop("sketch")) == {(at(0), 4, 3): 1}
+
+
+def test_absurd_amounts_do_not_stop_a_stream(records, output, options):
+    greatest = 2**63 - 1
+    for offsets, amount, total in (([0, 1], greatest, None), ([2], -greatest, greatest)):
+        records.add([record(n, f'{{"name":"ann","ts":0,"amount":{amount}}}') for n in offsets])
+        sessions = keep_sessions(records.stream(), output, options).finish()
+        assert bag(sessions.select("total_amount")) == {(total,): 1}
+
+
 def test_row_by_row_sql_on_an_endless_stream(records, tmp_path, output, options):
     sql, endless = "SELECT n * 2 AS twice FROM messages", replace(options, trigger_seconds=1)
     job = keep_sql_answer(
