@@ -54,7 +54,7 @@ def export_table(spark: SparkSession, args: Namespace) -> None:
 
 def compact_table(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the small files of a warehouse table into few large ones."""
-    compaction.compact_table(spark, args.table, args.file_megabytes * 2**20)
+    compaction.compact_table(spark, args.table, args.file_megabytes * 2**20, args.where)
 
 
 def copy_database(spark: SparkSession, args: Namespace) -> None:
@@ -79,8 +79,8 @@ def run_plan(spark: SparkSession, args: Namespace) -> None:
 
 
 def _describe_plans() -> str:
-    summaries = (f"  {name}: {inspect.getdoc(plan).splitlines()[0]}" for name, plan in PLANS.items())
-    return "\n".join(["plans:", *summaries])
+    summaries = {name: inspect.getdoc(plan).splitlines()[0] for name, plan in PLANS.items()}
+    return "plans:\n" + "\n".join(f"  {name}: {text}" for name, text in summaries.items())
 
 
 def add_commands(commands) -> None:
@@ -116,6 +116,7 @@ def add_commands(commands) -> None:
     parser = add_command(commands, compact_table)
     parser.add_argument("table")
     parser.add_argument("--file-megabytes", type=positive, default=128)
+    parser.add_argument("--where", default="true", help="a SQL condition on the partition columns")
 
     parser = add_command(commands, copy_database)
     parser.add_argument("url", help="the JDBC URL")

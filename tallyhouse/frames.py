@@ -5,12 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import session_settings
 from tallyhouse.storage import new_folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
 # The usual size of a Parquet row group, which is the least that a task can be given to read.
 _ROW_GROUP_BYTES = 128 * 2**20
+# Without this, a small cached frame keeps every shuffle partition, and each becomes a file.
+_COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -38,7 +41,8 @@ def sql_literal(value: str | None) -> str:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in executor memory or disk inside the block. Lost blocks are recomputed."""
-    rows.persist()
+    with session_settings(rows.sparkSession, _COALESCE_CACHED):
+        rows.persist()
     try:
         yield rows
     finally:

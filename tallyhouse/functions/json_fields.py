@@ -7,7 +7,7 @@ or JSON null. One pass thus gives both value and type, and a field of the wrong
 its neighbours. The functions here take a token as its SQL expression, such as ``tokens.name``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,10 @@ def _marked(text: str) -> str:
     return rf"""regexp_replace({text}, r'(?s)"{_STRING_REST}', r'"\\"$1')"""
 
 
+def _marked_name(field: str) -> str:
+    return quoted(f'"{field}')
+
+
 def _unmarked(text: str) -> str:
     return rf"""regexp_replace({text}, r'(?s)"\\"{_STRING_REST}', '"$1')"""
 
@@ -47,7 +51,8 @@ def _nothing_follows(text: str) -> str:
     array by itself.
     """
     return f"""
-        json_array_length('[' || {text} || ']') = 1 AND json_array_length('[' || {text} || ',0]') = 2
+        json_array_length('[' || {text} || ']') = 1
+        AND json_array_length('[' || {text} || ',0]') = 2
     """
 
 
@@ -58,32 +63,35 @@ def _cut_out(text: str, field: str) -> str:
     return f"if(contains({text}, {name}), {token}, NULL)"
 
 
+def _parse(text: str, fields: Sequence[str]) -> str:
+    """Parse `text` into a struct of the marked `fields` and syntax_error, or into null."""
+    columns = [*map(_marked_name, fields), "syntax_error"]
+    schema = sql_literal(", ".join(f"{column} string" for column in columns))
+    return f"if({_nothing_follows(text)}, from_json({_marked(text)}, {schema}, {_STRICT}), NULL)"
+
+
+def _struct(fields: Sequence[str], token_of: Callable[[str], str]) -> str:
+    named = (f"{token_of(field)} AS {quoted(field)}" for field in fields)
+    return f"struct({', '.join(named)})"
+
+
 def with_tokens(rows: DataFrame, text: Column, fields: Sequence[str]) -> DataFrame:
     """Add ``tokens``, a struct of the top-level `fields`, null unless `text` is one JSON object.
 
     Names match in case, and the last of a repeated field counts. Most messages hold nothing but
-    integers and strings without escapes. Their fields are cut out, which costs far less than parsing.
+    integers and strings without escapes. Their fields are cut out, at half the cost of parsing.
     """
-
-    def as_struct(tokens: Sequence[str]) -> str:
-        named = (f"{token} AS {quoted(field)}" for token, field in zip(tokens, fields))
-        return f"struct({', '.join(named)})"
-
-    marked_names = [quoted(f'"{field}') for field in fields]
-    schema = ", ".join(f"{name} string" for name in [*marked_names, "syntax_error"])
-    parse = f"from_json({_marked('_text')}, {sql_literal(schema)}, {_STRICT})"
-    parsed = as_struct([f"_parsed.{name}" for name in marked_names])
+    is_plain, cut_out = "false", "NULL"
     if all(field.isidentifier() for field in fields):
         is_plain = f"_text RLIKE r'{_PLAIN_OBJECT}'"
-        cut_out = as_struct([_cut_out("_text", field) for field in fields])
-    else:
-        is_plain, cut_out = "false", "NULL"
+        cut_out = _struct(fields, lambda field: _cut_out("_text", field))
+    parsed = _struct(fields, lambda field: f"_parsed.{_marked_name(field)}")
+    is_sound = "_parsed IS NOT NULL AND _parsed.syntax_error IS NULL"
     staged = rows.withColumn("_text", text).selectExpr(
         "*",
         f"{is_plain} AS _is_plain",
-        f"if(NOT _is_plain AND {_nothing_follows('_text')}, {parse}, NULL) AS _parsed",
-        f"""CASE WHEN _is_plain THEN {cut_out}
-            WHEN _parsed IS NOT NULL AND _parsed.syntax_error IS NULL THEN {parsed} END AS _tokens""",
+        f"if(_is_plain, NULL, {_parse('_text', fields)}) AS _parsed",
+        f"CASE WHEN _is_plain THEN {cut_out} WHEN {is_sound} THEN {parsed} END AS _tokens",
     )
     # Filters are not pushed through a generator, where each would read the text once more.
     return staged.selectExpr(

@@ -59,7 +59,7 @@ def column_stats(rows: DataFrame) -> DataFrame:
 def daily_load_health(
     rows: DataFrame, day: str, lookback_days: int = 7, tolerance: float = 1.5
 ) -> DataFrame:
-    """Compare each day's row count with that of the days before: (day, n_rows, usual_rows, finding).
+    """Compare each day's row count with the days before: (day, n_rows, usual_rows, finding).
 
     Every day from the first to the last gets a row. usual_rows is the median over the days with
     rows among the `lookback_days` before. The finding is missing, low or high if the count is off
@@ -86,7 +86,8 @@ def daily_load_health(
     return (
         calendar.join(measured, "id", "left")
         .fillna({"n_rows": 0})
-        .select(F.date_from_unix_date("id").alias(day), n_rows, usual_rows, finding.alias("finding"))
+        .withColumn(day, F.date_from_unix_date("id"))
+        .select(day, n_rows, usual_rows, finding.alias("finding"))
     )
 
 

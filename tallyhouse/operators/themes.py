@@ -22,7 +22,7 @@ _LEAST_FILES_PER_UPDATE = 1000
 
 
 class Themes(NamedTuple):
-    """Each theme's main words (`THEME_WORDS`) and each file's mix (`FILE_MIXES`), heaviest first."""
+    """Each theme's `THEME_WORDS` and each file's `FILE_MIXES`, placed heaviest first."""
 
     words: DataFrame
     mixes: DataFrame
@@ -30,17 +30,13 @@ class Themes(NamedTuple):
 
 def _term_counts(terms: DataFrame) -> DataFrame:
     """Count each term within each row of ``terms``, without a shuffle: (term, n, n_terms)."""
-    ordered = F.col("ordered")
-    places = F.transform(ordered, lambda term, place: F.when(term != F.get(ordered, place - 1), place))
-    runs = F.arrays_zip(F.array_prepend("changes", 0), F.array_append("changes", F.size(ordered)))
-    counted = F.transform(
-        runs, lambda run: F.struct(F.get(ordered, run["0"]), run["1"] - run["0"], F.size(ordered))
-    )
+    run_starts = "transform(ordered, (term, at) -> if(term <=> get(ordered, at - 1), NULL, at))"
+    run_length = "coalesce(get(starts, run + 1), size(ordered)) - at"
+    runs = f"transform(starts, (at, run) -> struct(ordered[at], {run_length}, size(ordered)))"
     return (
         terms.select(F.sort_array("terms").alias("ordered"))
-        .withColumn("changes", F.array_compact(places))
-        .select(F.inline(counted).alias("term", "n", "n_terms"))
-        .where(F.col("n") > 0)
+        .withColumn("starts", F.array_compact(F.expr(run_starts)))
+        .selectExpr(f"inline({runs}) AS (term, n, n_terms)")
     )
 
 
@@ -107,9 +103,7 @@ def learn_themes(
     )
     word = F.split(F.lit(" ".join(vocabulary)), " ")[F.col("col.termIndices")]
     mix = F.col("mix")
-    ranked = F.array_sort(
-        F.transform(mix, lambda weight, theme: F.struct((-weight).alias("rank"), theme.alias("theme")))
-    )
+    ranked = F.expr("array_sort(transform(mix, (weight, at) -> struct(-weight, at AS theme)))")
     mixes = (
         model.transform(counts)
         .withColumn("mix", vector_to_array("topicDistribution"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import materialize
 from tallyhouse.functions.json_fields import as_text, with_tokens
 from tallyhouse.functions.text import utf8_text
-from tallyhouse.functions.times import epoch_seconds
+from tallyhouse.functions.times import MINUTE, epoch_seconds
 from tallyhouse.operators.messages import (
     LOG_ORDER,
     RECORD_COLUMNS,
@@ -66,7 +66,7 @@ def user_versions(records: DataFrame) -> DataFrame:
     """Turn a topic of user changes into (user_name, version_no, sex, age, valid_from, valid_to).
 
     A document starts a version unless it repeats the document just before it. A version ends with
-    the next deletion or version. Each user's log is handled second by second, so a user with a
+    the next deletion or version. Each user's log is handled minute by minute, so a user with a
     large part of all changes is still spread over many tasks.
     """
     # Written out, because the block windows read their input more than once.
@@ -75,7 +75,7 @@ def user_versions(records: DataFrame) -> DataFrame:
         .where(F.col("reason").isNull())
         .select("user_name", *LOG_ORDER, "sex", "age", "is_deletion")
     )
-    per_user = (["user_name"], LOG_ORDER, epoch_seconds("logged_at"))
+    per_user = (["user_name"], LOG_ORDER, epoch_seconds("logged_at", MINUTE))
     content, is_document = F.struct("is_deletion", "sex", "age"), ~F.col("is_deletion")
     turns = over_blocks(changes, *per_user, previous={"before": content}).where(
         ~content.eqNullSafe(F.col("before"))
@@ -108,13 +108,14 @@ def actions_with_profiles(action_records: DataFrame, user_records: DataFrame) ->
         "user_name", *LOG_ORDER, profile.alias("profile")
     )
     actions = accepted(decode_actions(action_records.distinct(), ["user_name", "action_type"]))
-    log = materialize(changes.unionByName(actions.drop("topic", "log_day"), allowMissingColumns=True))
+    both = changes.unionByName(actions, allowMissingColumns=True)
+    log = materialize(both.drop("topic", "log_day"))
     return (
         over_blocks(
             log.selectExpr("*", "struct(user_name) AS user", "profile IS NULL AS is_action"),
             keys=["user"],
             order=["logged_at", "is_action", "partition_no", "offset_no"],
-            block=epoch_seconds("logged_at"),
+            block=epoch_seconds("logged_at", MINUTE),
             last_known={"known": F.col("profile")},
         )
         .where("is_action")

@@ -9,16 +9,12 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.line_counts import top_per_batch
 from tallyhouse.plans.sql_parts import BATCH_COUNTS, WORD_PATTERN
 from tallyhouse.plans.workspace import Workspace
-from tallyhouse.sources.datasets import dataset_path, read_dataset, stream_dataset
+from tallyhouse.sources.datasets import read_dataset, stream_dataset
 from tallyhouse.sources.deliveries import Replay
-from tallyhouse.storage import Storage
 from tallyhouse.streaming import line_counts, line_monitors
 from tallyhouse.streaming.results import publish_ledger
 from tallyhouse.warehouse.tables import create_table, load_table
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_BYTES_PER_STATE_PARTITION = 2 * 2**20
-
 _log = logging.getLogger(__name__)
 
 
@@ -50,9 +46,13 @@ FROM batch_counts QUALIFY place <= 10
 """
 
 
+def _replay(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
+    return Replay(read_dataset(spark, data_dir, "socket_lines").select("drop_no", *columns))
+
+
 def line_count_per_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per delivery, from a job that stops after half of them and is started again."""
-    run, replay = Workspace(spark, "drops"), Replay(read_dataset(spark, data_dir, "socket_lines"))
+    run, replay = Workspace(spark, "drops"), _replay(spark, data_dir, "line")
     half = len(replay.numbers) // 2
     for numbers in (replay.numbers[:half], replay.numbers[half:]):
         replay.deliver(*numbers)
@@ -67,15 +67,12 @@ LINE_COUNT_PER_DROP_SQL = "SELECT drop_no, line, count(*) AS n FROM socket_lines
 
 def line_count_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per closed 10-second slice of the senders' time, fed one delivery at a time."""
-    run, replay = Workspace(spark, "slices"), Replay(read_dataset(spark, data_dir, "socket_lines"))
-    lines = replay.inbox.stream(spark)
-    # Every step commits every partition of the state, and adaptive execution cannot merge them.
-    n_bytes = Storage(spark).size(dataset_path(data_dir, "socket_lines"))
-    n_partitions = min(n_bytes // _BYTES_PER_STATE_PARTITION + 1, int(spark.conf.get(_PARTITIONS)))
-    options = replace(run.stream_options, settings={_PARTITIONS: str(n_partitions)})
+    run, replay = Workspace(spark, "slices"), _replay(spark, data_dir, "sent_at", "line")
+    lines, options = replay.inbox.stream(spark), run.stateful_options(data_dir, "socket_lines")
     # Each delivery's slices are closed by the step of the next, so no empty steps are needed.
-    no_empty_steps = {**options.settings, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    endless = replace(options, trigger_seconds=0, settings=no_empty_steps)
+    endless = replace(options, trigger_seconds=0).with_setting(
+        "spark.sql.streaming.noDataMicroBatches.enabled", "false"
+    )
     job = line_counts.count_closed_slices(lines, run.output, endless)
     try:
         for number in replay.numbers[:-1]:
@@ -159,7 +156,8 @@ LINE_COUNTS_TO_TABLE_SQL = NETWORK_LINE_COUNT_SQL
 def line_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's count per batch, with its total so far."""
     run, lines = Workspace(spark, "totals"), stream_dataset(spark, data_dir, "socket_lines")
-    return line_monitors.keep_running_totals(lines, run.output, run.stream_options).finish()
+    options = run.stateful_options(data_dir, "socket_lines")
+    return line_monitors.keep_running_totals(lines, run.output, options).finish()
 
 
 LINE_RUNNING_TOTALS_SQL = f"""

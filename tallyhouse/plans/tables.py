@@ -296,7 +296,8 @@ FROM (
 def active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many users acted each day and in the week up to it, from saved daily sketches."""
     run = Workspace(spark, "active-users")
-    actions = load_table(spark, run.register(data_dir, "stored_actions"), where="log_day IS NOT NULL")
+    table = run.register(data_dir, "stored_actions")
+    actions = load_table(spark, table, where="log_day IS NOT NULL")
     save_table(sketch_distinct(actions, "log_day", "user_name"), run.table("days"), "overwrite")
     estimates = estimate_trailing(load_table(spark, run.table("days")), "log_day", 7)
     return estimates.toDF("log_day", "n_actions", "day_users", "week_users")

@@ -9,12 +9,15 @@ from tallyhouse.frames import sql_literal
 from tallyhouse.functions.times import DAY
 from tallyhouse.sources.datasets import SCHEMAS, dataset_path
 from tallyhouse.sources.jdbc import Database
-from tallyhouse.storage import new_folder
+from tallyhouse.storage import Storage, new_folder
 from tallyhouse.streaming.steps import StreamOptions
 from tallyhouse.warehouse.tables import register_table
 
 DATABASE_SETTING = "spark.tallyhouse.jdbc.url"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_STATE_PARTITION = 2**20
+
 
 class Workspace:
     """A new folder in the session's shared folder, and a catalog namespace that lives in it.
@@ -31,6 +34,16 @@ class Workspace:
         # Stored data is worked off in steps that span many hours, so outputs are filed by day.
         self.stream_options = StreamOptions(f"{self.folder}/checkpoint", period_seconds=DAY)
 
+    def stateful_options(self, data_dir: str, dataset: str) -> StreamOptions:
+        """Return `stream_options` with no more state partitions than a dataset's size calls for.
+
+        Every step commits every partition of the state, and adaptive execution cannot merge them.
+        """
+        n_bytes = Storage(self._spark).size(dataset_path(data_dir, dataset))
+        needed = max(n_bytes // _BYTES_PER_STATE_PARTITION, 1)
+        n_partitions = min(needed, int(self._spark.conf.get(_PARTITIONS)))
+        return self.stream_options.with_setting(_PARTITIONS, str(n_partitions))
+
     @cached_property
     def _namespace(self) -> str:
         location = sql_literal(f"{self.folder}/warehouse")
@@ -50,7 +63,7 @@ class Workspace:
     def database_table(self, name: str) -> tuple[Database, str]:
         """Return the relational database that the session names, and this run's table in it.
 
-        Without one, a local session gets an in-memory Derby database that only its own process sees.
+        Without one, a local session gets an in-memory Derby database that no other process sees.
         """
         url = self._spark.conf.get(DATABASE_SETTING, None)
         if not url:

@@ -79,5 +79,6 @@ def send_messages(
     messages: DataFrame, servers: str, client_settings: Mapping[str, str] | None = None
 ) -> None:
     """Send (topic, msg_key, msg_value) rows to a broker, from all tasks at once."""
-    rows = messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-    rows.write.save(format="kafka", mode="append", **_client_options(servers, client_settings or {}))
+    rows = messages.selectExpr("topic", "msg_key AS key", "msg_value AS value")
+    options = _client_options(servers, client_settings or {})
+    rows.write.save(format="kafka", mode="append", **options)

@@ -46,7 +46,8 @@ class Database:
         # Spark converts the times that it reads, but not those in a filter that it pushes down.
         as_read = spark._jvm.java.time.LocalDateTime.parse(time.replace(" ", "T"))
         stored = self._dialect(spark).convertTimestampNTZToJavaTimestamp(as_read).toString()
-        return f"(SELECT * FROM {table} WHERE {self.quoted(spark, column)} >= {{ts '{stored}'}}) recent"
+        condition = f"{self.quoted(spark, column)} >= {{ts '{stored}'}}"
+        return f"(SELECT * FROM {table} WHERE {condition}) recent"
 
     def read(
         self, spark: SparkSession, table: str, conditions: list[str] | None = None

@@ -11,11 +11,11 @@ from tallyhouse.streaming.ledgers import SIGN, cancel_out
 from tallyhouse.warehouse.rewrites import open_table, rewrite
 from tallyhouse.warehouse.tables import create_table
 
-_LAST_STEP = "tallyhouse.published_step"
+_LAST_STEP_OF = "tallyhouse.published.{}"
 
 
 def _combined(filed: DataFrame) -> DataFrame:
-    """Combine the steps of a ledger. Its columns tell whether it holds changes, sketches or counts."""
+    """Combine the steps of a ledger, whose columns tell if it holds changes, sketches or counts."""
     rows = filed.drop("step")
     if SIGN in rows.columns:
         return cancel_out(rows).drop(SIGN)
@@ -38,13 +38,20 @@ def publish_ledger(spark: SparkSession, path: str, name: str) -> None:
     """
     if not Storage(spark).numbered_folders(path, "period"):
         return
-    period = F.col("period")
-    filed = spark.read.parquet(path).withColumn("period", period.cast("bigint"))
+    period = F.col("period").cast("bigint")
+    # Listed before the rows are, so a step that lands in between is taken again next time.
+    last_steps = spark.read.load(path, "binaryFile").groupBy("period").max("step").collect()
+    filed = spark.read.parquet(path).withColumn("period", period)
     create_table(spark, name, schema_text(_combined(filed)), ["period"])
     table = open_table(spark, name)
-    # The step published last is taken again, as the job may have been in the middle of it.
-    recent = filed.where(F.col("step") >= int(table.properties.get(_LAST_STEP, 0)))
-    last_steps = dict(recent.groupBy("period").max("step").collect())
-    current = _combined(filed.where(period.isin(list(last_steps))))
-    bookmark = {_LAST_STEP: str(max(last_steps.values(), default=0))}
-    rewrite(table, table.partitions_of(recent), lambda _: current, bookmark)
+    changed = {
+        start: str(step)
+        for start, step in last_steps
+        if table.properties.get(_LAST_STEP_OF.format(start)) != str(step)
+    }
+    rewrite(
+        table,
+        [table.partition_named(start) for start in changed],
+        lambda _: _combined(filed.where(period.isin(list(changed)))),
+        bookmarks={_LAST_STEP_OF.format(start): step for start, step in changed.items()},
+    )

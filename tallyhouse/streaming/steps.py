@@ -49,6 +49,9 @@ class StreamOptions:
         """Return a folder for something that the job has to remember."""
         return f"{self.checkpoint}/state/{name}"
 
+    def with_setting(self, name: str, value: str) -> "StreamOptions":
+        return replace(self, settings={**self.settings, name: value})
+
     def part(self, name: str) -> "StreamOptions":
         """Return the options for one of several queries that make up a job."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")

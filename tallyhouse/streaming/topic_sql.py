@@ -104,7 +104,8 @@ def answer_sql_per_batch(
     batched = decoded.withColumn("batch_start", interval_start("logged_at", batch_seconds))
     message_schema = schema_text(batched)
     answer_schema = schema_text(_answer_each_batch(empty_frame(spark, message_schema), sql))
-    messages = Ledger(spark, options.state_folder("messages"), message_schema, "batch_start", options)
+    state = options.state_folder("messages")
+    messages = Ledger(spark, state, message_schema, "batch_start", options)
     answers = RevisableLedger(spark, output, answer_schema, "batch_start", options)
 
     def handle(step: Step) -> None:

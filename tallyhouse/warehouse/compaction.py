@@ -12,8 +12,8 @@ from tallyhouse.warehouse.rewrites import open_table, rewrite
 TARGET_FILE_BYTES = 128 * 2**20
 
 
-def file_census(spark: SparkSession, name: str) -> DataFrame:
-    """Return each partition of a table with n_files and file_bytes, for files that hold rows."""
+def file_census(spark: SparkSession, name: str, where: str = "true") -> DataFrame:
+    """Return partitions that meet `where`, with n_files and file_bytes of files with rows."""
     table = Table(spark, name)
     columns = list(map(quoted, table.partition_columns))
     return (
@@ -22,18 +22,21 @@ def file_census(spark: SparkSession, name: str) -> DataFrame:
         .distinct()
         .groupBy(*columns)
         .agg(F.count("*").alias("n_files"), F.sum("file_size").alias("file_bytes"))
+        .where(where)
     )
 
 
-def compact_table(spark: SparkSession, name: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite every partition whose files average under half of `target_bytes`.
+def compact_table(
+    spark: SparkSession, name: str, target_bytes: int = TARGET_FILE_BYTES, where: str = "true"
+) -> None:
+    """Rewrite the partitions that meet `where` and whose files average under half `target_bytes`.
 
     Other partitions are left alone, so a second run does nothing. Each new file is written by a
     task of its own, so a large partition is shared out. A stop loses no rows.
     """
     table = open_table(spark, name)
     n_files, file_bytes = F.col("n_files"), F.col("file_bytes")
-    fragmented = file_census(spark, name).where(
+    fragmented = file_census(spark, name, where).where(
         (n_files > 1) & (file_bytes < n_files * (target_bytes / 2))
     )
     place = F.struct(F.lit(0), *map(quoted, table.partition_columns))

@@ -13,6 +13,7 @@ from tallyhouse.session import session_settings
 
 WHOLE_TABLE = "{}"
 PARTITIONED_WRITE = {
+    "spark.sql.adaptive.enabled": "true",
     # Every partition gets its own file anyway, so small ones gain nothing from sharing a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "hive.exec.dynamic.partition.mode": "nonstrict",
@@ -53,6 +54,11 @@ class Table:
         values = [F.col(quoted(name)).cast("string").alias(name) for name in self.partition_columns]
         return F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
 
+    def partition_named(self, *numbers: int) -> str:
+        """Return the name of the partition with the given whole numbers as its values."""
+        values = dict(zip(self.partition_columns, map(str, numbers), strict=True))
+        return json.dumps(values, separators=(",", ":"), ensure_ascii=False)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Return the partitions that an overwrite with `rows` replaces."""
         if not self.partition_columns:
@@ -97,6 +103,6 @@ class Table:
             with session_settings(self.spark, {_OVERWRITE_MODE: "static"}):
                 self.spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT {nothing} WHERE false")
         except NumberFormatException:
-            # Spark empties the null partition of a numeric column, and then fails to parse its name.
+            # Spark empties the null partition of a numeric column, then fails to parse its name.
             if not self.read([partition]).isEmpty():
                 raise

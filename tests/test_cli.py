@@ -25,8 +25,9 @@ def run(spark):
 
 
 def test_count_words_replaces_its_output(spark, run, tmp_path, output):
-    run("count-words", write_tree(tmp_path / "old", {"a.txt": "old"}), output)
-    run("count-words", write_tree(tmp_path / "new", {"a.txt": "é b", "x/y/b.txt": "b\r\nB"}), output)
+    trees = {"old": {"a.txt": "old"}, "new": {"a.txt": "é b", "x/y/b.txt": "b\r\nB"}}
+    for name, files in trees.items():
+        run("count-words", write_tree(tmp_path / name, files), output)
     assert bag(spark.read.parquet(output)) == bag([("é", 1), ("b", 2), ("B", 1)])
 
 
@@ -96,6 +97,7 @@ def test_a_later_process_finds_a_table_in_the_hive_metastore(tmp_path):
         ).stdout
 
     sql = "--sql=SELECT concat('row-', id) AS name, id % 2 AS day FROM range(4)"
-    in_new_process("save-table", "names", sql, "--mode=error", "--partition-by=day", "--format=hive")
+    layout = ("--partition-by=day", "--format=hive")
+    in_new_process("save-table", "names", sql, "--mode=error", *layout)
     shown = in_new_process("load-table", "names", "--where=day = 1", "--columns=name")
     assert sorted(line for line in shown.split() if "row-" in line) == ["|row-1|", "|row-3|"]

@@ -35,7 +35,8 @@ def decode(spark, schema, texts):
 def test_only_ascii_white_space_separates_words(spark):
     expected = {
         " a\tb\nc\vd\fe\r\nf ": list("abcdef"),
-        "no\xa0break wide\u3000space next\x85line": ["no\xa0break", "wide\u3000space", "next\x85line"],
+        "no\xa0break wide\u3000space": ["no\xa0break", "wide\u3000space"],
+        "next\x85line": ["next\x85line"],
         " ": [],
         "": [],
         None: None,
@@ -99,8 +100,10 @@ def test_epoch_milliseconds_are_limited_to_four_digit_years(spark):
 
 def test_json_fields_of_the_wrong_kind_are_null_and_spoil_no_others(spark):
     schema = "s string, i int, d decimal(4,2), b boolean, a array<string>"
+    well_typed = json.dumps({"s": '"x', "i": 7, "d": 1.5, "b": True, "a": ['"']})
     expected = {
-        '{"s": "~x", "i": 7, "d": 1.5, "b": true, "a": ["~"]}': ["~x", 7, Decimal("1.5"), True, ["~"]],
+        well_typed: ['"x', 7, Decimal("1.5"), True, ['"']],
+        '{"s":"old","s":"i","i":1,"b":"true","i":2,"ii":3,"d":4}': ["i", 2, Decimal(4), None, None],
         '{"s": 7, "i": "7", "d": "1.5", "b": "true", "a": "[]"}': ["7", None, None, None, None],
         '{"s": {"k":"v"}, "i": 7.0, "d": 100, "b": 1, "a": {}}': ['{"k":"v"}', *[None] * 4],
         '{"s": "old", "s": "new", "S": "other", "i": 2147483648}': ["new", *[None] * 4],
@@ -112,9 +115,11 @@ def test_json_fields_of_the_wrong_kind_are_null_and_spoil_no_others(spark):
 
 def test_json_objects_are_those_that_a_strict_parser_accepts(spark):
     rng = random.Random(0)
-    sound = [*ODD_ACTIONS, *ODD_USERS, '{"name":"ann","amount":12,"x":null,"ts":-5}'] * 150
+    flat = ['{"name":"ann","amount":12,"x":null,"ts":-5}', '{"name":"a,}:","amount":-10,"":"name"}']
+    sound = [*ODD_ACTIONS, *ODD_USERS, *flat * 4] * 150
+    nearly = ['{"a": NaN}', '{"a": 01}', "{},{}", "{}]", "\ufeff{}", '{"a":1,}']
+    texts = {*NOT_OBJECTS, *sound, *nearly}
     # Deliberately corrupted: each has one character put in, changed or taken out.
-    texts = {*NOT_OBJECTS, *sound, '{"a": NaN}', '{"a": 01}', "{},{}", "{}]", "\ufeff{}", '{"a":1,}'}
     for one in sound:
         place = rng.randrange(len(one) + 1)
         noise = rng.choice([*'{}[]",:\\ \n0-.e~', ""])

@@ -137,7 +137,8 @@ def test_themes_separate_planted_vocabularies(spark):
 
 
 def test_themes_predict_the_folder_that_the_model_never_saw(spark, larger_sample_dir):
-    main_themes = words.word_topics(spark, larger_sample_dir).where("kind = 'file_theme' AND place = 1")
+    themes = words.word_topics(spark, larger_sample_dir)
+    main_themes = themes.where("kind = 'file_theme' AND place = 1")
     files = [(theme, path.partition("/")[0]) for _, theme, path, *_ in sorted(bag(main_themes))]
     known, held_out = files[::2], files[1::2]
     likeliest = dict(pair for pair, _ in reversed(Counter(known).most_common()))

@@ -75,14 +75,14 @@ def test_merges_of_any_length_end_or_are_found_to_loop(spark):
 
 
 def test_field_census_takes_the_last_of_a_repeated_field(spark):
-    bodies = ['{"a": 1, "\\u0061": "x", "": null}', '{"a": 1e2, "b": 1' + "0" * 30 + "}", "{}", "{}"]
-    files = frame(spark, "body string", [(body,) for body in [*bodies, "[]", None]])
+    bodies = ['{"a": 1, "\\u0061": "x", "": null}', '{"a": 1e2, "b": 1' + "0" * 30 + "}"]
+    files = frame(spark, "body string", [(body,) for body in [*bodies, "{}", "{}", "[]", None]])
     kinds = [("a", "string"), ("", "null"), ("a", "number"), ("b", "integer")]
     assert bag(field_census(files)) == bag((*kind, 1, 0.25) for kind in kinds)
 
 
 def test_sql_text_may_hold_braces_comments_and_its_own_with(spark):
-    sql = "WITH doubled AS (SELECT id * 2 AS n FROM numbers) SELECT '{x}', sum(n) FROM doubled -- ok"
+    sql = "WITH twice AS (SELECT id * 2 AS n FROM numbers) SELECT '{x}', sum(n) FROM twice -- ok"
     assert bag(run_sql(sql, numbers=spark.range(4))) == {("{x}", 12): 1}
     assert not spark.catalog.tableExists("numbers")
 
@@ -96,4 +96,5 @@ def test_counting_lines_reads_one_column_and_shuffles_partial_counts(spark, samp
 
 def test_rankings_are_cut_short_before_they_are_gathered(spark, sample_dir):
     assert "TakeOrderedAndProject" in physical_plan(lines.top_lines(spark, sample_dir))
-    assert "row_number(), 10, Partial" in physical_plan(words.top_words_per_folder(spark, sample_dir))
+    per_folder = words.top_words_per_folder(spark, sample_dir)
+    assert "row_number(), 10, Partial" in physical_plan(per_folder)

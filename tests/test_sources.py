@@ -81,9 +81,14 @@ def test_account_syncs_move_their_mark_along(spark, database, table):
         database.write(frame(spark, SCHEMAS["db_users"], rows), table, "overwrite")
         copy = open_account_copy(table, frame(spark, SCHEMAS["stored_users"], extracts))
         mark = sync_accounts(spark, database, table, copy)
-        return datetime.fromisoformat(mark), dict(copy.read().select("user_name", "origin").collect())
-
-    extracts = [(1, "ann", None, None, at(-5)), (2, "bo", None, None, at(0)), (3, "cy", "", 1, at(0))]
+        origins = dict(copy.read().select("user_name", "origin").collect())
+        return datetime.fromisoformat(mark), origins
+
+    extracts = [
+        (1, "ann", None, None, at(-5)),
+        (2, "bo", None, None, at(0)),
+        (3, "cy", "", 1, at(0)),
+    ]
     first = sync((1, "unseen", "N", -1), (2, "bob", "N", 0), (3, "cy", "Y", 1), (4, "di", "N", 2))
     assert first == (at(2), {"ann": "kept", "bob": "updated", "di": "inserted"})
     second = sync((2, "unseen", "N", 1), (4, "di", "Y", 3))

@@ -170,7 +170,7 @@ def test_dead_letters(rough_run, output, options, awkward_dir):
     assert_matches_sql(result, topic_streams.TOPIC_DEAD_LETTERS_SQL, awkward_dir)
 
 
-def test_sql_answer_that_stays_current(spark, rough_run, output, dead_letters, options, awkward_dir):
+def test_current_sql_answer(spark, rough_run, output, dead_letters, options, awkward_dir):
     def start(feed):
         schema = "action string, amount bigint, ts timestamp_ntz"
         sql = topic_streams.TOTALS_PER_ACTION
@@ -219,6 +219,7 @@ def test_user_files(spark, rough_run, table, dead_letters, options, awkward_dir)
 
     result = rough_run("user_files", start)
     assert_matches_sql(result, topic_streams.JSON_USERS_UPSERT_STREAM_SQL, awkward_dir)
-    unusable = "SELECT file_path, body FROM user_files WHERE coalesce(try(body ->> 'name'), '') = ''"
+    is_nameless = "coalesce(try(body ->> 'name'), '') = ''"
+    unusable = f"SELECT file_path, body FROM user_files WHERE {is_nameless}"
     quarantined = read_output(spark, dead_letters, QUARANTINE).drop("reason")
     assert_matches_sql(quarantined, unusable, awkward_dir)

@@ -11,11 +11,11 @@ from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.deliveries import Inbox
 from tallyhouse.sources.line_feeds import stream_text_folder
 from tallyhouse.streaming import line_counts, line_monitors
-from tallyhouse.streaming.actions import keep_sessions
+from tallyhouse.streaming.actions import LANDED_ACTIONS, keep_sessions, land_actions
 from tallyhouse.streaming.consumers import resume_consumer
 from tallyhouse.streaming.results import publish_ledger, read_ledger
 from tallyhouse.streaming.topic_sql import answer_sql_per_batch, keep_sql_answer
-from tallyhouse.warehouse.tables import create_table, load_table
+from tallyhouse.warehouse.tables import create_table, load_table, save_table
 from tests.support import Feed, bag, forget_last_commit, frame
 
 
@@ -174,9 +174,29 @@ def test_row_by_row_sql_on_an_endless_stream(records, tmp_path, output, options)
     ],
 )
 def test_sql_per_batch_sees_one_batch_at_a_time(records, output, options, sql, first, second):
-    records.add([record(n, f'{{"n": {n}}}', when) for n, when in ((7, 0), (9, 9), (1, 10), (2, 11))])
-    answers = answer_sql_per_batch(records.stream(), "sales", "n int", sql, output, options).finish()
-    assert bag(answers) == bag([(at(0), first), (at(10), second)])
+    seconds = {7: 0, 9: 9, 1: 10, 2: 11}
+    records.add([record(n, f'{{"n": {n}}}', when) for n, when in seconds.items()])
+    job = answer_sql_per_batch(records.stream(), "sales", "n int", sql, output, options)
+    assert bag(job.finish()) == bag([(at(0), first), (at(10), second)])
+
+
+def test_a_day_that_was_written_but_not_registered_is_not_landed_twice(
+    spark, records, tmp_path, table, output, options
+):
+    save_table(frame(spark, LANDED_ACTIONS, []), table, "error", ["log_day"], output)
+    records.add([record(0, "{}")])
+    land_actions(records.stream(), table, str(tmp_path / "dead"), options).finish()
+    spark.sql(f"ALTER TABLE {table} DROP PARTITION (log_day = '1970-01-02')")
+    forget_last_commit(options.checkpoint)
+    job = land_actions(records.stream(), table, str(tmp_path / "dead"), options)
+    assert job.finish().count() == 1
+
+
+def test_values_may_hold_maps(records, tmp_path, output, options):
+    records.add([record(0, '{"tags": {"a": 1}}')] * 2)
+    query = ("sales", "tags map<string,int>", "SELECT sum(tags['a']) AS a FROM messages")
+    job = keep_sql_answer(records.stream(), *query, output, str(tmp_path / "dead"), options)
+    assert bag(job.finish()) == {(1,): 1}
 
 
 def test_saved_positions_keep_a_new_consumer_from_taking_again(spark, records, table, options):

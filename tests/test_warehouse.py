@@ -108,6 +108,13 @@ def test_a_compaction_that_stopped_loses_nothing(spark, stored, monkeypatch):
     assert files(spark, stored, "day > 1") == untouched
 
 
+def test_compaction_can_be_limited_to_some_partitions(spark, stored):
+    save_table(frame(spark, SCHEMA, OLD), stored, "append")
+    compact_table(spark, stored, where="day < 3")
+    n_files = dict(file_census(spark, stored).select("day", "n_files").collect())
+    assert n_files == {1: 1, 2: 1, 3: 2, None: 2}
+
+
 def test_compaction_of_a_large_partition_gives_several_files(spark, table):
     save_table(spark.range(0, 200_000, numPartitions=40), table, "error")
     ((_, n_bytes),) = bag(file_census(spark, table))
