@@ -1,6 +1,7 @@
 """The command line: ``python -m tallyhouse COMMAND``."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 import tallyhouse
@@ -24,5 +25,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(tallyhouse.__name__).setLevel(logging.INFO)
     catalog = {"spark.sql.catalogImplementation": "hive"} if args.hive else {}
     args.run(build_session(args.master, {**catalog, **dict(args.conf)}), args)

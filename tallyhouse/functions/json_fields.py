@@ -1,10 +1,10 @@
 """Strict reading of JSON objects, field by field.
 
 On its own, ``from_json`` accepts text after the closing brace, and reads both ``"7"`` and ``7``
-as the string 7. Validation has to tell those apart. So each field is read as a *token*: the opening
-quote and the content for a string, the JSON text for any other value, and null for an absent field
-or JSON null. One pass thus gives both value and type, and a field of the wrong type cannot spoil
-its neighbours. The functions here take a token as its SQL expression, such as ``tokens.name``.
+as the string 7. Validation has to tell those apart. So each field is read as a *token*: a ``~``
+and the content for a string, the JSON text for any other value, and null for an absent field or
+JSON null. One pass thus gives both value and type, and a field of the wrong type cannot spoil its
+neighbours. The functions here take a token as its SQL expression, such as ``tokens.name``.
 """
 
 from collections.abc import Callable, Sequence
@@ -28,20 +28,20 @@ _STRICT = """map(
 
 
 def _marked(text: str) -> str:
-    """Start every string in `text`, field names included, with a quote that survives parsing."""
-    return rf"""regexp_replace({text}, r'(?s)"{_STRING_REST}', r'"\\"$1')"""
+    """Start every string in the JSON `text` with a ``~``, field names included."""
+    return f"""regexp_replace({text}, r'(?s)"{_STRING_REST}', '"~$1')"""
 
 
 def _marked_name(field: str) -> str:
-    return quoted(f'"{field}')
+    return quoted(f"~{field}")
 
 
 def _unmarked(text: str) -> str:
-    return rf"""regexp_replace({text}, r'(?s)"\\"{_STRING_REST}', '"$1')"""
+    return f"""regexp_replace({text}, r'(?s)"~{_STRING_REST}', '"$1')"""
 
 
 def _is_string(token: str) -> str:
-    return f"""startswith({token}, '"')"""
+    return f"startswith({token}, '~')"
 
 
 def _nothing_follows(text: str) -> str:
@@ -59,8 +59,8 @@ def _nothing_follows(text: str) -> str:
 def _cut_out(text: str, field: str) -> str:
     """Return the token of `field` in a `_PLAIN_OBJECT`, where nothing else can look like a name."""
     name = f"""'"{field}":'"""
-    token = f"""regexp_extract(substring_index({text}, {name}, -1), '"[^"]*|[-0-9]+', 0)"""
-    return f"if(contains({text}, {name}), {token}, NULL)"
+    value = f"""regexp_extract(substring_index({text}, {name}, -1), '"[^"]*|[-0-9]+', 0)"""
+    return f"""if(contains({text}, {name}), replace({value}, '"', '~'), NULL)"""
 
 
 def _parse(text: str, fields: Sequence[str]) -> str:

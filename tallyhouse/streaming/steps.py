@@ -7,6 +7,8 @@ After a stop, Spark offers its last step again with the same number and rows. On
 harmless: a step writes only under its own number, and reads only what earlier steps wrote.
 """
 
+import logging
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
@@ -24,6 +26,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -134,9 +138,12 @@ def start_steps(
     """Call `handle` for every step of `stream`. It must be safe to call twice for the same step."""
 
     def run_step(rows: DataFrame, batch_id: int) -> None:
+        step, began = Step(rows, options.first_step + batch_id), time.monotonic()
         # Spark turns adaptive execution off in a stateful stream, also for these batch queries.
-        with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            handle(Step(rows, options.first_step + batch_id))
+        with session_settings(step.spark, {"spark.sql.adaptive.enabled": "true"}):
+            handle(step)
+        elapsed = time.monotonic() - began
+        _log.info("step %d of %s took %.1f s", step.number, options.checkpoint, elapsed)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_step)
     return start_query(stream.sparkSession, writer, options)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.frames import as_subquery, empty_frame, run_sql, schema_text
+from tallyhouse.frames import as_subquery, empty_frame, materialize, run_sql, schema_text
 from tallyhouse.functions.times import interval_start
 from tallyhouse.operators.joins import matching
 from tallyhouse.operators.line_counts import BATCH_SECONDS
@@ -112,6 +112,9 @@ def answer_sql_per_batch(
         messages.append(step, step.rows)
         outdated = matching(answers.near(step, step.rows), step.rows, "batch_start")
         whole_batches = messages.completed(step, step.rows, "batch_start")
-        answers.revise(step, outdated, _answer_each_batch(whole_batches, sql))
+        with Storage(step.spark).scratch_folder(options.checkpoint) as scratch:
+            # Written out, since the subquery reads them several times and admits no salted join.
+            stored = materialize(whole_batches, f"{scratch}/batches")
+            answers.revise(step, outdated, _answer_each_batch(stored, sql))
 
     return RunningJob(answers.read, start_record_steps(batched, handle, options))

@@ -9,6 +9,7 @@ stop and the next `open_table`, they may see some partitions changed and others
 """
 
 import json
+import logging
 import posixpath
 from collections.abc import Collection, Mapping
 
@@ -20,11 +21,14 @@ from tallyhouse.warehouse.partitions import Table
 
 _STAGED = "tallyhouse.staged"
 
+_log = logging.getLogger(__name__)
+
 
 def open_table(spark: SparkSession, name: str) -> Table:
     """Open a table for writing, first completing a rewrite that was stopped."""
     table = Table(spark, name)
     if table.properties.get(_STAGED):
+        _log.warning("completing a rewrite of table %s that was stopped", name)
         _move_in(table, table.balanced)
     return table
 

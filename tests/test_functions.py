@@ -100,9 +100,9 @@ def test_epoch_milliseconds_are_limited_to_four_digit_years(spark):
 
 def test_json_fields_of_the_wrong_kind_are_null_and_spoil_no_others(spark):
     schema = "s string, i int, d decimal(4,2), b boolean, a array<string>"
-    well_typed = json.dumps({"s": '"x', "i": 7, "d": 1.5, "b": True, "a": ['"']})
+    well_typed = json.dumps({"s": '~"x', "i": 7, "d": 1.5, "b": True, "a": ["~", '"']})
     expected = {
-        well_typed: ['"x', 7, Decimal("1.5"), True, ['"']],
+        well_typed: ['~"x', 7, Decimal("1.5"), True, ["~", '"']],
         '{"s":"old","s":"i","i":1,"b":"true","i":2,"ii":3,"d":4}': ["i", 2, Decimal(4), None, None],
         '{"s": 7, "i": "7", "d": "1.5", "b": "true", "a": "[]"}': ["7", None, None, None, None],
         '{"s": {"k":"v"}, "i": 7.0, "d": 100, "b": 1, "a": {}}': ['{"k":"v"}', *[None] * 4],

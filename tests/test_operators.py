@@ -75,7 +75,7 @@ def test_merges_of_any_length_end_or_are_found_to_loop(spark):
 
 
 def test_field_census_takes_the_last_of_a_repeated_field(spark):
-    bodies = ['{"a": 1, "\\u0061": "x", "": null}', '{"a": 1e2, "b": 1' + "0" * 30 + "}"]
+    bodies = ['{"a": 1, "\\u0061": "x", "": null}', '{"a": 1e999, "b": 1' + "0" * 30 + "}"]
     files = frame(spark, "body string", [(body,) for body in [*bodies, "{}", "{}", "[]", None]])
     kinds = [("a", "string"), ("", "null"), ("a", "number"), ("b", "integer")]
     assert bag(field_census(files)) == bag((*kind, 1, 0.25) for kind in kinds)

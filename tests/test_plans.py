@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.plans import line_streams, topic_streams
 from tallyhouse.plans.registry import PLANS
+from tallyhouse.session import session_settings
 from tests.support import assert_matches_sql, bag
 
 
@@ -27,8 +28,9 @@ def test_on_sample_data(name, spark, sample_dir):
 
 
 @pytest.mark.parametrize("name", BATCH_WITH_SQL)
-def test_on_awkward_data(name, spark, awkward_dir):
-    assert_matches_sql(PLANS[name](spark, awkward_dir), sql_of(name), awkward_dir)
+def test_on_awkward_data_without_broadcasts(name, spark, awkward_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(PLANS[name](spark, awkward_dir), sql_of(name), awkward_dir)
 
 
 @pytest.mark.parametrize("name", PLANS)

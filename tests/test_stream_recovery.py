@@ -9,6 +9,7 @@ from tallyhouse.operators.messages import check_actions, of_topic
 from tallyhouse.operators.offsets import consumer_lag
 from tallyhouse.plans import line_streams, topic_streams
 from tallyhouse.plans.sql_parts import RECORDS
+from tallyhouse.session import session_settings
 from tallyhouse.sources.datasets import SCHEMAS, read_dataset
 from tallyhouse.streaming import actions, line_counts, line_monitors
 from tallyhouse.streaming.consumers import resume_consumer
@@ -20,6 +21,7 @@ from tallyhouse.warehouse.tables import load_table, save_table
 from tests.awkward_data import rows_of
 from tests.support import Feed, assert_matches_sql, bag, forget_last_commit
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TIME_COLUMN = {"socket_lines": 3, "topic_records": 3, "user_files": 1}
 
 
@@ -34,7 +36,10 @@ def unruly_deliveries(dataset):
 
 @pytest.fixture
 def rough_run(spark, tmp_path, options):
-    """Restart a job for each delivery, and have it repeat every step but the last."""
+    """Restart a job for each delivery, and have it repeat every step but the last.
+
+    At its last start nothing counts as small, so that it joins as it would on large data.
+    """
 
     def run(dataset, start):
         feed = Feed(spark, tmp_path / "feed.parquet", SCHEMAS[dataset])
@@ -42,7 +47,8 @@ def rough_run(spark, tmp_path, options):
             if number:
                 forget_last_commit(options.checkpoint)
             feed.add(delivery)
-            result = start(feed).finish()
+            with session_settings(spark, NO_BROADCASTS if number == 2 else {}):
+                result = start(feed).finish()
         return result
 
     return run
