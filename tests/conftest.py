@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
     java_options = [
         f"-Duser.timezone={ZONE}",
         f"-Dderby.stream.error.file={home}/derby.log",
+        "-XX:+UseParallelGC",
         "-XX:TieredStopAtLevel=1",
         "-XX:ReservedCodeCacheSize=512m",
     ]
