@@ -5,10 +5,11 @@ from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.batch.users import copy_database_table
+from tallyhouse.batch import users
 from tallyhouse.batch.words import count_words_in_folder
 from tallyhouse.cli.common import add_command, positive, settings_file
 from tallyhouse.plans.registry import PLANS
+from tallyhouse.sources import delimited
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.json_folder import export_json_lines, load_json_folder
 from tallyhouse.streaming import results
@@ -19,6 +20,15 @@ def _add_output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="a new Parquet folder; without it, some rows are shown")
 
 
+def _add_database(parser: ArgumentParser) -> None:
+    parser.add_argument("url", help="the JDBC URL")
+    parser.add_argument("source", help="the table in the database")
+    parser.add_argument("--ranges", type=positive, default=8, help="to read in parallel")
+    parser.add_argument(
+        "--settings", type=settings_file, default={}, help="a JSON file of JDBC options"
+    )
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -36,6 +46,11 @@ def load_json(spark: SparkSession, args: Namespace) -> None:
     _deliver(load_json_folder(spark, args.folder, args.schema), args)
 
 
+def load_delimited(spark: SparkSession, args: Namespace) -> None:
+    """Load a table kept as delimited text in folders named dt=YYYY-MM-DD."""
+    _deliver(delimited.load_delimited(spark, args.folder, args.schema, args.separator), args)
+
+
 def load_table(spark: SparkSession, args: Namespace) -> None:
     """Load chosen columns and rows of a warehouse table."""
     _deliver(tables.load_table(spark, args.table, args.columns, args.where), args)
@@ -59,8 +74,14 @@ def compact_table(spark: SparkSession, args: Namespace) -> None:
 
 def copy_database(spark: SparkSession, args: Namespace) -> None:
     """Copy a table of a relational database into the warehouse, in parallel key ranges."""
-    database = Database(args.url, args.settings)
-    copy_database_table(spark, database, args.source, args.range_column, args.ranges, args.table)
+    source = (Database(args.url, args.settings), args.source)
+    users.copy_database_table(spark, *source, args.range_column, args.ranges, args.table)
+
+
+def sync_accounts(spark: SparkSession, args: Namespace) -> None:
+    """Merge the accounts that changed in the database since the last run into their copy."""
+    copy = users.open_account_copy(args.table, tables.load_table(spark, args.extracts))
+    users.sync_accounts(spark, Database(args.url, args.settings), args.source, copy, args.ranges)
 
 
 def read_ledger(spark: SparkSession, args: Namespace) -> None:
@@ -93,6 +114,12 @@ def add_commands(commands) -> None:
     parser.add_argument("--schema", required=True, help='such as "name string, age int"')
     _add_output(parser)
 
+    parser = add_command(commands, load_delimited)
+    parser.add_argument("folder")
+    parser.add_argument("--schema", required=True, help="the fields of a line, in order")
+    parser.add_argument("--separator", default=delimited.SEPARATOR, help="default: U+0001")
+    _add_output(parser)
+
     parser = add_command(commands, load_table)
     parser.add_argument("table")
     parser.add_argument("--columns", nargs="+")
@@ -119,14 +146,14 @@ def add_commands(commands) -> None:
     parser.add_argument("--where", default="true", help="a SQL condition on the partition columns")
 
     parser = add_command(commands, copy_database)
-    parser.add_argument("url", help="the JDBC URL")
-    parser.add_argument("source", help="the table in the database")
+    _add_database(parser)
     parser.add_argument("table", help="the warehouse table, which is replaced")
     parser.add_argument("--range-column", required=True, help="an integer column, best indexed")
-    parser.add_argument("--ranges", type=positive, default=8)
-    parser.add_argument(
-        "--settings", type=settings_file, default={}, help="a JSON file of JDBC options"
-    )
+
+    parser = add_command(commands, sync_accounts)
+    _add_database(parser)
+    parser.add_argument("table", help="the warehouse copy")
+    parser.add_argument("--extracts", required=True, help="the table that a new copy starts from")
 
     parser = add_command(commands, read_ledger)
     parser.add_argument("folder", help="the output folder of the job")

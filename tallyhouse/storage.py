@@ -1,5 +1,6 @@
 """Bookkeeping on the cluster's file system: listings, small notes and working folders."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +13,7 @@ class Storage:
     """Metadata operations on any file system that the session's Hadoop settings can reach."""
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -42,9 +44,11 @@ class Storage:
         system, location = self._open(path)
         if not system.exists(location):
             return []
-        names = (status.getPath().getName() for status in system.listStatus(location))
-        prefix = f"{column}="
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        # Fetched as one text, since asking for each entry would take three calls into the JVM.
+        to_paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        to_text = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString
+        listing = to_text(to_paths(system.listStatus(location)))
+        return sorted(map(int, re.findall(rf"/{re.escape(column)}=(-?\d+)[,}}]", listing)))
 
     def make_folder(self, path: str) -> None:
         system, location = self._open(path)

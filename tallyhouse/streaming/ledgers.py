@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import Transform, empty_frame, quoted
-from tallyhouse.functions.times import epoch_seconds
+from tallyhouse.functions.times import epoch_seconds, from_epoch_seconds
 from tallyhouse.operators.joins import matching
 from tallyhouse.storage import Storage
 from tallyhouse.streaming.steps import Step, StreamOptions
@@ -20,6 +20,10 @@ from tallyhouse.streaming.steps import Step, StreamOptions
 SIGN = "change_sign"
 
 
+def _time_at(second: int) -> Column:
+    return from_epoch_seconds(F.lit(second))
+
+
 class Ledger:
     """Rows that steps append, filed under the period of the SQL expression `time`.
 
@@ -77,23 +81,29 @@ class Ledger:
         has_several_steps = any(len(self._steps(period)) > 1 for period in periods)
         return self._combine(self._scan(self._spark, periods), has_several_steps)
 
+    def in_periods_of(self, step: Step, rows: DataFrame) -> DataFrame:
+        """Return all that earlier steps left in the periods of `rows`."""
+        return self._before(step, self._reach(self._extents(step, rows), 0))
+
     def near(self, step: Step, rows: DataFrame, margin_seconds: int = 0) -> DataFrame:
-        """Return what earlier steps left in the periods of `rows`, or within a margin of them."""
-        if step.is_first:
+        """Return at least what earlier steps left within a margin of the times of `rows`."""
+        extents = self._extents(step, rows)
+        if not extents:
             return self._before(step, [])
-        length = self._period_seconds
-        shifts = range(-margin_seconds // length * length, margin_seconds + length, length)
-        touched = [row[0] for row in rows.select(self.period()).distinct().collect()]
-        reached = {period + shift for period in touched for shift in shifts}
-        return self._before(step, reached.intersection(self.periods()))
+        is_near = F.expr(self._time).between(
+            _time_at(min(first for first, _ in extents) - margin_seconds - 1),
+            _time_at(max(last for _, last in extents) + margin_seconds + 1),
+        )
+        return self._before(step, self._reach(extents, margin_seconds)).where(is_near)
 
     def since(self, step: Step, rows: DataFrame, time: str, margin_seconds: int = 0) -> DataFrame:
-        """Return what earlier steps left in the periods from the least `time` of `rows` on."""
+        """Return what earlier steps left from a margin before the least `time` of `rows` on."""
         earliest = None if step.is_first else rows.agg(epoch_seconds(F.min(time))).first()[0]
         if earliest is None:
             return self._before(step, [])
-        ended = earliest - margin_seconds - self._period_seconds
-        return self._before(step, [period for period in self.periods() if period > ended])
+        start = earliest - margin_seconds - 1
+        periods = [period for period in self.periods() if period + self._period_seconds > start]
+        return self._before(step, periods).where(F.expr(self._time) >= _time_at(start))
 
     def completed(self, step: Step, rows: DataFrame, *keys: str) -> DataFrame:
         """Combine the `rows` of `step` with what earlier steps left under the same `keys`."""
@@ -109,6 +119,24 @@ class Ledger:
                 return self._before(step, [period])
         return self._before(step, [])
 
+    def _extents(self, step: Step, rows: DataFrame) -> list[tuple[int, int]]:
+        """Return the first and last second of `rows` per period, if there is a past to search."""
+        if step.is_first:
+            return []
+        second = epoch_seconds(F.expr(self._time))
+        extents = rows.groupBy(self.period()).agg(F.min(second), F.max(second)).collect()
+        return [(first, last) for _, first, last in extents]
+
+    def _reach(self, extents: list[tuple[int, int]], margin: int) -> set[int]:
+        """Return the periods with rows that overlap `extents`, each widened by `margin` seconds."""
+        length = self._period_seconds
+        reached = {
+            period
+            for first, last in extents
+            for period in range((first - margin) // length * length, last + margin + 1, length)
+        }
+        return reached.intersection(self.periods())
+
     def _folder(self, period: int) -> str:
         return f"{self._path}/period={period}"
 

@@ -38,8 +38,8 @@ def keep_running_totals(
     """Keep `RUNNING_TOTALS`: each line's count per batch, and its total up to that batch.
 
     Spark's state store holds one counter per line, and hands each step the totals of the lines in
-    it. So a step reads no history before its own earliest period; a late line corrects the running
-    totals from its period on.
+    it. So a step reads no history before its own earliest batch; a late line corrects the running
+    totals from its batch on.
     """
     totals = RevisableLedger(lines.sparkSession, output, RUNNING_TOTALS, "batch_start", options)
     arrivals = with_batch(lines, batch_seconds).select("batch_start", "line", F.lit(1).alias("n"))

@@ -45,10 +45,16 @@ class Table:
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
         """Store `properties` in the catalog, all of them or none."""
+        if not properties:
+            return
         pairs = (f"{sql_literal(key)} = {sql_literal(value)}" for key, value in properties.items())
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({', '.join(pairs)})")
         self.properties.update(properties)
 
+    def is_new(self) -> bool:
+        """Whether this partitioned table has yet to get its first partition."""
+        return not self.spark.sql(f"SHOW PARTITIONS {self.name}").take(1)
+
     def partition(self) -> Column:
         """Return the name of the partition that a row belongs to."""
         values = [F.col(quoted(name)).cast("string").alias(name) for name in self.partition_columns]

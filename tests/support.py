@@ -72,7 +72,9 @@ class Feed:
 
     def add(self, rows: Iterable[Sequence]) -> None:
         number = len(list(self.folder.iterdir()))
-        pq.write_table(arrow_table(self._schema, rows), self.folder / f"part-{number}.parquet")
+        draft = self.folder / ".draft"
+        pq.write_table(arrow_table(self._schema, rows), draft)
+        draft.rename(self.folder / f"part-{number}.parquet")
 
     def stream(self) -> DataFrame:
         return stream_parquet(self._spark, str(self.folder), self._schema)

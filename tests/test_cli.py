@@ -1,6 +1,7 @@
 """The commands, from their arguments to their outputs. All input is made up."""
 
 import os
+import shlex
 import subprocess
 import sys
 from pathlib import Path
@@ -10,7 +11,8 @@ import pytest
 import tallyhouse
 from tallyhouse.cli import build_parser
 from tallyhouse.plans import line_streams, lines, topic_streams
-from tallyhouse.sources.datasets import dataset_path
+from tallyhouse.sources.datasets import SCHEMAS, dataset_path, read_dataset
+from tallyhouse.warehouse.tables import create_table, load_table
 from tests.support import assert_matches_sql, bag, write_tree
 
 
@@ -79,6 +81,39 @@ def test_copy_database(spark, run, database, table, tmp_path):
     assert bag(spark.table(table)) == bag(spark.range(50))
 
 
+def test_sync_accounts_fills_a_copy_that_has_no_extracts(spark, run, database, table, sample_dir):
+    accounts = read_dataset(spark, sample_dir, "db_users")
+    database.write(accounts, table)
+    create_table(spark, f"{table}_extracts", SCHEMAS["stored_users"])
+    run("sync-accounts", database.url, table, table, extracts=f"{table}_extracts")
+    still_open = accounts.where("is_closed <> 'Y'").selectExpr("user_id", "'inserted'")
+    assert bag(load_table(spark, table, ["user_id", "origin"])) == bag(still_open)
+
+
+def test_load_delimited(spark, run, tmp_path, output):
+    folder = write_tree(tmp_path / "dump", {"dt=2025-03-10/part": "ann|28\n"})
+    run("load-delimited", folder, schema="name string, age int", separator="|", output=output)
+    assert bag(spark.read.parquet(output).select("name", "age")) == {("ann", 28): 1}
+
+
+def test_watch_actions_and_publish(spark, run, awkward_dir, table, output, options):
+    archive = dataset_path(awkward_dir, "topic_records")
+    places = {"archive": archive, "output": output, "checkpoint": options.checkpoint}
+    run("watch-actions", "unique", "actions", "--once", **places)
+    run("publish-ledger", output, table)
+    published = load_table(spark, table).drop("period")
+    assert_matches_sql(published, topic_streams.TOPIC_DEDUP_STREAM_SQL, awkward_dir)
+
+
+def test_the_commands_in_the_readme_are_well_formed():
+    readme = (Path(tallyhouse.__file__).parents[1] / "README.md").read_text().replace("\\\n", "")
+    examples = [line for line in readme.splitlines() if line.startswith("tallyhouse ")]
+    assert examples
+    for example in examples:
+        if "--help" not in example:
+            assert build_parser().parse_args(shlex.split(example)[1:]).run
+
+
 def test_run_plan(spark, run, sample_dir, output):
     run("run-plan", "top_lines", sample_dir, output=output)
     assert_matches_sql(spark.read.parquet(output), lines.TOP_LINES_SQL, sample_dir)

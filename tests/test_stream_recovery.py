@@ -1,6 +1,7 @@
 """Streaming jobs give their SQL's answer although input is shuffled and steps are replayed."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,42 @@ def test_line_jobs(job, sql, rough_run, output, options, awkward_dir):
     assert_matches_sql(result.drop("active_from"), sql, awkward_dir)
 
 
+def on_actions(job):
+    return lambda records, *rest: job(of_topic(records, "actions"), *rest)
+
+
+def acknowledge(records, *rest):
+    orders, acks = of_topic(records, "actions"), of_topic(records, "acks")
+    return actions.acknowledge_orders(orders, acks, *rest)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (line_monitors.keep_running_totals, line_streams.LINE_RUNNING_TOTALS_SQL),
+        (line_monitors.flag_bursts, line_streams.LINE_BURSTS_SQL),
+        (line_monitors.report_silences, line_streams.CONNECTION_SILENCES_SQL),
+        (on_actions(actions.keep_first_actions), topic_streams.TOPIC_DEDUP_STREAM_SQL),
+        (on_actions(actions.keep_sessions), topic_streams.TOPIC_USER_SESSIONS_SQL),
+        (acknowledge, topic_streams.TOPIC_ACK_JOIN_STREAM_SQL),
+    ],
+    ids=["totals", "bursts", "silences", "first_actions", "sessions", "acks"],
+)
+def test_steps_look_far_enough_around(spark, job, sql, tmp_path, output, options, awkward_dir):
+    """Each step brings one narrow stretch of time, before, after or between the earlier ones."""
+    dataset = "socket_lines" if "socket_lines" in sql else "topic_records"
+    rows = sorted(rows_of(dataset), key=lambda row: row[TIME_COLUMN[dataset]])
+    feed = Feed(spark, tmp_path / "feed.parquet", SCHEMAS[dataset])
+    running = job(feed.stream(), output, replace(options, trigger_seconds=0, period_seconds=1800))
+    try:
+        for part in (3, 5, 1, 6, 0, 4, 2):
+            feed.add(rows[len(rows) * part // 7 : len(rows) * (part + 1) // 7])
+            running.catch_up()
+    finally:
+        running.stop()
+    assert_matches_sql(running.read().drop("active_from", "ordered_at"), sql, awkward_dir)
+
+
 def test_distinct_line_estimates(rough_run, output, options, awkward_dir):
     def start(feed):
         return line_monitors.estimate_distinct_lines(feed.stream(), output, options)
