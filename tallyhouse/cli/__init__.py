@@ -8,6 +8,7 @@ import tallyhouse
 from tallyhouse.cli import batch, streams
 from tallyhouse.cli.common import setting
 from tallyhouse.session import build_session
+from tallyhouse.warehouse.tables import TableExistsError
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -28,4 +29,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(tallyhouse.__name__).setLevel(logging.INFO)
     catalog = {"spark.sql.catalogImplementation": "hive"} if args.hive else {}
-    args.run(build_session(args.master, {**catalog, **dict(args.conf)}), args)
+    spark = build_session(args.master, {**catalog, **dict(args.conf)})
+    try:
+        args.run(spark, args)
+    except TableExistsError as refusal:
+        raise SystemExit(f"tallyhouse: {refusal}") from None

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.cli.common import add_command, positive, settings_file
 from tallyhouse.functions.times import HOUR
 from tallyhouse.operators.line_counts import BATCH_SECONDS
-from tallyhouse.operators.messages import of_topic
 from tallyhouse.sources.broker import Subscription, send_messages, subscribe
 from tallyhouse.sources.datasets import SCHEMAS, stream_parquet
 from tallyhouse.sources.line_feeds import stream_socket, stream_text_folder
@@ -73,7 +72,7 @@ def _add_record_sources(parser: ArgumentParser) -> None:
         "--starting-offsets",
         type=_starting_offsets,
         default="earliest",
-        help='on the brokers: earliest, latest, or {"topic": {"partition": offset}}',
+        help='earliest, latest, or {"topic": {"partition": offset}}',
     )
     parser.add_argument("--max-records", type=positive, help="to fetch from the brokers per step")
     _add_client_settings(parser)
@@ -86,11 +85,11 @@ def _add_client_settings(parser: ArgumentParser) -> None:
 
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.archive:
-        return of_topic(stream_parquet(spark, args.archive, SCHEMAS["topic_records"]), args.topic)
     subscription = Subscription(
         args.brokers, [args.topic], args.starting_offsets, args.max_records, args.settings
     )
+    if args.archive:
+        return subscription.pick_from(stream_parquet(spark, args.archive, SCHEMAS["topic_records"]))
     return subscribe(spark, subscription)
 
 

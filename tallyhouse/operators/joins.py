@@ -31,8 +31,11 @@ def lookup(
     several tasks, and only their dimension rows are copied to each.
     """
     keys = list(keys)
-    if _is_small(dimension) or _is_small(facts):
+    if _is_small(dimension):
         return facts.join(dimension, keys, how)
+    if _is_small(facts):
+        # Spark cannot broadcast the side that a join keeps, and would shuffle the whole dimension.
+        return facts.join(dimension.join(facts.select(*keys), keys, "left_semi"), keys, how)
 
     key = F.struct(*keys)
     hot = F.broadcast(

@@ -45,7 +45,7 @@ def save_as_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured lines, saved as a table with one partition per day and read back by name."""
     table = Workspace(spark, "save").table("captured_lines")
     lines = _with_received_day(read_dataset(spark, data_dir, "socket_lines"))
-    save_table(lines, table, "overwrite", ["received_day"])
+    save_table(lines, table, "overwrite", ["received_day"], regroup=False)
     return load_table(spark, table)
 
 
@@ -163,7 +163,7 @@ def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     save_table(lines.limit(0), table, "error", ["received_day"])
     deliveries = split_deliveries(lines)
     for number in deliveries.numbers(spark):
-        save_table(deliveries.read(spark, number), table, "append")
+        save_table(deliveries.read(spark, number), table, "append", regroup=False)
 
     def files(name: str) -> DataFrame:
         return file_census(spark, table).select("received_day", F.col("n_files").alias(name))
@@ -276,7 +276,7 @@ def delimited_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Workspace(spark, "delimited").table("user_dump")
     folder = dataset_path(data_dir, "user_dump_lines")
     users = load_delimited(spark, folder, "name string, sex string, age int")
-    save_table(users, table, "overwrite", ["dump_day"])
+    save_table(users, table, "overwrite", ["dump_day"], regroup=False)
     return load_table(spark, table, users.columns)
 
 

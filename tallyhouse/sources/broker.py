@@ -51,6 +51,18 @@ class Subscription:
             options["maxOffsetsPerTrigger"] = str(self.max_records_per_step)
         return options
 
+    def pick_from(self, archived: DataFrame) -> DataFrame:
+        """Keep the archived records that a broker would deliver, for a backfill."""
+        start = self.starting_offsets
+        if start == "latest":
+            raise ValueError("an archive has no latest offsets to start from")
+        records = archived.where(F.col("topic").isin(*self.topics))
+        if start == "earliest":
+            return records
+        offsets = F.from_json(F.lit(json.dumps(start)), "map<string, map<string, bigint>>")
+        first = offsets[F.col("topic")][F.col("partition_no").cast("string")]
+        return records.where(first.isNull() | (F.col("offset_no") >= first))
+
 
 def _client_options(servers: str, settings: Mapping[str, str]) -> dict[str, str]:
     everything = {**settings, "bootstrap.servers": servers}

@@ -61,6 +61,7 @@ def save_table(
     partition_by: Sequence[str] = (),
     path: str | None = None,
     file_format: str = "parquet",
+    regroup: bool = True,
 ) -> None:
     """Save `rows` as table `name`. If it exists already, `mode` decides:
 
@@ -71,12 +72,16 @@ def save_table(
 
     Columns are matched by name. `partition_by`, `path` and `file_format` lay out a table that is
     created or replaced; a table that is added to keeps its layout.
+
+    Rows are shuffled by partition first, so that not every task writes a small file to each. Turn
+    `regroup` off where a task holds rows of few partitions anyway, as when input comes in by day.
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
     spark = rows.sparkSession
     if mode == "overwrite" or not spark.catalog.tableExists(name):
-        writer = balanced(rows, partition_by).write.options(**({"path": path} if path else {}))
+        arranged = balanced(rows, partition_by) if regroup else rows
+        writer = arranged.write.options(**({"path": path} if path else {}))
         spark_mode = "overwrite" if mode == "overwrite" else "error"
         with session_settings(spark, PARTITIONED_WRITE if partition_by else {}):
             writer.saveAsTable(name, file_format, spark_mode, list(partition_by))
@@ -87,7 +92,8 @@ def save_table(
     table = open_table(spark, name)
     if partition_by and list(partition_by) != table.partition_columns:
         raise ValueError(f"{name} is partitioned by {table.partition_columns}, not {partition_by}")
-    table.insert(table.balanced(rows), overwrite=mode == "overwrite_partitions")
+    arranged = table.balanced(rows) if regroup else rows
+    table.insert(arranged, overwrite=mode == "overwrite_partitions")
 
 
 def append_widening(rows: DataFrame, name: str) -> None:

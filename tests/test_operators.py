@@ -40,6 +40,13 @@ def test_lookup_equals_a_plain_join(spark, how, skewed_facts, nothing_is_small):
     assert bag(found) == bag(skewed_facts.join(dimension, "key", how))
 
 
+def test_lookup_of_few_facts_filters_the_dimension_before_shuffling_it(spark, skewed_facts):
+    dimension = spark.range(5, 3_000_000).selectExpr("id AS key", "-id AS detail")
+    found = lookup(skewed_facts, dimension, ["key"])
+    assert "LeftSemi, BuildRight" in physical_plan(found)
+    assert bag(found) == bag(skewed_facts.selectExpr("key", "id", "if(key >= 5, -key, NULL)"))
+
+
 def test_lookup_shares_a_hot_key_out(spark, skewed_facts, nothing_is_small):
     joined = lookup(skewed_facts, spark.range(50).toDF("key"), ["key"], rows_per_salt=100)
     assert max(bag(joined.select(F.spark_partition_id())).values()) < 6000 / 5

@@ -135,6 +135,14 @@ def test_an_unusable_subscription_is_refused(arguments):
         Subscription("broker.invalid:9092", *arguments)
 
 
+def test_a_subscription_picks_its_records_from_an_archive(spark):
+    places = [("a", 0, 4), ("a", 0, 5), ("a", 1, 0), ("b", 0, 9)]
+    archived = frame(spark, "topic string, partition_no bigint, offset_no bigint", places)
+    for start, expected in (("earliest", places[:3]), ({"a": {0: 5}}, places[1:3])):
+        subscription = Subscription("broker.invalid:9092", ["a"], start)
+        assert bag(subscription.pick_from(archived)) == bag(expected)
+
+
 def test_connector_rows_become_archive_rows(spark):
     fetched = spark.sql("""
         SELECT X'6B' AS key, X'FF' AS value, 'a' AS topic, 3 AS partition, 7L AS offset,
