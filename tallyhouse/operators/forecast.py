@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import cached, empty_frame
-from tallyhouse.functions.times import HOUR, MINUTE, epoch_seconds, from_epoch_seconds
+from tallyhouse.functions.times import (
+    HOUR,
+    MINUTE,
+    epoch_seconds,
+    from_epoch_seconds,
+    interval_start,
+)
 
 FORECAST = "line string, minute_start timestamp_ntz, expected_n double"
 
@@ -35,7 +41,8 @@ def forecast_volume(lines: DataFrame, min_rows: int = 100, horizon_minutes: int
     four sums over its rows. No series is ever built, neither per line nor with its zeros filled in.
     """
     minute = F.col("minute")
-    timed = lines.select("line", epoch_seconds("received_at", MINUTE).alias("minute"))
+    minute_start = interval_start("received_at", MINUTE)
+    timed = lines.select("line", epoch_seconds(minute_start).alias("minute"))
     with cached(timed.select(minute).distinct()) as observed:
         first, last = observed.agg(F.min(minute), F.max(minute)).first()
         if first == last:

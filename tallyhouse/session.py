@@ -13,6 +13,8 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every expression costs more than a small step's own work.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A step generates more classes than Spark keeps by default, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _locks: WeakKeyDictionary = WeakKeyDictionary()

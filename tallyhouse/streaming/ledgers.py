@@ -112,13 +112,6 @@ class Ledger:
         earlier = matching(self.near(step, rows), rows, *keys)
         return self._combine(rows.unionByName(earlier), has_several_steps=True)
 
-    def oldest(self, step: Step) -> DataFrame:
-        """Return what earlier steps left in the earliest period that they wrote to."""
-        for period in self.periods():
-            if any(number < step.number for number in self._steps(period)):
-                return self._before(step, [period])
-        return self._before(step, [])
-
     def _extents(self, step: Step, rows: DataFrame) -> list[tuple[int, int]]:
         """Return the first and last second of `rows` per period, if there is a past to search."""
         if step.is_first:

@@ -183,7 +183,7 @@ def count_closed_slices(
     """Append `SLICE_COUNTS` per slice of sent_at, once a line from `wait_seconds` later has come.
 
     Each slice is written once, never revised, and then forgotten. The price is that lines which
-    arrive after their slice has closed are lost, as are those without sent_at.
+    arrive after their slice has closed are lost, as are those without a sent_at from 1970 on.
     """
     spark = lines.sparkSession
     counts = (

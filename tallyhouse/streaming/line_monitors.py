@@ -77,9 +77,7 @@ def flag_bursts(
         spark, options.state_folder("counts"), _COUNTS, "batch_start", options, add_counts
     )
     flagged = RevisableLedger(spark, output, BURSTS, "batch_start", options)
-
-    def first_batch(batch_counts: DataFrame) -> DataFrame:
-        return batch_counts.agg(F.min("batch_start").alias("batch_start"))
+    first_batch = Snapshot(options.state_folder("first_batch"), "batch_start timestamp_ntz")
 
     def judge(batch_counts: DataFrame, feed_start: DataFrame) -> DataFrame:
         found = bursts(batch_counts, batch_seconds, lookback_batches, factor, min_count)
@@ -88,8 +86,9 @@ def flag_bursts(
     def handle(step: Step) -> None:
         with cached(count_per_batch(step.rows, batch_seconds)) as new:
             counts.append(step, new)
-            known_start = first_batch(counts.oldest(step))
-            start = first_batch(new.select("batch_start").union(known_start))
+            known_start = first_batch.before(step)
+            start = new.select("batch_start").union(known_start).orderBy("batch_start").limit(1)
+            first_batch.save(step, start)
             # If the feed is older than was known, its former first batches can be judged now.
             overtaken = known_start.where(F.col("batch_start") > start.scalar())
             before = counts.near(step, new.select("batch_start").union(overtaken), lookback)

@@ -4,6 +4,7 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.cli import build_parser
 from tallyhouse.session import build_session
 from tallyhouse.sources.datasets import SCHEMAS, dataset_path
 from tallyhouse.sources.jdbc import Database
@@ -89,3 +90,15 @@ def options(tmp_path):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def run(spark):
+    """Run a command in the tests' session. Keywords become its options."""
+
+    def run_command(*words, **options):
+        flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+        args = build_parser().parse_args([*words, *flags])
+        args.run(spark, args)
+
+    return run_command

@@ -6,8 +6,6 @@ import subprocess
 import sys
 from pathlib import Path
 
-import pytest
-
 import tallyhouse
 from tallyhouse.cli import build_parser
 from tallyhouse.plans import line_streams, lines, topic_streams
@@ -16,16 +14,6 @@ from tallyhouse.warehouse.tables import create_table, load_table
 from tests.support import assert_matches_sql, bag, write_tree
 
 
-@pytest.fixture
-def run(spark):
-    def run_command(*words, **options):
-        flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
-        args = build_parser().parse_args([*words, *flags])
-        args.run(spark, args)
-
-    return run_command
-
-
 def test_count_words_replaces_its_output(spark, run, tmp_path, output):
     trees = {"old": {"a.txt": "old"}, "new": {"a.txt": "é b", "x/y/b.txt": "b\r\nB"}}
     for name, files in trees.items():

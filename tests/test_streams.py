@@ -15,8 +15,9 @@ from tallyhouse.streaming.actions import LANDED_ACTIONS, keep_sessions, land_act
 from tallyhouse.streaming.consumers import resume_consumer
 from tallyhouse.streaming.results import publish_ledger, read_ledger
 from tallyhouse.streaming.topic_sql import answer_sql_per_batch, keep_sql_answer
+from tallyhouse.streaming.users import upsert_user_files
 from tallyhouse.warehouse.tables import create_table, load_table, save_table
-from tests.support import Feed, bag, forget_last_commit, frame
+from tests.support import Feed, bag, forget_last_commit, frame, write_tree
 
 
 def at(second):
@@ -68,6 +69,15 @@ def test_an_endless_job_follows_a_text_folder(spark, tmp_path, output, options):
     assert bag(job.read().drop("batch_end")) == bag(expected)
 
 
+def test_a_late_and_older_loose_file_does_not_win(spark, tmp_path, table, output, options):
+    inbox = tmp_path / "inbox"
+    for name, second, age in (("new.json", 20, 29), ("late/old.json", 10, 28)):
+        write_tree(inbox, {name: f'{{"name": "ann", "age": "{age}"}}'})
+        os.utime(inbox / name, (0, 86_400 + second))
+        users = upsert_user_files(spark, str(inbox), table, output, options).finish()
+    assert bag(users) == {("ann", None, 29, "new.json", at(20)): 1}
+
+
 def test_steps_are_counted_without_carry_over(lines, output, options):
     for letters in ("aab", "", "a"):
         if letters:
