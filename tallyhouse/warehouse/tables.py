@@ -67,7 +67,7 @@ def save_table(
 
     - "error" raises `TableExistsError`;
     - "append" adds the rows;
-    - "overwrite" replaces the whole table, layout included;
+    - "overwrite" drops the table and writes it anew, so after a stop it has to be run again;
     - "overwrite_partitions" replaces only the partitions that `rows` has rows for.
 
     Columns are matched by name. `partition_by`, `path` and `file_format` lay out a table that is
