@@ -5,11 +5,12 @@ from datetime import datetime
 import pytest
 
 from tallyhouse.batch.words import add_word_load
+from tallyhouse.plans.tables import table_compaction
 from tallyhouse.warehouse.compaction import compact_table, file_census
 from tallyhouse.warehouse.merge import KeyedTable, merge_into
 from tallyhouse.warehouse.partitions import Table
 from tallyhouse.warehouse.tables import TableExistsError, append_widening, load_table, save_table
-from tests.support import bag, frame
+from tests.support import assert_matches_sql, bag, frame
 
 SCHEMA = "id string, n int, day int"
 OLD = [("a", 1, 1), ("a", 1, 1), (None, 2, 1), ("b", 3, 2), ("c", 4, 3), ("d", 5, None)]
@@ -108,6 +109,17 @@ def test_a_compaction_that_stopped_loses_nothing(spark, stored, monkeypatch):
     assert files(spark, stored, "day > 1") == untouched
 
 
+@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
+def test_a_table_of_deliveries_is_compacted_to_one_file_per_day(spark, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    sql = """
+        SELECT received_at::DATE AS received_day, count(*) AS n_rows, sum(strlen(line)) AS n_bytes,
+            count(DISTINCT drop_no) AS files_before, 1 AS files_after
+        FROM socket_lines GROUP BY received_day
+    """
+    assert_matches_sql(table_compaction(spark, data_dir), sql, data_dir)
+
+
 def test_compaction_can_be_limited_to_some_partitions(spark, stored):
     save_table(frame(spark, SCHEMA, OLD), stored, "append")
     compact_table(spark, stored, where="day < 3")
