@@ -16,7 +16,9 @@ from pyspark.sql import types as T
 from tallyhouse.frames import quoted, sql_literal
 from tallyhouse.functions.times import from_epoch_millis
 
+# A JSON string after its opening quote. It may lack its end, as in a text that was cut off.
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
+# A plain object is valid JSON on one line, of integers and of strings without escapes.
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_FIELD = rf"{_PLAIN_STRING}: ?(?:{_PLAIN_STRING}|-?[1-9][0-9]*+|0)"
 _PLAIN_OBJECT = rf"\A\{{{_PLAIN_FIELD}(?:, ?{_PLAIN_FIELD})*+\}}\n?\z"
@@ -79,7 +81,7 @@ def with_tokens(rows: DataFrame, text: Column, fields: Sequence[str]) -> DataFra
     """Add ``tokens``, a struct of the top-level `fields`, null unless `text` is one JSON object.
 
     Names match in case, and the last of a repeated field counts. Most messages hold nothing but
-    integers and strings without escapes. Their fields are cut out, at half the cost of parsing.
+    integers and strings without escapes. Their fields are cut out, which is quicker than parsing.
     """
     is_plain, cut_out = "false", "NULL"
     if all(field.isidentifier() for field in fields):
