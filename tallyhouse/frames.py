@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import session_settings
-from tallyhouse.storage import new_folder
+from tallyhouse.storage import Storage, new_folder, shared_folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -60,6 +61,14 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Transform]:
+    """Yield a form of `materialize` whose copies are removed when the block succeeds."""
+    numbers = count()
+    with Storage(spark).scratch_folder(shared_folder(spark)) as folder:
+        yield lambda rows: materialize(rows, f"{folder}/{next(numbers)}")
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Return Spark's estimate of the size of `rows`, the same by which it chooses a join."""
     return rows.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

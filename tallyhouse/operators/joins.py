@@ -47,8 +47,9 @@ def lookup(
         .select(key.alias("_hot_key"), "_n_salts")
     )
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    # Unlike a random salt, the input partition stays the same when a lost task runs again.
-    one_salt = F.pmod(F.spark_partition_id(), n_salts)
+    # Unlike a random salt, a row's content and input partition are the same when a task runs again.
+    row_hash = F.xxhash64(F.spark_partition_id(), F.struct("*").cast("string"))
+    one_salt = F.when(n_salts > 1, F.pmod(row_hash, n_salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     left, right = (
         rows.join(hot, key == F.col("_hot_key"), "left")

@@ -74,10 +74,14 @@ class Storage:
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small UTF-8 file that does not exist yet."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file that does not exist yet."""
         system, location = self._open(path)
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
