@@ -5,6 +5,7 @@ its words, all hashed into one table. A softmax layer turns that mean into a pro
 layer are learned together by stochastic gradient descent, on a sample of bounded size.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import cached, quoted
 from tallyhouse.llm.ragged import Ragged, offsets_of
 from tallyhouse.llm.sampling import sample_texts
-from tallyhouse.llm.tasks import Columns, chunk_slices, whole_text, with_fields
+from tallyhouse.llm.tasks import Columns, chunk_slices, map_batches, whole_text, with_fields
 from tallyhouse.llm.words import NOT_SPACE, code_points, hash_pairs, hash_strings, split_words
 
 _LONGEST_NGRAM = 4
@@ -47,6 +48,12 @@ class QualityModel:
     embeddings: np.ndarray
     output: np.ndarray
 
+    @classmethod
+    def untrained(cls, training: Training) -> "QualityModel":
+        embeddings = np.zeros((training.n_buckets, training.n_dimensions), np.float32)
+        output = np.random.default_rng(training.seed).normal(size=(training.n_dimensions, 2))
+        return cls(embeddings, np.float32(output / np.linalg.norm(output[:, 1] - output[:, 0])))
+
     @property
     def log_odds(self) -> np.ndarray:
         """What each bucket says for label 1. Both layers are linear, so they fold into one."""
@@ -101,16 +108,11 @@ class _Features:
 
 def fit_quality(texts: pa.Array, labels: np.ndarray, training: Training) -> QualityModel:
     """Run stochastic gradient descent, one text at a time, with a rate that falls to zero."""
-    random = np.random.default_rng(training.seed)
-    embeddings = np.zeros((training.n_buckets, training.n_dimensions), np.float32)
-    output = random.normal(size=(training.n_dimensions, 2)).astype(np.float32)
-    output /= np.linalg.norm(output[:, 1] - output[:, 0])
-    bags = []
+    random, model = np.random.default_rng(training.seed), QualityModel.untrained(training)
+    embeddings, output, bags = model.embeddings, model.output, []
     for part in chunk_slices(texts):
         features = _Features(texts[part], training.n_buckets)
         bags += map(features.bag, range(part.stop - part.start))
-    if not bags:
-        return QualityModel(embeddings, output)
 
     n_epochs = min(-(-training.n_updates // len(bags)), _MAX_EPOCHS)
     order = np.concatenate([random.permutation(len(bags)) for _ in range(n_epochs)])
@@ -126,7 +128,7 @@ def fit_quality(texts: pa.Array, labels: np.ndarray, training: Training) -> Qual
         vectors -= np.outer(shares, output @ error * (rate / (shares @ shares)))
         embeddings[buckets] = vectors
         output -= np.outer(mean, error * (rate * _OUTPUT_RATE))
-    return QualityModel(embeddings, output)
+    return model
 
 
 def train_quality(
@@ -154,9 +156,20 @@ def train_quality(
         .limit(training.max_rows)
     )
     labelled = texts.join(F.broadcast(drawn), "id").select("text", "label")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        if parts := list(batches):
+            sample = pa.concat_batches(parts)
+            model = fit_quality(sample["text"], sample["label"].to_numpy(), training)
+            yield [[np.vstack([model.embeddings, model.output.T]).tobytes()]]
+
     with cached(labelled):
-        sample = sample_texts(labelled, training.max_rows, training.max_bytes).toArrow()
-    return fit_quality(sample["text"].combine_chunks(), sample["label"].to_numpy(), training)
+        sample = sample_texts(labelled, training.max_rows, training.max_bytes)
+        fitted = map_batches(sample, "weights binary", fit).collect()
+    if not fitted:
+        return QualityModel.untrained(training)
+    weights = np.frombuffer(fitted[0].weights, np.float32).reshape(-1, training.n_dimensions)
+    return QualityModel(weights[:-2], weights[-2:].T)
 
 
 def _scores(texts: pa.Array, log_odds: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def sample_texts(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """Return distinct, whole rows in an order that a hash of their content fixes.
+    """Return distinct, whole rows in one partition, ordered by a hash of their content.
 
     There are at most `max_rows` of them, with at most `max_bytes` in their ``text`` column. Only
     hashes and lengths are ranked; a second scan fetches the rows that were drawn.
@@ -22,4 +22,4 @@ def sample_texts(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
         .where(F.col("total") <= max_bytes)
     )
     sample = drawn.join(F.broadcast(chosen), "draw", "left_semi").dropDuplicates(["draw"])
-    return sample.orderBy("draw").limit(max_rows).drop("draw")
+    return sample.orderBy("draw").limit(max_rows).drop("draw").coalesce(1)
