@@ -16,6 +16,7 @@ Every attempt at a task uses a new name, so a lost executor cannot spoil a shard
 
 import json
 import os
+import re
 import uuid
 from array import array
 from collections.abc import Iterator
@@ -31,17 +32,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.frames import materialize
 from tallyhouse.llm.piece_cache import PieceCache
-from tallyhouse.llm.ragged import Ragged
+from tallyhouse.llm.ragged import Ragged, offsets_of
 from tallyhouse.llm.tasks import Columns, map_batches, text_chunks, whole_text
 from tallyhouse.storage import Storage
 
 _SHARD = "shard int, name string, dtype string, n_documents bigint, n_tokens bigint"
 _DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, packed_ids binary"
 _TOKENS_PER_READ = 2**20
-_PIECES_PER_CALL = 4096
+_PIECES_PER_CALL = 256
+_BLANK_AND_VISIBLE = re.compile(b" [!-~]")
+_MODEL_EXTRAS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 
 
 def _sure_cuts(content: np.ndarray) -> np.ndarray:
@@ -62,31 +66,54 @@ class _Encoder:
         self._definition = definition
         settings = json.loads(definition)
         splitter = settings.get("pre_tokenizer") or {}
+        vocabulary = Tokenizer.from_str(definition).get_vocab()
         self._splits_words = (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
-            and not (settings.get("normalizer") or settings["model"].get("dropout"))
+            and not settings.get("normalizer")
+            and not any(map(settings["model"].get, _MODEL_EXTRAS))
             and all(token["special"] for token in settings.get("added_tokens", []))
+            and all(byte in vocabulary for byte in ByteLevel.alphabet())
         )
-        self.greatest_id = max(Tokenizer.from_str(definition).get_vocab().values())
+        self.greatest_id = max(vocabulary.values())
+        self._token_lengths = np.zeros(self.greatest_id + 1, np.int32)
+        self._token_lengths[list(vocabulary.values())] = list(map(len, vocabulary))
 
     @cached_property
-    def _cache(self) -> PieceCache:
+    def _tokenizer(self) -> Tokenizer:
+        # Spark runs a task on every core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = True
+        return tokenizer
 
-        def encode_new(pieces: list[bytes]) -> Iterator[bytes]:
-            for start in range(0, len(pieces), _PIECES_PER_CALL):
-                texts = [piece.decode() for piece in pieces[start : start + _PIECES_PER_CALL]]
-                for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                    yield array("I", encoding.ids).tobytes()
-
-        # Spark runs a task on every core already.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        return PieceCache(encode_new)
+    @cached_property
+    def _cache(self) -> PieceCache:
+        return PieceCache(self._encode_new)
+
+    def _ids(self, texts: list[bytes]) -> list[bytes]:
+        decoded = [text.decode() for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+    def _ids_of_words(self, words: list[bytes]) -> list[bytes]:
+        """Encode words with their blanks as one text, which is quicker, and cut the ids apart."""
+        (ids,) = self._ids([b"".join(words)])
+        token_borders = offsets_of(self._token_lengths[np.frombuffer(ids, np.uint32)])
+        borders = 4 * np.searchsorted(token_borders, offsets_of(list(map(len, words))))
+        return [ids[start:stop] for start, stop in pairwise(borders.tolist())]
+
+    def _encode_new(self, pieces: list[bytes]) -> Iterator[bytes]:
+        for start in range(0, len(pieces), _PIECES_PER_CALL):
+            some = pieces[start : start + _PIECES_PER_CALL]
+            words = list(filter(_BLANK_AND_VISIBLE.match, some)) if self._splits_words else []
+            found = dict(zip(words, self._ids_of_words(words)))
+            others = [piece for piece in some if piece not in found]
+            found.update(zip(others, self._ids(others)))
+            yield from map(found.get, some)
 
     def encode(self, texts: pa.Array) -> Ragged:
         flat = Ragged.from_bytes(texts)
