@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import materialize
+from tallyhouse.frames import materialize, scratch_tables
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.line_counts import count_lines
 
@@ -79,8 +79,9 @@ def learn_templates(lines: DataFrame, min_variants: int = 10, passes: int = 3) -
         .withColumn("pieces", F.regexp_extract_all("pattern", F.lit(_PIECE), 0))
         .withColumn("template", open_words)
     )
-    for _ in range(passes):
-        patterns = _refine(materialize(patterns), min_variants)
     text = F.array_join("template", "")
     template = F.when(text.rlike(_SAYS_NOTHING), F.col("pattern")).otherwise(text)
-    return _fold(patterns.withColumn("template", template), "template")
+    with scratch_tables(lines.sparkSession) as store:
+        for _ in range(passes):
+            patterns = _refine(store(patterns), min_variants)
+        return materialize(_fold(patterns.withColumn("template", template), "template"))

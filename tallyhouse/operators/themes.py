@@ -3,22 +3,22 @@
 from typing import NamedTuple
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import empty_frame, materialize, spread
+from tallyhouse.frames import empty_frame, materialize, scratch_tables
 from tallyhouse.functions.text import LAZY_ICU, lower_case
+from tallyhouse.operators.joins import lookup
 from tallyhouse.session import session_settings
 
 THEME_WORDS = "theme int, place int, word string, weight double"
 FILE_MIXES = "file_path string, place int, theme int, weight double"
 
 _TERM = r"[\p{L}\p{M}]{2,}+"
-# Training passes over all files this often, or more if they are too few to fill its updates.
-_EPOCHS = 3
-_LEAST_FILES_PER_UPDATE = 1000
+# Just over 1, the least that the optimizer takes: a file has few themes, and a theme few words.
+_CONCENTRATION = 1.1
 
 
 class Themes(NamedTuple):
@@ -28,95 +28,83 @@ class Themes(NamedTuple):
     mixes: DataFrame
 
 
-def _term_counts(terms: DataFrame) -> DataFrame:
-    """Count each term within each row of ``terms``, without a shuffle: (term, n, n_terms)."""
-    run_starts = "transform(ordered, (term, at) -> if(term <=> get(ordered, at - 1), NULL, at))"
-    run_length = "coalesce(get(starts, run + 1), size(ordered)) - at"
-    runs = f"transform(starts, (at, run) -> struct(ordered[at], {run_length}, size(ordered)))"
+def _theme_words(slots: DataFrame, vocabulary: DataFrame, words_per_theme: int) -> DataFrame:
+    """Name the heaviest slots of each theme. Terms that share a slot share its weight by count."""
+    weighted = slots.select(
+        F.col("topic").alias("theme"),
+        F.inline(F.arrays_zip("termIndices", "termWeights")).alias("slot", "weight"),
+    )
+    share = F.col("total") / F.sum("total").over(Window.partitionBy("theme", "slot"))
+    place = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("weight"), "term"))
     return (
-        terms.select(F.sort_array("terms").alias("ordered"))
-        .withColumn("starts", F.array_compact(F.expr(run_starts)))
-        .selectExpr(f"inline({runs}) AS (term, n, n_terms)")
+        vocabulary.join(F.broadcast(weighted), "slot")
+        .withColumn("weight", F.col("weight") * share)
+        .select("theme", place.alias("place"), F.col("term").alias("word"), "weight")
+        .where(F.col("place") <= words_per_theme)
     )
 
 
-def _vocabulary(terms: DataFrame, size: int, max_files: float) -> list[str]:
-    """Return the `size` most telling terms of those that occur in 2 to `max_files` files.
-
-    A word of a theme tends to recur in a file that has it once. So terms are ranked by how far
-    their repeats exceed twice what an even scatter over all text would give.
-    """
-    n = F.col("n")
-    pairs = n.cast("double") * (n - 1)
-    totals = materialize(
-        _term_counts(terms)
-        .groupBy("term")
-        .agg(
-            F.sum(n).alias("n"),
-            F.count("*").alias("n_files"),
-            F.sum(pairs / F.col("n_terms")).alias("repeats"),
-        )
+def _file_mixes(inferred: DataFrame, n_themes: int) -> DataFrame:
+    mix = F.col("mix")
+    ranked = F.expr("array_sort(transform(mix, (weight, at) -> struct(-weight, at AS theme)))")
+    weight = F.when(F.array_max(mix) > 0, mix[F.col("col.theme")]).otherwise(1 / n_themes)
+    return (
+        inferred.withColumn("mix", vector_to_array("topicDistribution"))
+        .select("file_path", "mix", F.posexplode(ranked))
+        .select("file_path", (F.col("pos") + 1).alias("place"), "col.theme", weight.alias("weight"))
     )
-    n_total = totals.agg(F.sum(n)).first()[0]
-    excess = F.col("repeats") - 2 * pairs / n_total
-    candidates = totals.where(F.col("n_files").between(2, max_files))
-    return [row.term for row in candidates.orderBy(excess.desc(), "term").take(size)]
 
 
 def learn_themes(
     files: DataFrame,
     n_themes: int = 7,
     words_per_theme: int = 10,
-    vocabulary_size: int = 1024,
+    n_slots: int = 2**18,
     max_file_share: float = 0.3,
-    iterations: int = 20,
+    iterations: int = 40,
     seed: int = 1,
 ) -> Themes:
     """Fit a topic model to (file_path, body) rows, and describe its themes and every file.
 
     Terms are runs of letters in lower case. Those in more than `max_file_share` of the files are
-    stop words, in whatever language. The model has `n_themes` times `vocabulary_size` numbers
-    however many files there are. It is trained by online variational Bayes (Hoffman, Blei and Bach,
-    2010). A file without any term of the vocabulary gets an even mix.
+    stop words, in whatever language, and those in a single file say nothing about themes. All
+    others count: they are hashed into `n_slots`, and their names are joined back afterwards. Each
+    iteration of expectation maximisation passes over every file. A file without any such term has
+    no evidence, and keeps the even mix of the prior.
     """
     spark = files.sparkSession
-    found = F.regexp_extract_all(lower_case(F.coalesce("body", F.lit(""))), F.lit(_TERM), 0)
-    terms = files.select("file_path", found.alias("terms"))
-    n_files = files.count()
-    with session_settings(spark, LAZY_ICU):
-        vocabulary = _vocabulary(terms, vocabulary_size, max(2, max_file_share * n_files))
-        if not vocabulary:
+    term = F.explode(F.regexp_extract_all(lower_case(F.col("body")), F.lit(_TERM), 0))
+    term_id = F.xxhash64("term")
+    with scratch_tables(spark) as store:
+        with session_settings(spark, LAZY_ICU):
+            occurrences = files.select("file_path", term.alias("term"))
+            counts = store(occurrences.groupBy("file_path", "term").agg(F.count("*").alias("n")))
+        vocabulary = store(
+            counts.groupBy("term")
+            .agg(F.sum("n").alias("total"), F.count("*").alias("n_files"))
+            .where(F.col("n_files").between(2, max(2, max_file_share * files.count())))
+            # For numbers, unlike for strings, this is the hash that HashingTF takes.
+            .withColumn("slot", F.pmod(F.hash(term_id), F.lit(n_slots)))
+        )
+        if vocabulary.isEmpty():
             return Themes(empty_frame(spark, THEME_WORDS), empty_frame(spark, FILE_MIXES))
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        counts = spread(materialize(counter.transform(terms).select("file_path", "features")))
-    model = LDA(
-        k=n_themes,
-        maxIter=iterations,
-        seed=seed,
-        subsamplingRate=min(1.0, max(_EPOCHS / iterations, _LEAST_FILES_PER_UPDATE / n_files)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(counts)
-
-    words = model.describeTopics(words_per_theme).select(
-        "topic", F.posexplode(F.arrays_zip("termIndices", "termWeights"))
-    )
-    word = F.split(F.lit(" ".join(vocabulary)), " ")[F.col("col.termIndices")]
-    mix = F.col("mix")
-    ranked = F.expr("array_sort(transform(mix, (weight, at) -> struct(-weight, at AS theme)))")
-    mixes = (
-        model.transform(counts)
-        .withColumn("mix", vector_to_array("topicDistribution"))
-        .select("file_path", "mix", F.posexplode(ranked))
-    )
-    weight = F.when(F.array_max(mix) > 0, mix[F.col("col.theme")]).otherwise(1 / n_themes)
-    place = (F.col("pos") + 1).alias("place")
-    return Themes(
-        words.select(
-            F.col("topic").alias("theme"),
-            place,
-            word.alias("word"),
-            F.col("col.termWeights").alias("weight"),
-        ),
-        mixes.select("file_path", place, "col.theme", weight.alias("weight")),
-    )
+        bags = (
+            lookup(counts, vocabulary.select("term"), ["term"], "left_semi")
+            .select("file_path", F.array_repeat(term_id, F.col("n").cast("int")).alias("terms"))
+            .unionByName(files.select("file_path"), allowMissingColumns=True)
+            .groupBy("file_path")
+            .agg(F.flatten(F.collect_list("terms")).alias("terms"))
+        )
+        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_slots)
+        vectors = store(hashing.transform(bags).drop("terms").sortWithinPartitions("file_path"))
+        model = LDA(
+            k=n_themes,
+            optimizer="em",
+            maxIter=iterations,
+            seed=seed,
+            docConcentration=[_CONCENTRATION],
+            topicConcentration=1 + (_CONCENTRATION - 1) * min(vocabulary.count() / n_slots, 1),
+        ).fit(vectors)
+        words = _theme_words(model.describeTopics(2 * words_per_theme), vocabulary, words_per_theme)
+        mixes = _file_mixes(model.transform(vectors), n_themes)
+        return Themes(materialize(words), materialize(mixes))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import cached, materialize
+from tallyhouse.frames import Transform, cached, materialize, scratch_tables
 from tallyhouse.functions.text import words
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import session_settings
@@ -16,12 +16,12 @@ _LOOP_SETTINGS = {
 }
 
 
-def _links(rows: DataFrame, text: Column | str) -> DataFrame:
+def _links(rows: DataFrame, text: Column | str, store: Transform) -> DataFrame:
     """Return each pair of different adjacent words once per direction, as (word, neighbour)."""
     sequence = F.col("sequence")
     n_pairs = F.greatest(F.size(sequence) - 1, F.lit(0))
     adjacent = F.arrays_zip(F.slice(sequence, 1, n_pairs), F.slice(sequence, 2, n_pairs))
-    pairs = materialize(
+    pairs = store(
         rows.select(words(text).alias("sequence"))
         .select(F.inline(adjacent).alias("left", "right"))
         .where(F.col("left") != F.col("right"))
@@ -59,17 +59,23 @@ def rank_words(
     A common word neighbours much of the vocabulary, so neighbour lists are cut into chunks of
     about `chunk_size`. The chunks stay where they are; only ids and scores are shuffled.
     """
-    links = _links(rows, text)
-    degrees = links.groupBy("word").agg(F.count("*").alias("degree"))
-    vocabulary = materialize(degrees.withColumn("id", F.monotonically_increasing_id()))
+    with scratch_tables(rows.sparkSession) as store:
+        links = _links(rows, text, store)
+        degrees = links.groupBy("word").agg(F.count("*").alias("degree"))
+        vocabulary = store(degrees.withColumn("id", F.monotonically_increasing_id()))
+        return _share_scores(links, vocabulary, iterations, damping, chunk_size)
 
+
+def _share_scores(
+    links: DataFrame, vocabulary: DataFrame, iterations: int, damping: float, chunk_size: int
+) -> DataFrame:
     n_chunks = F.ceil(F.col("degree") / chunk_size)
     every_chunk = F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("chunk")
     share = (F.col("score") / F.col("degree")).alias("share")
     new_score = (1 - damping + damping * F.sum("share")).alias("score")
     scores = vocabulary.select("id", "degree", F.lit(1.0).alias("score"))
     with (
-        session_settings(rows.sparkSession, _LOOP_SETTINGS),
+        session_settings(links.sparkSession, _LOOP_SETTINGS),
         cached(_neighbour_chunks(links, vocabulary, n_chunks)) as chunks,
     ):
         for _ in range(iterations):

@@ -145,3 +145,18 @@ def test_themes_predict_the_folder_that_the_model_never_saw(spark, larger_sample
     n_right = sum(likeliest.get(theme) == folder for theme, folder in held_out)
     n_by_guessing = max(Counter(folder for _, folder in held_out).values())
     assert n_right > 1.5 * n_by_guessing
+
+
+def test_themes_use_thousands_of_words(spark):
+    rng, subjects = random.Random(0), ("sea", "farm")
+    endings = [a + b + c for a in "abcdefghijkl" for b in "abcdefghijkl" for c in "abcdefghijkl"]
+    rows = [
+        (f"{subject}/{number}", " ".join(subject + end for end in rng.choices(endings, k=length)))
+        for subject in subjects
+        for number, length in enumerate([500] * 40 + [3] * 40)
+    ]
+    themes = learn_themes(frame(spark, "file_path string, body string", rows), n_themes=2)
+    firsts = bag(themes.mixes.where("place = 1"))
+    assert len({(path.partition("/")[0], theme) for path, _, theme, _ in firsts}) == 2
+    assert len({theme for _, _, theme, _ in firsts}) == 2
+    assert len(firsts) == len(rows) and min(weight for *_, weight in firsts) > 0.6
