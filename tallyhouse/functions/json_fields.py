@@ -18,6 +18,9 @@ from tallyhouse.functions.times import from_epoch_millis
 
 # A JSON string after its opening quote. It may lack its end, as in a text that was cut off.
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
+# From the last match up to the next number outside strings, and that number unless it is a name.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
 # A plain object is valid JSON on one line, of integers and of strings without escapes.
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_FIELD = rf"{_PLAIN_STRING}: ?(?:{_PLAIN_STRING}|-?[1-9][0-9]*+|0)"
@@ -30,8 +33,16 @@ _STRICT = """map(
 
 
 def _marked(text: str) -> str:
-    """Start every string in the JSON `text` with a ``~``, field names included."""
-    return f"""regexp_replace({text}, r'(?s)"{_STRING_REST}', '"~$1')"""
+    """Start every string in the JSON `text` with a ``~``, field names included.
+
+    Numbers become strings that start with ``#``, or the parser would write them its own way.
+    """
+    strings = f"""regexp_replace({text}, r'(?s)"{_STRING_REST}', '"~$1')"""
+    return f"""regexp_replace({strings}, r'(?s){_UP_TO_NUMBER}{_NUMBER}', '$1"#$2"')"""
+
+
+def _token(marked_value: str) -> str:
+    return f"trim(LEADING '#' FROM {marked_value})"
 
 
 def _marked_name(field: str) -> str:
@@ -39,7 +50,7 @@ def _marked_name(field: str) -> str:
 
 
 def _unmarked(text: str) -> str:
-    return f"""regexp_replace({text}, r'(?s)"~{_STRING_REST}', '"$1')"""
+    return f"""regexp_replace({text}, r'(?s)"#([^"]*+)"|(")~{_STRING_REST}', '$1$2$3')"""
 
 
 def _is_string(token: str) -> str:
@@ -87,7 +98,7 @@ def with_tokens(rows: DataFrame, text: Column, fields: Sequence[str]) -> DataFra
     if all(field.isidentifier() for field in fields):
         is_plain = f"_text RLIKE r'{_PLAIN_OBJECT}'"
         cut_out = _struct(fields, lambda field: _cut_out("_text", field))
-    parsed = _struct(fields, lambda field: f"_parsed.{_marked_name(field)}")
+    parsed = _struct(fields, lambda field: _token(f"_parsed.{_marked_name(field)}"))
     is_sound = "_parsed IS NOT NULL AND _parsed.syntax_error IS NULL"
     staged = rows.withColumn("_text", text).selectExpr(
         "*",
@@ -101,10 +112,26 @@ def with_tokens(rows: DataFrame, text: Column, fields: Sequence[str]) -> DataFra
     )
 
 
+def object_token(text: str) -> Column:
+    """Return the token of a whole text that is a valid JSON object."""
+    return F.expr(f"regexp_replace({_marked(text)}, r'\\A\\s+', '')")
+
+
+def members(token: str) -> Column:
+    """Return the fields of an object's token as an array of (name, token), repeats included."""
+    entries = f"map_entries(from_json({token}, 'map<string,string>', {_STRICT}))"
+    member = f"struct(substr(e.key, 2) AS name, {_token('e.value')} AS token)"
+    return F.expr(f"transform({entries}, e -> {member})")
+
+
+def elements(token: str) -> Column:
+    """Return the tokens that an array's token holds."""
+    return F.expr(f"transform(from_json({token}, 'array<string>'), e -> {_token('e')})")
+
+
 def all_tokens(text: str) -> Column:
-    """Return every top-level field of a valid JSON object, as an array of (name, token)."""
-    entries = f"map_entries(from_json({_marked(text)}, 'map<string,string>', {_STRICT}))"
-    return F.expr(f"transform({entries}, e -> struct(substr(e.key, 2) AS name, e.value AS token))")
+    """Return the `members` of a text that is a valid JSON object."""
+    return members(_marked(text))
 
 
 def as_text(token: str) -> Column:
@@ -154,3 +181,37 @@ def declared_fields(schema: T.StructType) -> list[Column]:
         as_declared(f"tokens.{quoted(field.name)}", field.dataType).alias(field.name)
         for field in schema
     ]
+
+
+def _as_tokens(data_type: T.DataType, name_of: Callable[[int, str], str]) -> str:
+    """Write a type with every leaf as a string, and its fields named by `name_of`."""
+    if isinstance(data_type, T.ArrayType):
+        return f"array<{_as_tokens(data_type.elementType, name_of)}>"
+    if not isinstance(data_type, T.StructType):
+        return "string"
+    fields = (
+        f"{name_of(place, field.name)}: {_as_tokens(field.dataType, name_of)}"
+        for place, field in enumerate(data_type)
+    )
+    return f"struct<{', '.join(fields)}>"
+
+
+def _converted(value: str, data_type: T.DataType) -> str:
+    if isinstance(data_type, T.ArrayType):
+        return f"transform({value}, element -> {_converted('element', data_type.elementType)})"
+    if isinstance(data_type, T.StructType):
+        fields = (_converted(f"{value}.f{n}", field.dataType) for n, field in enumerate(data_type))
+        return f"if({value} IS NULL, NULL, struct({', '.join(fields)}))"
+    return f"if({_is_string(value)}, substr({value}, 2), {_unmarked(_token(value))})"
+
+
+def with_document(rows: DataFrame, token: str, schema: T.StructType) -> DataFrame:
+    """Add ``document``, an object's token read under a nested `schema` that its values fit.
+
+    Fields are handled by position, since their names may differ only in case.
+    """
+    marked = sql_literal(_as_tokens(schema, lambda _, name: _marked_name(name)))
+    numbered = _as_tokens(schema, lambda place, _: f"f{place}")
+    parsed = F.expr(f"explode(array(CAST(from_json({token}, {marked}) AS {numbered})))")
+    typed = F.expr(_converted("document", schema)).cast(schema)
+    return rows.withColumn("document", parsed).withColumn("document", typed)

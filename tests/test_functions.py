@@ -140,3 +140,9 @@ def test_json_objects_are_those_that_a_strict_parser_accepts(spark):
             is_integer = type(amount) is int and -(2**63) <= amount < 2**63
             assert fields["amount"] == (amount if is_integer else None), one
             assert fields["name"] == name or json.loads(fields["name"]) == name, one
+
+
+def test_json_numbers_keep_their_text(spark):
+    numbers = ["41.50", "1e2", "-0", "1e999", "12345678901234567890.5", '[1.10,{"#":"#2","a":-0}]']
+    texts = {f'{{"a 1": "2\\"3", "s": {number}}}': {"s": number} for number in numbers}
+    assert decode(spark, "s string", [*texts, "{1: 2}"]) == {**texts, "{1: 2}": None}
