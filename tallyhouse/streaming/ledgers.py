@@ -85,6 +85,11 @@ class Ledger:
         """Return all that earlier steps left in the periods of `rows`."""
         return self._before(step, self._reach(self._extents(step, rows), 0))
 
+    def in_periods(self, step: Step, periods: DataFrame) -> DataFrame:
+        """Return all that earlier steps left in the periods that a frame's one column names."""
+        named = [] if step.is_first else [period for (period,) in periods.distinct().collect()]
+        return self._before(step, set(named).intersection(self.periods()))
+
     def near(self, step: Step, rows: DataFrame, margin_seconds: int = 0) -> DataFrame:
         """Return at least what earlier steps left within a margin of the times of `rows`."""
         extents = self._extents(step, rows)
@@ -202,3 +207,28 @@ class Snapshot:
 
     def _folder(self, step_number: int) -> str:
         return f"{self._path}/turn-{step_number % 2}"
+
+
+class SpanIndex:
+    """Which periods of a ledger hold spans (first_at, last_at) that cover each stretch of time.
+
+    It has a row per stretch and period, however many spans there are.
+    """
+
+    def __init__(self, options: StreamOptions):
+        self._entries = Snapshot(options.state_folder("spans"), "stretch bigint, period bigint")
+        self._length = options.period_seconds
+
+    def _stretches(self, margin: int) -> Column:
+        first, last = epoch_seconds("first_at") - margin, epoch_seconds("last_at") + margin
+        numbers = F.sequence(F.floor(first / self._length), F.floor(last / self._length))
+        return F.explode(numbers).alias("stretch")
+
+    def periods_near(self, step: Step, spans: DataFrame, margin_seconds: int) -> DataFrame:
+        """Return the periods in which earlier steps filed a span within a margin of `spans`."""
+        wanted = spans.select(self._stretches(margin_seconds + 1)).distinct()
+        return self._entries.before(step).join(wanted, "stretch").select("period")
+
+    def add(self, step: Step, spans: DataFrame, period: Column) -> None:
+        entries = spans.select(self._stretches(0), period.alias("period"))
+        self._entries.save(step, entries.union(self._entries.before(step)).distinct())

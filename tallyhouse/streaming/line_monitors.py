@@ -3,12 +3,12 @@
 Each output is the same however the stream is ordered, cut into steps or restarted.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import cached
-from tallyhouse.functions.times import MINUTE, interval_start, seconds
-from tallyhouse.operators.joins import matching
+from tallyhouse.functions.times import MINUTE, epoch_seconds, interval_start, seconds
+from tallyhouse.operators.joins import lookup, matching
 from tallyhouse.operators.line_counts import (
     BATCH_SECONDS,
     add_counts,
@@ -105,30 +105,48 @@ def report_silences(
     """Keep `SILENCES`: every time a connection sent nothing for more than `silence_seconds`.
 
     resumed_at is null while the silence lasts, as measured against the feed's latest line.
-    active_from starts the stretch of activity before it. The job remembers each connection's last
-    stretch; earlier ones stand in the output, and a line can only affect those resumed after it.
+    active_from starts the stretch of activity before it.
+
+    A step touches only the connections that are active or have lines in it. The stretches of silent
+    ones stand in the output, and Spark's state store knows in which periods to look for each.
     """
-    last_stretches = Snapshot(options.state_folder("last_stretches"), SILENCES)
+    active = Snapshot(options.state_folder("active"), SILENCES)
     silences = RevisableLedger(
         lines.sparkSession, output, SILENCES, "coalesce(resumed_at, silent_from)", options
     )
     next_start = F.lead("first_at").over(Window.partitionBy("conn_id").orderBy("first_at"))
-    is_last = F.col("resumed_at").isNull()
+    own_periods = F.collect_set(epoch_seconds("received_at", options.period_seconds))
+    arrivals_and_periods = lines.select("conn_id", "received_at").unionByName(
+        lines.groupBy("conn_id").agg(own_periods.alias("periods")), allowMissingColumns=True
+    )
+    periods = F.first("periods", ignorenulls=True).alias("periods")
 
-    def followed_by_silence(stretches: DataFrame) -> DataFrame:
+    def is_silent(stretches: DataFrame) -> Column:
         quiet_for = stretches.agg(F.max("silent_from")).scalar() - F.col("silent_from")
-        return stretches.where(quiet_for > seconds(silence_seconds))
+        return quiet_for > seconds(silence_seconds)
+
+    def affected_by(step: Step, rows: DataFrame) -> DataFrame:
+        """Return the silences of the step's connections that last until one of its lines."""
+        touched = rows.groupBy("conn_id").agg(F.min("received_at").alias("since"), periods)
+        first = epoch_seconds("since", options.period_seconds)
+        last_before = F.array_max(F.filter("periods", lambda period: period < first))
+        reach = F.array_append(F.filter("periods", lambda period: period >= first), last_before)
+        stored = silences.in_periods(step, touched.select(F.explode(reach)))
+        own = lookup(stored, touched.drop("periods"), ["conn_id"], "inner")
+        return own.where("resumed_at IS NULL OR resumed_at >= since").drop("since")
 
     def handle(step: Step) -> None:
-        new = short_spans(step.rows, "conn_id", "received_at", silence_seconds)
-        ended = silences.since(step, step.rows, "received_at").where(~is_last)
-        before = ended.union(last_stretches.before(step))
-        joined = join_spans(new.union(before.drop("resumed_at")), "conn_id", silence_seconds)
-        with cached(joined.withColumn("resumed_at", next_start).toDF(*before.columns)) as after:
-            last_stretches.save(step, after.where(is_last))
-            silences.revise(step, followed_by_silence(before), followed_by_silence(after))
-
-    query = start_steps(lines.select("conn_id", "received_at"), handle, options)
+        with cached(step.rows) as rows:
+            new = short_spans(rows.drop("periods"), "conn_id", "received_at", silence_seconds)
+            standing = affected_by(step, rows)
+            before = standing.union(active.before(step)).drop("resumed_at")
+            joined = join_spans(new.union(before), "conn_id", silence_seconds)
+            resumed = joined.withColumn("resumed_at", next_start).toDF(*standing.columns)
+            with cached(resumed) as after:
+                active.save(step, after.where(~is_silent(after)))
+                silences.revise(step, standing, after.where(is_silent(after)))
+
+    query = start_steps(arrivals_and_periods, handle, options, "update")
     return RunningJob(silences.read, query)
 
 
