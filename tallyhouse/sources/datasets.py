@@ -59,19 +59,24 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, dataset_path(data_dir, name), SCHEMAS[name])
 
 
-def file_stream(spark: SparkSession, max_bytes_per_step: int | None = None) -> DataStreamReader:
-    """Return a reader for a watched folder that works off a backlog in steps of bounded size."""
-    step_bytes = max_bytes_per_step or _STEP_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def file_stream(spark: SparkSession, whole_arrivals: bool = False) -> DataStreamReader:
+    """Return a reader for a watched folder that works off a backlog in steps of bounded size.
+
+    With `whole_arrivals`, a step takes all that is new instead. Jobs need that if their result
+    depends on where steps end.
+    """
+    step_bytes = _STEP_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # By default Spark ignores a new file whose time is a week older than the newest it has seen.
-    return spark.readStream.options(maxBytesPerTrigger=step_bytes, maxFileAge="36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if whole_arrivals else reader.option("maxBytesPerTrigger", step_bytes)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, max_bytes_per_step: int | None = None
+    spark: SparkSession, path: str, schema: str, whole_arrivals: bool = False
 ) -> DataFrame:
     """Stream a Parquet file, or the Parquet files that appear in a folder."""
     if Storage(spark).is_file(path):
         # The file source takes a folder or a pattern, so a file becomes a pattern for itself.
         folder, name = posixpath.split(re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path))
         path = posixpath.join(folder, f"{{{name}}}")
-    return file_stream(spark, max_bytes_per_step).schema(schema).parquet(path)
+    return file_stream(spark, whole_arrivals).schema(schema).parquet(path)

@@ -37,7 +37,8 @@ class Inbox:
         return reader.parquet(*map(self.folder, numbers))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, self._full_schema)
+        """Stream the deliveries. However large one is, it is never split between steps."""
+        return stream_parquet(spark, self.path, self._full_schema, whole_arrivals=True)
 
 
 def split_deliveries(rows: DataFrame, column: str = "drop_no") -> Inbox:
@@ -48,14 +49,20 @@ def split_deliveries(rows: DataFrame, column: str = "drop_no") -> Inbox:
 
 
 class Replay:
-    """Hands stored rows to a streaming job again, in the deliveries in which they first came."""
+    """Hands stored rows to a streaming job again, in the deliveries that `column` numbers.
 
-    def __init__(self, rows: DataFrame, column: str = "drop_no"):
+    Given the `folder` of an earlier replay, it goes on with the deliveries that one has left.
+    """
+
+    def __init__(self, rows: DataFrame, column: str = "drop_no", folder: str | None = None):
         spark = rows.sparkSession
-        self._storage = Storage(spark)
-        self._waiting = split_deliveries(rows, column)
+        self._storage, folder = Storage(spark), folder or new_folder(spark, "replay")
+        self._waiting = Inbox(f"{folder}/waiting", schema_text(rows.drop(column)), column)
+        if not self._storage.exists(self._waiting.path):
+            rows.write.partitionBy(column).parquet(f"{folder}/draft", "overwrite")
+            self._storage.publish(f"{folder}/draft", self._waiting.path)
         self.numbers = self._waiting.numbers(spark)
-        self.inbox = Inbox(new_folder(spark, "inbox"), self._waiting.schema, column)
+        self.inbox = Inbox(f"{folder}/inbox", self._waiting.schema, column)
         self._storage.make_folder(self.inbox.path)
 
     def deliver(self, *numbers: int) -> None:

@@ -24,10 +24,10 @@ def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     return from_socket(stamped)
 
 
-def stream_text_folder(spark: SparkSession, folder: str) -> DataFrame:
+def stream_text_folder(spark: SparkSession, folder: str, whole_arrivals: bool = False) -> DataFrame:
     """Stream the lines of text files that appear in `folder`, each with the time of its file."""
     return (
-        file_stream(spark)
+        file_stream(spark, whole_arrivals)
         .text(folder, recursiveFileLookup=True)
         .select(
             F.col("value").alias("line"),

@@ -8,12 +8,12 @@ import time
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import cached
-from tallyhouse.functions.times import epoch_seconds, from_instant, seconds, to_instant
-from tallyhouse.operators.joins import matching
+from tallyhouse.functions.times import DAY, epoch_seconds, from_instant, seconds, to_instant
+from tallyhouse.operators.joins import lookup, matching
 from tallyhouse.operators.line_counts import (
     BATCH_SECONDS,
     add_counts,
@@ -25,6 +25,7 @@ from tallyhouse.operators.line_counts import (
 )
 from tallyhouse.operators.word_counts import count_words
 from tallyhouse.sources.deliveries import Inbox
+from tallyhouse.sources.line_feeds import stream_text_folder
 from tallyhouse.streaming.ledgers import Ledger, RevisableLedger
 from tallyhouse.streaming.steps import (
     RunningJob,
@@ -42,6 +43,8 @@ WORD_COUNTS = "batch_start timestamp_ntz, word string, n bigint"
 MESSAGES = "topic string, logged_at timestamp_ntz, msg_key binary, msg_value binary"
 COUNT_MESSAGE = "batch_start bigint, line string, n bigint"
 
+_SECONDS_BEFORE_EPOCH = 719_162 * DAY
+
 
 def print_batches(top: DataFrame, show: Callable[[str], None] = print) -> None:
     """Show the rows of `top_per_batch` as one block of text per batch, in order of time.
@@ -119,6 +122,28 @@ def count_lines_per_step(lines: DataFrame, output: str, options: StreamOptions)
     return RunningJob(lambda: read_output(lines.sparkSession, output, schema), query)
 
 
+def count_text_per_trigger(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    checkpoint: str,
+    trigger_seconds: int | None = BATCH_SECONDS,
+) -> RunningJob:
+    """Watch a folder of plain text, and count the lines of all that each trigger finds new.
+
+    The job reads back as (batch_no, line, n), where batch_no numbers the triggers that took a line.
+    """
+    lines = stream_text_folder(spark, folder, whole_arrivals=True)
+    job = count_lines_per_step(lines, output, StreamOptions(checkpoint, trigger_seconds))
+
+    def read() -> DataFrame:
+        counts, batch_no = job.read(), F.count("*").over(Window.orderBy("step")) - 1
+        batches = counts.select("step").distinct().withColumn("batch_no", batch_no)
+        return lookup(counts, batches, ["step"]).select("batch_no", "line", "n")
+
+    return RunningJob(read, *job.queries)
+
+
 def count_lines_per_delivery(
     spark: SparkSession, inbox: Inbox, output: str, options: StreamOptions
 ) -> RunningJob:
@@ -183,15 +208,18 @@ def count_closed_slices(
     """Append `SLICE_COUNTS` per slice of sent_at, once a line from `wait_seconds` later has come.
 
     Each slice is written once, never revised, and then forgotten. The price is that lines which
-    arrive after their slice has closed are lost, as are those without a sent_at from 1970 on.
+    arrive after their slice has closed are lost, as are those without a sent_at. A step must
+    therefore hold whole deliveries, as those of `Inbox.stream` do.
     """
     spark = lines.sparkSession
+    # Spark's watermark starts in 1970, so all times are moved past that by whole slices.
+    shift = seconds((_SECONDS_BEFORE_EPOCH // slice_seconds + 1) * slice_seconds)
     counts = (
-        lines.select(to_instant(F.col("sent_at")).alias("sent_at"), "line")
+        lines.select(to_instant(F.col("sent_at") + shift).alias("sent_at"), "line")
         .withWatermark("sent_at", f"{wait_seconds} seconds")
         .groupBy(F.window("sent_at", f"{slice_seconds} seconds"), "line")
         .agg(F.count("*").alias("n"))
-        .select(from_instant("window.start").alias("slice_start"), "line", "n")
+        .select((from_instant("window.start") - shift).alias("slice_start"), "line", "n")
     )
     query = start_query(spark, counts.writeStream.format("parquet").option("path", output), options)
     return RunningJob(lambda: read_output(spark, output, SLICE_COUNTS), query)

@@ -99,6 +99,8 @@ class RunningJob:
     def catch_up(self) -> None:
         """Block until all input that is there now has been handled."""
         for query in self.queries:
+            # The first call can be answered by a look at the source that began before it.
+            query.processAllAvailable()
             query.processAllAvailable()
 
     def stop(self) -> None:
