@@ -1,6 +1,9 @@
 """SQL over a message stream: one answer that stays current, or one answer per batch."""
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.frames import as_subquery, empty_frame, materialize, run_sql, schema_text
 from tallyhouse.functions.times import interval_start
@@ -13,6 +16,33 @@ from tallyhouse.streaming.ledgers import Ledger, RevisableLedger
 from tallyhouse.streaming.records import start_decoded_steps, start_record_steps
 from tallyhouse.streaming.steps import RunningJob, Step, StreamOptions, read_output, start_steps
 
+_REFUSAL = "this query cannot be answered per batch"
+
+
+def _published(storage: Storage, output: str) -> dict[int, str]:
+    """Return the folders of `output` that hold a finished answer, by the step that wrote it."""
+    folders = (f"{output}/turn-{turn}" for turn in range(2))
+    return {step: path for path in folders for step in storage.numbered_folders(path, ".step")}
+
+
+def _publish(step: Step, output: str) -> None:
+    """Write the answer beside the current one, which stays readable until this one is finished."""
+    storage = Storage(step.spark)
+    published = _published(storage, output)
+    is_first_turn_taken = published and published[max(published)].endswith("0")
+    folder = f"{output}/turn-{1 if is_first_turn_taken else 0}"
+    step.rows.write.parquet(folder, "overwrite")
+    storage.make_folder(f"{folder}/.step={step.number}")
+
+
+def read_answer(spark: SparkSession, output: str, schema: str | None = None) -> DataFrame:
+    """Return the newest answer in mode "complete". Until there is one, `schema` is needed."""
+    if published := _published(Storage(spark), output):
+        return spark.read.load(published[max(published)], "parquet", schema)
+    if schema is None:
+        raise FileNotFoundError(f"{output} holds no answer yet")
+    return empty_frame(spark, schema)
+
 
 def keep_sql_answer(
     records: DataFrame,
@@ -27,8 +57,8 @@ def keep_sql_answer(
     """Keep the answer to `sql` over all messages of `topic` up to date in `output`.
 
     The query reads the view ``messages``: the fields of `value_schema`, with topic, partition_no,
-    offset_no and logged_at. In `output_mode` "complete", for aggregates, each step replaces the
-    answer. In "append", for queries that work row by row, each step adds to it.
+    offset_no and logged_at. In `output_mode` "complete", for aggregates, each step publishes a
+    new answer for `read_answer`. In "append", for queries that work row by row, it adds rows.
 
     One query decodes each record once into a folder of typed rows. A second runs `sql` over that
     folder incrementally, so Spark's state holds only the query's own groups.
@@ -50,7 +80,7 @@ def keep_sql_answer(
 
     def write_answer(step: Step) -> None:
         if output_mode == "complete":
-            step.rows.write.parquet(output, "overwrite")
+            _publish(step, output)
         else:
             step.write(step.rows, output)
 
@@ -62,7 +92,8 @@ def keep_sql_answer(
     except Exception:
         landing.stop()
         raise
-    return RunningJob(lambda: read_output(spark, output, schema_text(answer)), landing, answering)
+    read = read_answer if output_mode == "complete" else read_output
+    return RunningJob(lambda: read(spark, output, schema_text(answer)), landing, answering)
 
 
 def _answer_each_batch(messages: DataFrame, sql: str) -> DataFrame:
@@ -85,6 +116,21 @@ def _answer_each_batch(messages: DataFrame, sql: str) -> DataFrame:
     )
 
 
+def _answer_schema(spark: SparkSession, message_schema: str, sql: str, folder: str) -> str:
+    """Try `sql` on one stored message, as Spark finds some forms impossible only when it runs."""
+    blank = spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{message_schema}>) AS row)")
+    with Storage(spark).scratch_folder(folder) as scratch:
+        probe = materialize(blank.withColumn("batch_start", F.localtimestamp()), f"{scratch}/probe")
+        try:
+            answers = _answer_each_batch(probe, sql)
+            answers.write.save(format="noop", mode="overwrite")
+        except (PySparkException, Py4JJavaError) as error:
+            # Other errors, such as a division by zero, are the blank message's fault.
+            if isinstance(error, AnalysisException) or "INTERNAL_ERROR" in str(error):
+                raise ValueError(f"{_REFUSAL}: {str(error)[:500]}") from error
+    return schema_text(answers)
+
+
 def answer_sql_per_batch(
     records: DataFrame,
     topic: str,
@@ -98,12 +144,13 @@ def answer_sql_per_batch(
 
     The view ``messages`` is that of `keep_sql_answer`, but holds one batch. As it is not a stream,
     distinct counts, ranks and limits are all allowed. A late record has its batch answered again.
+    Forms that Spark cannot run per batch, such as ROLLUP, raise ValueError before the job starts.
     """
     spark = records.sparkSession
     decoded = accepted(decode_values(of_topic(records, topic), value_schema))
     batched = decoded.withColumn("batch_start", interval_start("logged_at", batch_seconds))
     message_schema = schema_text(batched)
-    answer_schema = schema_text(_answer_each_batch(empty_frame(spark, message_schema), sql))
+    answer_schema = _answer_schema(spark, message_schema, sql, options.checkpoint)
     state = options.state_folder("messages")
     messages = Ledger(spark, state, message_schema, "batch_start", options)
     answers = RevisableLedger(spark, output, answer_schema, "batch_start", options)
