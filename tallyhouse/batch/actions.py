@@ -1,19 +1,24 @@
 """Loading the action topic's archived records into the warehouse table of actions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import cached, spread
+from tallyhouse.frames import cached, schema_text, spread
 from tallyhouse.operators.messages import (
     LOG_ORDER,
     accepted,
     decode_actions,
+    mend_actions,
     rejected,
     without_usable_bytes,
 )
 from tallyhouse.operators.ordering import latest
+from tallyhouse.storage import Storage
+from tallyhouse.streaming.records import DEAD_LETTERS
+from tallyhouse.streaming.steps import read_output
 from tallyhouse.warehouse.merge import merge_into
-from tallyhouse.warehouse.tables import append_widening, save_table
+from tallyhouse.warehouse.rewrites import open_table
+from tallyhouse.warehouse.tables import append_widening, create_table, save_table
 
 ACTION_COLUMNS = ["action_id", "user_name", "action_type", "amount", "acted_at", "log_day"]
 
@@ -44,3 +49,23 @@ def merge_actions(records: DataFrame, table: str, dead_letters: str) -> None:
         rejected(checked).distinct().write.parquet(dead_letters, "overwrite")
         updates = latest(accepted(checked), ["action_id"], LOG_ORDER)
         merge_into(table, updates.select(*records.sparkSession.table(table).columns), "action_id")
+
+
+def redrive_actions(spark: SparkSession, dead_letters: str, table: str, unmended: str) -> None:
+    """Land in `table` the stored dead letters that `mend_actions` makes sound, each once.
+
+    The others replace the content of the folder `unmended`, with their bytes and a reason. The
+    dead letters are only read, so a redrive can be repeated or interrupted.
+    """
+    storage, place = Storage(spark), ["partition_no", "offset_no"]
+    if f"{storage.qualified(dead_letters)}/".startswith(f"{storage.qualified(unmended)}/"):
+        raise ValueError("the unmended records need a folder of their own")
+    with cached(mend_actions(read_output(spark, dead_letters, DEAD_LETTERS).distinct())) as mended:
+        sound = accepted(mended).select(*place, *ACTION_COLUMNS)
+        create_table(spark, table, schema_text(sound), ["log_day"])
+        target = open_table(spark, table)
+        # An interrupted run may have written a new day without entering it in the catalog.
+        spark.catalog.recoverPartitions(table)
+        missing = sound.join(target.read(target.partitions_of(sound)), place, "left_anti")
+        target.insert(target.balanced(missing))
+        rejected(mended).write.parquet(unmended, "overwrite")

@@ -15,9 +15,11 @@ from tallyhouse.warehouse.tables import create_table, load_table, save_table
 WORD_TOTALS = "word string, n bigint, first_day date, last_day date"
 
 
-def count_words_in_folder(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+def count_words_in_folder(
+    spark: SparkSession, input_folder: str, output_folder: str, packed: bool = False
+) -> DataFrame:
     """Write (word, n) for all text files under `input_folder`, replacing an earlier output."""
-    counts = count_words(read_text(spark, input_folder), "text")
+    counts = count_words(read_text(spark, input_folder, packed), "text")
     counts.write.parquet(output_folder, "overwrite")
     return spark.read.schema(counts.schema).parquet(output_folder)
 

@@ -2,6 +2,7 @@
 
 import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,17 +10,23 @@ from tallyhouse.batch import users
 from tallyhouse.batch.words import count_words_in_folder
 from tallyhouse.cli.common import add_command, positive, settings_file
 from tallyhouse.plans.registry import PLANS
+from tallyhouse.session import session_settings
 from tallyhouse.sources import delimited
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.json_folder import export_json_lines, load_json_folder
-from tallyhouse.streaming import results
-from tallyhouse.warehouse import compaction, tables
+from tallyhouse.sources.json_inference import load_json_inferred
+from tallyhouse.streaming import results, topic_sql
+from tallyhouse.warehouse import compaction, retention, tables
 
 
 def _add_output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="a new Parquet folder; without it, some rows are shown")
 
 
+def _add_packed(parser: ArgumentParser) -> None:
+    parser.add_argument("--packed", action="store_true", help="the files are packed as Parquet")
+
+
 def _add_database(parser: ArgumentParser) -> None:
     parser.add_argument("url", help="the JDBC URL")
     parser.add_argument("source", help="the table in the database")
@@ -38,17 +45,24 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 
 def count_words(spark: SparkSession, args: Namespace) -> None:
     """Count the words in a folder tree of text files."""
-    count_words_in_folder(spark, args.input, args.output)
+    count_words_in_folder(spark, args.input, args.output, args.packed)
 
 
 def load_json(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of files that each hold one JSON object."""
-    _deliver(load_json_folder(spark, args.folder, args.schema), args)
+    if args.schema:
+        _deliver(load_json_folder(spark, args.folder, args.schema, args.packed), args)
+        return
+    loaded = load_json_inferred(spark, args.folder, args.packed)
+    malformed = loaded.malformed.withColumnRenamed("body", "corrupt_text")
+    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        _deliver(loaded.rows.unionByName(malformed, allowMissingColumns=True), args)
 
 
 def load_delimited(spark: SparkSession, args: Namespace) -> None:
     """Load a table kept as delimited text in folders named dt=YYYY-MM-DD."""
-    _deliver(delimited.load_delimited(spark, args.folder, args.schema, args.separator), args)
+    layout = (args.folder, args.schema, args.separator)
+    _deliver(delimited.load_delimited(spark, *layout, packed=args.packed), args)
 
 
 def load_table(spark: SparkSession, args: Namespace) -> None:
@@ -89,6 +103,16 @@ def read_ledger(spark: SparkSession, args: Namespace) -> None:
     _deliver(results.read_ledger(spark, args.folder), args)
 
 
+def read_answer(spark: SparkSession, args: Namespace) -> None:
+    """Read the current answer of topic-sql in mode complete."""
+    _deliver(topic_sql.read_answer(spark, args.folder), args)
+
+
+def expire_partitions(spark: SparkSession, args: Namespace) -> None:
+    """Move the days of a table that are past their retention to an archive table."""
+    retention.expire_partitions(spark, args.table, args.archive, args.keep_days, args.today)
+
+
 def publish_ledger(spark: SparkSession, args: Namespace) -> None:
     """Bring a warehouse table up to date with what read-ledger gives."""
     results.publish_ledger(spark, args.folder, args.table)
@@ -108,16 +132,19 @@ def add_commands(commands) -> None:
     parser = add_command(commands, count_words)
     parser.add_argument("input", help="a folder of UTF-8 files, subfolders included")
     parser.add_argument("output", help="a Parquet folder, which a rerun replaces")
+    _add_packed(parser)
 
     parser = add_command(commands, load_json)
     parser.add_argument("folder")
-    parser.add_argument("--schema", required=True, help='such as "name string, age int"')
+    parser.add_argument("--schema", help='such as "name string, age int"; else it is inferred')
+    _add_packed(parser)
     _add_output(parser)
 
     parser = add_command(commands, load_delimited)
     parser.add_argument("folder")
     parser.add_argument("--schema", required=True, help="the fields of a line, in order")
     parser.add_argument("--separator", default=delimited.SEPARATOR, help="default: U+0001")
+    _add_packed(parser)
     _add_output(parser)
 
     parser = add_command(commands, load_table)
@@ -159,6 +186,16 @@ def add_commands(commands) -> None:
     parser.add_argument("folder", help="the output folder of the job")
     _add_output(parser)
 
+    parser = add_command(commands, read_answer)
+    parser.add_argument("folder", help="the output folder of the job")
+    _add_output(parser)
+
+    parser = add_command(commands, expire_partitions)
+    parser.add_argument("table")
+    parser.add_argument("archive")
+    parser.add_argument("--keep-days", type=positive, required=True)
+    parser.add_argument("--today", type=date.fromisoformat, default=date.today())
+
     parser = add_command(commands, publish_ledger)
     parser.add_argument("folder", help="the output folder of the job")
     parser.add_argument("table")

@@ -13,6 +13,7 @@ from tallyhouse.sources.broker import Subscription, send_messages, subscribe
 from tallyhouse.sources.datasets import SCHEMAS, stream_parquet
 from tallyhouse.sources.line_feeds import stream_socket, stream_text_folder
 from tallyhouse.streaming import actions, line_counts, line_monitors
+from tallyhouse.streaming.archives import replay_topics
 from tallyhouse.streaming.steps import StreamOptions
 from tallyhouse.streaming.topic_sql import answer_sql_per_batch, keep_sql_answer
 
@@ -88,6 +89,8 @@ def _records(spark: SparkSession, args: Namespace) -> DataFrame:
     subscription = Subscription(
         args.brokers, [args.topic], args.starting_offsets, args.max_records, args.settings
     )
+    if args.archive and args.max_records:
+        raise SystemExit("tallyhouse: --max-records needs --brokers; replay-topic paces an archive")
     if args.archive:
         return subscription.pick_from(stream_parquet(spark, args.archive, SCHEMAS["topic_records"]))
     return subscribe(spark, subscription)
@@ -145,7 +148,22 @@ def land_actions(spark: SparkSession, args: Namespace) -> None:
     actions.land_actions(records, args.table, args.dead_letters, _options(args)).finish()
 
 
+def replay_topic(spark: SparkSession, args: Namespace) -> None:
+    """Copy an archived topic from chosen offsets, a limited number of records at a time."""
+    records = spark.read.schema(SCHEMAS["topic_records"]).parquet(args.archive)
+    options = StreamOptions(args.checkpoint)
+    replay_topics(records, [args.topic], args.starting_offsets, args.limit, args.output, options)
+
+
 def add_commands(commands) -> None:
+    parser = add_command(commands, replay_topic)
+    parser.add_argument("topic")
+    parser.add_argument("--archive", required=True, help="a folder of Parquet rows of records")
+    parser.add_argument("--starting-offsets", type=_starting_offsets, default="earliest")
+    parser.add_argument("--limit", type=positive, required=True, help="per partition and step")
+    parser.add_argument("--output", required=True)
+    parser.add_argument("--checkpoint", required=True, help="a shared folder; reuse it to resume")
+
     parser = add_command(commands, count_lines)
     _add_line_sources(parser).add_argument(
         "--socket", type=_endpoint, metavar="HOST:PORT", help="a live TCP sender"

@@ -2,13 +2,13 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from tallyhouse.functions.json_fields import as_number, declared_fields, with_tokens
+from tallyhouse.functions.json_fields import as_declared, as_number, declared_fields, with_tokens
 from tallyhouse.functions.text import utf8_text
-from tallyhouse.functions.times import epoch_seconds, microseconds, seconds
+from tallyhouse.functions.times import epoch_seconds, microseconds, seconds, to_instant
 
 RECORD_ID = ["topic", "partition_no", "offset_no"]
 RECORD_PLACE = [*RECORD_ID, "logged_at"]
@@ -26,6 +26,7 @@ ACTION_FIELDS = {
     "device": ("device", "string"),
 }
 
+_REQUIRED_FIELDS = ["id", "name", "action", "ts"]
 _UNDECODABLE = """
     CASE WHEN tokens IS NOT NULL THEN NULL
         WHEN msg_value IS NULL THEN 'null_value'
@@ -76,16 +77,45 @@ def check_actions(records: DataFrame) -> DataFrame:
     Beyond the reasons of `decode_values` there are missing_field, for an absent or null id, name,
     action or ts, and bad_number, for a ts or amount that is not a 64-bit JSON integer.
     """
-    required, numbers = ["id", "name", "action", "ts"], ["ts", "amount"]
-    is_missing = F.expr(" OR ".join(f"tokens.{name} IS NULL" for name in required))
-    is_bad = F.greatest(
-        *[F.isnotnull(f"tokens.{name}") & F.isnull(as_number(f"tokens.{name}")) for name in numbers]
-    )
-    reason = F.coalesce(
+    return _with_action_tokens(records).select(*RECORD_COLUMNS, _fault().alias("reason"))
+
+
+def _with_action_tokens(records: DataFrame) -> DataFrame:
+    return with_tokens(records, utf8_text(F.col("msg_value")), [*_REQUIRED_FIELDS, "amount"])
+
+
+def _fault() -> Column:
+    is_missing = F.expr(" OR ".join(f"tokens.{name} IS NULL" for name in _REQUIRED_FIELDS))
+    numbers = ["tokens.ts", "tokens.amount"]
+    is_bad = F.greatest(*[F.isnotnull(token) & F.isnull(as_number(token)) for token in numbers])
+    return F.coalesce(
         F.expr(_UNDECODABLE), F.when(is_missing, "missing_field").when(is_bad, "bad_number")
     )
-    checked = with_tokens(records, utf8_text(F.col("msg_value")), [*required, "amount"])
-    return checked.select(*RECORD_COLUMNS, reason.alias("reason"))
+
+
+def mend_actions(records: DataFrame) -> DataFrame:
+    """Decode faulty action records after two mends, with the ``reason`` that is left, if any.
+
+    A ts or amount that is an integer in quotes loses them, and a missing ts becomes logged_at.
+    """
+
+    def unquoted(token: str) -> Column:
+        return F.regexp_replace(token, r"\A~(-?[0-9]+)\z", "$1")
+
+    logged = F.unix_millis(to_instant(F.col("logged_at"))).cast("string")
+    tokens = F.col("tokens").withField("amount", unquoted("tokens.amount"))
+    tokens = tokens.withField("ts", F.coalesce(unquoted("tokens.ts"), logged))
+    fields = (
+        as_declared(f"tokens.{name}", DataType.fromDDL(kind)).alias(column)
+        for column, (name, kind) in ACTION_FIELDS.items()
+        if name in (*_REQUIRED_FIELDS, "amount")
+    )
+    return (
+        _with_action_tokens(records)
+        .withColumn("tokens", tokens)
+        .select(*RECORD_COLUMNS, _fault().alias("reason"), *fields)
+        .withColumn("log_day", F.col("logged_at").cast("date"))
+    )
 
 
 def without_usable_bytes(decoded: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Checking data: statistics per column, the size of daily loads, and the fields of JSON objects."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -57,37 +59,60 @@ def column_stats(rows: DataFrame) -> DataFrame:
 
 
 def daily_load_health(
-    rows: DataFrame, day: str, lookback_days: int = 7, tolerance: float = 1.5
+    rows: DataFrame,
+    day: str,
+    source: DataFrame,
+    key: str,
+    last_day: date | None = None,
+    lookback_days: int = 7,
+    tolerance: float = 1.5,
 ) -> DataFrame:
-    """Compare each day's row count with the days before: (day, n_rows, usual_rows, finding).
+    """Judge each day's load: (day, n_rows, usual_rows, n_unloaded, finding).
 
-    Every day from the first to the last gets a row. usual_rows is the median over the days with
-    rows among the `lookback_days` before. The finding is missing, low or high if the count is off
-    by more than the factor `tolerance`, and otherwise ok.
+    `source` has the `day` and `key` of what was to be loaded, as far back as that is still known.
+    n_unloaded counts its keys that the day lacks. usual_rows is the median over the days with rows
+    among the `lookback_days` before. Every day up to the last of either, or to `last_day`, gets a
+    finding: missing, incomplete, low or high by the factor `tolerance`, or ok. Rows without a day
+    are reported as undated.
     """
-    counts = materialize(rows.where(F.isnotnull(day)).groupBy(day).count())
-    first, last = counts.agg(F.min(F.unix_date(day)), F.max(F.unix_date(day))).first()
+    wanted, loaded = (side.select(day, key).dropna().distinct() for side in (source, rows))
+    unloaded = wanted.join(loaded, [day, key], "left_anti").select(day, F.lit(False))
+    totals = materialize(
+        rows.select(day, F.lit(True).alias("is_loaded"))
+        .union(unloaded)
+        .groupBy(F.unix_date(day).alias("id"))
+        .agg(F.count_if("is_loaded").alias("count"), F.expr("count_if(!is_loaded) AS n_unloaded"))
+    )
+    expected = F.unix_date(F.lit(last_day and last_day.isoformat()).cast("date"))
+    ends = F.least(F.min("id"), expected), F.greatest(F.max("id"), expected)
+    first, last = totals.agg(*ends).first()
     calendar = rows.sparkSession.range(*((0,) if first is None else (first, last + 1)))
+    counts = totals.where("id IS NOT NULL AND count > 0")
+    undated = totals.where("id IS NULL").selectExpr("id", "count AS n_rows")
     n_rows, usual_rows, is_own_day = F.col("n_rows"), F.col("usual_rows"), F.col("age") == 0
     measured = (
         counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(lookback_days))))
-        .groupBy((F.unix_date(day) + F.col("age")).alias("id"))
+        .groupBy((F.col("id") + F.col("age")).alias("id"))
         .agg(
             F.sum(F.when(is_own_day, F.col("count"))).alias("n_rows"),
             F.median(F.when(~is_own_day, F.col("count"))).alias("usual_rows"),
         )
     )
     finding = (
-        F.when(n_rows == 0, "missing")
+        F.when(F.isnull(day), "undated")
+        .when(n_rows == 0, "missing")
+        .when(F.col("n_unloaded") > 0, "incomplete")
         .when(n_rows * tolerance < usual_rows, "low")
         .when(n_rows > usual_rows * tolerance, "high")
         .otherwise("ok")
     )
     return (
         calendar.join(measured, "id", "left")
-        .fillna({"n_rows": 0})
+        .join(totals.drop("count"), "id", "left")
+        .unionByName(undated, allowMissingColumns=True)
+        .fillna({"n_rows": 0, "n_unloaded": 0})
         .withColumn(day, F.date_from_unix_date("id"))
-        .select(day, n_rows, usual_rows, finding.alias("finding"))
+        .select(day, n_rows, usual_rows, "n_unloaded", finding.alias("finding"))
     )
 
 

@@ -1,6 +1,5 @@
 """The line stream jobs, run to the end of a stored capture."""
 
-import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,6 @@ from tallyhouse.streaming import line_counts, line_monitors
 from tallyhouse.streaming.results import publish_ledger
 from tallyhouse.warehouse.tables import create_table, load_table
 
-_log = logging.getLogger(__name__)
-
 
 def network_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each line occurs in each 10-second batch."""
@@ -31,9 +28,9 @@ SELECT batch_start, batch_start + INTERVAL 10 SECOND AS batch_end, line, n FROM
 
 
 def network_line_count_print(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch's ten most frequent lines, which are also printed to the log at level INFO."""
+    """Each batch's ten most frequent lines, which are also printed to standard output."""
     run, lines = Workspace(spark, "line-print"), stream_dataset(spark, data_dir, "socket_lines")
-    job = line_counts.count_lines_per_batch(lines, run.output, run.stream_options, show=_log.info)
+    job = line_counts.count_lines_per_batch(lines, run.output, run.stream_options, show=print)
     return top_per_batch(job.finish())
 
 
@@ -68,7 +65,7 @@ LINE_COUNT_PER_DROP_SQL = "SELECT drop_no, line, count(*) AS n FROM socket_lines
 def line_count_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per closed 10-second slice of the senders' time, fed one delivery at a time."""
     run, replay = Workspace(spark, "slices"), _replay(spark, data_dir, "sent_at", "line")
-    lines, options = replay.inbox.stream(spark), run.stateful_options(data_dir, "socket_lines")
+    lines, options = replay.inbox.stream(spark), run.stream_options
     # Each delivery's slices are closed by the step of the next, so no empty steps are needed.
     endless = replace(options, trigger_seconds=0).with_setting(
         "spark.sql.streaming.noDataMicroBatches.enabled", "false"
@@ -156,7 +153,7 @@ LINE_COUNTS_TO_TABLE_SQL = NETWORK_LINE_COUNT_SQL
 def line_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's count per batch, with its total so far."""
     run, lines = Workspace(spark, "totals"), stream_dataset(spark, data_dir, "socket_lines")
-    options = run.stateful_options(data_dir, "socket_lines")
+    options = run.stream_options
     return line_monitors.keep_running_totals(lines, run.output, options).finish()
 
 

@@ -1,13 +1,15 @@
 """Saving, loading, changing and checking warehouse tables."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.batch.actions import append_actions, merge_actions, reload_action_days
+from tallyhouse.batch.users import erase_closed_accounts
 from tallyhouse.frames import materialize, run_sql
-from tallyhouse.operators.messages import of_topic
+from tallyhouse.operators.messages import accepted, decode_actions, of_topic
 from tallyhouse.operators.profiling import column_stats, daily_load_health
 from tallyhouse.operators.sketches import estimate_trailing, sketch_distinct
 from tallyhouse.plans.sql_parts import ACTIONS
@@ -17,6 +19,7 @@ from tallyhouse.sources.delimited import load_delimited
 from tallyhouse.sources.deliveries import split_deliveries
 from tallyhouse.sources.json_folder import export_json_lines, load_json_lines
 from tallyhouse.warehouse.compaction import compact_table, file_census
+from tallyhouse.warehouse.retention import expire_partitions
 from tallyhouse.warehouse.tables import TableExistsError, load_table, save_table
 
 
@@ -198,22 +201,76 @@ TABLE_COLUMN_STATS_SQL = " UNION ALL ".join(
 
 
 def table_load_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's load of the table of actions against the week before, to spot broken loads."""
+    """Each day's load of the table of actions against the week before and against its topic."""
     table = Workspace(spark, "health").register(data_dir, "stored_actions")
-    return daily_load_health(load_table(spark, table), "log_day")
+    sent = accepted(decode_actions(_action_records(spark, data_dir), ["action_id"]))
+    return daily_load_health(load_table(spark, table), "log_day", sent, "action_id")
 
 
-TABLE_LOAD_HEALTH_SQL = """
-WITH counts AS (SELECT log_day, count(*) AS n FROM stored_actions GROUP BY log_day),
+TABLE_LOAD_HEALTH_SQL = f"""
+WITH {ACTIONS},
+counts AS (SELECT log_day, count(*) AS n FROM stored_actions GROUP BY log_day),
+unloaded AS (
+    SELECT log_day, count(DISTINCT action_id) AS n_ids
+    FROM actions ANTI JOIN stored_actions USING (log_day, action_id)
+    WHERE action_id IS NOT NULL GROUP BY log_day
+),
 calendar AS (
     SELECT unnest(generate_series(min(log_day), max(log_day), INTERVAL 1 DAY))::DATE AS log_day
-    FROM counts
+    FROM (FROM counts UNION ALL FROM unloaded)
 )
 SELECT log_day, coalesce(n, 0) AS n_rows,
     median(n) OVER (ORDER BY log_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_rows,
-    CASE WHEN n IS NULL THEN 'missing' WHEN n * 1.5 < usual_rows THEN 'low'
-        WHEN n > usual_rows * 1.5 THEN 'high' ELSE 'ok' END AS finding
-FROM calendar LEFT JOIN counts USING (log_day)
+    coalesce(n_ids, 0) AS n_unloaded,
+    CASE WHEN n IS NULL THEN 'missing' WHEN n_ids > 0 THEN 'incomplete'
+        WHEN n * 1.5 < usual_rows THEN 'low' WHEN n > usual_rows * 1.5 THEN 'high'
+        ELSE 'ok' END AS finding
+FROM calendar LEFT JOIN counts USING (log_day) LEFT JOIN unloaded USING (log_day)
+UNION ALL SELECT NULL, n, NULL, 0, 'undated' FROM counts WHERE log_day IS NULL
+"""
+
+
+def table_expire_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live and the archived actions, after two runs have moved the days over two weeks old."""
+    run = Workspace(spark, "expiry")
+    tables = {"live": _actions_by_day(spark, data_dir, run), "archive": run.table("archive")}
+    for today in (date(2025, 3, 4), date(2025, 3, 11)):
+        expire_partitions(spark, *tables.values(), retention_days=14, today=today)
+    live, archive = (
+        load_table(spark, table).select(F.lit(role).alias("held_in"), "*")
+        for role, table in tables.items()
+    )
+    return live.unionByName(archive)
+
+
+TABLE_EXPIRE_PARTITIONS_SQL = """
+SELECT if(log_day < DATE '2025-02-25', 'archive', 'live') AS held_in, * FROM stored_actions
+"""
+
+
+def table_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left in the tables of accounts and actions once closed accounts are erased."""
+    run = Workspace(spark, "erasure")
+    users, actions = run.table("users"), _actions_by_day(spark, data_dir, run)
+    save_table(read_dataset(spark, data_dir, "stored_users"), users, "error")
+    erase_closed_accounts(read_dataset(spark, data_dir, "db_users"), users, actions)
+
+    def labelled(table: str, label: str) -> DataFrame:
+        rows = load_table(spark, table)
+        others = rows.drop("user_name").columns
+        return rows.select(F.lit(label).alias("table_name"), "user_name", *others)
+
+    left = labelled(users, "stored_users"), labelled(actions, "stored_actions")
+    return DataFrame.unionByName(*left, allowMissingColumns=True)
+
+
+TABLE_ERASE_USERS_SQL = """
+SELECT 'stored_users' AS table_name, user_name, * EXCLUDE (user_name)
+FROM stored_users ANTI JOIN (SELECT user_id FROM db_users WHERE is_closed = 'Y') USING (user_id)
+UNION ALL BY NAME
+SELECT 'stored_actions' AS table_name, * FROM stored_actions ANTI JOIN (
+    SELECT user_name FROM db_users GROUP BY user_name HAVING bool_and(is_closed = 'Y')
+) USING (user_name)
 """
 
 # Actions are summed per name and day before the join, so the busiest user joins as a few rows.
@@ -275,7 +332,7 @@ def delimited_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """An old user table kept as delimited text, saved as a typed table partitioned by day."""
     table = Workspace(spark, "delimited").table("user_dump")
     folder = dataset_path(data_dir, "user_dump_lines")
-    users = load_delimited(spark, folder, "name string, sex string, age int")
+    users = load_delimited(spark, folder, "name string, sex string, age int", packed=True)
     save_table(users, table, "overwrite", ["dump_day"], regroup=False)
     return load_table(spark, table, users.columns)
 

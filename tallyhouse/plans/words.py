@@ -23,13 +23,13 @@ from tallyhouse.warehouse.tables import create_table, load_table
 
 
 def _text_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_files(spark, dataset_path(data_dir, "text_files"))
+    return read_files(spark, dataset_path(data_dir, "text_files"), packed=True)
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the text files, as written to an output folder."""
     output = Workspace(spark, "word-count").output
-    return count_words_in_folder(spark, dataset_path(data_dir, "text_files"), output)
+    return count_words_in_folder(spark, dataset_path(data_dir, "text_files"), output, packed=True)
 
 
 WORD_COUNT_SQL = f"WITH {FILE_WORDS} SELECT word, count(*) AS n FROM file_words GROUP BY word"

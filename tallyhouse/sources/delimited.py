@@ -32,6 +32,7 @@ def load_delimited(
     separator: str = SEPARATOR,
     null_marker: str = NULL_MARKER,
     day_key: str = "dt",
+    packed: bool = False,
 ) -> DataFrame:
     """Load every line under `folder` as file_path, line_no, the `schema`, dump_day and n_fields.
 
@@ -45,7 +46,7 @@ def load_delimited(
         for place, field in enumerate(T.StructType.fromDDL(schema))
     ]
     return (
-        read_numbered_lines(spark, folder)
+        read_numbered_lines(spark, folder, packed)
         .withColumn("fields", F.split("raw_line", re.escape(separator)))
         .select(
             "file_path",

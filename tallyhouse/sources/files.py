@@ -2,25 +2,48 @@
 
 Listing and opening millions of small files costs more than reading them, so large trees are best
 kept *packed*: as Parquet rows of (file_path, modified_at, body). Every reader here takes both
-forms and treats a path that ends in ``.parquet`` as packed. In a loose tree, Spark does not see
-files of zero length, nor those whose names start with ``_`` or ``.``.
+forms, and is told which one it gets.
+
+Spark's own listing passes over files of zero length and names that start with ``_`` or ``.``. The
+batch readers add those, apart from the markers that jobs leave. A stream does not see them.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import spread
+from tallyhouse.frames import empty_frame, spread
+from tallyhouse.functions.text import lines as lines_of
 from tallyhouse.functions.text import utf8_text
-from tallyhouse.functions.times import from_instant
+from tallyhouse.functions.times import from_epoch_millis, from_instant
 from tallyhouse.sources.datasets import PACKED_FILES, PACKED_LINES, file_stream, stream_parquet
 from tallyhouse.storage import Storage
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def is_packed(folder: str) -> bool:
-    """Whether `folder` names Parquet data rather than a tree of loose files."""
-    return folder.rstrip("/").endswith(".parquet")
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_JOB_MARKER = re.compile(r"(\A|/)(_SUCCESS\Z|_temporary/|_spark_metadata/|\.spark-staging-)")
+_HIDDEN = re.compile(r"(\A|/)(\.|_[^/=]*(/|\Z))")
+_MAX_HIDDEN_BYTES = 64 * 2**20
+
+
+def _overlooked(spark: SparkSession, folder: str) -> DataFrame:
+    """Return in packed form the loose files that Spark's readers cannot open."""
+    storage = Storage(spark)
+    found = [
+        (path, n_bytes, millis)
+        for path, n_bytes, millis in storage.files(folder)
+        if (not n_bytes or _HIDDEN.search(path)) and not _JOB_MARKER.search(path)
+    ]
+    if not found:
+        return empty_frame(spark, PACKED_FILES)
+    if sum(n_bytes for _, n_bytes, _ in found) > _MAX_HIDDEN_BYTES:
+        raise ValueError(f"{folder} has too much under names that start with _ or . to be read")
+    rows = [(path, millis, storage.read_bytes(f"{folder}/{path}")) for path, _, millis in found]
+    return spark.createDataFrame(rows, "file_path string, millis bigint, content binary").select(
+        "file_path",
+        from_epoch_millis(F.col("millis")).alias("modified_at"),
+        utf8_text(F.col("content")).alias("body"),
+    )
 
 
 def _relative(spark: SparkSession, path: Column, folder: str) -> Column:
@@ -36,38 +59,40 @@ def _as_packed(binary_files: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """Return one row (file_path, modified_at, body) per file. An unreadable body is null."""
-    if is_packed(folder):
+    if packed:
         return spread(spark.read.schema(PACKED_FILES).parquet(folder))
-    return _as_packed(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return _as_packed(listed, folder).union(_overlooked(spark, folder))
 
 
-def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """Watch `folder`, and deliver each new file as `read_files` would."""
-    if is_packed(folder):
+    if packed:
         return stream_parquet(spark, folder, PACKED_FILES)
-    files = file_stream(spark).load(folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+    files = file_stream(spark).load(folder, "binaryFile", BINARY_FILES, recursiveFileLookup=True)
     return _as_packed(files, folder)
 
 
-def read_text(spark: SparkSession, folder: str) -> DataFrame:
+def read_text(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """Return all text under `folder` in a column ``text``, cut only at line ends.
 
     Loose files are read line by line, so a file of any size is shared out among tasks.
     """
-    if is_packed(folder):
-        return read_files(spark, folder).select(F.col("body").alias("text"))
-    return spark.read.text(folder, recursiveFileLookup=True).toDF("text")
+    if packed:
+        return read_files(spark, folder, packed).select(F.col("body").alias("text"))
+    listed = spark.read.text(folder, recursiveFileLookup=True).toDF("text")
+    return listed.union(_overlooked(spark, folder).select("body"))
 
 
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """Return one row (file_path, line_no, raw_line) per line. The packed form holds these rows.
 
     A loose file is read in several splits. Their line counts give each split its first number, so
     no task has to see a whole file.
     """
-    if is_packed(folder):
+    if packed:
         return spark.read.schema(PACKED_LINES).parquet(folder)
     lines = spark.read.text(folder, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
@@ -83,8 +108,10 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         .select("uri", "split", (lines_before - F.col("first_id")).alias("shift"))
     )
     path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    return lines.join(shifts, ["uri", "split"]).select(
+    listed = lines.join(shifts, ["uri", "split"]).select(
         _relative(spark, path, folder).alias("file_path"),
         (F.col("row_id") + F.col("shift")).alias("line_no"),
         "raw_line",
     )
+    others = _overlooked(spark, folder).select("file_path", F.posexplode(lines_of("body")))
+    return listed.union(others)

@@ -14,7 +14,9 @@ _EXACT_TIMES = {
 }
 
 
-def load_json_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def load_json_folder(
+    spark: SparkSession, folder: str, schema: str, packed: bool = False
+) -> DataFrame:
     """Load files that each hold one JSON object, on one line or several.
 
     Returns file_path, the fields of `schema`, and corrupt_text. A file that is not one JSON object
@@ -22,7 +24,7 @@ def load_json_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame
     """
     declared = StructType.fromDDL(schema)
     body = F.col("body")
-    files = read_files(spark, folder).where(body.rlike(r"[^ \t\r\n]"))
+    files = read_files(spark, folder, packed).where(body.rlike(r"[^ \t\r\n]"))
     return with_tokens(files, body, declared.names).select(
         "file_path",
         *declared_fields(declared),

@@ -50,6 +50,17 @@ class Storage:
         listing = to_text(to_paths(system.listStatus(location)))
         return sorted(map(int, re.findall(rf"/{re.escape(column)}=(-?\d+)[,}}]", listing)))
 
+    def files(self, path: str) -> Iterator[tuple[str, int, int]]:
+        """Yield the relative path, bytes and epoch milliseconds of every file under a folder."""
+        system, location = self._open(path)
+        for entry in system.listStatus(location):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                for inner, *facts in self.files(f"{path}/{name}"):
+                    yield f"{name}/{inner}", *facts
+            else:
+                yield name, entry.getLen(), entry.getModificationTime()
+
     def make_folder(self, path: str) -> None:
         system, location = self._open(path)
         system.mkdirs(location)
@@ -65,10 +76,14 @@ class Storage:
 
     def read_text(self, path: str) -> str:
         """Return the content of a small UTF-8 file."""
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
+        """Return the content of a small file."""
         system, location = self._open(path)
         stream = system.open(location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

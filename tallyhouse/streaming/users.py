@@ -10,7 +10,7 @@ from tallyhouse.operators.users import check_user_files, decode_user_changes
 from tallyhouse.sources.files import stream_files
 from tallyhouse.streaming.records import keep_dead_letters
 from tallyhouse.streaming.steps import RunningJob, Step, StreamOptions, start_steps
-from tallyhouse.warehouse.merge import KeyedTable
+from tallyhouse.warehouse.merge import IS_DELETED, KeyedTable
 
 USERS_FROM_FILES = "name string, sex string, age int, file_path string, modified_at timestamp_ntz"
 USERS_FROM_TOPIC = "user_name string, sex string, age int, changed_at timestamp_ntz"
@@ -18,28 +18,31 @@ QUARANTINE = "file_path string, body string, reason string"
 
 
 def upsert_user_files(
-    spark: SparkSession, folder: str, table: str, quarantine: str, options: StreamOptions
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    quarantine: str,
+    options: StreamOptions,
+    packed: bool = False,
 ) -> RunningJob:
     """Watch a folder of JSON user files and keep each name's newest one in a table.
 
     The table has `USERS_FROM_FILES`. The file's time decides, not its arrival, so a late and older
     file never wins. Files that are no JSON object or have no name go to `quarantine`.
     """
-    users = KeyedTable(spark, table, USERS_FROM_FILES, "name")
+    by_age = ["modified_at", "file_path"]
+    users = KeyedTable(spark, table, USERS_FROM_FILES, "name", by_age)
     is_unusable = F.col("status").isin("not_object", "no_name")
 
-    def newest(documents: DataFrame) -> DataFrame:
-        return latest(documents, ["name"], ["modified_at", "file_path"])
-
     def handle(step: Step) -> None:
         checked = check_user_files(step.rows).withColumn("body", F.when(is_unusable, F.col("body")))
         with cached(checked):
             reason = F.col("status").alias("reason")
             step.write(checked.where(is_unusable).select("file_path", "body", reason), quarantine)
             new = checked.where(~is_unusable).drop("body", "status")
-            users.update(new, lambda stored: newest(stored.unionByName(new)))
+            users.upsert(latest(new, ["name"], by_age))
 
-    return RunningJob(users.read, start_steps(stream_files(spark, folder), handle, options))
+    return RunningJob(users.read, start_steps(stream_files(spark, folder, packed), handle, options))
 
 
 def apply_user_changes(
@@ -48,7 +51,7 @@ def apply_user_changes(
     """Apply a topic of user documents and deletions to a table of `USERS_FROM_TOPIC`.
 
     Spark's state store remembers each user's last change, deletions included, and hands a step the
-    last change of the users in it. So the table holds only living users, and yet an older change
+    last change of the users in it. So the table shows only living users, and yet an older change
     that arrives late cannot bring a deleted user back.
     """
     spark = records.sparkSession
@@ -57,12 +60,8 @@ def apply_user_changes(
     last_changes = latest(accepted(decoded).drop("topic"), ["user_name"], LOG_ORDER)
 
     def handle(step: Step) -> None:
-        def applied(stored: DataFrame) -> DataFrame:
-            living = last.where(~F.col("is_deletion")).select(*stored.columns)
-            return stored.join(last, "user_name", "left_anti").unionByName(living)
-
-        with cached(step.rows.withColumnRenamed("logged_at", "changed_at")) as last:
-            users.update(last, applied)
+        names = {"logged_at": "changed_at", "is_deletion": IS_DELETED}
+        users.upsert(step.rows.withColumnsRenamed(names))
 
     applying = start_steps(last_changes, handle, options.part("changes"), "update")
     faults = keep_dead_letters(decoded, dead_letters, options.part("faults"))

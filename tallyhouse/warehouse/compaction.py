@@ -1,10 +1,12 @@
 """Rewriting the small files that frequent appends leave behind into few large ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.frames import materialize, quoted
 from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.files import BINARY_FILES
 from tallyhouse.storage import Storage, shared_folder
 from tallyhouse.warehouse.partitions import Table
 from tallyhouse.warehouse.rewrites import open_table, rewrite
@@ -13,15 +15,14 @@ TARGET_FILE_BYTES = 128 * 2**20
 
 
 def file_census(spark: SparkSession, name: str, where: str = "true") -> DataFrame:
-    """Return partitions that meet `where`, with n_files and file_bytes of files with rows."""
+    """Return partitions that meet `where` with n_files and file_bytes, from the listing alone."""
     table = Table(spark, name)
     columns = list(map(quoted, table.partition_columns))
+    listing = StructType([*StructType.fromDDL(BINARY_FILES), *table.read().select(*columns).schema])
     return (
-        table.read()
-        .select(*columns, "_metadata.file_path", "_metadata.file_size")
-        .distinct()
+        spark.read.load(table.location, "binaryFile", listing)
         .groupBy(*columns)
-        .agg(F.count("*").alias("n_files"), F.sum("file_size").alias("file_bytes"))
+        .agg(F.count("*").alias("n_files"), F.sum("length").alias("file_bytes"))
         .where(where)
     )
 
@@ -44,18 +45,18 @@ def compact_table(
         table.partition().alias("partition"),
         place.alias("_place"),
         F.ceil(file_bytes / target_bytes).alias("_n_files"),
-    )
+    ).withColumn("_last_file", F.sum("_n_files").over(Window.orderBy("partition")) - 1)
     with Storage(spark).scratch_folder(shared_folder(spark)) as scratch:
         goals = materialize(goals, f"{scratch}/goals")
         files_per_partition = dict(goals.select("partition", "_n_files").collect())
 
         def into_files(rows: DataFrame) -> DataFrame:
             placed = rows.withColumns({"_place": place, "_row": F.monotonically_increasing_id()})
-            file_no = F.pmod(F.xxhash64("_row"), F.col("_n_files"))
+            file_no = F.col("_last_file") - F.pmod(F.xxhash64("_row"), F.col("_n_files"))
             return (
                 lookup(placed, goals.drop("partition"), ["_place"])
-                .repartition(sum(files_per_partition.values()), "_place", file_no)
-                .drop("_place", "_row", "_n_files")
+                .repartitionById(sum(files_per_partition.values()), file_no.cast("int"))
+                .drop("_place", "_row", "_n_files", "_last_file")
             )
 
         rewrite(table, files_per_partition, lambda rows: rows, arrange=into_files)

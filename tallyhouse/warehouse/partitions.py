@@ -39,6 +39,8 @@ class Table:
         self.spark = spark
         self.name = name
         self.location: str = entry["location"]
+        self.file_format: str = entry.get("provider", "")
+        self.is_bucketed: bool = "bucket_columns" in entry
         self.columns: list[str] = [column["name"] for column in entry["columns"]]
         self.partition_columns: list[str] = entry.get("partition_columns", [])
         self.properties: dict[str, str] = entry.get("table_properties", {})
@@ -51,10 +53,6 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({', '.join(pairs)})")
         self.properties.update(properties)
 
-    def is_new(self) -> bool:
-        """Whether this partitioned table has yet to get its first partition."""
-        return not self.spark.sql(f"SHOW PARTITIONS {self.name}").take(1)
-
     def partition(self) -> Column:
         """Return the name of the partition that a row belongs to."""
         values = [F.col(quoted(name)).cast("string").alias(name) for name in self.partition_columns]
@@ -99,11 +97,19 @@ class Table:
         with session_settings(rows.sparkSession, settings):
             self.in_table_order(rows).write.insertInto(self.name, overwrite)
 
+    def _clause(self, partition: str) -> str:
+        values = json.loads(partition).items()
+        return f"PARTITION ({', '.join(f'{quoted(k)} = {sql_literal(v)}' for k, v in values)})"
+
+    def forget(self, partition: str) -> None:
+        """Take an empty partition out of the catalog. Spark cannot do so if a value is null."""
+        values = json.loads(partition).values()
+        if values and None not in values:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {self._clause(partition)}")
+
     def clear(self, partition: str) -> None:
         """Replace one partition with no rows."""
-        values = json.loads(partition)
-        place = ", ".join(f"{quoted(name)} = {sql_literal(text)}" for name, text in values.items())
-        target = f"{self.name} PARTITION ({place})"
+        values, target = json.loads(partition), f"{self.name} {self._clause(partition)}"
         nothing = ", ".join("NULL" for name in self.columns if name not in values)
         try:
             with session_settings(self.spark, {_OVERWRITE_MODE: "static"}):

@@ -2,7 +2,8 @@
 
 An overwrite removes old files before the new ones are in place. So the new rows are first staged
 in a folder beside the table, and a table property points to that folder until the overwrite is
-complete. Whoever opens the table next and finds the property repeats the overwrite.
+complete. Whoever opens the table next and finds the property repeats the overwrite. For a
+partitioned Parquet table, the staged files are the final ones and are moved in by renaming.
 
 A table takes one writer at a time. Readers are not isolated: during an overwrite, and between a
 stop and the next `open_table`, they may see some partitions changed and others not.
@@ -13,11 +14,12 @@ import logging
 import posixpath
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.frames import Transform, materialize
+from tallyhouse.frames import Transform
+from tallyhouse.session import session_settings
 from tallyhouse.storage import Storage
-from tallyhouse.warehouse.partitions import Table
+from tallyhouse.warehouse.partitions import PARTITIONED_WRITE, Table
 
 _STAGED = "tallyhouse.staged"
 
@@ -29,47 +31,74 @@ def open_table(spark: SparkSession, name: str) -> Table:
     table = Table(spark, name)
     if table.properties.get(_STAGED):
         _log.warning("completing a rewrite of table %s that was stopped", name)
-        _move_in(table, table.balanced)
+        _move_in(table)
     return table
 
 
 def rewrite(
     table: Table,
-    partitions: Collection[str],
+    partitions: Collection[str] | None,
     transform: Transform,
     bookmarks: Mapping[str, str] | None = None,
     arrange: Transform | None = None,
 ) -> None:
     """Replace `partitions` with `transform` of their rows, which must stay within them.
 
-    `bookmarks` become table properties once the new rows are in place, so a job can tell how far
-    it has come. `arrange` deals the rows out to the tasks that write the table's files.
+    None stands for all partitions, new ones included. `bookmarks` become table properties once the
+    new rows are in place, so a job can tell how far it has come. `arrange` deals the rows out to
+    the tasks that write the table's files.
     """
-    if not partitions:
+    if partitions is not None and not partitions:
         return
     storage, stored = Storage(table.spark), table.read(partitions)
     # Types are checked here, since staged rows that the table refuses would block it for good.
     rows = table.in_table_order(transform(stored)).to(stored.schema)
     with storage.scratch_folder(_parent(table)) as folder:
-        filled = table.partitions_of(materialize(rows, f"{folder}/rows"))
+        with session_settings(rows.sparkSession, PARTITIONED_WRITE):
+            writer = (arrange or table.balanced)(rows).write
+            writer.parquet(f"{folder}/rows", partitionBy=table.partition_columns)
+        filled = table.partitions_of(_staged(table, folder))
+        if partitions is None:
+            partitions = filled | table.partitions_of(stored)
         if strays := filled.difference(partitions):
             raise ValueError(f"the rewrite has rows for other partitions, such as {min(strays)}")
-        note = {"emptied": sorted(set(partitions) - filled), "bookmarks": dict(bookmarks or {})}
+        emptied = sorted(set(partitions) - filled)
+        note = {"filled": sorted(filled), "emptied": emptied, "bookmarks": dict(bookmarks or {})}
         storage.write_text(f"{folder}/note.json", json.dumps(note))
         table.set_properties({_STAGED: posixpath.basename(folder)})
-        _move_in(table, arrange or table.balanced)
+        _move_in(table)
 
 
 def _parent(table: Table) -> str:
     return posixpath.dirname(table.location.rstrip("/"))
 
 
-def _move_in(table: Table, arrange: Transform) -> None:
+def _staged(table: Table, folder: str) -> DataFrame:
+    return table.spark.read.schema(table.spark.table(table.name).schema).parquet(f"{folder}/rows")
+
+
+def _rename_in(table: Table, folder: str, partitions: Collection[str]) -> None:
+    storage = Storage(table.spark)
+    if not storage.exists(f"{folder}/cleared"):
+        for partition in partitions:
+            table.clear(partition)
+            table.forget(partition)
+        storage.make_folder(f"{folder}/cleared")
+    for path, _, _ in storage.files(f"{folder}/rows"):
+        if path.endswith(".parquet"):
+            storage.publish(f"{folder}/rows/{path}", f"{table.location}/{path}")
+    table.spark.catalog.recoverPartitions(table.name)
+
+
+def _move_in(table: Table) -> None:
     """Overwrite the table from its staged folder. Doing so twice is the same as doing so once."""
-    spark, folder = table.spark, f"{_parent(table)}/{table.properties[_STAGED]}"
-    note = json.loads(Storage(spark).read_text(f"{folder}/note.json"))
-    staged = spark.read.schema(spark.table(table.name).schema).parquet(f"{folder}/rows")
-    table.insert(arrange(staged), overwrite=True)
+    folder = f"{_parent(table)}/{table.properties[_STAGED]}"
+    note = json.loads(Storage(table.spark).read_text(f"{folder}/note.json"))
+    if table.partition_columns and table.file_format == "parquet" and not table.is_bucketed:
+        _rename_in(table, folder, note["filled"])
+    else:
+        table.insert(_staged(table, folder), overwrite=True)
     for partition in note["emptied"]:
         table.clear(partition)
+        table.forget(partition)
     table.set_properties({**note["bookmarks"], _STAGED: ""})

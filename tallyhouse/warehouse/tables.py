@@ -1,14 +1,15 @@
 """Loading and saving catalog tables by name, with the in-memory catalog or a Hive metastore."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.frames import quoted, schema_text, sql_literal
+from tallyhouse.frames import quoted, schema_text, scratch_tables, sql_literal
 from tallyhouse.session import session_settings
 from tallyhouse.warehouse.partitions import PARTITIONED_WRITE, balanced
-from tallyhouse.warehouse.rewrites import open_table
+from tallyhouse.warehouse.rewrites import open_table, rewrite
 
 SAVE_MODES = ("error", "append", "overwrite", "overwrite_partitions")
 
@@ -67,7 +68,7 @@ def save_table(
 
     - "error" raises `TableExistsError`;
     - "append" adds the rows;
-    - "overwrite" drops the table and writes it anew, so after a stop it has to be run again;
+    - "overwrite" writes all new rows before it touches the old ones, so a failure keeps those;
     - "overwrite_partitions" replaces only the partitions that `rows` has rows for.
 
     Columns are matched by name. `partition_by`, `path` and `file_format` lay out a table that is
@@ -79,17 +80,35 @@ def save_table(
     if mode not in SAVE_MODES:
         raise ValueError(f"mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
     spark = rows.sparkSession
-    if mode == "overwrite" or not spark.catalog.tableExists(name):
-        arranged = balanced(rows, partition_by) if regroup else rows
+
+    def write(new_rows: DataFrame, target: str, spark_mode: str) -> None:
+        arranged = balanced(new_rows, partition_by) if regroup else new_rows
         writer = arranged.write.options(**({"path": path} if path else {}))
-        spark_mode = "overwrite" if mode == "overwrite" else "error"
         with session_settings(spark, PARTITIONED_WRITE if partition_by else {}):
-            writer.saveAsTable(name, file_format, spark_mode, list(partition_by))
+            writer.saveAsTable(target, file_format, spark_mode, list(partition_by))
+
+    if not spark.catalog.tableExists(name):
+        write(rows, name, "overwrite" if mode == "overwrite" else "error")
         return
     if mode == "error":
         raise TableExistsError(f"table {name} exists already")
 
     table = open_table(spark, name)
+    if mode == "overwrite":
+        layout = (table.file_format, table.partition_columns, dict(table.read().dtypes))
+        # Not every catalog takes a table's partitions along when it is renamed.
+        if not (path or partition_by or table.partition_columns):
+            draft, former = (f"{name}_{role}_{uuid.uuid4().hex[:8]}" for role in ("new", "old"))
+            write(rows, draft, "error")
+            spark.sql(f"ALTER TABLE {name} RENAME TO {former}")
+            spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+            spark.sql(f"DROP TABLE {former}")
+        elif not path and layout == (file_format, list(partition_by), dict(rows.dtypes)):
+            rewrite(table, None, lambda _: rows, arrange=None if regroup else lambda same: same)
+        else:
+            with scratch_tables(spark) as store:
+                write(store(rows), name, "overwrite")
+        return
     if partition_by and list(partition_by) != table.partition_columns:
         raise ValueError(f"{name} is partitioned by {table.partition_columns}, not {partition_by}")
     arranged = table.balanced(rows) if regroup else rows

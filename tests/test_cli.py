@@ -10,6 +10,7 @@ import tallyhouse
 from tallyhouse.cli import build_parser
 from tallyhouse.plans import line_streams, lines, topic_streams
 from tallyhouse.sources.datasets import SCHEMAS, dataset_path, read_dataset
+from tallyhouse.streaming.topic_sql import read_answer
 from tallyhouse.warehouse.tables import create_table, load_table
 from tests.support import assert_matches_sql, bag, write_tree
 
@@ -47,7 +48,7 @@ def test_topic_sql(spark, run, awkward_dir, tmp_path, output, options):
         dead_letters=tmp_path / "dead",
         checkpoint=options.checkpoint,
     )
-    assert_matches_sql(spark.read.parquet(output), topic_streams.TOPIC_STREAM_SQL, awkward_dir)
+    assert_matches_sql(read_answer(spark, output), topic_streams.TOPIC_STREAM_SQL, awkward_dir)
 
 
 def test_json_to_table_and_back(spark, run, tmp_path, table, output):

@@ -5,7 +5,12 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.batch.users import copy_database_table, open_account_copy, sync_accounts
+from tallyhouse.batch.users import (
+    copy_database_table,
+    load_user_files,
+    open_account_copy,
+    sync_accounts,
+)
 from tallyhouse.session import session_settings
 from tallyhouse.sources.broker import Subscription, from_connector
 from tallyhouse.sources.datasets import SCHEMAS, read_dataset
@@ -13,6 +18,7 @@ from tallyhouse.sources.delimited import load_delimited
 from tallyhouse.sources.files import read_numbered_lines
 from tallyhouse.sources.jdbc import ROW_KEY, create_upsert_table, read_in_ranges, upsert_rows
 from tallyhouse.sources.json_folder import load_json_folder
+from tallyhouse.sources.json_inference import list_values, load_json_inferred
 from tallyhouse.sources.line_feeds import stream_socket
 from tallyhouse.warehouse.tables import load_table
 from tests.support import bag, frame, physical_plan, write_tree
@@ -152,3 +158,47 @@ def test_connector_rows_become_archive_rows(spark):
     archived = frame(spark, SCHEMAS["topic_records"], [row])
     assert from_connector(fetched).dtypes == archived.dtypes
     assert bag(from_connector(fetched)) == bag(archived)
+
+
+def test_every_loose_file_is_accounted_for(spark, tmp_path, table):
+    ann = '{"name": "ann", "age": "28"}'
+    files = {"_f.json": ann, ".d/g.json": ann, "h.json": ann, "empty.json": "", "_SUCCESS": ""}
+    folder = write_tree(tmp_path / "loose.parquet", {**files, "z.json": '{"name": "z", "age": -0}'})
+    load_user_files(spark, folder, table, f"{table}_bad")
+    assert bag(load_table(spark, table, ["file_path"])) == bag(zip(list(files)[:3]))
+    quarantined = load_table(spark, f"{table}_bad", ["file_path", "reason"])
+    assert bag(quarantined) == bag([("empty.json", "not_object"), ("z.json", "bad_age")])
+
+
+def test_a_schema_is_found_from_all_files(spark, tmp_path):
+    files = {
+        "a": ' {"age": "x", "age": 1, "Age": 1.50, "w": 2, "t": [{"k": true}, null], "e": {}}',
+        "b": '{"age": null, "Age": "7", "w": 1e2, "t": [], "a/~": [[1], [2]], "m": {"x": 1}}',
+        "c": '{"m": [1.0], "w": 9223372036854775808}',
+        "cut": '{"age": ',
+    }
+    loaded = load_json_inferred(spark, write_tree(tmp_path, files))
+    assert loaded.rows.dtypes[1:] == [
+        ("Age", "string"),
+        ("a/~", "array<array<bigint>>"),
+        ("age", "bigint"),
+        ("e", "struct<>"),
+        ("m", "string"),
+        ("t", "array<struct<k:boolean>>"),
+        ("w", "double"),
+    ]
+    listed = bag(list_values(loaded.rows))
+    assert {row[:2]: [value for value in row[3:] if value is not None] for row in listed} == {
+        ("a", "/age"): [1],
+        ("a", "/Age"): ["1.50"],
+        ("a", "/w"): [2.0],
+        ("a", "/t/0/k"): [True],
+        ("b", "/Age"): ["7"],
+        ("b", "/w"): [100.0],
+        ("b", "/a~1~0/0/0"): [1],
+        ("b", "/a~1~0/1/0"): [2],
+        ("b", "/m"): ['{"x":1}'],
+        ("c", "/m"): ["[1.0]"],
+        ("c", "/w"): [2.0**63],
+    }
+    assert bag(loaded.malformed) == {("cut", files["cut"]): 1}

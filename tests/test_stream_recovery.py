@@ -258,7 +258,7 @@ def test_user_changes(spark, rough_run, table, dead_letters, options, awkward_di
 
 def test_user_files(spark, rough_run, table, dead_letters, options, awkward_dir):
     def start(feed):
-        return upsert_user_files(spark, str(feed.folder), table, dead_letters, options)
+        return upsert_user_files(spark, str(feed.folder), table, dead_letters, options, packed=True)
 
     result = rough_run("user_files", start)
     assert_matches_sql(result, topic_streams.JSON_USERS_UPSERT_STREAM_SQL, awkward_dir)

@@ -7,14 +7,24 @@ from datetime import datetime, timedelta
 import pytest
 
 from tallyhouse.operators.messages import of_topic
+from tallyhouse.plans.line_streams import network_line_count_print
+from tallyhouse.sources import datasets
 from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.deliveries import Inbox
 from tallyhouse.sources.line_feeds import stream_text_folder
 from tallyhouse.streaming import line_counts, line_monitors
-from tallyhouse.streaming.actions import LANDED_ACTIONS, keep_sessions, land_actions
+from tallyhouse.streaming.actions import (
+    LANDED_ACTIONS,
+    keep_first_actions,
+    keep_sessions,
+    land_actions,
+)
+from tallyhouse.streaming.archives import replay_topics
 from tallyhouse.streaming.consumers import resume_consumer
+from tallyhouse.streaming.ledgers import RevisableLedger
 from tallyhouse.streaming.results import publish_ledger, read_ledger
-from tallyhouse.streaming.topic_sql import answer_sql_per_batch, keep_sql_answer
+from tallyhouse.streaming.steps import Step
+from tallyhouse.streaming.topic_sql import answer_sql_per_batch, keep_sql_answer, read_answer
 from tallyhouse.streaming.users import upsert_user_files
 from tallyhouse.warehouse.tables import create_table, load_table, save_table
 from tests.support import Feed, bag, forget_last_commit, frame, write_tree
@@ -219,3 +229,96 @@ def test_saved_positions_keep_a_new_consumer_from_taking_again(spark, records, t
     assert bag(resume("first").select("offset_no")) == bag([(4,), (5,)])
     assert resume("second").isEmpty()
     assert bag(load_table(spark, table, ["next_offset"])) == {(6,): 1}
+
+
+def test_the_printing_plan_writes_to_standard_output(spark, awkward_dir, capsys):
+    top = network_line_count_print(spark, awkward_dir)
+    printed = capsys.readouterr().out
+    assert printed.count("Time: ") == top.select("batch_start").distinct().count()
+    assert "(w,7" in printed
+
+
+def test_a_large_delivery_from_before_1970_loses_no_row(spark, output, options, monkeypatch):
+    monkeypatch.setattr(datasets, "_STEP_BYTES_PER_CORE", 1)
+    inbox = Inbox(f"{output}-inbox", "sent_at timestamp_ntz, line string")
+    times = [datetime(1960, 1, 1, hour) for hour in (9, 7, 5, 3, 1)]
+    for sent_at in times:
+        frame(spark, inbox.schema, [(sent_at, "a")]).write.parquet(inbox.folder(0), "append")
+    counts = line_counts.count_closed_slices(inbox.stream(spark), output, options).finish()
+    assert bag(counts) == bag((sent_at, "a", 1) for sent_at in times[1:])
+
+
+@pytest.fixture
+def periods_read(monkeypatch):
+    """The hours, counted from `at(0)`, that steps have looked back into."""
+    hours, before = set(), RevisableLedger._before
+
+    def noting(ledger, step, periods):
+        hours.update(period // 3600 - 24 for period in periods)
+        return before(ledger, step, periods)
+
+    monkeypatch.setattr(RevisableLedger, "_before", noting)
+    return hours
+
+
+@pytest.mark.parametrize("job", [keep_first_actions, keep_sessions])
+def test_an_old_action_reads_only_its_own_period(records, output, options, periods_read, job):
+    def action(offset, hour, logged_hour):
+        value = f'{{"id": "{hour}", "name": "ann", "ts": {(86_400 + hour * 3600 + 1800) * 1000}}}'
+        return record(offset, value, logged_hour * 3600 + 1800)
+
+    for delivery in ([action(hour, hour, hour) for hour in range(0, 48, 2)], [action(99, 2, 60)]):
+        records.add(delivery)
+        result = job(records.stream(), output, options).finish()
+    assert result.count() == 24 and periods_read == {2}
+
+
+def test_idle_connections_are_left_alone(spark, tmp_path, output, options, periods_read):
+    feed = Feed(spark, tmp_path / "lines", "conn_id bigint, received_at timestamp_ntz")
+    for delivery in ([(hour, at(hour * 3600)) for hour in range(24)], [(3, at(90_000))]):
+        feed.add(delivery)
+        silences = line_monitors.report_silences(feed.stream(), output, options).finish()
+    assert silences.count() == 24 and periods_read == {3}
+    rewritten = spark.read.parquet(output).where("step = 1").select("conn_id")
+    assert bag(rewritten) == {(3,): 2, (23,): 1}
+    assert spark.read.parquet(options.state_folder("active/*")).count() == 2
+
+
+def test_a_failed_step_leaves_the_last_answer(spark, records, output, options):
+    def answer(offset, n):
+        records.add([record(offset, f'{{"n": {n}}}')])
+        query = ("sales", "n int", "SELECT 6 div sum(n) AS share FROM messages")
+        keep_sql_answer(records.stream(), *query, output, f"{output}-dead", options).finish()
+
+    answer(0, 2)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        answer(1, -2)
+    assert bag(read_answer(spark, output)) == {(3,): 1}
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT n, count(*) AS c FROM messages GROUP BY ROLLUP (n)",
+        "SELECT count(*) c FROM messages WHERE n IN (SELECT n FROM messages WHERE offset_no > 0)",
+    ],
+)
+def test_sql_that_cannot_run_per_batch_is_refused_at_the_start(records, output, options, sql):
+    with pytest.raises(ValueError, match="cannot be answered per batch"):
+        answer_sql_per_batch(records.stream(), "sales", "n int", sql, output, options)
+
+
+def test_a_paced_replay_resumes_after_a_stop(spark, output, options, monkeypatch):
+    rows = [record(offset, "") for offset in (1, 5, 5, 6, 2**40, 2**40 + 9, 2**41)]
+    archive, write = frame(spark, SCHEMAS["topic_records"], rows), Step.write
+
+    def write_and_stop(step, taken, folder):
+        write(step, taken, folder)
+        assert step.number == 0, "stopped"
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(Step, "write", write_and_stop)
+        replay_topics(archive, ["sales"], {"sales": {0: 2}}, 2, output, options)
+    replay_topics(archive, ["sales"], {"sales": {0: 2}}, 2, output, options)
+    taken = spark.read.parquet(output).select("step", "offset_no")
+    assert bag(taken) == bag([(0, 5), (0, 6), (1, 2**40), (1, 2**40 + 9), (2, 2**41)])

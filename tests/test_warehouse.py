@@ -1,14 +1,16 @@
 """Saving, loading and changing tables, also when a job stops halfway."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from tallyhouse.batch.words import add_word_load
 from tallyhouse.plans.tables import table_compaction
+from tallyhouse.storage import Storage
 from tallyhouse.warehouse.compaction import compact_table, file_census
-from tallyhouse.warehouse.merge import KeyedTable, merge_into
+from tallyhouse.warehouse.merge import KeyedTable, delete_keys, merge_into
 from tallyhouse.warehouse.partitions import Table
+from tallyhouse.warehouse.retention import expire_partitions
 from tallyhouse.warehouse.tables import TableExistsError, append_widening, load_table, save_table
 from tests.support import assert_matches_sql, bag, frame
 
@@ -32,7 +34,11 @@ class Stopped(Exception):
 
 def run_until_overwrite_breaks(monkeypatch, job):
     """Stop `job` at the worst moment: its old files are gone and the new ones not yet in place."""
-    insert = Table.insert
+    insert, publish = Table.insert, Storage.publish
+
+    def move_one_file(storage, finished, path):
+        publish(storage, finished, path)
+        raise Stopped
 
     def insert_one_row(table, rows, overwrite=False):
         insert(table, rows.limit(1), overwrite)
@@ -40,6 +46,7 @@ def run_until_overwrite_breaks(monkeypatch, job):
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Table, "insert", insert_one_row)
+        patch.setattr(Storage, "publish", move_one_file)
         job()
 
 
@@ -135,14 +142,56 @@ def test_compaction_of_a_large_partition_gives_several_files(spark, table):
     assert bag(load_table(spark, table)) == bag(spark.range(200_000))
 
 
-def test_a_keyed_table_rewrites_only_the_shards_of_the_keys(spark, table):
-    numbers = KeyedTable(spark, table, "id bigint", "id", n_shards=8)
-    numbers.update(spark.range(100), lambda rows: rows.union(spark.range(100)))
-    before = files(spark, table)
-    numbers.update(spark.range(1), lambda rows: rows.where("id > 0"), {"done": "it's"})
-    assert bag(numbers.read()) == bag(spark.range(1, 100))
-    assert len(before - files(spark, table)) == 1
-    assert numbers.bookmark("done") == "it's"
+def test_an_upsert_writes_only_its_own_rows_until_versions_are_folded(spark, table):
+    numbers, log = KeyedTable(spark, table, "id bigint, n int", "id", fan_in=4), f"{table}_changes"
+    numbers.upsert(spark.range(10_000).selectExpr("id", "0 AS n"))
+    before = files(spark, log)
+    changes = spark.range(20).selectExpr("id", "1 AS n", "id < 5 AS is_deleted")
+    numbers.upsert(changes, {"m": "it's"})
+    assert before < files(spark, log) and load_table(spark, log).count() == 10_020
+    expected = bag((key, int(key < 20)) for key in range(5, 10_000))
+    assert bag(numbers.read()) == bag(load_table(spark, table)) == expected
+    assert numbers.bookmark("m") == "it's"
+
+    for _ in range(2):
+        numbers.upsert(spark.range(5, 6).selectExpr("id", "1 AS n"))
+    assert bag(load_table(spark, log, ["id", "n"])) == bag(load_table(spark, table)) == expected
+    assert bag(spark.sql(f"SHOW PARTITIONS {log}")) == {("version=4",): 1}
+
+
+@pytest.mark.parametrize("has_path", [False, True])
+def test_a_failed_overwrite_leaves_the_old_rows(spark, table, output, has_path):
+    layout = (["day"], output if has_path else None)
+    save_table(frame(spark, SCHEMA, OLD), table, "error", *layout)
+    failing = spark.range(3).selectExpr("if(id = 2, raise_error('lost'), id) AS n", "1 AS day")
+    with pytest.raises(Exception, match="lost"):
+        save_table(failing, table, "overwrite", *layout)
+    assert bag(load_table(spark, table)) == bag(OLD)
+
+
+def test_a_deletion_that_stopped_can_be_run_again(spark, stored, monkeypatch):
+    keys, untouched = frame(spark, "id string", ["a", "b", [None]]), files(spark, stored, "day = 3")
+    run_until_overwrite_breaks(monkeypatch, lambda: delete_keys(stored, keys))
+    delete_keys(stored, keys)
+    assert bag(load_table(spark, stored)) == bag([OLD[2], *OLD[4:]])
+    assert files(spark, stored, "day = 3") == untouched
+
+
+def test_an_expiry_that_stopped_neither_loses_nor_doubles_rows(spark, table, monkeypatch):
+    def expire():
+        expire_partitions(spark, table, f"{table}_archive", 7, date(2025, 1, 10))
+
+    def save(days):
+        rows = [("a", day and date(2025, 1, day)) for day in days]
+        save_table(frame(spark, "id string, day date", rows), table, "append", ["day"])
+
+    save([1, 1, 2, 3, None])
+    run_until_overwrite_breaks(monkeypatch, expire)
+    expire()
+    save([1])
+    expire()
+    for name, days in ((table, [3, None]), (f"{table}_archive", [1, 1, 1, 2])):
+        assert bag(load_table(spark, name).selectExpr("day(day)")) == bag(zip(days))
 
 
 def test_a_word_load_counts_once_even_if_it_stopped(spark, table, monkeypatch):
