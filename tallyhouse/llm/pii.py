@@ -7,6 +7,7 @@ identifiers, and an identifier is as good as the patterns it stands in. So ``rea
 mark numbers that no rule knows, while ``the`` marks nothing, however many seeds follow it.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -40,7 +41,9 @@ _MENTIONS = (
     "mentions array<struct<start:int, end:int, kind:string, value:string,"
     " patterns:array<struct<side:string, phrase:bigint>>>>"
 )
-_MAX_FILTER_BITS = 2**28
+_MAX_FILTER_CELLS = 2**22
+_TWO_BITS = "shiftleft(1L, int(phrase & 63)) | shiftleft(1L, int(shiftright(phrase, 6) & 63))"
+_MAX_PHRASES_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -92,27 +95,32 @@ def _mentions(texts: pa.Array) -> Columns:
 def _count_phrases(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Count in all texts, as ``total``, at least the phrases that `wanted` holds.
 
-    A bit table of bounded size keeps most other phrases out of the shuffle.
+    A Bloom filter of bounded size keeps most other phrases out of the shuffle.
     """
-    n_bits = min(1 << (wanted.count() + 1).bit_length() + 7, _MAX_FILTER_BITS)
+    n_cells = min(4 << wanted.count().bit_length(), _MAX_FILTER_CELLS)
     cells = (
-        wanted.select(F.col("phrase").bitwiseAND(n_bits - 1).cast("int").alias("slot"))
-        .groupBy(F.shiftright("slot", 6).alias("cell"))
-        .agg(F.expr("bit_or(shiftleft(1L, slot & 63)) AS bits"))
+        wanted.groupBy(F.shiftright("phrase", 12).bitwiseAND(n_cells - 1).alias("cell"))
+        .agg(F.bit_or(F.expr(_TWO_BITS)).alias("bits"))
         .toArrow()
     )
-    table = np.zeros(n_bits // 64, np.int64)
+    table = np.zeros(n_cells, np.int64)
     table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(table)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        totals = Counter()
         for chunk in text_chunks(batches):
             words, singles, pairs = _phrases(chunk["text"])
             last_words = words.offsets[1:][words.counts > 0] - 1
             phrases = np.concatenate([singles, np.delete(pairs, last_words)])
-            slots = phrases & n_bits - 1
-            is_wanted = shared.value[slots >> 6] >> (slots & 63) & 1 == 1
-            yield np.unique(phrases[is_wanted], return_counts=True)
+            bits = 1 << (phrases & 63) | 1 << (phrases >> 6 & 63)
+            is_wanted = shared.value[phrases >> 12 & n_cells - 1] & bits == bits
+            found, counts = np.unique(phrases[is_wanted], return_counts=True)
+            totals.update(dict(zip(found.tolist(), counts.tolist())))
+            if len(totals) > _MAX_PHRASES_PER_TASK:
+                yield list(totals), list(totals.values())
+                totals.clear()
+        yield list(totals), list(totals.values())
 
     counts = map_batches(texts, "phrase bigint, total bigint", count)
     return counts.groupBy("phrase").agg(F.sum("total").alias("total"))
