@@ -3,7 +3,7 @@
 import base64
 from array import array
 from collections.abc import Iterator, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.piece_cache import PieceCache
 from tallyhouse.llm.pretokenizer import piece_starts
 from tallyhouse.llm.ragged import Ragged
-from tallyhouse.llm.tasks import Columns, ship_library, with_fields
+from tallyhouse.llm.tasks import Columns, prepare_session, with_fields
 from tallyhouse.storage import Storage
 
 
@@ -51,6 +51,10 @@ def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return ids
 
 
+def _merge_each(pieces: list[bytes], ranks: Mapping[bytes, int]) -> Iterator[bytes]:
+    return (array("I", merge_pairs(piece, ranks)).tobytes() for piece in pieces)
+
+
 class Vocabulary:
     """Tokens by rank. A token's rank is its id, and every single byte must be a token."""
 
@@ -67,10 +71,7 @@ class Vocabulary:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        def encode_new(pieces: list[bytes]) -> Iterator[bytes]:
-            return (array("I", merge_pairs(piece, self._ranks)).tobytes() for piece in pieces)
-
-        return PieceCache(encode_new)
+        return PieceCache(partial(_merge_each, ranks=self._ranks))
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -116,7 +117,7 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> Dat
     A null array gives no bytes, and a null or unknown id gives U+FFFD. The result is binary, as a
     part of a text's ids can end within a character.
     """
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("binary")

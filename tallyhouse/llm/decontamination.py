@@ -19,6 +19,7 @@ from tallyhouse.frames import materialize, scratch_tables
 from tallyhouse.llm.fm_index import FMIndex
 from tallyhouse.llm.ragged import Ragged, ranges
 from tallyhouse.llm.tasks import (
+    BATCH_BYTES,
     Columns,
     attach,
     edit_texts,
@@ -29,7 +30,6 @@ from tallyhouse.llm.tasks import (
 )
 from tallyhouse.llm.words import ALPHANUMERIC, Words, split_words
 
-SHARD_BYTES = 4 * 2**20
 BLOCK_BYTES = 16 * 2**20
 
 _SPANS = "array<struct<start:int, end:int, first_word:int, n_words:int>>"
@@ -126,7 +126,7 @@ def find_contamination(
     benchmark: DataFrame,
     text: str = "text",
     window_words: int = 10,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int = BATCH_BYTES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, the sorted ``item_ids`` found, and the ``spans`` to remove.
@@ -136,7 +136,8 @@ def find_contamination(
     of `window_words` consecutive words of an item, or of all words of a shorter item. Spans are
     runs of such words, with ``start`` and ``end`` in code points.
 
-    Null texts have no words. Item ids are reported as strings, each once, and null as empty.
+    Null texts have no words. Item ids are reported as strings, each once, and null as empty. A
+    shard is about `shard_bytes` of whole texts, and at most one of the session's Arrow batches.
     """
     spark = docs.sparkSession
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))

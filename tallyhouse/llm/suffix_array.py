@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import Transform
-from tallyhouse.llm.tasks import ship_library
+from tallyhouse.llm.tasks import prepare_session
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import over_blocks
 
@@ -153,7 +153,7 @@ def longest_earlier_repeats(
     The repeat is the longest there is, and may overlap its earlier occurrence. Suffixes without
     one are left out. `sequences` is read several times, and `store` writes to shared storage.
     """
-    ship_library(sequences.sparkSession)
+    prepare_session(sequences.sparkSession)
     suffixes = sort_suffixes(sequences, store, block_rows)
     earliest = F.min(F.struct(*_ALONG_SEQUENCE, "first_symbol", "depth")).alias("earliest")
     entries = suffixes.groupBy("rank").agg(F.count("*").alias("n"), earliest)

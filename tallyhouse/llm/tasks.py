@@ -21,16 +21,24 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.storage import Storage, new_folder
 
 # Working arrays take some tens of bytes for each byte of text.
-CHUNK_BYTES = 2 * 2**20
+CHUNK_BYTES = 2**20
+# Spark's own 64 MB would be held several times over, on both sides and outside the heap.
+BATCH_BYTES = 2 * CHUNK_BYTES
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Hand this package to the executors, once, so that they need not have it installed."""
+def prepare_session(spark: SparkSession) -> None:
+    """Hand this package to the executors, once, and keep the batches that they exchange small.
+
+    A size for Arrow batches that the session has chosen itself is left as it is.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     context = spark.sparkContext
     # A package that runs from an archive was handed to Spark with that archive.
     if context in _supplied or not _PACKAGE.is_dir():
@@ -108,7 +116,7 @@ def map_batches(
     rows: DataFrame, schema: str, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 ) -> DataFrame:
     """Replace each partition by the columns that `work` yields for its batches."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     make_batch = batch_maker(schema)
     return rows.mapInArrow(lambda batches: map(make_batch, work(batches)), schema)
 
@@ -125,7 +133,7 @@ def with_fields(
 
     Only those inputs leave the JVM, and nothing is shuffled.
     """
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     make_batch, fields = batch_maker(schema), StructType.fromDDL(schema)
 
     def in_chunks(*inputs: pa.Array) -> pa.Array:
