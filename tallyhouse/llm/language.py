@@ -14,14 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import materialize, scratch_tables
 from tallyhouse.llm.ragged import Ragged, offsets_of
 from tallyhouse.llm.suffix_automaton import PADDING, SuffixAutomaton
 from tallyhouse.llm.tasks import Columns, map_batches, whole_text, with_fields
+from tallyhouse.operators.joins import lookup
 
 UNDETERMINED = "und"
 
-# Spark ranks up to this many rows of a group before the shuffle, which tames a dominant language.
-_MAX_TEXTS_PER_LANGUAGE = 1000
+_TEXTS_PER_LANGUAGE = 1000
 # All of a text is parsed, in lanes that advance together. No phrase runs from one into the next.
 _LANE_BYTES = 256
 _LETTER = r"\p{L}"
@@ -44,6 +45,24 @@ def _letters_only(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts), _BETWEEN_WORDS, " ")
 
 
+def _draw_texts(rows: DataFrame, budget: int) -> DataFrame:
+    """Return the texts drawn for each language, each with the ``room`` that is left for it.
+
+    A language is thinned out by hash before it is ranked, so a dominant one fills no task.
+    """
+    in_order = Window.partitionBy("language").orderBy("draw")
+    with scratch_tables(rows.sparkSession) as store:
+        sizes = rows.select("language", "draw", F.octet_length("text").alias("size"))
+        sizes = store(sizes.distinct())
+        stride = F.ceil(F.count("*") / _TEXTS_PER_LANGUAGE).alias("stride")
+        return materialize(
+            lookup(sizes, store(sizes.groupBy("language").agg(stride)), ["language"], "inner")
+            .where(F.pmod("draw", "stride") == 0)
+            .withColumn("room", budget - F.sum("size").over(in_order) + F.col("size"))
+            .where(F.col("room") > 0)
+        )
+
+
 def learn_languages(
     labelled: DataFrame,
     text: str = "text",
@@ -53,7 +72,7 @@ def learn_languages(
 ) -> list[LanguageProfile]:
     """Build one suffix automaton per language, each in its own task, from a bounded sample.
 
-    A language's sample is up to `bytes_per_language` of up to 1,000 distinct texts, drawn by hash.
+    A language's sample is up to `bytes_per_language` of about 1,000 distinct texts, drawn by hash.
     It is less if all samples together would pass `max_bytes`; automata take about 20 times that.
     Rows with a null language or without a letter teach nothing.
     """
@@ -64,15 +83,7 @@ def learn_languages(
     budget = min(bytes_per_language, max_bytes // max(n_languages, 1))
 
     rows = rows.where(F.col("text").rlike(_LETTER)).withColumn("draw", F.xxhash64("text"))
-    in_order = Window.partitionBy("language").orderBy("draw")
-    chosen = (
-        rows.select("language", "draw", F.octet_length("text").alias("size"))
-        .distinct()
-        .withColumn("place", F.row_number().over(in_order))
-        .where(F.col("place") < _MAX_TEXTS_PER_LANGUAGE)
-        .withColumn("room", budget - F.sum("size").over(in_order) + F.col("size"))
-        .where(F.col("room") > 0)
-    )
+    chosen = _draw_texts(rows, budget)
     excerpt = F.struct("draw", F.left("text", F.col("room").cast("int")).alias("text"))
     samples = (
         rows.join(F.broadcast(chosen), ["language", "draw"])
