@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.frames import materialize, quoted
+from tallyhouse.frames import estimated_bytes, materialize, quoted
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.files import BINARY_FILES
 from tallyhouse.storage import Storage, shared_folder
@@ -19,9 +19,12 @@ def file_census(spark: SparkSession, name: str, where: str = "true") -> DataFram
     table = Table(spark, name)
     columns = list(map(quoted, table.partition_columns))
     listing = StructType([*StructType.fromDDL(BINARY_FILES), *table.read().select(*columns).schema])
+    files = spark.read.load(table.location, "binaryFile", listing)
+    # Without a file, Spark finds no partition columns and refuses the schema once it reads.
+    if estimated_bytes(files) <= 1:
+        files = files.limit(0)
     return (
-        spark.read.load(table.location, "binaryFile", listing)
-        .groupBy(*columns)
+        files.groupBy(*columns)
         .agg(F.count("*").alias("n_files"), F.sum("length").alias("file_bytes"))
         .where(where)
     )
