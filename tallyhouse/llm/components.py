@@ -1,7 +1,7 @@
 """Connected components of a graph whose links do not fit on one machine.
 
-The rounds are the large-star and small-star steps of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014). Neither step adds links, and a long chain takes few rounds.
+The passes are the large-star and small-star steps of Kiveris et al., "Connected Components in
+MapReduce and Beyond" (2014). Neither step adds links, and a long chain takes few passes.
 """
 
 import numpy as np

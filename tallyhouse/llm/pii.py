@@ -1,7 +1,7 @@
 """Finding personal data by bootstrapping from seeds (after Agichtein and Gravano, 2000).
 
 Rules find seeds: e-mail and IP addresses, card and phone numbers. The one or two words before or
-after an identifier form a pattern. Patterns and identifiers make a graph that is scored in rounds:
+after an identifier form a pattern. Patterns and identifiers make a graph that is scored in passes:
 a pattern is as good as the share of its occurrences in the whole corpus that stand beside trusted
 identifiers, and an identifier is as good as the patterns it stands in. So ``reach me at`` comes to
 mark numbers that no rule knows, while ``the`` marks nothing, however many seeds follow it.
@@ -52,13 +52,13 @@ class Bootstrap:
 
     It must stand beside `min_support` distinct trusted identifiers and reach `min_confidence`.
     A plain word in its slot counts fully against it, and an identifier that is not yet trusted
-    counts by `doubt`. Learning ends after `max_rounds`, or when a round finds nothing new.
+    counts by `doubt`. Learning ends after `max_passes`, or when a pass finds nothing new.
     """
 
     min_support: int = 3
     min_confidence: float = 0.6
     doubt: float = 0.25
-    max_rounds: int = 5
+    max_passes: int = 5
 
 
 def _phrases(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -144,7 +144,7 @@ def _bootstrap(graph: DataFrame, seeds: DataFrame, rules: Bootstrap, store: Tran
     weight = F.greatest(F.max("total"), F.sum("n")) - (1 - rules.doubt) * n_doubtful + 1
     precision = F.sum(F.col("n") * F.col("confidence")) / weight
     trusted, n_found = seeds, 0
-    for _ in range(rules.max_rounds):
+    for _ in range(rules.max_passes):
         patterns = store(
             lookup(graph, trusted, ["instance"])
             .groupBy(*_PATTERN)

@@ -52,7 +52,7 @@ def sort_suffixes(
     """Rank all suffixes by prefix doubling; equal suffixes share a ``rank``.
 
     Each also has its ``length``, its ``first_symbol``, and the ``depth`` in symbols to which it
-    had to be read. A sequence leaves the rounds as soon as none of its suffixes is tied.
+    had to be read. A sequence leaves the passes as soon as none of its suffixes is tied.
     """
     sized = sequences.withColumn("size", F.size("symbols"))
     suffixes = sized.select("*", F.posexplode("symbols").alias("offset", "symbol")).selectExpr(

@@ -67,9 +67,9 @@ def corpus():
     return [(n, f"é {prose(n, 4)} {line} {prose(-n - 99, 4)}") for n, line in enumerate(lines)]
 
 
-def test_patterns_discover_unseen_identifiers_round_by_round(spark):
+def test_patterns_discover_unseen_identifiers_pass_by_pass(spark):
     docs, codes = documents(spark, [*corpus(), *ODD_DOCS]), {f"ZX-77{n}01" for n in range(5)}
-    assert learned(find_personal_data(docs, rules=Bootstrap(max_rounds=1)).collect()) == codes
+    assert learned(find_personal_data(docs, rules=Bootstrap(max_passes=1)).collect()) == codes
 
     found = find_personal_data(docs).collect()
     assert learned(found) == {*codes, "55 10 33"}
