@@ -7,6 +7,7 @@ import pytest
 from tallyhouse.plans import line_streams, topic_streams
 from tallyhouse.plans.registry import PLANS
 from tallyhouse.session import session_settings
+from tests.plan_columns import PLAN_COLUMNS
 from tests.support import assert_matches_sql, bag
 
 
@@ -36,6 +37,8 @@ def test_on_awkward_data_without_broadcasts(name, spark, awkward_dir):
 @pytest.mark.parametrize("name", PLANS)
 def test_without_data(name, spark, empty_dir):
     result = PLANS[name](spark, empty_dir)
+    if name in PLAN_COLUMNS:
+        assert ", ".join(map(" ".join, result.dtypes)) == PLAN_COLUMNS[name]
     if sql_of(name):
         assert_matches_sql(result, sql_of(name), empty_dir)
     else:
