@@ -39,8 +39,8 @@ class Storage:
         system, location = self._open(path)
         return system.makeQualified(location).toString()
 
-    def numbered_folders(self, path: str, column: str) -> list[int]:
-        """Return the N of every subfolder named ``column=N``, ascending."""
+    def folder_values(self, path: str, column: str, pattern: str) -> list[str]:
+        """Return the value of every subfolder named ``column=value`` where it matches `pattern`."""
         system, location = self._open(path)
         if not system.exists(location):
             return []
@@ -48,7 +48,11 @@ class Storage:
         to_paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
         to_text = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString
         listing = to_text(to_paths(system.listStatus(location)))
-        return sorted(map(int, re.findall(rf"/{re.escape(column)}=(-?\d+)[,}}]", listing)))
+        return re.findall(rf"/{re.escape(column)}=({pattern})[,}}]", listing)
+
+    def numbered_folders(self, path: str, column: str) -> list[int]:
+        """Return the N of every subfolder named ``column=N``, ascending."""
+        return sorted(map(int, self.folder_values(path, column, r"-?\d+")))
 
     def files(self, path: str) -> Iterator[tuple[str, int, int]]:
         """Yield the relative path, bytes and epoch milliseconds of every file under a folder."""
@@ -113,6 +117,28 @@ class Storage:
         system.delete(location, True)
 
 
+class OwnFolders(Storage):
+    """Storage that remembers the folders it has published. Only those can it remove again."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark)
+        self._published: set[str] = set()
+
+    def __contains__(self, path: str) -> bool:
+        return path in self._published
+
+    def publish(self, finished: str, path: str) -> None:
+        super().publish(finished, path)
+        self._published.add(path)
+
+    def remove(self, path: str) -> None:
+        if path not in self:
+            raise ValueError(f"{path} was not made by this run")
+        system, location = self._open(path)
+        system.delete(location, True)
+        self._published.remove(path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -4,9 +4,16 @@ A watermark bounds a job's state by dropping late rows. These jobs instead appen
 contributes to a Parquet folder partitioned as ``period=<epoch seconds>/step=<number>``, and combine
 the contributions on reading. A step writes only what it changes, and looks back only into the
 periods that its own rows reach, so its cost does not grow with the age of the stream.
+
+Every few steps, a job folds the folders that it has written since its start, and removes them a
+while later. The few that an earlier run left in a period stay as they are.
 """
 
-from collections.abc import Iterable
+from collections import deque
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
+from time import monotonic
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +21,8 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import Transform, empty_frame, quoted
 from tallyhouse.functions.times import epoch_seconds, from_epoch_seconds
 from tallyhouse.operators.joins import matching
-from tallyhouse.storage import Storage
+from tallyhouse.storage import OwnFolders
+from tallyhouse.streaming.parts import Part, all_parts, parts_of_period, scan_parts, worth_folding
 from tallyhouse.streaming.steps import Step, StreamOptions
 
 SIGN = "change_sign"
@@ -41,13 +49,17 @@ class Ledger:
         fold: Transform | None = None,
     ):
         self._spark = spark
-        self._storage = Storage(spark)
+        self._storage = OwnFolders(spark)
         self._path = path
         self._schema = schema
         self._columns = list(map(quoted, empty_frame(spark, schema).columns))
         self._time = time
         self._period_seconds = options.period_seconds
         self._fold = fold
+        self._fold_steps = options.fold_steps
+        self._grace_seconds = options.grace_seconds
+        self._unfolded: list[list[int]] = []
+        self._covered: deque[tuple[float, Part]] = deque()
         self._check_belongs_to(options.checkpoint)
 
     def _check_belongs_to(self, checkpoint: str) -> None:
@@ -68,18 +80,23 @@ class Ledger:
         return self._storage.numbered_folders(self._path, "period")
 
     def append(self, step: Step, rows: DataFrame) -> None:
-        """Write what `step` contributes, replacing what an earlier attempt at it wrote."""
-        filed = rows.select(
-            *self._columns, self.period().alias("period"), F.lit(step.number).alias("step")
-        )
-        writer = filed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path, "overwrite", ["period", "step"])
+        """Write what `step` contributes, to each period that no earlier attempt at it reached."""
+        with self._staged(self._filed(rows)) as staged:
+            periods = self._storage.numbered_folders(staged, "period")
+            for period in periods:
+                folder = Part(period, step.number, step.number).folder(self._path)
+                if not self._storage.exists(folder):
+                    self._storage.publish(f"{staged}/period={period}", folder)
+        while self._covered and self._covered[0][0] + self._grace_seconds <= monotonic():
+            self._storage.remove(self._covered.popleft()[1].folder(self._path))
+        if len(self._unfolded) >= self._fold_steps:
+            self._fold_before(step, set().union(*self._unfolded))
+            self._unfolded.clear()
+        self._unfolded.append(periods)
 
     def read(self) -> DataFrame:
         """Return the combined rows of all steps."""
-        periods = self.periods()
-        has_several_steps = any(len(self._steps(period)) > 1 for period in periods)
-        return self._combine(self._scan(self._spark, periods), has_several_steps)
+        return self._rows_of(self._spark, all_parts(self._storage, self._path))
 
     def in_periods_of(self, step: Step, rows: DataFrame) -> DataFrame:
         """Return all that earlier steps left in the periods of `rows`."""
@@ -101,6 +118,10 @@ class Ledger:
         )
         return self._before(step, self._reach(extents, margin_seconds)).where(is_near)
 
+    def through(self, step: Step, rows: DataFrame) -> DataFrame:
+        """Like `near`, but with what `step` itself has appended."""
+        return self.near(replace(step, number=step.number + 1), rows)
+
     def since(self, step: Step, rows: DataFrame, time: str, margin_seconds: int = 0) -> DataFrame:
         """Return what earlier steps left from a margin before the least `time` of `rows` on."""
         earliest = None if step.is_first else rows.agg(epoch_seconds(F.min(time))).first()[0]
@@ -135,24 +156,53 @@ class Ledger:
         }
         return reached.intersection(self.periods())
 
-    def _folder(self, period: int) -> str:
-        return f"{self._path}/period={period}"
-
-    def _steps(self, period: int) -> list[int]:
-        return self._storage.numbered_folders(self._folder(period), "step")
-
-    def _scan(self, spark: SparkSession, periods: Iterable[int]) -> DataFrame:
-        schema = f"{self._schema}, period bigint, step bigint"
-        if folders := list(map(self._folder, periods)):
-            return spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
-        return empty_frame(spark, schema)
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._columns, self.period().alias("period"))
+
+    @contextmanager
+    def _staged(self, filed: DataFrame) -> Iterator[str]:
+        """Yield a hidden folder that has a subfolder for each period of `filed`."""
+        with self._storage.scratch_folder(f"{self._path}/_staging") as scratch:
+            filed.write.parquet(f"{scratch}/rows", partitionBy="period")
+            yield f"{scratch}/rows"
+
+    def _foldable(self, step: Step, period: int) -> list[Part]:
+        folders = {part: part.folder(self._path) for part in self._parts_before(step, [period])}
+        own = {part: folder for part, folder in folders.items() if folder in self._storage}
+        return worth_folding({part: self._storage.size(folder) for part, folder in own.items()})
+
+    def _fold_before(self, step: Step, periods: Iterable[int]) -> None:
+        """Fold parts of `periods`. Spark has committed their steps, so none will be replayed."""
+        groups = [group for period in periods if (group := self._foldable(step, period))]
+        if not groups:
+            return
+        rows = self._scan(step.spark, [part for group in groups for part in group])
+        filed = self._filed(self._fold(rows) if self._fold else rows)
+        with self._staged(filed.hint("rebalance", "period")) as staged:
+            for group in groups:
+                whole = group[0]._replace(last=group[-1].last)
+                # Rows that cancel out write nothing, yet their parts have to be covered.
+                self._storage.make_folder(f"{staged}/period={whole.period}")
+                self._storage.publish(f"{staged}/period={whole.period}", whole.folder(self._path))
+                self._covered.extend((monotonic(), part) for part in group)
+
+    def _parts_before(self, step: Step, periods: Iterable[int]) -> list[Part]:
+        listings = (parts_of_period(self._storage, self._path, period) for period in periods)
+        return [part for parts in listings for part in parts if part.last < step.number]
+
+    def _scan(self, spark: SparkSession, parts: list[Part]) -> DataFrame:
+        if parts:
+            return scan_parts(spark, self._path, parts, self._schema).drop("period")
+        return empty_frame(spark, self._schema)
+
+    def _rows_of(self, spark: SparkSession, parts: list[Part]) -> DataFrame:
+        has_several_steps = len(parts) > len({part.period for part in parts})
+        return self._combine(self._scan(spark, parts), has_several_steps)
 
     def _before(self, step: Step, periods: Iterable[int]) -> DataFrame:
-        earlier = self._scan(step.spark, periods).where(f"step < {step.number:d}")
-        return self._combine(earlier, has_several_steps=step.number > 1)
+        return self._rows_of(step.spark, self._parts_before(step, periods))
 
-    def _combine(self, filed: DataFrame, has_several_steps: bool) -> DataFrame:
-        rows = filed.drop("period", "step")
+    def _combine(self, rows: DataFrame, has_several_steps: bool) -> DataFrame:
         return self._fold(rows) if self._fold and has_several_steps else rows
 
 
@@ -182,8 +232,8 @@ class RevisableLedger(Ledger):
             changes = cancel_out(changes.unionByName(old.withColumn(SIGN, F.lit(-1))))
         self.append(step, changes)
 
-    def _combine(self, filed: DataFrame, has_several_steps: bool) -> DataFrame:
-        return super()._combine(filed, has_several_steps).drop(SIGN)
+    def _combine(self, rows: DataFrame, has_several_steps: bool) -> DataFrame:
+        return super()._combine(rows, has_several_steps).drop(SIGN)
 
 
 class Snapshot:

@@ -1,5 +1,7 @@
 """Getting at a streaming job's ledger from outside the job: directly, or as a warehouse table."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,15 +10,16 @@ from tallyhouse.operators.line_counts import add_counts
 from tallyhouse.operators.sketches import merge_sketches
 from tallyhouse.storage import Storage
 from tallyhouse.streaming.ledgers import SIGN, cancel_out
+from tallyhouse.streaming.parts import all_parts, scan_parts
 from tallyhouse.warehouse.rewrites import open_table, rewrite
 from tallyhouse.warehouse.tables import create_table
 
-_LAST_STEP_OF = "tallyhouse.published.{}"
+# The newest step that was published, and the periods that it had reached by then.
+_BOOKMARK = "tallyhouse.published"
 
 
-def _combined(filed: DataFrame) -> DataFrame:
+def _combined(rows: DataFrame) -> DataFrame:
     """Combine the steps of a ledger, whose columns tell if it holds changes, sketches or counts."""
-    rows = filed.drop("step")
     if SIGN in rows.columns:
         return cancel_out(rows).drop(SIGN)
     if "sketch" in rows.columns:
@@ -27,7 +30,10 @@ def _combined(filed: DataFrame) -> DataFrame:
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Return the current result of the job that writes to `path`."""
-    return _combined(spark.read.parquet(path).drop("period"))
+    parts = all_parts(Storage(spark), path)
+    if not parts:
+        raise FileNotFoundError(f"{path} holds no result yet")
+    return _combined(scan_parts(spark, path, parts).drop("period"))
 
 
 def publish_ledger(spark: SparkSession, path: str, name: str) -> None:
@@ -36,22 +42,28 @@ def publish_ledger(spark: SparkSession, path: str, name: str) -> None:
     The table is partitioned by period, has few large files, and needs no combining on reading.
     Only the periods that steps have added to since the last call are written again.
     """
-    if not Storage(spark).numbered_folders(path, "period"):
+    storage = Storage(spark)
+    newest = max((part.last for part in all_parts(storage, path)), default=None)
+    if newest is None:
         return
-    period = F.col("period").cast("bigint")
-    # Listed before the rows are, so a step that lands in between is taken again next time.
-    last_steps = spark.read.load(path, "binaryFile").groupBy("period").max("step").collect()
-    filed = spark.read.parquet(path).withColumn("period", period)
-    create_table(spark, name, schema_text(_combined(filed)), ["period"])
+    # Listed again, as only now are all steps before the newest known to be complete.
+    parts = all_parts(storage, path)
+
+    def result_of(periods: set[int]) -> DataFrame:
+        filed = scan_parts(spark, path, [part for part in parts if part.period in periods], schema)
+        return _combined(filed)
+
+    schema = schema_text(scan_parts(spark, path, parts).drop("period"))
+    create_table(spark, name, schema_text(result_of({parts[0].period})), ["period"])
     table = open_table(spark, name)
-    changed = {
-        start: str(step)
-        for start, step in last_steps
-        if table.properties.get(_LAST_STEP_OF.format(start)) != str(step)
-    }
-    rewrite(
-        table,
-        [table.partition_named(start) for start in changed],
-        lambda _: _combined(filed.where(period.isin(list(changed)))),
-        bookmarks={_LAST_STEP_OF.format(start): step for start, step in changed.items()},
-    )
+    step, reached = json.loads(table.properties.get(_BOOKMARK, "[-1, []]"))
+    changed = {part.period for part in parts if part.last == step}.difference(reached)
+    changed.update(part.period for part in parts if part.last > step)
+    if changed:
+        bookmark = [newest, [part.period for part in parts if part.last == newest]]
+        rewrite(
+            table,
+            [table.partition_named(period) for period in sorted(changed)],
+            lambda _: result_of(changed),
+            bookmarks={_BOOKMARK: json.dumps(bookmark)},
+        )

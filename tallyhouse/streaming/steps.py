@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.frames import empty_frame, quoted
-from tallyhouse.functions.times import HOUR
+from tallyhouse.functions.times import HOUR, MINUTE
 from tallyhouse.session import session_settings
 from tallyhouse.storage import Storage
 
@@ -41,6 +41,8 @@ class StreamOptions:
     settings: Spark settings for this job alone, such as its number of shuffle partitions.
     first_step: the number of the first step. A source that cannot be replayed needs a greater one
         at every start.
+    fold_steps: after this many steps, the job folds what they appended into fewer files.
+    grace_seconds: how long files stay once they are folded, for readers that have listed them.
     """
 
     checkpoint: str
@@ -48,6 +50,8 @@ class StreamOptions:
     period_seconds: int = HOUR
     settings: Mapping[str, str] = field(default_factory=dict)
     first_step: int = 0
+    fold_steps: int = 16
+    grace_seconds: int = 10 * MINUTE
 
     def state_folder(self, name: str) -> str:
         """Return a folder for something that the job has to remember."""
