@@ -1,22 +1,62 @@
 """SQL over a message stream: one answer that stays current, or one answer per batch."""
 
+from collections import deque
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.frames import as_subquery, empty_frame, materialize, run_sql, schema_text
 from tallyhouse.functions.times import interval_start
 from tallyhouse.operators.joins import matching
 from tallyhouse.operators.line_counts import BATCH_SECONDS
 from tallyhouse.operators.messages import accepted, decode_values, of_topic
+from tallyhouse.operators.ordering import latest
 from tallyhouse.sources.datasets import stream_parquet
-from tallyhouse.storage import Storage
+from tallyhouse.storage import OwnFolders, Storage
 from tallyhouse.streaming.ledgers import Ledger, RevisableLedger
 from tallyhouse.streaming.records import start_decoded_steps, start_record_steps
 from tallyhouse.streaming.steps import RunningJob, Step, StreamOptions, read_output, start_steps
 
 _REFUSAL = "this query cannot be answered per batch"
+_STEP = "_step_number"
+# Otherwise a report that nothing happened soon displaces that of a query's last step.
+_NO_IDLE_REPORTS = ("spark.sql.streaming.noDataProgressEventInterval", "3650d")
+
+
+class _Handover:
+    """A folder through which one query passes rows to another, and which keeps only unread ones."""
+
+    def __init__(self, spark: SparkSession, checkpoint: str, schema: str):
+        self.reader: StreamingQuery | None = None
+        self._storage, self._checkpoint = OwnFolders(spark), checkpoint
+        self._landed = f"{checkpoint}/landed"
+        self._waiting: deque[int] = deque()
+        self._storage.make_folder(self._landed)
+        numbered = f"{schema}, {_STEP} bigint"
+        rows = stream_parquet(spark, f"{self._landed}/*", numbered, whole_arrivals=True)
+        self.rows = rows.observe("handover", F.max(_STEP)).drop(_STEP)
+
+    def put(self, step: Step) -> None:
+        # The reader knows files by name, so a replay must not write published ones anew.
+        if self._storage.exists(f"{self._landed}/{step.number}"):
+            return
+        numbered = step.rows.withColumn(_STEP, F.lit(step.number).cast("bigint"))
+        with self._storage.scratch_folder(self._checkpoint) as scratch:
+            numbered.write.parquet(f"{scratch}/rows")
+            self._storage.publish(f"{scratch}/rows", f"{self._landed}/{step.number}")
+        self._waiting.append(step.number)
+
+    def retire(self) -> None:
+        """Remove the steps that the reader has committed. It must not be listing the folder."""
+        progress = self.reader and self.reader.lastProgress
+        (newest,) = progress and progress.observedMetrics.get("handover") or [None]
+        while newest is not None and self._waiting and self._waiting[0] <= newest:
+            self._storage.remove(f"{self._landed}/{self._waiting.popleft()}")
 
 
 def _published(storage: Storage, output: str) -> dict[int, str]:
@@ -44,6 +84,25 @@ def read_answer(spark: SparkSession, output: str, schema: str | None = None) ->
     return empty_frame(spark, schema)
 
 
+def _answer_sink(
+    answer: DataFrame, output: str, options: StreamOptions, output_mode: str, keys: Sequence[str]
+) -> tuple[Callable[[Step], None], Callable[[], DataFrame]]:
+    """Return how a step's part of the answer is written, and how the whole is read."""
+    spark, schema = answer.sparkSession, schema_text(answer)
+    if output_mode == "complete":
+        return partial(_publish, output=output), partial(read_answer, spark, output, schema)
+    if output_mode == "append":
+        read = partial(read_output, spark, output, schema)
+        return lambda step: step.write(step.rows, output), read
+    timeless, newest = "TIMESTAMP_NTZ '1970-01-01'", partial(latest, keys=keys, order=[_STEP])
+    versions = Ledger(spark, output, f"{schema}, {_STEP} bigint", timeless, options, newest)
+
+    def write(step: Step) -> None:
+        versions.append(step, step.rows.withColumn(_STEP, F.lit(step.number).cast("bigint")))
+
+    return write, lambda: versions.read().drop(_STEP)
+
+
 def keep_sql_answer(
     records: DataFrame,
     topic: str,
@@ -53,58 +112,58 @@ def keep_sql_answer(
     dead_letters: str,
     options: StreamOptions,
     output_mode: str = "complete",
+    keys: Sequence[str] = (),
 ) -> RunningJob:
     """Keep the answer to `sql` over all messages of `topic` up to date in `output`.
 
     The query reads the view ``messages``: the fields of `value_schema`, with topic, partition_no,
     offset_no and logged_at. In `output_mode` "complete", for aggregates, each step publishes a
     new answer for `read_answer`. In "append", for queries that work row by row, it adds rows.
+    In "update", for aggregates of many groups, it writes only those that changed, and the job reads
+    back the newest row for each value of the columns `keys`. A group that has once passed a HAVING
+    clause then stays in the answer.
 
     One query decodes each record once into a folder of typed rows. A second runs `sql` over that
-    folder incrementally, so Spark's state holds only the query's own groups.
+    folder incrementally, so Spark's state holds only the query's own groups. The typed rows are
+    removed once they are part of the answer.
     """
-    if output_mode not in ("complete", "append"):
-        raise ValueError(f"output_mode must be complete or append, not {output_mode!r}")
-    spark = records.sparkSession
-    storage, landed = Storage(spark), f"{options.checkpoint}/landed"
-    storage.make_folder(landed)
+    if output_mode not in ("complete", "append", "update"):
+        raise ValueError(f"output_mode must be complete, append or update, not {output_mode!r}")
+    if (output_mode == "update") != bool(keys):
+        raise ValueError("keys are needed in output_mode update, and in no other")
     decoded = decode_values(of_topic(records, topic), value_schema)
-    message_schema = schema_text(accepted(decoded))
-    answer = run_sql(sql, messages=stream_parquet(spark, f"{landed}/*", message_schema))
-
-    def land(step: Step) -> None:
-        # The second query knows files by name, so a replay must not write published ones anew.
-        if not storage.exists(f"{landed}/{step.number}"):
-            step.rows.write.parquet(f"{options.checkpoint}/landing", "overwrite")
-            storage.publish(f"{options.checkpoint}/landing", f"{landed}/{step.number}")
+    handover = _Handover(records.sparkSession, options.checkpoint, schema_text(accepted(decoded)))
+    answer = run_sql(sql, messages=handover.rows)
+    write, read = _answer_sink(answer, output, options, output_mode, keys)
 
     def write_answer(step: Step) -> None:
-        if output_mode == "complete":
-            _publish(step, output)
-        else:
-            step.write(step.rows, output)
+        handover.retire()
+        write(step)
 
-    landing = start_decoded_steps(decoded, land, dead_letters, options.part("decode"))
+    landing = start_decoded_steps(decoded, handover.put, dead_letters, options.part("decode"))
     if options.trigger_seconds is None:
         landing.awaitTermination()
     try:
-        answering = start_steps(answer, write_answer, options.part("answer"), output_mode)
+        answering = options.part("answer").with_setting(*_NO_IDLE_REPORTS)
+        handover.reader = start_steps(answer, write_answer, answering, output_mode)
     except Exception:
         landing.stop()
         raise
-    read = read_answer if output_mode == "complete" else read_output
-    return RunningJob(lambda: read(spark, output, schema_text(answer)), landing, answering)
+    if options.trigger_seconds is None:
+        handover.reader.awaitTermination()
+        handover.retire()
+    return RunningJob(read, landing, handover.reader)
 
 
-def _answer_each_batch(messages: DataFrame, sql: str) -> DataFrame:
-    """Run `sql` on each batch's messages alone, as a single query for any number of batches.
+def _answer_each_batch(messages: DataFrame, touched: DataFrame, sql: str) -> DataFrame:
+    """Run `sql` on the messages of each batch in `touched` alone, as a single query for them all.
 
     The query becomes a lateral subquery, which Spark rewrites to group and rank by batch as well.
     """
     return messages.sparkSession.sql(
         f"""
         SELECT batch.batch_start, answer.*
-        FROM (SELECT DISTINCT batch_start FROM {{stored}}) AS batch,
+        FROM (SELECT DISTINCT batch_start FROM {{touched}}) AS batch,
         LATERAL (
             WITH messages AS (
                 SELECT * EXCEPT (batch_start) FROM {{stored}} WHERE batch_start = batch.batch_start
@@ -113,6 +172,7 @@ def _answer_each_batch(messages: DataFrame, sql: str) -> DataFrame:
         ) AS answer
         """,
         stored=messages,
+        touched=touched,
     )
 
 
@@ -122,7 +182,7 @@ def _answer_schema(spark: SparkSession, message_schema: str, sql: str, folder: s
     with Storage(spark).scratch_folder(folder) as scratch:
         probe = materialize(blank.withColumn("batch_start", F.localtimestamp()), f"{scratch}/probe")
         try:
-            answers = _answer_each_batch(probe, sql)
+            answers = _answer_each_batch(probe, probe, sql)
             answers.write.save(format="noop", mode="overwrite")
         except (PySparkException, Py4JJavaError) as error:
             # Other errors, such as a division by zero, are the blank message's fault.
@@ -158,10 +218,7 @@ def answer_sql_per_batch(
     def handle(step: Step) -> None:
         messages.append(step, step.rows)
         outdated = matching(answers.near(step, step.rows), step.rows, "batch_start")
-        whole_batches = messages.completed(step, step.rows, "batch_start")
-        with Storage(step.spark).scratch_folder(options.checkpoint) as scratch:
-            # Written out, since the subquery reads them several times and admits no salted join.
-            stored = materialize(whole_batches, f"{scratch}/batches")
-            answers.revise(step, outdated, _answer_each_batch(stored, sql))
+        stored = messages.through(step, step.rows)
+        answers.revise(step, outdated, _answer_each_batch(stored, step.rows, sql))
 
     return RunningJob(answers.read, start_record_steps(batched, handle, options))
