@@ -23,7 +23,7 @@ from tallyhouse.operators.joins import lookup
 UNDETERMINED = "und"
 
 _TEXTS_PER_LANGUAGE = 1000
-# All of a text is parsed, in lanes that advance together. No phrase runs from one into the next.
+# All of a text is parsed, in lanes that advance together. Their length changes no result.
 _LANE_BYTES = 256
 _LETTER = r"\p{L}"
 _BETWEEN_WORDS = r"[^\p{L}\p{M}]{2,}|[^\p{L}\p{M} ]"
@@ -107,7 +107,8 @@ def learn_languages(
 
 def count_phrases(texts: Ragged, profiles: list[LanguageProfile]) -> np.ndarray:
     """Return how many phrases each language (rows) needs for each text (columns)."""
-    padding = -texts.lengths % _LANE_BYTES
+    # At least one byte, which keeps a phrase from running on into the next text.
+    padding = _LANE_BYTES - texts.lengths % _LANE_BYTES
     first_lanes = offsets_of((texts.lengths + padding) // _LANE_BYTES)
     lanes = np.full((first_lanes[-1], _LANE_BYTES), PADDING, np.uint8)
     for number, start in enumerate(first_lanes[:-1] * _LANE_BYTES):

@@ -1,6 +1,7 @@
 """An automaton that accepts the substrings of a text, packed to read many inputs in lockstep."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -64,18 +65,61 @@ class SuffixAutomaton:
                 cells[row + byte] = rows[target] << 8 | byte
         return cls(cells)
 
+    @cached_property
+    def _restarts(self) -> np.ndarray:
+        """The state after each byte that begins a phrase."""
+        first_moves = self.cells[1:257]
+        return np.where(first_moves & 0xFF == np.arange(256), first_moves >> 8, _DEAD_STATE)
+
+    def _advance(self, states: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the states after one more byte each, and whether that byte began a phrase."""
+        cells = self.cells.take(states + step)
+        is_cut = cells.astype(np.uint8) != step
+        return np.where(is_cut, self._restarts.take(step), cells >> 8), is_cut
+
+    def _read(self, state: int, content: bytes) -> tuple[int, int]:
+        """Return the state after `content`, and how many phrases began in it."""
+        cells, restarts, n_phrases = memoryview(self.cells), memoryview(self._restarts), 0
+        for byte in content:
+            cell = cells[state + byte]
+            if cell & 0xFF == byte:
+                state = cell >> 8
+            else:
+                state, n_phrases = restarts[byte], n_phrases + 1
+        return state, n_phrases
+
     def count_phrases(self, steps: np.ndarray) -> np.ndarray:
-        """Cut each column of `steps` greedily into longest matches, and count them.
+        """Cut a text greedily into longest matches, and count those that begin in each lane.
+
+        The lanes are the columns of `steps`, and the text is all of them in turn. A byte that the
+        automaton lacks, such as `PADDING`, is a phrase of its own.
 
-        A byte that the text lacks, such as `PADDING`, is a phrase of its own.
+        All lanes are first read together, as if each began a phrase. Each is then read again from
+        the state in which the one before it ended, until both readings agree, which takes a few
+        phrases. Only where they never do, as in periodic text, are lanes read one by one.
         """
-        first_moves = self.cells[1:257]
-        restarts = np.where(first_moves & 0xFF == np.arange(256), first_moves >> 8, _DEAD_STATE)
-        states = np.full(steps.shape[1], _DEAD_STATE, np.int32)
-        counts = np.zeros_like(states)
+        ends = np.full(steps.shape[1], _DEAD_STATE, np.int32)
+        counts = np.zeros_like(ends)
         for step in steps:
-            cells = self.cells.take(states + step)
-            is_cut = cells.astype(np.uint8) != step
-            states = np.where(is_cut, restarts.take(step), cells >> 8)
+            ends, is_cut = self._advance(ends, step)
             counts += is_cut
+
+        starts = np.insert(ends, 0, _DEAD_STATE)[:-1]
+        lanes = np.flatnonzero(starts != _DEAD_STATE)
+        assumed, states = np.full(len(lanes), _DEAD_STATE, np.int32), starts[lanes]
+        for step in steps:
+            if not len(lanes):
+                return counts
+            assumed, was_cut = self._advance(assumed, step[lanes])
+            states, is_cut = self._advance(states, step[lanes])
+            counts[lanes] += is_cut.astype(np.int32) - was_cut
+            is_apart = assumed != states
+            lanes, assumed, states = lanes[is_apart], assumed[is_apart], states[is_apart]
+
+        ends[lanes] = states
+        for lane in lanes + 1:
+            while lane < len(ends) and starts[lane] != ends[lane - 1]:
+                starts[lane] = ends[lane - 1]
+                ends[lane], counts[lane] = self._read(int(starts[lane]), steps[:, lane].tobytes())
+                lane += 1
         return counts

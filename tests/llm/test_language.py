@@ -45,6 +45,15 @@ def test_phrases_are_greedy_longest_matches(reference, texts):
     assert list(found) == [greedy_phrases(text.encode(), reference.encode()) for text in texts]
 
 
+def test_phrases_run_on_through_long_and_periodic_texts():
+    reference = f"{prose(1, 300)} xxx ababa".encode()
+    texts = [prose(2, 400), prose(1, 300), "x" * 256, "x" * 3001, "", "ab" * 900 + prose(3, 90)]
+    profile = LanguageProfile("aa", 0, SuffixAutomaton.of(reference))
+    (found,) = count_phrases(Ragged.from_bytes(pa.array(texts)), [profile])
+    assert list(found) == [greedy_phrases(text.encode(), reference) for text in texts]
+    assert found[1] == 1
+
+
 def test_unequal_samples_and_odd_rows(spark):
     labelled = [(prose(0, 50_000), "aa"), (None, "zz"), ("123", "zz"), (prose(1, 50), None)]
     labelled += [(prose(2, 60, SYLLABLES[name]), name) for name in ("bb", "bb", "cc")]
