@@ -152,6 +152,15 @@ def _search_block(
         yield query_ids[ranking.pairs[0]], ids[ranking.pairs[1]], ranking.scores
 
 
+def _contenders(index: VectorIndex, k: int) -> DataFrame:
+    """Of equal vectors, keep the k + 1 least ids: ties go to those, and one may be the query's.
+
+    No error bound can tell copies apart, so each would be reranked for every query near them.
+    """
+    copy_number = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    return index.rows.withColumn("copy", copy_number).where(F.col("copy") <= k + 1).drop("copy")
+
+
 def nearest_neighbours(
     index: VectorIndex,
     queries: DataFrame,
@@ -187,7 +196,7 @@ def nearest_neighbours(
         return pa.Table.from_batches(map(make_batch, [([], [], []), *found]))
 
     sides = ("query_block", n_query_blocks), ("index_block", n_index_blocks)
-    cells = in_cells(queries, *sides).cogroup(in_cells(index.rows, *reversed(sides)))
+    cells = in_cells(queries, *sides).cogroup(in_cells(_contenders(index, k), *reversed(sides)))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         cells.applyInArrow(search, _FOUND)

@@ -49,6 +49,18 @@ def test_copies_tie_by_id(spark):
     assert bag(found.select("rank", "vec_id")) == bag(enumerate([0, 1, 3, 4, 5], 1))
 
 
+def test_a_third_of_the_vectors_are_copies(spark):
+    matrix = np.random.default_rng(2).normal(size=(900, 16))
+    matrix[::3] = matrix[0]
+    matrix[1] = matrix[0] + 0.01
+    vectors = frame(spark, VECTORS, enumerate(matrix.tolist()))
+    found = nearest_neighbours(build_index(vectors), vectors.where("vec_id IN (1, 3, 897)"), k=3)
+    nearest = {1: [0, 3, 6], 3: [0, 6, 9], 897: [0, 3, 6]}
+    assert bag(found.drop("score")) == bag(
+        (query, *place) for query, others in nearest.items() for place in enumerate(others, 1)
+    )
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(1, [1e-200]), (2, [0.0, 1e200]), (3, [3.0, 4.0]), (3, [3.0, 4.0]), (3, [9.0, 0.0])]
