@@ -15,6 +15,7 @@ from tallyhouse.llm.plans import MIN_QUALITY, quality_model, read_corpus, with_t
 from tallyhouse.llm.quality import score_quality
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.tasks import unused_name
+from tallyhouse.storage import Storage
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +71,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like `run`, but keep each stage's result in the shared folder `work_dir`.
+
+    A result gets its name only once it is complete, so a call after a stop goes on with the first
+    stage that had not finished. The folder serves one corpus, which must not change in between.
+    """
+    storage, note = Storage(spark), f"{work_dir}/_corpus"
+    if not storage.exists(note):
+        storage.write_text(note, storage.qualified(sf_dir))
+    if storage.read_text(note) != storage.qualified(sf_dir):
+        raise ValueError(f"{work_dir} holds the stages of another corpus")
+    docs = read_corpus(spark, sf_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES, 1):
+        folder = f"{work_dir}/{number}-{name}"
+        if not storage.exists(folder):
+            with storage.scratch_folder(work_dir) as scratch:
+                stage(spark, docs, sf_dir).write.parquet(f"{scratch}/rows")
+                storage.publish(f"{scratch}/rows", folder)
+        docs = spark.read.parquet(folder)
+    return docs
