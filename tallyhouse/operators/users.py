@@ -1,12 +1,13 @@
 """User documents: JSON objects with a name, a sex and an age, from files or from a topic."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import materialize
+from tallyhouse.frames import Transform, materialize
 from tallyhouse.functions.json_fields import as_text, with_tokens
 from tallyhouse.functions.text import utf8_text
 from tallyhouse.functions.times import MINUTE, epoch_seconds
+from tallyhouse.operators.joins import ROWS_PER_SALT, lookup
 from tallyhouse.operators.messages import (
     LOG_ORDER,
     RECORD_COLUMNS,
@@ -62,31 +63,57 @@ def decode_user_changes(records: DataFrame) -> DataFrame:
     )
 
 
-def user_versions(records: DataFrame) -> DataFrame:
-    """Turn a topic of user changes into (user_name, version_no, sex, age, valid_from, valid_to).
+def _content() -> Column:
+    return F.struct("is_deletion", "sex", "age")
 
-    A document starts a version unless it repeats the document just before it. A version ends with
-    the next deletion or version. Each user's log is handled minute by minute, so a user with a
-    large part of all changes is still spread over many tasks.
-    """
-    # Written out, because the block windows read their input more than once.
-    changes = materialize(
-        decode_user_changes(records.distinct())
-        .where(F.col("reason").isNull())
-        .select("user_name", *LOG_ORDER, "sex", "age", "is_deletion")
+
+def _starts_version() -> Column:
+    return (~F.col("is_deletion")).cast("int")
+
+
+def _turns_per_user(changes: DataFrame) -> DataFrame:
+    """Keep the changes that alter their user, and add valid_to and version_no, in one shuffle."""
+    log = Window.partitionBy("user_name").orderBy(*LOG_ORDER)
+    ends, numbers = F.lead("logged_at").over(log), F.sum(_starts_version()).over(log)
+    return (
+        changes.withColumn("before", F.lag(_content()).over(log))
+        .where(~_content().eqNullSafe(F.col("before")))
+        .withColumns({"valid_to": ends, "version_no": numbers})
     )
+
+
+def _turns_per_minute(changes: DataFrame, store: Transform) -> DataFrame:
+    """Do the same with each minute of a user's log in a window of its own."""
     per_user = (["user_name"], LOG_ORDER, epoch_seconds("logged_at", MINUTE))
-    content, is_document = F.struct("is_deletion", "sex", "age"), ~F.col("is_deletion")
-    turns = over_blocks(changes, *per_user, previous={"before": content}).where(
-        ~content.eqNullSafe(F.col("before"))
-    )
-    numbered = over_blocks(
-        turns,
+    compared = over_blocks(changes, *per_user, previous={"before": _content()})
+    return over_blocks(
+        store(compared.where(~_content().eqNullSafe(F.col("before")))),
         *per_user,
         following={"valid_to": F.col("logged_at")},
-        running_sum={"version_no": is_document.cast("int")},
+        running_sum={"version_no": _starts_version()},
     )
-    return numbered.where(is_document).select(
+
+
+def user_versions(
+    records: DataFrame, store: Transform = materialize, window_rows: int = ROWS_PER_SALT
+) -> DataFrame:
+    """Turn a topic of user changes into (user_name, version_no, sex, age, valid_from, valid_to).
+
+    A document starts a version unless it repeats the document just before it. A version ends with
+    the next deletion or version. The log of a user with over `window_rows` changes is spread over
+    many tasks, minute by minute. The result reads working copies that `store` has written.
+    """
+    usable = accepted(decode_user_changes(records.distinct()))
+    changes = store(usable.select("user_name", *LOG_ORDER, "sex", "age", "is_deletion"))
+    counts = changes.groupBy("user_name").count()
+    busy = store(counts.where(F.col("count") > window_rows).select("user_name"))
+    if busy.isEmpty():
+        turns = _turns_per_user(changes)
+    else:
+        turns = _turns_per_user(lookup(changes, busy, ["user_name"], "left_anti")).unionByName(
+            _turns_per_minute(lookup(changes, busy, ["user_name"], "left_semi"), store)
+        )
+    return turns.where("NOT is_deletion").select(
         "user_name",
         F.col("version_no").cast("int"),
         "sex",
@@ -96,12 +123,15 @@ def user_versions(records: DataFrame) -> DataFrame:
     )
 
 
-def actions_with_profiles(action_records: DataFrame, user_records: DataFrame) -> DataFrame:
+def actions_with_profiles(
+    action_records: DataFrame, user_records: DataFrame, store: Transform = materialize
+) -> DataFrame:
     """Give each action the sex and age that its user had when the action was logged.
 
     Returns (partition_no, offset_no, user_name, action_type, sex, age, profile_at). The last three
     are from the user's last document up to that moment, and null for an unknown or deleted user.
     Both topics are merged into one log per user, so actions and documents are never paired up.
+    The result reads a copy of that log, which `store` writes.
     """
     profile = F.struct("sex", "age", F.expr("if(is_deletion, NULL, logged_at) AS profile_at"))
     changes = accepted(decode_user_changes(user_records.distinct())).select(
@@ -109,7 +139,7 @@ def actions_with_profiles(action_records: DataFrame, user_records: DataFrame) ->
     )
     actions = accepted(decode_actions(action_records.distinct(), ["user_name", "action_type"]))
     both = changes.unionByName(actions, allowMissingColumns=True)
-    log = materialize(both.drop("topic", "log_day"))
+    log = store(both.drop("topic", "log_day"))
     return (
         over_blocks(
             log.selectExpr("*", "struct(user_name) AS user", "profile IS NULL AS is_action"),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.frames import materialize, scratch_tables
 from tallyhouse.operators.messages import of_topic
 from tallyhouse.operators.offsets import audit_offsets, consumer_lag
 from tallyhouse.operators.profiling import field_drift
@@ -16,7 +17,8 @@ def topic_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of every version of each user, with the period in which it held."""
     table = Workspace(spark, "history").table("user_versions")
     records = of_topic(read_dataset(spark, data_dir, "topic_records"), "users")
-    save_table(user_versions(records), table, "overwrite")
+    with scratch_tables(spark) as store:
+        save_table(user_versions(records, store), table, "overwrite")
     return load_table(spark, table)
 
 
@@ -39,7 +41,9 @@ QUALIFY NOT is_deletion
 def topic_enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each action with the sex and age that its user had at the time, by the user topic."""
     records = read_dataset(spark, data_dir, "topic_records")
-    return actions_with_profiles(of_topic(records, "actions"), of_topic(records, "users"))
+    actions, users = of_topic(records, "actions"), of_topic(records, "users")
+    with scratch_tables(spark) as store:
+        return materialize(actions_with_profiles(actions, users, store))
 
 
 TOPIC_ENRICH_AS_OF_SQL = f"""

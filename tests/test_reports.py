@@ -2,11 +2,13 @@
 
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from tallyhouse.operators.line_counts import loss_per_wait
 from tallyhouse.operators.profiling import daily_load_health, field_drift
-from tallyhouse.operators.users import actions_with_profiles
+from tallyhouse.operators.users import actions_with_profiles, user_versions
 from tallyhouse.sources.datasets import SCHEMAS
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan
 
 
 def at(second):
@@ -71,3 +73,20 @@ def test_a_field_or_type_is_new_on_its_first_day(spark):
             (2, "b", "integer", 1, 0.5, True),
         ]
     )
+
+
+@pytest.mark.parametrize("window_rows", [2, 100], ids=["busy", "ordinary"])
+def test_versions_are_the_same_however_busy_the_user(spark, window_rows):
+    young, old = '{"age": "30"}', '{"age": "31"}'
+    records = topic(spark, (0, young), (70, young), (80, old), (200, None), (300, old))
+    other = frame(spark, SCHEMAS["topic_records"], [("t", 1, 0, at(5), 0, b"bob", old.encode())])
+    found = user_versions(records.union(other), window_rows=window_rows).drop("sex")
+    assert (physical_plan(found).count("Exchange") == 1) == (window_rows == 100)
+    assert bag(found) == bag(
+        [
+            ("ann", 1, 30, at(0), at(80)),
+            ("ann", 2, 31, at(80), at(200)),
+            ("ann", 3, 31, at(300), None),
+            ("bob", 1, 31, at(5), None),
+        ]
+    )
