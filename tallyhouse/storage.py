@@ -118,25 +118,33 @@ class Storage:
 
 
 class OwnFolders(Storage):
-    """Storage that remembers the folders it has published. Only those can it remove again."""
+    """Storage that remembers the folders it claims or publishes. Only those can it remove again."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark)
-        self._published: set[str] = set()
+        self._made: set[str] = set()
 
     def __contains__(self, path: str) -> bool:
-        return path in self._published
+        return path in self._made
+
+    def claim(self, path: str) -> bool:
+        """Make a folder unless it exists, and return whether it is new."""
+        if self.exists(path):
+            return False
+        self.make_folder(path)
+        self._made.add(path)
+        return True
 
     def publish(self, finished: str, path: str) -> None:
         super().publish(finished, path)
-        self._published.add(path)
+        self._made.add(path)
 
     def remove(self, path: str) -> None:
         if path not in self:
             raise ValueError(f"{path} was not made by this run")
         system, location = self._open(path)
         system.delete(location, True)
-        self._published.remove(path)
+        self._made.remove(path)
 
 
 def shared_folder(spark: SparkSession) -> str:
