@@ -132,8 +132,8 @@ def watch_actions(spark: SparkSession, args: Namespace) -> None:
 def topic_sql(spark: SparkSession, args: Namespace) -> None:
     """Keep the answer to a SQL query over a topic's JSON messages up to date."""
     query = (args.topic, args.value_schema, args.sql, args.output)
-    records = _records(spark, args)
-    keep_sql_answer(records, *query, args.dead_letters, _options(args), args.mode).finish()
+    records, options = _records(spark, args), _options(args)
+    keep_sql_answer(records, *query, args.dead_letters, options, args.mode, args.keys).finish()
 
 
 def topic_batch_sql(spark: SparkSession, args: Namespace) -> None:
@@ -199,10 +199,12 @@ def add_commands(commands) -> None:
     parser.add_argument("--dead-letters", required=True, help="a folder for undecodable records")
     parser.add_argument(
         "--mode",
-        choices=["complete", "append"],
+        choices=["complete", "update", "append"],
         default="complete",
-        help="complete for an aggregate (default), append for a query that works row by row",
+        help="complete for an aggregate (default), update for one of many groups, append for a"
+        " query that works row by row",
     )
+    parser.add_argument("--keys", nargs="+", default=(), help="a group's columns, in mode update")
     _add_options(parser)
 
     parser = add_command(commands, topic_batch_sql)

@@ -2,7 +2,6 @@
 
 from collections import deque
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -10,31 +9,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.frames import as_subquery, empty_frame, materialize, run_sql, schema_text
+from tallyhouse.frames import as_subquery, empty_frame, materialize, quoted, run_sql, schema_text
 from tallyhouse.functions.times import interval_start
 from tallyhouse.operators.joins import matching
 from tallyhouse.operators.line_counts import BATCH_SECONDS
 from tallyhouse.operators.messages import accepted, decode_values, of_topic
-from tallyhouse.operators.ordering import latest
 from tallyhouse.sources.datasets import stream_parquet
 from tallyhouse.storage import OwnFolders, Storage
 from tallyhouse.streaming.ledgers import Ledger, RevisableLedger
+from tallyhouse.streaming.parts import all_parts, scan_parts
 from tallyhouse.streaming.records import start_decoded_steps, start_record_steps
 from tallyhouse.streaming.steps import RunningJob, Step, StreamOptions, read_output, start_steps
 
 _REFUSAL = "this query cannot be answered per batch"
-_STEP = "_step_number"
+_STEP, _GROUP = "_step_number", "_group"
 # Otherwise a report that nothing happened soon displaces that of a query's last step.
 _NO_IDLE_REPORTS = ("spark.sql.streaming.noDataProgressEventInterval", "3650d")
 
 
+def _numbered(step: Step) -> DataFrame:
+    return step.rows.withColumn(_STEP, F.lit(step.number).cast("bigint"))
+
+
 class _Handover:
     """A folder through which one query passes rows to another, and which keeps only unread ones."""
 
     def __init__(self, spark: SparkSession, checkpoint: str, schema: str):
         self.reader: StreamingQuery | None = None
         self._storage, self._checkpoint = OwnFolders(spark), checkpoint
-        self._landed = f"{checkpoint}/landed"
+        self._landed, self._retired = f"{checkpoint}/landed", f"{checkpoint}/retired"
         self._waiting: deque[int] = deque()
         self._storage.make_folder(self._landed)
         numbered = f"{schema}, {_STEP} bigint"
@@ -45,9 +48,8 @@ class _Handover:
         # The reader knows files by name, so a replay must not write published ones anew.
         if self._storage.exists(f"{self._landed}/{step.number}"):
             return
-        numbered = step.rows.withColumn(_STEP, F.lit(step.number).cast("bigint"))
         with self._storage.scratch_folder(self._checkpoint) as scratch:
-            numbered.write.parquet(f"{scratch}/rows")
+            _numbered(step).write.parquet(f"{scratch}/rows")
             self._storage.publish(f"{scratch}/rows", f"{self._landed}/{step.number}")
         self._waiting.append(step.number)
 
@@ -55,9 +57,21 @@ class _Handover:
         """Remove the steps that the reader has committed. It must not be listing the folder."""
         progress = self.reader and self.reader.lastProgress
         (newest,) = progress and progress.observedMetrics.get("handover") or [None]
-        while newest is not None and self._waiting and self._waiting[0] <= newest:
+        if newest is None:
+            return
+        earlier = self._storage.numbered_folders(self._retired, "step")
+        self._storage.claim(f"{self._retired}/step={progress.batchId}")
+        for note in (f"{self._retired}/step={n}" for n in earlier if n < progress.batchId):
+            if note in self._storage:
+                self._storage.remove(note)
+        while self._waiting and self._waiting[0] <= newest:
             self._storage.remove(f"{self._landed}/{self._waiting.popleft()}")
 
+    def check_not_retired(self, step: Step) -> None:
+        """Refuse a step of the reader whose files are gone, which Spark would take to be empty."""
+        if any(step.number <= n for n in self._storage.numbered_folders(self._retired, "step")):
+            raise RuntimeError(f"{self._checkpoint} was rolled back past messages that are gone")
+
 
 def _published(storage: Storage, output: str) -> dict[int, str]:
     """Return the folders of `output` that hold a finished answer, by the step that wrote it."""
@@ -75,32 +89,38 @@ def _publish(step: Step, output: str) -> None:
     storage.make_folder(f"{folder}/.step={step.number}")
 
 
+def _newest(versions: DataFrame) -> DataFrame:
+    """Keep each group's row from the last step that changed it."""
+    newest = F.max_by(F.struct(*map(quoted, versions.columns)), _STEP).alias("row")
+    return versions.groupBy(_GROUP).agg(newest).select("row.*")
+
+
 def read_answer(spark: SparkSession, output: str, schema: str | None = None) -> DataFrame:
-    """Return the newest answer in mode "complete". Until there is one, `schema` is needed."""
-    if published := _published(Storage(spark), output):
+    """Return the answer in mode "complete" or "update". Until there is one, `schema` is needed."""
+    storage = Storage(spark)
+    if published := _published(storage, output):
         return spark.read.load(published[max(published)], "parquet", schema)
+    if parts := all_parts(storage, output):
+        return _newest(scan_parts(spark, output, parts)).drop("period", _STEP, _GROUP)
     if schema is None:
         raise FileNotFoundError(f"{output} holds no answer yet")
     return empty_frame(spark, schema)
 
 
-def _answer_sink(
+def _answer_writer(
     answer: DataFrame, output: str, options: StreamOptions, output_mode: str, keys: Sequence[str]
-) -> tuple[Callable[[Step], None], Callable[[], DataFrame]]:
-    """Return how a step's part of the answer is written, and how the whole is read."""
-    spark, schema = answer.sparkSession, schema_text(answer)
+) -> Callable[[Step], None]:
     if output_mode == "complete":
-        return partial(_publish, output=output), partial(read_answer, spark, output, schema)
+        return lambda step: _publish(step, output)
     if output_mode == "append":
-        read = partial(read_output, spark, output, schema)
-        return lambda step: step.write(step.rows, output), read
-    timeless, newest = "TIMESTAMP_NTZ '1970-01-01'", partial(latest, keys=keys, order=[_STEP])
-    versions = Ledger(spark, output, f"{schema}, {_STEP} bigint", timeless, options, newest)
+        return lambda step: step.write(step.rows, output)
 
-    def write(step: Step) -> None:
-        versions.append(step, step.rows.withColumn(_STEP, F.lit(step.number).cast("bigint")))
+    def versioned(step: Step) -> DataFrame:
+        return _numbered(step).withColumn(_GROUP, F.struct(*map(quoted, keys)))
 
-    return write, lambda: versions.read().drop(_STEP)
+    schema, timeless = schema_text(versioned(Step(answer, 0))), "TIMESTAMP_NTZ '1970-01-01'"
+    versions = Ledger(answer.sparkSession, output, schema, timeless, options, _newest)
+    return lambda step: versions.append(step, versioned(step))
 
 
 def keep_sql_answer(
@@ -119,9 +139,9 @@ def keep_sql_answer(
     The query reads the view ``messages``: the fields of `value_schema`, with topic, partition_no,
     offset_no and logged_at. In `output_mode` "complete", for aggregates, each step publishes a
     new answer for `read_answer`. In "append", for queries that work row by row, it adds rows.
-    In "update", for aggregates of many groups, it writes only those that changed, and the job reads
-    back the newest row for each value of the columns `keys`. A group that has once passed a HAVING
-    clause then stays in the answer.
+    In "update", for aggregates of many groups, it writes only those that changed, and `read_answer`
+    takes the newest row for each value of the columns `keys`. That does not suit a HAVING clause
+    that a group can cease to meet, as its last row would stay.
 
     One query decodes each record once into a folder of typed rows. A second runs `sql` over that
     folder incrementally, so Spark's state holds only the query's own groups. The typed rows are
@@ -131,12 +151,13 @@ def keep_sql_answer(
         raise ValueError(f"output_mode must be complete, append or update, not {output_mode!r}")
     if (output_mode == "update") != bool(keys):
         raise ValueError("keys are needed in output_mode update, and in no other")
-    decoded = decode_values(of_topic(records, topic), value_schema)
-    handover = _Handover(records.sparkSession, options.checkpoint, schema_text(accepted(decoded)))
+    spark, decoded = records.sparkSession, decode_values(of_topic(records, topic), value_schema)
+    handover = _Handover(spark, options.checkpoint, schema_text(accepted(decoded)))
     answer = run_sql(sql, messages=handover.rows)
-    write, read = _answer_sink(answer, output, options, output_mode, keys)
+    write = _answer_writer(answer, output, options, output_mode, keys)
 
     def write_answer(step: Step) -> None:
+        handover.check_not_retired(step)
         handover.retire()
         write(step)
 
@@ -152,7 +173,8 @@ def keep_sql_answer(
     if options.trigger_seconds is None:
         handover.reader.awaitTermination()
         handover.retire()
-    return RunningJob(read, landing, handover.reader)
+    read = read_output if output_mode == "append" else read_answer
+    return RunningJob(lambda: read(spark, output, schema_text(answer)), landing, handover.reader)
 
 
 def _answer_each_batch(messages: DataFrame, touched: DataFrame, sql: str) -> DataFrame:

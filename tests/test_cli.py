@@ -6,6 +6,8 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pytest
+
 import tallyhouse
 from tallyhouse.cli import build_parser
 from tallyhouse.plans import line_streams, lines, topic_streams
@@ -36,7 +38,8 @@ def test_watch_lines_and_read_output(spark, run, awkward_dir, tmp_path, output,
     assert_matches_sql(spark.read.parquet(copy), line_streams.LINE_BURSTS_SQL, awkward_dir)
 
 
-def test_topic_sql(spark, run, awkward_dir, tmp_path, output, options):
+@pytest.mark.parametrize("mode", [{}, {"mode": "update", "keys": "action_type"}])
+def test_topic_sql(spark, run, awkward_dir, tmp_path, output, options, mode):
     run(
         "topic-sql",
         "actions",
@@ -47,6 +50,7 @@ def test_topic_sql(spark, run, awkward_dir, tmp_path, output, options):
         output=output,
         dead_letters=tmp_path / "dead",
         checkpoint=options.checkpoint,
+        **mode,
     )
     assert_matches_sql(read_answer(spark, output), topic_streams.TOPIC_STREAM_SQL, awkward_dir)
 

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyhouse.operators.line_counts import add_counts
 from tallyhouse.sources.datasets import SCHEMAS
@@ -17,7 +18,7 @@ from tallyhouse.streaming.results import publish_ledger, read_ledger
 from tallyhouse.streaming.steps import Step
 from tallyhouse.streaming.topic_sql import keep_sql_answer
 from tallyhouse.warehouse.rewrites import open_table
-from tests.support import Feed, bag, frame
+from tests.support import Feed, bag, forget_last_commit, frame
 
 COUNTS = "at timestamp_ntz, line string, n bigint"
 NOON = datetime(2025, 3, 11, 12)
@@ -131,6 +132,15 @@ def test_decoded_messages_go_once_they_are_answered(feed, output, options):
     assert bag(answer) == bag([("a", 2), ("b", 2)])
 
 
+def test_a_checkpoint_that_was_rolled_back_by_hand_is_refused(feed, output, options):
+    feed.add(clicks(0, ["a"]))
+    job = count_clicks(feed, output, options)
+    forget_last_commit(options.checkpoint)
+    with pytest.raises(StreamingQueryException, match="rolled back"):
+        count_clicks(feed, output, options).finish()
+    assert bag(job.read()) == bag([("a", 1)])
+
+
 def test_updates_write_only_the_groups_that_changed(spark, feed, output, eager):
     deliveries = [[None, *"abcdefgh"], ["a"], [None], ["b"], ["a"]]
     job = count_clicks(feed, output, replace(eager, trigger_seconds=0), "update", ["name"])

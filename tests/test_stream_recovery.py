@@ -16,7 +16,7 @@ from tallyhouse.streaming import actions, line_counts, line_monitors
 from tallyhouse.streaming.consumers import resume_consumer
 from tallyhouse.streaming.records import DEAD_LETTERS, keep_dead_letters
 from tallyhouse.streaming.steps import read_output
-from tallyhouse.streaming.topic_sql import answer_sql_per_batch, keep_sql_answer
+from tallyhouse.streaming.topic_sql import _Handover, answer_sql_per_batch, keep_sql_answer
 from tallyhouse.streaming.users import QUARANTINE, apply_user_changes, upsert_user_files
 from tallyhouse.warehouse.tables import load_table, save_table
 from tests.awkward_data import rows_of
@@ -213,6 +213,19 @@ def test_dead_letters(rough_run, output, options, awkward_dir):
     assert_matches_sql(result, topic_streams.TOPIC_DEAD_LETTERS_SQL, awkward_dir)
 
 
+@pytest.fixture
+def no_final_clean_up(monkeypatch):
+    """A job that dies before its last commit never reaches the clean-up that follows it."""
+    retire = _Handover.retire
+
+    def retire_while_running(handover):
+        if handover.reader and handover.reader.isActive:
+            retire(handover)
+
+    monkeypatch.setattr(_Handover, "retire", retire_while_running)
+
+
+@pytest.mark.usefixtures("no_final_clean_up")
 def test_current_sql_answer(spark, rough_run, output, dead_letters, options, awkward_dir):
     def start(feed):
         schema = "action string, amount bigint, ts timestamp_ntz"
