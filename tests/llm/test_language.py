@@ -48,6 +48,7 @@ def test_phrases_are_greedy_longest_matches(reference, texts):
 def test_phrases_run_on_through_long_and_periodic_texts():
     reference = f"{prose(1, 300)} xxx ababa".encode()
     texts = [prose(2, 400), prose(1, 300), "x" * 256, "x" * 3001, "", "ab" * 900 + prose(3, 90)]
+    texts += [prose(4, 10_000), "x" * 50_000]
     profile = LanguageProfile("aa", 0, SuffixAutomaton.of(reference))
     (found,) = count_phrases(Ragged.from_bytes(pa.array(texts)), [profile])
     assert list(found) == [greedy_phrases(text.encode(), reference) for text in texts]
