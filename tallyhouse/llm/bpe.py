@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.piece_cache import PieceCache
 from tallyhouse.llm.pretokenizer import piece_starts
 from tallyhouse.llm.ragged import Ragged
+from tallyhouse.llm.segments import SEGMENT_BYTES
 from tallyhouse.llm.tasks import Columns, prepare_session, with_fields
 from tallyhouse.storage import Storage
 
+_WINDOW_IDS = 2**20
+
 
 def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """Join the neighbours that make the lowest rank, leftmost first, until none can be joined.
@@ -71,7 +74,7 @@ class Vocabulary:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(partial(_merge_each, ranks=self._ranks))
+        return PieceCache(piece_starts, partial(_merge_each, ranks=self._ranks))
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -81,9 +84,8 @@ class Vocabulary:
             tokens[rank] = token
         return pa.array(tokens, pa.large_binary())
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        flat = Ragged.from_bytes(texts)
-        return self._cache.encode(flat, piece_starts(flat))
+    def encode(self, texts: pa.Array, window_bytes: int = SEGMENT_BYTES) -> Ragged:
+        return self._cache.encode(texts, window_bytes)
 
     def token_bytes(self, ids: np.ndarray) -> Ragged:
         """Return the bytes of each token. Their offsets lead back from tokens to the text."""
@@ -91,8 +93,11 @@ class Vocabulary:
         known = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
         return Ragged.from_bytes(self._tokens.take(known))
 
-    def decode(self, ids: Ragged) -> pa.Array:
-        return self.token_bytes(ids.values).regroup(ids.offsets).to_bytes()
+    def decode(self, ids: Ragged, window_ids: int = _WINDOW_IDS) -> pa.Array:
+        starts = range(0, len(ids.values) or 1, window_ids)
+        windows = (ids.window(start, start + window_ids) for start in starts)
+        decoded = [self.token_bytes(window.values).regroup(window.offsets) for window in windows]
+        return Ragged.from_windows(decoded).to_bytes()
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:

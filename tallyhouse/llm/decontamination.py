@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import materialize, scratch_tables
 from tallyhouse.llm.fm_index import FMIndex
 from tallyhouse.llm.ragged import Ragged, ranges
+from tallyhouse.llm.segments import in_segments
 from tallyhouse.llm.tasks import (
     BATCH_BYTES,
     Columns,
@@ -32,6 +33,7 @@ from tallyhouse.llm.words import ALPHANUMERIC, Words, split_words
 
 BLOCK_BYTES = 16 * 2**20
 
+_SPAN_FIELDS = ["start", "end", "first_word", "n_words"]
 _SPANS = "array<struct<start:int, end:int, first_word:int, n_words:int>>"
 _RESULT = f"n_words bigint, n_hit bigint, item_ids array<string>, spans {_SPANS}"
 
@@ -69,8 +71,8 @@ def _distinct_per_owner(values: np.ndarray, owners: np.ndarray, n_owners: int) -
     return Ragged.from_owners(pairs & 0xFFFFFFFF, pairs >> 32, n_owners)
 
 
-def _occurrences(words: Words, windows: _Windows) -> tuple[np.ndarray, np.ndarray, Ragged]:
-    """Return the first word and length of each occurrence of a window, and each text's items."""
+def _occurrences(words: Words, windows: _Windows) -> tuple[np.ndarray, Ragged]:
+    """Return a column of its text and span for each occurrence, and each text's items."""
     n_texts, coded = len(words.counts), words.strings.dictionary_encode()
     # Each text ends in a symbol of its own, so no phrase is found across two texts.
     text_ends = len(coded.dictionary) + np.arange(n_texts)
@@ -90,35 +92,47 @@ def _occurrences(words: Words, windows: _Windows) -> tuple[np.ndarray, np.ndarra
     text_phrases = _distinct_per_owner(phrases, texts, n_texts)
     items = phrase_items.take(text_phrases.values).regroup(text_phrases.offsets)
     items = _distinct_per_owner(items.values, items.owners, n_texts)
-    return positions - texts, lengths[phrases], items
-
-
-def _merge_spans(words: Words, firsts: np.ndarray, lengths: np.ndarray) -> Columns:
-    """Join occurrences that overlap or touch; return each text's number of words hit and spans."""
-    size = len(words.strings) + 1
-    changes = np.bincount(firsts, minlength=size) - np.bincount(firsts + lengths, minlength=size)
-    hit = np.flatnonzero(np.cumsum(changes))
-    texts = np.searchsorted(words.offsets, hit, side="right") - 1
-    openers = np.flatnonzero(np.diff(hit + texts, prepend=-2) > 1)
-    firsts, lengths, owners = hit[openers], np.diff(openers, append=len(hit)), texts[openers]
-    starts, ends = words.character_spans()
-    spans = pa.StructArray.from_arrays(
-        [starts[firsts], ends[firsts + lengths - 1], firsts - words.offsets[owners], lengths],
-        ["start", "end", "first_word", "n_words"],
-    )
-    n_hit = np.bincount(texts, minlength=len(words.counts))
-    return n_hit, Ragged.from_owners(spans, owners, len(n_hit)).to_lists()
-
 
-def _scan_shard(texts: pa.Array, known_spans: pa.Array, windows: _Windows) -> Columns:
-    words = _words(texts)
-    firsts, lengths, items = _occurrences(words, windows)
-    known, owners = known_spans.flatten(), known_spans.value_parent_indices().to_numpy()
-    firsts = np.concatenate([firsts, words.offsets[owners] + known.field("first_word").to_numpy()])
-    lengths = np.concatenate([lengths, known.field("n_words").to_numpy()])
-    n_hit, spans = _merge_spans(words, firsts, lengths)
-    item_ids = Ragged(windows.item_ids.take(items.values), items.offsets).to_lists()
-    return words.counts, n_hit, item_ids, spans
+    (starts, ends), firsts, lengths = words.character_spans(), positions - texts, lengths[phrases]
+    span = starts[firsts], ends[firsts + lengths - 1], firsts - words.offsets[texts], lengths
+    return np.stack([texts, *span]), items
+
+
+def _merge_spans(spans: np.ndarray) -> np.ndarray:
+    """Join the columns of a text and a span that overlap or touch, and put them in order."""
+    texts, starts, ends, firsts, lengths = spans[:, np.lexsort((spans[1], spans[0]))]
+    # With the text in the high bits, one running maximum serves all texts.
+    reach = np.maximum.accumulate(np.insert(texts << 32 | firsts + lengths, 0, -1))
+    openers = np.flatnonzero(texts << 32 | firsts > reach[:-1])
+    ends, stops = (np.maximum.reduceat(values, openers) for values in (ends, firsts + lengths))
+    firsts = firsts[openers]
+    return np.stack([texts[openers], starts[openers], ends, firsts, stops - firsts])
+
+
+def _scan(texts: pa.Array, known_spans: pa.Array, windows: _Windows, shard_bytes: int) -> Columns:
+    """Search a chunk of texts, of which a very long one makes several overlapping shards."""
+    n_texts, widest = len(texts), windows.lengths.max(initial=1)
+    known = [known_spans.value_parent_indices(), *known_spans.flatten().flatten()]
+    spans, items, n_words = [np.array(known, np.int64)], [], np.zeros(n_texts, np.int64)
+    for shard in in_segments(texts, ALPHANUMERIC, widest, shard_bytes):
+        words = _words(shard.texts)
+        found, found_items = _occurrences(words, windows)
+        owners, starts, ends, firsts, lengths = _merge_spans(found)
+        rows = shard.rows[owners]
+        firsts = firsts + n_words[rows] - shard.n_repeated
+        spans.append(np.stack([rows, starts + shard.start, ends + shard.start, firsts, lengths]))
+        items.append(np.stack([found_items.values, shard.rows[found_items.owners]]))
+        n_words[shard.rows] += words.counts - shard.n_repeated
+
+    rows, *fields = _merge_spans(np.hstack(spans))
+    items = _distinct_per_owner(*np.hstack(items), n_texts)
+    structs = pa.StructArray.from_arrays(fields, _SPAN_FIELDS)
+    return (
+        n_words,
+        np.bincount(rows, fields[-1], n_texts).astype(np.int64),
+        Ragged(windows.item_ids.take(items.values), items.offsets).to_lists(),
+        Ragged.from_owners(structs, rows, n_texts).to_lists(),
+    )
 
 
 def find_contamination(
@@ -137,7 +151,8 @@ def find_contamination(
     runs of such words, with ``start`` and ``end`` in code points.
 
     Null texts have no words. Item ids are reported as strings, each once, and null as empty. A
-    shard is about `shard_bytes` of whole texts, and at most one of the session's Arrow batches.
+    shard is about `shard_bytes` of text, and at most one of the session's Arrow batches. A longer
+    text is searched in overlapping shards, with the same result.
     """
     spark = docs.sparkSession
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
@@ -151,7 +166,7 @@ def find_contamination(
         shared = spark.sparkContext.broadcast(_Windows.of(block.toArrow(), window_words))
 
         def work(texts: pa.Array, spans: pa.Array) -> Columns:
-            return _scan_shard(texts, spans, shared.value)
+            return _scan(texts, spans, shared.value, shard_bytes)
 
         return with_fields(rows, _RESULT, work, text, known_spans, chunk_bytes=shard_bytes)
 

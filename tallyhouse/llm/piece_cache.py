@@ -1,29 +1,57 @@
 """Encoding each distinct piece of text once, however often it occurs."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 from tallyhouse.llm.ragged import Ragged
+from tallyhouse.llm.segments import SEGMENT_BYTES
 
 # About 70 MB for each worker.
 _MAX_PIECES = 500_000
 _MAX_PIECE_BYTES = 64
+# How many pieces at the end of a window may turn out otherwise once more text follows.
+_N_UNSURE = 2
 
 
 class PieceCache:
     """Remembers what `encode_new` made of short pieces: their ids, as raw unsigned 32-bit integers.
 
     When it is full, it forgets its newer half. Frequent pieces come early, and so they stay.
+    `find_starts` gives the bytes at which pieces start, among them each text's first.
     """
 
-    def __init__(self, encode_new: Callable[[list[bytes]], Iterable[bytes]]):
-        self._encode_new = encode_new
+    def __init__(
+        self,
+        find_starts: Callable[[Ragged], np.ndarray],
+        encode_new: Callable[[list[bytes]], Iterable[bytes]],
+    ):
+        self._find_starts, self._encode_new = find_starts, encode_new
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: Ragged, piece_starts: np.ndarray) -> Ragged:
-        """Return the ids of each text. A piece must start wherever a text with content does."""
+    def encode(self, texts: pa.Array, window_bytes: int = SEGMENT_BYTES) -> Ragged:
+        """Return the ids of each text, working on about `window_bytes` at a time."""
+        windows = self._windows(Ragged.from_bytes(texts), window_bytes)
+        return Ragged.from_windows([self._encode_pieces(*window) for window in windows])
+
+    def _windows(self, texts: Ragged, window_bytes: int) -> Iterator[tuple[Ragged, np.ndarray]]:
+        """Yield windows that end between two pieces, each with the starts of its own."""
+        start, size = 0, window_bytes
+        while (stop := start + size) < len(texts.values):
+            while texts.values[stop] & 0xC0 == 0x80:
+                stop -= 1
+            starts = self._find_starts(texts.window(start, stop))
+            if len(starts) > _N_UNSURE:
+                stop = start + starts[-_N_UNSURE]
+                yield texts.window(start, stop), starts[:-_N_UNSURE]
+                start, size = stop, window_bytes
+            else:
+                size *= 2
+        rest = texts.window(start)
+        yield rest, self._find_starts(rest)
+
+    def _encode_pieces(self, texts: Ragged, piece_starts: np.ndarray) -> Ragged:
         borders = np.append(piece_starts, len(texts.values))
         pieces = Ragged(texts.values, borders).to_bytes().dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import cached, quoted
 from tallyhouse.llm.ragged import Ragged, offsets_of
 from tallyhouse.llm.sampling import sample_texts
+from tallyhouse.llm.segments import SEGMENT_BYTES, in_segments
 from tallyhouse.llm.tasks import Columns, chunk_slices, map_batches, whole_text, with_fields
 from tallyhouse.llm.words import NOT_SPACE, code_points, hash_pairs, hash_strings, split_words
 
@@ -97,13 +98,25 @@ class _Features:
         buckets, counts = np.unique(everything.astype(np.int32), return_counts=True)
         return buckets, (counts / len(everything)).astype(np.float32)
 
-    def means(self, table: np.ndarray) -> np.ndarray:
-        """Return for each text the mean of `table` over its buckets."""
+    def sums(self, table: np.ndarray, n_skipped: int) -> np.ndarray:
+        """Return for each text the sum of `table` over the buckets of its words, and their number.
+
+        The first `n_skipped` words of the batch do not count.
+        """
         sums = sum(Ragged(table[part.values], part.offsets).sums() for part in self._word_parts)
         sizes = sum(part.lengths for part in self._word_parts) + 1
-        words, offsets = self._words.values, self._words.offsets
-        totals = Ragged(sums[words] + table[self._pairs.values], offsets).sums()
-        return (totals + table[_END_OF_TEXT]) / (Ragged(sizes[words], offsets).sums() + 1)
+        words, pairs = self._words.window(n_skipped), self._pairs.window(n_skipped)
+        per_word = sums[words.values] + table[pairs.values], sizes[words.values]
+        return np.array([Ragged(values, words.offsets).sums() for values in per_word])
+
+
+def _means(texts: pa.Array, table: np.ndarray, segment_bytes: int = SEGMENT_BYTES) -> np.ndarray:
+    """Return for each text the mean of `table` over its buckets."""
+    sums = np.zeros((2, len(texts)))
+    for segment in in_segments(texts, NOT_SPACE, 2, segment_bytes):
+        features = _Features(segment.texts, len(table))
+        sums[:, segment.rows] += features.sums(table, segment.n_repeated)
+    return (sums[0] + table[_END_OF_TEXT]) / (sums[1] + 1)
 
 
 def fit_quality(texts: pa.Array, labels: np.ndarray, training: Training) -> QualityModel:
@@ -173,7 +186,7 @@ def train_quality(
 
 
 def _scores(texts: pa.Array, log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -_Features(texts, len(log_odds)).means(log_odds)))
+    return np.exp(-np.logaddexp(0, -_means(texts, log_odds)))
 
 
 def score_quality(

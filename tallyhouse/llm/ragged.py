@@ -1,5 +1,6 @@
 """Many sequences in one flat array, so that a whole batch of texts is worked on without a loop."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,6 +45,12 @@ class Ragged:
         """Group `values` by the ascending numbers of the sequences they belong to."""
         return cls(values, np.searchsorted(owners, np.arange(n_sequences + 1)))
 
+    @classmethod
+    def from_windows(cls, windows: Sequence["Ragged"]) -> "Ragged":
+        """Put together what was made of one or more consecutive windows of the same sequences."""
+        values = np.concatenate([window.values for window in windows])
+        return cls(values, sum(window.offsets for window in windows))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -65,6 +72,11 @@ class Ragged:
         lengths = self.offsets[numbers + 1] - starts
         return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
 
+    def window(self, start: int, stop: int | None = None) -> "Ragged":
+        """Keep all sequences, but of their values only ``values[start:stop]``."""
+        values = self.values[start:stop]
+        return Ragged(values, np.clip(self.offsets - start, 0, len(values)))
+
     def regroup(self, offsets: np.ndarray) -> "Ragged":
         """Join the sequences from each of `offsets` up to the next into one."""
         return Ragged(self.values, self.offsets[offsets])

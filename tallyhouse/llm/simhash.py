@@ -23,6 +23,7 @@ from tallyhouse.frames import Transform, materialize, quoted, scratch_tables
 from tallyhouse.llm import golay
 from tallyhouse.llm.components import connected_components, spanning_stars
 from tallyhouse.llm.ragged import offsets_of, ranges
+from tallyhouse.llm.segments import SEGMENT_BYTES, in_segments
 from tallyhouse.llm.tasks import Columns, document_key, map_batches, unused_name, with_fields
 from tallyhouse.llm.words import NOT_SPACE, hash_strings, split_words
 from tallyhouse.operators.joins import lookup
@@ -33,7 +34,8 @@ _MANY_FINGERPRINTS = 10**9
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
-def _fingerprints(texts: pa.Array, shingle_words: int) -> Columns:
+def _votes(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    """For each text and bit, count the shingles whose hash sets it, less those that do not."""
     words = split_words(pc.ascii_lower(texts), NOT_SPACE)
     widths = np.minimum(words.counts, shingle_words)
     n_shingles = np.where(widths > 0, words.counts - widths + 1, 0)
@@ -47,8 +49,16 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> Columns:
         np.bincount(first_cells + byte, minlength=len(texts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
         for byte in hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T
     ]
-    majority = 2 * np.hstack(ones) > n_shingles[:, None]
-    return [np.packbits(majority, bitorder="little").view("<i8")]
+    return 2 * np.hstack(ones) - n_shingles[:, None]
+
+
+def _fingerprints(
+    texts: pa.Array, shingle_words: int, segment_bytes: int = SEGMENT_BYTES
+) -> Columns:
+    votes = np.zeros((len(texts), 64))
+    for segment in in_segments(texts, NOT_SPACE, shingle_words, segment_bytes):
+        votes[segment.rows] += _votes(segment.texts, shingle_words)
+    return [np.packbits(votes > 0, bitorder="little").view("<i8")]
 
 
 def with_fingerprints(docs: DataFrame, text: str = "text", shingle_words: int = 3) -> DataFrame:

@@ -37,6 +37,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tallyhouse.frames import materialize
 from tallyhouse.llm.piece_cache import PieceCache
 from tallyhouse.llm.ragged import Ragged, offsets_of
+from tallyhouse.llm.segments import SEGMENT_BYTES
 from tallyhouse.llm.tasks import Columns, map_batches, text_chunks, whole_text
 from tallyhouse.storage import Storage
 
@@ -92,7 +93,7 @@ class _Encoder:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_new)
+        return PieceCache(self._piece_starts, self._encode_new)
 
     def _ids(self, texts: list[bytes]) -> list[bytes]:
         decoded = [text.decode() for text in texts]
@@ -115,13 +116,15 @@ class _Encoder:
             found.update(zip(others, self._ids(others)))
             yield from map(found.get, some)
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        flat = Ragged.from_bytes(texts)
-        is_start = np.zeros(len(flat.values) + 1, bool)
+    def _piece_starts(self, texts: Ragged) -> np.ndarray:
+        is_start = np.zeros(len(texts.values) + 1, bool)
         if self._splits_words:
-            is_start[2:-3] = _sure_cuts(flat.values)
-        is_start[flat.offsets] = True
-        return self._cache.encode(flat, np.flatnonzero(is_start[:-1]))
+            is_start[2:-3] = _sure_cuts(texts.values)
+        is_start[texts.offsets] = True
+        return np.flatnonzero(is_start[:-1])
+
+    def encode(self, texts: pa.Array, window_bytes: int = SEGMENT_BYTES) -> Ragged:
+        return self._cache.encode(texts, window_bytes)
 
 
 def _file_system(folder: str) -> tuple[FileSystem, str]:

@@ -59,6 +59,14 @@ def test_ids_match_tiktoken_and_decode_to_the_text(vocabulary, expected_ids, tex
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@settings(deadline=None, max_examples=300)
+@given(TRICKY_TEXTS, st.integers(1, 12))
+def test_windows_may_end_anywhere(vocabulary, expected_ids, texts, size):
+    ids = vocabulary.encode(pa.array(texts), window_bytes=size)
+    assert ids.to_lists().to_pylist() == list(map(expected_ids, texts))
+    assert vocabulary.decode(ids, window_ids=size).to_pylist() == [text.encode() for text in texts]
+
+
 def test_letters_and_numbers_are_those_of_tiktoken():
     singles = {bytes([byte]): byte for byte in range(256)}
     everything = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]

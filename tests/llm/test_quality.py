@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import plans
-from tallyhouse.llm.quality import Training, _Features, score_quality, train_quality
+from tallyhouse.llm.quality import Training, _Features, _means, score_quality, train_quality
 from tallyhouse.llm.sampling import sample_texts
 from tests.llm.support import ODD_DOCS, assert_keeps_clashing_columns, documents, prose, stored
 from tests.support import bag, frame
@@ -20,12 +20,13 @@ def junk(seed, n_words=40):
     return "!! ".join(words).upper() if seed % 2 else " ".join(sorted(words[::4] * 4))
 
 
-def test_batch_scoring_equals_the_mean_over_each_bag():
+@pytest.mark.parametrize("segment_bytes", [2**21, 5000])
+def test_batch_scoring_equals_the_mean_over_each_bag(segment_bytes):
     texts = [text or "" for _, text in ODD_DOCS]
     table = np.random.default_rng(0).normal(size=1000)
     bags = [_Features(pa.array([text]), len(table)).bag(0) for text in texts]
     expected = [shares @ table[buckets] for buckets, shares in bags]
-    assert _Features(pa.array(texts), len(table)).means(table) == pytest.approx(expected, abs=1e-6)
+    assert _means(pa.array(texts), table, segment_bytes) == pytest.approx(expected, abs=1e-6)
 
 
 def test_unseen_texts_and_odd_rows(spark):

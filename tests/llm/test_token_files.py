@@ -1,12 +1,14 @@
 import random
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import plans
-from tallyhouse.llm.token_files import read_token_files, write_token_files
+from tallyhouse.llm.token_files import _Encoder, read_token_files, write_token_files
 from tests.llm.support import ODD_DOCS, documents, stored
 from tests.support import bag
 
@@ -44,6 +46,16 @@ def test_round_trip_of_odd_rows(spark, tmp_path, name, end_id):
     assert [tuple(stream[row.start : row.start + row.n_tokens]) for row in found] == ids
 
 
+@pytest.mark.parametrize("name", [BYTE_LEVEL, "word_bpe_49k.json"])
+def test_windows_may_end_anywhere(name):
+    encoder = _Encoder(Path(plans.tokenizer_file(name).removeprefix("file://")).read_text())
+    chance, parts = random.Random(6), [*"aZ9 \n.'sé漢\xa0", "  ", "'re", " the"]
+    texts = ["".join(chance.choices(parts, k=n % 60)) for n in range(120)]
+    for size in (1, 7, 50):
+        ids = encoder.encode(pa.array(texts), window_bytes=size)
+        assert ids.to_lists().to_pylist() == encode_whole(texts, name)
+
+
 def test_strays_are_ignored_and_damage_is_noticed(spark, tmp_path):
     docs, tokenizer = documents(spark, [(1, "a b c")]), plans.tokenizer_file(BYTE_LEVEL)
     (shard,) = write_token_files(docs, str(tmp_path), tokenizer, 2).collect()
