@@ -46,6 +46,7 @@ _DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, packed_ids binary"
 _TOKENS_PER_READ = 2**20
 _PIECES_PER_CALL = 256
 _BLANK_AND_VISIBLE = re.compile(b" [!-~]")
+_HADOOP_S3 = re.compile(r"\As3[an]:")
 _MODEL_EXTRAS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 
 
@@ -129,7 +130,7 @@ class _Encoder:
 
 def _file_system(folder: str) -> tuple[FileSystem, str]:
     """Open a folder whose name is written as Hadoop does, with a scheme and without escapes."""
-    return FileSystem.from_uri(quote(folder, safe="/:@"))
+    return FileSystem.from_uri(quote(_HADOOP_S3.sub("s3:", folder), safe="/:@"))
 
 
 def _write_shard(

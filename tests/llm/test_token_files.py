@@ -1,5 +1,6 @@
 import random
 from pathlib import Path
+from types import SimpleNamespace
 from zlib import crc32
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import plans
-from tallyhouse.llm.token_files import _Encoder, read_token_files, write_token_files
+from tallyhouse.llm.token_files import _Encoder, _file_system, read_token_files, write_token_files
 from tests.llm.support import ODD_DOCS, documents, stored
 from tests.support import bag
 
@@ -69,6 +70,19 @@ def test_strays_are_ignored_and_damage_is_noticed(spark, tmp_path):
         read_token_files(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize(
+    "folder, uri",
+    [
+        ("s3a://bucket/my tokens", "s3://bucket/my%20tokens"),
+        ("hdfs://names:8020/s3a:/tokens", "hdfs://names:8020/s3a:/tokens"),
+    ],
+)
+def test_hadoop_names_become_those_of_arrow(monkeypatch, folder, uri):
+    # The bucket and the host are made up for the test, and never opened.
+    monkeypatch.setattr("tallyhouse.llm.token_files.FileSystem", SimpleNamespace(from_uri=str))
+    assert _file_system(folder) == uri
+
+
 def test_empty_table(spark, output):
     write_token_files(documents(spark, []), output, plans.tokenizer_file(BYTE_LEVEL), 2)
     assert read_token_files(spark, output).collect() == []
