@@ -1,8 +1,8 @@
 """Nearest neighbours by cosine: estimated from one-bit codes, then reranked exactly.
 
-Every block of queries meets every block of the index in a task of its own. There the codes bound
-each cosine from above, and only vectors whose bound reaches a query's k-th best exact cosine so
-far are compared exactly. A task returns k rows for each of its queries.
+Every block of queries meets every block of the index in a cell, and cells are dealt out evenly to
+tasks. In a cell the codes bound each cosine from above, and only vectors whose bound reaches a
+query's k-th best exact cosine so far are compared exactly. A cell gives k rows for each query.
 """
 
 from collections.abc import Iterator
@@ -25,6 +25,8 @@ BLOCK_VALUES = 2**21
 _CODES = "bits binary, scale float, shift float, error float"
 _FOUND = "query_id bigint, vec_id bigint, score double"
 _QUERIES_PER_TILE, _CODES_PER_TILE, _VALUES_PER_RERANK = 256, 4096, 2**20
+# A large search has millions of cells, which is more than a shuffle can have partitions.
+_MAX_TASKS_PER_CORE = 8
 # Covers the rounding of 32-bit floats where a code's own error is next to nothing.
 _ROUNDING = 1e-5
 
@@ -175,19 +177,20 @@ def nearest_neighbours(
     The score is the exact cosine in double precision, and ties go to the smaller id. A query never
     finds its own id, and queries are passed over by the rules of `build_index`. A neighbour is
     missed only if its estimate is over `margin` standard errors too low. A task holds about
-    `block_values` components of queries, and as many of the index.
+    `block_values` components of queries at a time, and as many of the index.
     """
     queries, quantizer = _usable(queries, id_column, vector), index.quantizer
     block_rows = max(block_values // len(quantizer.value.centre), 1)
     n_query_blocks = max(ceil(queries.count() / block_rows), 1)
     n_cores = queries.sparkSession.sparkContext.defaultParallelism
     n_index_blocks = max(ceil(index.n_rows / block_rows), ceil(n_cores / n_query_blocks))
+    n_tasks = min(n_query_blocks * n_index_blocks, _MAX_TASKS_PER_CORE * n_cores)
+    cell = (F.col("query_block") * n_index_blocks + F.col("index_block")).alias("cell")
 
     def in_cells(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]):
-        rows = rows.withColumn(own[0], F.pmod(F.xxhash64("id"), F.lit(own[1])).cast("int"))
-        rows = rows.withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))))
-        cell = ["query_block", "index_block"]
-        return rows.repartition(n_query_blocks * n_index_blocks, *cell).groupBy(*cell)
+        placed = rows.withColumn(own[0], F.pmod(F.xxhash64("id"), F.lit(own[1])).cast("int"))
+        placed = placed.withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))))
+        return placed.select(*rows.columns, cell).repartitionById(n_tasks, "cell").groupBy("cell")
 
     make_batch = batch_maker(_FOUND)
 

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 
@@ -5,7 +7,7 @@ from tallyhouse.llm import plans
 from tallyhouse.llm.bit_codes import Quantizer
 from tallyhouse.llm.neighbours import build_index, nearest_neighbours
 from tests.llm.support import stored, with_clashing_columns
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -43,6 +45,15 @@ def test_recall_on_clusters(spark, block_values):
     assert_close_to_brute_force(found, matrix, range(120))
 
 
+def test_many_cells_share_a_bounded_number_of_tasks(spark):
+    matrix = np.random.default_rng(3).normal(size=(120, 8))
+    vectors = frame(spark, VECTORS, enumerate(matrix.tolist()))
+    found = nearest_neighbours(build_index(vectors), vectors, block_values=8 * 10)
+    exchanges = re.findall(r"Exchange .*cell#\d+\)?, (\d+)\)", physical_plan(found))
+    assert exchanges == [str(8 * spark.sparkContext.defaultParallelism)] * 2
+    assert_close_to_brute_force(found.collect(), matrix, range(120))
+
+
 def test_copies_tie_by_id(spark):
     vectors = frame(spark, VECTORS, [(n, [0.3, 0.7, -0.1]) for n in range(300)])
     found = nearest_neighbours(build_index(vectors), vectors.where("vec_id = 2"))
