@@ -8,14 +8,14 @@ that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import materialize, scratch_tables, spread
+from tallyhouse.frames import materialize, spread
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.line_dedup import remove_repeated_lines
 from tallyhouse.llm.plans import MIN_QUALITY, quality_model, read_corpus, with_tokens
 from tallyhouse.llm.quality import score_quality
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.tasks import unused_name
-from tallyhouse.storage import Storage
+from tallyhouse.storage import OwnFolders, Storage, new_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,13 +64,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
-    with scratch_tables(spark) as store:
-        for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+    """Apply all stages to ``documents``. Each result is written to the shared folder and reread.
+
+    It is removed once the next is complete, so the folder holds at most two of them.
+    """
+    docs, storage, previous = read_corpus(spark, sf_dir, "documents"), OwnFolders(spark), None
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        storage.claim(folder)
+        docs = materialize(stage(spark, docs, sf_dir), f"{folder}/rows")
+        if previous:
+            storage.remove(previous)
+        previous = folder
+    return docs
 
 
 def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
