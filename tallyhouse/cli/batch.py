@@ -103,6 +103,12 @@ def read_ledger(spark: SparkSession, args: Namespace) -> None:
     _deliver(results.read_ledger(spark, args.folder), args)
 
 
+def list_folded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a ledger that were folded into others and are no longer read."""
+    for folder in results.folded_folders(spark, args.folder):
+        print(folder)
+
+
 def read_answer(spark: SparkSession, args: Namespace) -> None:
     """Read the current answer of topic-sql in mode complete."""
     _deliver(topic_sql.read_answer(spark, args.folder), args)
@@ -186,6 +192,9 @@ def add_commands(commands) -> None:
     parser.add_argument("folder", help="the output folder of the job")
     _add_output(parser)
 
+    parser = add_command(commands, list_folded)
+    parser.add_argument("folder", help="the output folder of the job")
+
     parser = add_command(commands, read_answer)
     parser.add_argument("folder", help="the output folder of the job")
     _add_output(parser)

@@ -6,13 +6,14 @@ the contributions on reading. A step writes only what it changes, and looks back
 periods that its own rows reach, so its cost does not grow with the age of the stream.
 
 Every few steps, a job folds the folders that it has written since its start, and removes them a
-while later. The few that an earlier run left in a period stay as they are.
+while later. Those of earlier runs are folded once a period has many, but are never removed.
 """
 
 from collections import deque
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from itertools import takewhile
 from time import monotonic
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,6 +60,7 @@ class Ledger:
         self._fold_steps = options.fold_steps
         self._grace_seconds = options.grace_seconds
         self._unfolded: list[list[int]] = []
+        self._visited: set[int] = set()
         self._covered: deque[tuple[float, Part]] = deque()
         self._check_belongs_to(options.checkpoint)
 
@@ -89,8 +91,13 @@ class Ledger:
                     self._storage.publish(f"{staged}/period={period}", folder)
         while self._covered and self._covered[0][0] + self._grace_seconds <= monotonic():
             self._storage.remove(self._covered.popleft()[1].folder(self._path))
+        if not step.is_first:
+            first_visits = set(periods) - self._visited
+            self._fold_parts(step, (self._inherited(step, period) for period in first_visits))
+        self._visited.update(periods)
         if len(self._unfolded) >= self._fold_steps:
-            self._fold_before(step, set().union(*self._unfolded))
+            appended_to = set().union(*self._unfolded)
+            self._fold_parts(step, (self._own(step, period) for period in appended_to))
             self._unfolded.clear()
         self._unfolded.append(periods)
 
@@ -166,14 +173,24 @@ class Ledger:
             filed.write.parquet(f"{scratch}/rows", partitionBy="period")
             yield f"{scratch}/rows"
 
-    def _foldable(self, step: Step, period: int) -> list[Part]:
-        folders = {part: part.folder(self._path) for part in self._parts_before(step, [period])}
-        own = {part: folder for part, folder in folders.items() if folder in self._storage}
-        return worth_folding({part: self._storage.size(folder) for part, folder in own.items()})
+    def _is_own(self, part: Part) -> bool:
+        return part.folder(self._path) in self._storage
+
+    def _own(self, step: Step, period: int) -> list[Part]:
+        """Return this run's parts back to the newest of another run, which a fold must not span."""
+        return list(takewhile(self._is_own, reversed(self._parts_before(step, [period]))))
+
+    def _inherited(self, step: Step, period: int) -> list[Part]:
+        """Return the parts that earlier runs left, if they are many."""
+        parts = self._parts_before(step, [period])
+        return parts if len(parts) > self._fold_steps else []
+
+    def _worth_folding(self, parts: list[Part]) -> list[Part]:
+        return worth_folding({part: self._storage.size(part.folder(self._path)) for part in parts})
 
-    def _fold_before(self, step: Step, periods: Iterable[int]) -> None:
-        """Fold parts of `periods`. Spark has committed their steps, so none will be replayed."""
-        groups = [group for period in periods if (group := self._foldable(step, period))]
+    def _fold_parts(self, step: Step, candidates: Iterable[list[Part]]) -> None:
+        """Fold adjacent parts per period. Spark has committed their steps, so none is replayed."""
+        groups = list(filter(None, map(self._worth_folding, candidates)))
         if not groups:
             return
         rows = self._scan(step.spark, [part for group in groups for part in group])
@@ -184,7 +201,7 @@ class Ledger:
                 # Rows that cancel out write nothing, yet their parts have to be covered.
                 self._storage.make_folder(f"{staged}/period={whole.period}")
                 self._storage.publish(f"{staged}/period={whole.period}", whole.folder(self._path))
-                self._covered.extend((monotonic(), part) for part in group)
+                self._covered.extend((monotonic(), part) for part in group if self._is_own(part))
 
     def _parts_before(self, step: Step, periods: Iterable[int]) -> list[Part]:
         listings = (parts_of_period(self._storage, self._path, period) for period in periods)

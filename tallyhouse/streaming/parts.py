@@ -5,7 +5,7 @@ it is renamed into the ledger, because readers pass over every folder that anoth
 stop at any point neither loses nor doubles a row.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +25,13 @@ class Part(NamedTuple):
         return f"{ledger}/period={self.period}/step={steps}"
 
 
-def parts_of_period(storage: Storage, ledger: str, period: int) -> list[Part]:
-    """Return the parts that no other one covers, oldest first."""
+def _listed(storage: Storage, ledger: str, period: int) -> list[Part]:
     names = storage.folder_values(f"{ledger}/period={period}", "step", r"\d+(?:_\d+)?")
     ranges = (name.split("_") for name in names)
-    listed = (Part(period, int(steps[0]), int(steps[-1])) for steps in ranges)
+    return [Part(period, int(steps[0]), int(steps[-1])) for steps in ranges]
+
+
+def _standing(listed: Sequence[Part]) -> list[Part]:
     standing = []
     for part in sorted(listed, key=lambda part: (part.first, -part.last)):
         if not standing or part.last > standing[-1].last:
@@ -37,6 +39,18 @@ def parts_of_period(storage: Storage, ledger: str, period: int) -> list[Part]:
     return standing
 
 
+def parts_of_period(storage: Storage, ledger: str, period: int) -> list[Part]:
+    """Return the parts that no other one covers, oldest first."""
+    return _standing(_listed(storage, ledger, period))
+
+
+def covered_parts(storage: Storage, ledger: str) -> Iterator[Part]:
+    """Yield the parts that were folded into another, and that no new reader will open."""
+    for period in storage.numbered_folders(ledger, "period"):
+        listed = _listed(storage, ledger, period)
+        yield from sorted(set(listed).difference(_standing(listed)))
+
+
 def all_parts(storage: Storage, ledger: str) -> list[Part]:
     """Return the standing parts of all periods."""
     periods = storage.numbered_folders(ledger, "period")

@@ -1,6 +1,7 @@
 """Getting at a streaming job's ledger from outside the job: directly, or as a warehouse table."""
 
 import json
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tallyhouse.operators.line_counts import add_counts
 from tallyhouse.operators.sketches import merge_sketches
 from tallyhouse.storage import Storage
 from tallyhouse.streaming.ledgers import SIGN, cancel_out
-from tallyhouse.streaming.parts import all_parts, scan_parts
+from tallyhouse.streaming.parts import all_parts, covered_parts, scan_parts
 from tallyhouse.warehouse.rewrites import open_table, rewrite
 from tallyhouse.warehouse.tables import create_table
 
@@ -36,6 +37,14 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return _combined(scan_parts(spark, path, parts).drop("period"))
 
 
+def folded_folders(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield the folders of a ledger whose rows now stand in another.
+
+    Its owner can remove them while the job is stopped and no older reader is still at work.
+    """
+    return (part.folder(path) for part in covered_parts(Storage(spark), path))
+
+
 def publish_ledger(spark: SparkSession, path: str, name: str) -> None:
     """Bring table `name` up to date with the result in `path`, while its job keeps running.
 

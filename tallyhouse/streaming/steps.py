@@ -41,7 +41,8 @@ class StreamOptions:
     settings: Spark settings for this job alone, such as its number of shuffle partitions.
     first_step: the number of the first step. A source that cannot be replayed needs a greater one
         at every start.
-    fold_steps: after this many steps, the job folds what they appended into fewer files.
+    fold_steps: after this many steps, the job folds what they appended into fewer files. It also
+        folds a period in which earlier runs have left more folders than this.
     grace_seconds: how long files stay once they are folded, for readers that have listed them.
     """
 

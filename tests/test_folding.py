@@ -11,9 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.operators.line_counts import add_counts
 from tallyhouse.sources.datasets import SCHEMAS
-from tallyhouse.storage import OwnFolders
+from tallyhouse.storage import OwnFolders, Storage
 from tallyhouse.streaming.ledgers import Ledger, RevisableLedger
-from tallyhouse.streaming.parts import Part, worth_folding
+from tallyhouse.streaming.parts import Part, all_parts, worth_folding
 from tallyhouse.streaming.results import publish_ledger, read_ledger
 from tallyhouse.streaming.steps import Step
 from tallyhouse.streaming.topic_sql import keep_sql_answer
@@ -64,6 +64,29 @@ def test_a_replay_after_a_fold_counts_once_and_spares_the_earlier_run(spark, out
     assert step_folders(output) == left_behind | {"step=3_5", "step=6", "step=7"}
 
 
+def test_runs_of_one_step_each_leave_few_folders_to_read(spark, output, eager, run, capsys):
+    for number in range(12):
+        count_once(spark, Ledger(spark, output, COUNTS, "at", eager, add_counts), number)
+        assert len(all_parts(Storage(spark), output)) <= 3
+    assert bag(read_ledger(spark, output)) == bag([(NOON, "a", 12)])
+    assert step_folders(output) >= {f"step={number}" for number in range(12)}
+
+    run("list-folded", output)
+    folded = {Path(line).name for line in capsys.readouterr().out.splitlines()}
+    assert step_folders(output) - folded == {"step=0_10", "step=11"}
+
+
+def test_no_fold_spans_the_folder_of_a_replayed_step(spark, output, eager):
+    ledger = Ledger(spark, output, COUNTS, "at", replace(eager, fold_steps=99), add_counts)
+    for number in range(4):
+        count_once(spark, ledger, number)
+    restarted = Ledger(spark, output, COUNTS, "at", eager, add_counts)
+    for number in range(3, 9):
+        count_once(spark, restarted, number)
+        assert bag(restarted.read()) == bag([(NOON, "a", number + 1)])
+    assert {"step=0_2", "step=3"} <= step_folders(output)
+
+
 def test_a_reader_outlives_a_fold(spark, output, options):
     ledger = Ledger(spark, output, COUNTS, "at", replace(options, fold_steps=2), add_counts)
     for number in range(4):
