@@ -9,7 +9,7 @@ from tallyhouse.operators.word_counts import count_with_holders, count_words
 from tallyhouse.session import session_settings
 from tallyhouse.sources.files import read_text
 from tallyhouse.warehouse.partitions import WHOLE_TABLE
-from tallyhouse.warehouse.rewrites import open_table, rewrite
+from tallyhouse.warehouse.rewrites import open_table, rewrite_once
 from tallyhouse.warehouse.tables import create_table, load_table, save_table
 
 WORD_TOTALS = "word string, n bigint, first_day date, last_day date"
@@ -40,12 +40,8 @@ def add_word_load(files: DataFrame, load_id: str, table: str) -> bool:
     finished together with its counts, so it counts once even if the job stops halfway. Returns
     whether this call added it.
     """
-    spark, finished = files.sparkSession, f"tallyhouse.load.{load_id}"
+    spark = files.sparkSession
     create_table(spark, table, WORD_TOTALS)
-    totals = open_table(spark, table)
-    if finished in totals.properties:
-        return False
-
     day = F.col("modified_at").cast("date")
     occurrences = files.select(F.explode(words("body")), F.lit(1), day, day)
 
@@ -60,5 +56,4 @@ def add_word_load(files: DataFrame, load_id: str, table: str) -> bool:
             )
         )
 
-    rewrite(totals, [WHOLE_TABLE], with_load, bookmarks={finished: "finished"})
-    return True
+    return rewrite_once(open_table(spark, table), load_id, [WHOLE_TABLE], with_load)

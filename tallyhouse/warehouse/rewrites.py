@@ -12,7 +12,9 @@ stop and the next `open_table`, they may see some partitions changed and others
 import json
 import logging
 import posixpath
+import uuid
 from collections.abc import Collection, Mapping
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,7 @@ from tallyhouse.storage import Storage
 from tallyhouse.warehouse.partitions import PARTITIONED_WRITE, Table
 
 _STAGED = "tallyhouse.staged"
+_LAST_LOAD = "tallyhouse.last_load"
 
 _log = logging.getLogger(__name__)
 
@@ -69,6 +72,25 @@ def rewrite(
         _move_in(table)
 
 
+def rewrite_once(
+    table: Table, load_id: str, partitions: Collection[str] | None, transform: Transform
+) -> bool:
+    """Call `rewrite` unless the load `load_id` has finished before, and return whether it did.
+
+    The newest load is a bookmark, so it is recorded together with its rows. Before another takes
+    its place, it becomes a marker in a folder beside the table.
+    """
+    storage, last = Storage(table.spark), table.properties.get(_LAST_LOAD)
+    folder = posixpath.dirname(last) if last else f"loads-{uuid.uuid4().hex}"
+    marker = f"{folder}/{sha256(load_id.encode()).hexdigest()}"
+    if marker == last or storage.exists(f"{_parent(table)}/{marker}"):
+        return False
+    if last:
+        storage.make_folder(f"{_parent(table)}/{last}")
+    rewrite(table, partitions, transform, bookmarks={_LAST_LOAD: marker})
+    return True
+
+
 def _parent(table: Table) -> str:
     return posixpath.dirname(table.location.rstrip("/"))
 

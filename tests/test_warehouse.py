@@ -11,6 +11,7 @@ from tallyhouse.warehouse.compaction import compact_table, file_census
 from tallyhouse.warehouse.merge import KeyedTable, delete_keys, merge_into
 from tallyhouse.warehouse.partitions import Table
 from tallyhouse.warehouse.retention import expire_partitions
+from tallyhouse.warehouse.rewrites import open_table
 from tallyhouse.warehouse.tables import TableExistsError, append_widening, load_table, save_table
 from tests.support import assert_matches_sql, bag, frame
 
@@ -206,3 +207,16 @@ def test_a_word_load_counts_once_even_if_it_stopped(spark, table, monkeypatch):
     assert not add(1, "a b a")
     totals = load_table(spark, table).selectExpr("word", "n", "day(first_day)", "day(last_day)")
     assert bag(totals) == bag([("a", 2, 1, 1), ("b", 2, 1, 2), ("c", 1, 2, 2)])
+
+
+def test_word_loads_add_no_properties_and_are_forgotten_with_their_table(spark, table):
+    load = frame(spark, "modified_at timestamp_ntz, body string", [(datetime(2025, 1, 1), "a")])
+    load_ids = ["first", "../it's: 100%", ""]
+    assert add_word_load(load, load_ids[0], table)
+    properties = set(open_table(spark, table).properties)
+    assert [add_word_load(load, load_id, table) for load_id in load_ids] == [False, True, True]
+    assert not any(add_word_load(load, load_id, table) for load_id in load_ids)
+    assert set(open_table(spark, table).properties) == properties
+    assert bag(load_table(spark, table).select("n")) == bag([(3,)])
+    spark.sql(f"DROP TABLE {table}")
+    assert add_word_load(load, load_ids[0], table)
