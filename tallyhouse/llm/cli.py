@@ -55,7 +55,7 @@ def rate_quality(spark: SparkSession, args: Namespace) -> None:
 
 def dedup_lines(spark: SparkSession, args: Namespace) -> None:
     """Delete the runs of lines that occur earlier in the corpus."""
-    least = {"min_lines": args.min_lines, "min_chars": args.min_chars}
+    least = {name: getattr(args, name) for name in ("min_lines", "min_chars", "min_documents")}
     remove_repeated_lines(_input(spark, args), **least).write.parquet(args.output)
 
 
@@ -133,7 +133,8 @@ def build_parser() -> ArgumentParser:
 
     add = command(dedup_lines)
     add("--min-lines", type=positive, default=1, help="of a run that is deleted")
-    add("--min-chars", type=positive, default=20, help="of a run that is deleted")
+    add("--min-chars", type=positive, default=20, help="of a rare run that is deleted")
+    add("--min-documents", type=positive, default=10, help="that make a short line boilerplate")
 
     add = command(dedup_documents)
     add("--shingle-words", type=positive, default=3)

@@ -5,8 +5,9 @@ between such lines, and of equal stretches only the first. Texts are shuffled on
 runs that they lose.
 """
 
+from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,17 +62,44 @@ def _later_copies(stretches: DataFrame, store: Transform, block_rows: int) -> Da
     return whole_stretches.unionByName(inside_stretches)
 
 
-def _delete_runs(text: str, runs: list[dict], min_chars: int) -> str:
+def _frequent_lines(stretches: DataFrame, min_documents: int, store: Transform) -> DataFrame:
+    """Return ``(document, start)`` for each line that stands in `min_documents` or more."""
+    lines = stretches.select("place.*", F.posexplode("symbols").alias("offset", "symbol"))
+    counts = lines.groupBy("symbol").agg(F.count_distinct("document").alias("n_documents"))
+    frequent = store(counts.where(F.col("n_documents") >= min_documents).select("symbol"))
+    found = lookup(lines, frequent, ["symbol"], "left_semi")
+    return found.selectExpr("document", "start + offset AS start")
+
+
+def _lost_ranges(
+    sizes: list[int], marks: list[dict], min_lines: int, min_chars: int
+) -> Iterator[tuple[int, int]]:
+    """Yield each long run, and of a short one the parts that are made of frequent lines.
+
+    A mark is a repeated run, or a frequent line if it has no ``n_lines``.
+    """
+    sizes_before = [0, *accumulate(sizes)]
+    frequent = {mark["start"] for mark in marks if not mark["n_lines"]}
+    for run in (mark for mark in marks if mark["n_lines"]):
+        start, stop = run["start"], run["start"] + run["n_lines"]
+        if sizes_before[stop] - sizes_before[start] >= min_chars:
+            yield start, stop
+            continue
+        for is_frequent, part in groupby(range(start, stop), frequent.__contains__):
+            numbers = list(part)
+            if is_frequent and len(numbers) >= min_lines:
+                yield numbers[0], numbers[-1] + 1
+
+
+def _delete_runs(text: str, marks: list[dict], min_lines: int, min_chars: int) -> str:
     lines = text.split("\n")
     sizes = [len(line.strip(_MARGIN)) for line in lines]
     starts = [*(number for number, size in enumerate(sizes) if size), len(lines)]
-    sizes_before = [0, *accumulate(sizes)]
+    lost = _lost_ranges([size for size in sizes if size], marks, min_lines, min_chars)
     kept, done = [], 0
-    for run in runs:
-        start, stop = starts[run["start"]], starts[run["start"] + run["n_lines"]]
-        if sizes_before[stop] - sizes_before[start] >= min_chars:
-            kept += lines[done:start]
-            done = stop
+    for start, stop in sorted(lost):
+        kept += lines[done : starts[start]]
+        done = max(done, starts[stop])
     rest = "\n".join(kept + lines[done:])
     return rest if rest.strip(_MARGIN + "\n") else ""
 
@@ -84,11 +112,15 @@ def remove_repeated_lines(
     min_chars: int = 20,
     n_removed: str = "n_chars_removed",
     block_rows: int = BLOCK_ROWS,
+    min_documents: int = 10,
 ) -> DataFrame:
     """Delete every run of lines that also starts earlier, and add the characters lost as a column.
 
     Earlier means in a document with a smaller id, or higher up in the same one. A run needs
-    `min_lines` lines and `min_chars` characters, which spares short lines that repeat by chance.
+    `min_lines` lines. If each of them stands in `min_documents` documents, it is boilerplate and
+    goes however short it is. A rarer run also needs `min_chars` characters, which spares short
+    lines that repeat by chance.
+
     Lines compare without the blanks, tabs and carriage returns around them. Blank lines neither
     count nor end a run, and go with the line above them.
 
@@ -96,18 +128,20 @@ def remove_repeated_lines(
     null. Null ids come last, and texts that share an id are ordered by a hash. Rows with the same
     id and text are one document, and all get its result.
     """
-    key, runs, length = unused_name(), unused_name(), unused_name()
+    key, marks, length = unused_name(), unused_name(), unused_name()
     with scratch_tables(docs.sparkSession) as store:
-        copies = _later_copies(store(_stretches(docs, id_column, text, store)), store, block_rows)
+        stretches = store(_stretches(docs, id_column, text, store))
         losses = materialize(
-            copies.where(F.col("n_lines") >= min_lines)
+            _later_copies(stretches, store, block_rows)
+            .where(F.col("n_lines") >= min_lines)
+            .unionByName(_frequent_lines(stretches, min_documents, store), allowMissingColumns=True)
             .groupBy(F.col("document").alias(key))
-            .agg(F.sort_array(F.collect_list(F.struct("start", "n_lines"))).alias(runs))
+            .agg(F.sort_array(F.collect_list(F.struct("start", "n_lines"))).alias(marks))
         )
     rows = attach(docs.withColumn(length, F.length(text)), document_key(id_column, text), losses)
-    delete = partial(_delete_runs, min_chars=min_chars)
+    delete = partial(_delete_runs, min_lines=min_lines, min_chars=min_chars)
     return (
-        edit_texts(rows, text, F.col(runs), delete)
+        edit_texts(rows, text, F.col(marks), delete)
         .withColumn(n_removed, F.coalesce(F.col(length) - F.length(text), F.lit(0)))
-        .drop(runs, length)
+        .drop(marks, length)
     )

@@ -1,5 +1,6 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import takewhile
 from os.path import commonprefix
 
 from tallyhouse.frames import materialize
@@ -23,12 +24,17 @@ def earlier_repeats(sequences):
             seen[symbol].append(suffix)
 
 
-def deduplicated(rows, min_lines=1, min_chars=20):
+def deduplicated(rows, min_lines=1, min_chars=20, min_documents=10):
     """The result for texts without blank lines or margins."""
     lines, doomed = {doc_id: text.split("\n") for doc_id, text in sorted(rows)}, set()
+    counts = Counter(line for own in lines.values() for line in set(own))
     for doc_id, start, length in earlier_repeats(lines.items()):
         if length >= min_lines and len("".join(lines[doc_id][start : start + length])) >= min_chars:
             doomed |= {(doc_id, number) for number in range(start, start + length)}
+        run = lines[doc_id][start : start + length]
+        n_frequent = len(list(takewhile(lambda line: counts[line] >= min_documents, run)))
+        if n_frequent >= min_lines:
+            doomed |= {(doc_id, number) for number in range(start, start + n_frequent)}
     return [
         (doc_id, "\n".join(line for n, line in enumerate(own) if (doc_id, n) not in doomed))
         for doc_id, own in lines.items()
@@ -64,6 +70,20 @@ def test_runs_of_common_lines(spark):
     assert bag(found.select("doc_id", "text")) == bag(deduplicated(rows, 3, 30))
 
 
+def test_a_short_footer_goes_and_short_chance_repeats_stay(spark):
+    refrain = "\n".join(f"{prose(100 + n, 8)}\nHey!" for n in range(12))
+    cases = [
+        (0, f"{prose(0, 8)}\nYes.\nShare", f"{prose(0, 8)}\nYes.\nShare"),
+        *((n, f"{prose(n, 8)}\n\n Share\r", f"{prose(n, 8)}\n") for n in range(1, 8)),
+        (8, "Share", ""),
+        (9, f"{prose(9, 8)}\nYes.\nShare", f"{prose(9, 8)}\nYes."),
+        (10, f"Yes.\n{prose(10, 8)}", f"Yes.\n{prose(10, 8)}"),
+        (11, refrain, refrain),
+    ]
+    found = remove_repeated_lines(documents(spark, [case[:2] for case in cases]))
+    assert bag(found.select("doc_id", "text")) == bag(case[::2] for case in cases)
+
+
 def test_odd_rows(spark):
     first, second, third = (prose(seed, 8) for seed in range(3))
     cases = [
