@@ -22,7 +22,6 @@ from tallyhouse.operators.joins import lookup
 
 UNDETERMINED = "und"
 
-_TEXTS_PER_LANGUAGE = 1000
 # All of a text is parsed, in lanes that advance together. Their length changes no result.
 _LANE_BYTES = 256
 _LETTER = r"\p{L}"
@@ -45,21 +44,25 @@ def _letters_only(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts), _BETWEEN_WORDS, " ")
 
 
-def _draw_texts(rows: DataFrame, budget: int) -> DataFrame:
+def _draw_texts(rows: DataFrame, budget: int, n_texts: int, max_text_share: float) -> DataFrame:
     """Return the texts drawn for each language, each with the ``room`` that is left for it.
 
-    A language is thinned out by hash before it is ranked, so a dominant one fills no task.
+    A language is thinned out by hash before it is ranked, so a dominant one fills no task. Its
+    short and long texts are thinned apart, so that many long ones displace no short one.
     """
-    in_order = Window.partitionBy("language").orderBy("draw")
+    kind, size, is_long = ["language", "is_long"], F.col("size"), F.col("is_long")
+    in_order = Window.partitionBy("language").orderBy(F.when(is_long, size).otherwise(0), "draw")
     with scratch_tables(rows.sparkSession) as store:
-        sizes = rows.select("language", "draw", F.octet_length("text").alias("size"))
-        sizes = store(sizes.distinct())
-        stride = F.ceil(F.count("*") / _TEXTS_PER_LANGUAGE).alias("stride")
+        # One more byte parts a text from the next.
+        sizes = rows.select("language", "draw", (F.octet_length("text") + 1).alias("size"))
+        sizes = store(sizes.distinct().withColumn("is_long", size > budget * max_text_share))
+        stride = F.ceil(F.count("*") / n_texts).alias("stride")
+        strides = store(sizes.groupBy(*kind).agg(stride, F.min("draw").alias("first")))
         return materialize(
-            lookup(sizes, store(sizes.groupBy("language").agg(stride)), ["language"], "inner")
-            .where(F.pmod("draw", "stride") == 0)
-            .withColumn("room", budget - F.sum("size").over(in_order) + F.col("size"))
-            .where(F.col("room") > 0)
+            lookup(sizes, strides, kind, "inner")
+            .where((F.pmod("draw", "stride") == 0) | (F.col("draw") == F.col("first")))
+            .withColumn("room", budget - F.sum(size).over(in_order) + size)
+            .where(F.col("room") >= F.when(is_long, 1).otherwise(size))
         )
 
 
@@ -69,11 +72,15 @@ def learn_languages(
     language: str = "lang",
     bytes_per_language: int = 2**17,
     max_bytes: int = 2**23,
+    texts_per_language: int = 1000,
+    max_text_share: float = 1 / 16,
 ) -> list[LanguageProfile]:
     """Build one suffix automaton per language, each in its own task, from a bounded sample.
 
-    A language's sample is up to `bytes_per_language` of about 1,000 distinct texts, drawn by hash.
-    It is less if all samples together would pass `max_bytes`; automata take about 20 times that.
+    A language's sample is up to `bytes_per_language`, or less if all samples together would pass
+    `max_bytes`; automata take about 20 times that. It is filled with whole texts that each take at
+    most `max_text_share` of it, out of about `texts_per_language` distinct ones drawn by hash.
+    Only if those run out are longer ones used, shortest first, the last as far as there is room.
     Rows with a null language or without a letter teach nothing.
     """
     rows = labelled.select(
@@ -83,7 +90,7 @@ def learn_languages(
     budget = min(bytes_per_language, max_bytes // max(n_languages, 1))
 
     rows = rows.where(F.col("text").rlike(_LETTER)).withColumn("draw", F.xxhash64("text"))
-    chosen = _draw_texts(rows, budget)
+    chosen = _draw_texts(rows, budget, texts_per_language, max_text_share)
     excerpt = F.struct("draw", F.left("text", F.col("room").cast("int")).alias("text"))
     samples = (
         rows.join(F.broadcast(chosen), ["language", "draw"])

@@ -73,6 +73,17 @@ def test_unequal_samples_and_odd_rows(spark):
     assert {row.doc_id for row in found if row.lang_pred == "und"} == {901, 902, 903, 906, None}
 
 
+def test_long_texts_do_not_displace_whole_short_ones(spark):
+    short = [prose(n, 10, SYLLABLES["cc"]) for n in range(40)]
+    texts = [*short, *(prose(n, 700) for n in range(200))]
+    labelled = frame(spark, LABELLED, [(text, "aa") for text in texts])
+    (profile,) = learn_languages(labelled, bytes_per_language=4000)
+    (n_phrases,) = count_phrases(Ragged.from_bytes(pa.array(short)), [profile])
+    size = len(short[0].encode()) + 1
+    assert sum(n_phrases == 1) == 4000 // size
+    assert profile.n_bytes == 4000 // size * size - 1
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     profiles = [LanguageProfile(name, 3, SuffixAutomaton.of(b"abc")) for name in ("aa", "bb")]
     row = identify_languages(documents(spark, [(1, "abc")]), profiles).first()
