@@ -8,18 +8,19 @@ mark numbers that no rule knows, while ``the`` marks nothing, however many seeds
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import Transform, materialize, scratch_tables
-from tallyhouse.llm.pii_rules import KINDS, find_mentions
+from tallyhouse.frames import Transform, empty_frame, materialize, scratch_tables
+from tallyhouse.llm.pii_rules import KINDS, TOKEN, find_mentions, further_mentions, names_at
 from tallyhouse.llm.tasks import (
     Columns,
     attach,
@@ -45,6 +46,9 @@ _MAX_FILTER_CELLS = 2**22
 _TWO_BITS = "shiftleft(1L, int(phrase & 63)) | shiftleft(1L, int(shiftright(phrase, 6) & 63))"
 _MAX_PHRASES_PER_TASK = 500_000
 
+# Gives a list of ``(start, end, kind)`` for each text.
+_Finder = Callable[[pa.Array], Iterable[list[tuple]]]
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -69,7 +73,11 @@ def _phrases(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, singles.view(np.int64), hash_pairs(singles, np.roll(singles, -1)).view(np.int64)
 
 
-def _mentions(texts: pa.Array) -> Columns:
+def _by_shape(texts: pa.Array) -> Iterable[list[tuple]]:
+    return map(find_mentions, texts.to_pylist())
+
+
+def _mentions(texts: pa.Array, find: _Finder) -> Columns:
     words, singles, pairs = _phrases(texts)
     word_starts, word_ends = words.character_spans()
 
@@ -82,21 +90,29 @@ def _mentions(texts: pa.Array) -> Columns:
             if after + n_words <= stop:
                 yield "after", hashes[after]
 
+    rows = zip(texts.to_pylist(), find(texts), words.offsets, words.offsets[1:])
     found = [
         [
             (start, end, kind, text[start:end], list(patterns(start, end, first, stop)))
-            for start, end, kind in find_mentions(text)
+            for start, end, kind in spans
         ]
-        for text, first, stop in zip(texts.to_pylist(), words.offsets, words.offsets[1:])
+        for text, spans, first, stop in rows
     ]
     return [found]
 
 
-def _count_phrases(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Count in all texts, as ``total``, at least the phrases that `wanted` holds.
+def _scan(texts: DataFrame, find: _Finder) -> DataFrame:
+    """Return a row for each mention, with digests of its text (``key``) and its value."""
+    return (
+        with_fields(texts, _MENTIONS, partial(_mentions, find=find), "text")
+        .select(_digest("text").alias("key"), "mentions")
+        .select("key", F.inline("mentions"))
+        .withColumn("instance", _digest("value"))
+    )
 
-    A Bloom filter of bounded size keeps most other phrases out of the shuffle.
-    """
+
+def _bloom_filter(wanted: DataFrame) -> Broadcast:
+    """Share a filter of bounded size for the hashes in the column ``phrase``."""
     n_cells = min(4 << wanted.count().bit_length(), _MAX_FILTER_CELLS)
     cells = (
         wanted.groupBy(F.shiftright("phrase", 12).bitwiseAND(n_cells - 1).alias("cell"))
@@ -105,7 +121,54 @@ def _count_phrases(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     )
     table = np.zeros(n_cells, np.int64)
     table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(table)
+    return wanted.sparkSession.sparkContext.broadcast(table)
+
+
+def _may_hold(table: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+    bits = 1 << (phrases & 63) | 1 << (phrases >> 6 & 63)
+    return table[phrases >> 12 & len(table) - 1] & bits == bits
+
+
+def _occurrences(texts: DataFrame, values: DataFrame, store: Transform) -> DataFrame:
+    """Return the mentions of `values`, from token to token, that their shape does not give away."""
+
+    def describe(batch: pa.Array) -> Columns:
+        trimmed = [value.strip() for value in batch.to_pylist()]
+        tokens = [TOKEN.findall(value) for value in trimmed]
+        return trimmed, ["".join(own[:1]) for own in tokens], [len(own) for own in tokens]
+
+    schema = "value string, head string, width int"
+    values = store(with_fields(values, schema, describe, "value").where("width > 0"))
+    widths = [row.width for row in values.select("width").distinct().collect()]
+    hashes = F.explode(F.array(F.xxhash64("head"), F.xxhash64("value")))
+    shared = _bloom_filter(values.select(hashes.alias("phrase")))
+
+    def passing(text: str, spans: list[tuple[int, int]]) -> np.ndarray:
+        parts = pa.array([text[start:end] for start, end in spans], pa.binary())
+        return np.flatnonzero(_may_hold(shared.value, hash_strings(parts).view(np.int64)))
+
+    def find(batch: pa.Array) -> Iterator[list[tuple]]:
+        for text in batch.to_pylist():
+            tokens = [match.span() for match in TOKEN.finditer(text)]
+            runs = [
+                (tokens[first][0], tokens[first + width - 1][1])
+                for first in passing(text, tokens)
+                for width in widths
+                if first + width <= len(tokens)
+            ]
+            yield further_mentions(text, [runs[number] for number in passing(text, runs)])
+
+    candidates = store(_scan(texts, find).drop("value"))
+    wanted = values.select(_digest("value").alias("instance"))
+    return lookup(candidates, wanted, ["instance"], "left_semi")
+
+
+def _count_phrases(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Count in all texts, as ``total``, at least the phrases that `wanted` holds.
+
+    A Bloom filter of bounded size keeps most other phrases out of the shuffle.
+    """
+    shared = _bloom_filter(wanted)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         totals = Counter()
@@ -113,8 +176,7 @@ def _count_phrases(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             words, singles, pairs = _phrases(chunk["text"])
             last_words = words.offsets[1:][words.counts > 0] - 1
             phrases = np.concatenate([singles, np.delete(pairs, last_words)])
-            bits = 1 << (phrases & 63) | 1 << (phrases >> 6 & 63)
-            is_wanted = shared.value[phrases >> 12 & n_cells - 1] & bits == bits
+            is_wanted = _may_hold(shared.value, phrases)
             found, counts = np.unique(phrases[is_wanted], return_counts=True)
             totals.update(dict(zip(found.tolist(), counts.tolist())))
             if len(totals) > _MAX_PHRASES_PER_TASK:
@@ -138,12 +200,15 @@ def _pattern_graph(
     return store(lookup(edges, totals, _PATTERN, "inner"))
 
 
-def _bootstrap(graph: DataFrame, seeds: DataFrame, rules: Bootstrap, store: Transform) -> DataFrame:
-    """Return the ``confidence`` of the seeds and of every instance that good patterns lead to."""
+def _bootstrap(
+    graph: DataFrame, seeds: DataFrame, rules: Bootstrap, store: Transform
+) -> tuple[DataFrame, DataFrame]:
+    """Return the ``confidence`` of seeds and of what good patterns lead to, and those patterns."""
     n_doubtful = F.sum(F.when(F.isnull("confidence"), F.col("n")).otherwise(0))
     weight = F.greatest(F.max("total"), F.sum("n")) - (1 - rules.doubt) * n_doubtful + 1
     precision = F.sum(F.col("n") * F.col("confidence")) / weight
     trusted, n_found = seeds, 0
+    patterns = empty_frame(graph.sparkSession, "side string, phrase bigint")
     for _ in range(rules.max_passes):
         patterns = store(
             lookup(graph, trusted, ["instance"])
@@ -164,7 +229,40 @@ def _bootstrap(graph: DataFrame, seeds: DataFrame, rules: Bootstrap, store: Tran
         trusted, n_before, n_found = seeds.unionByName(found), n_found, found.count()
         if n_found == n_before:
             break
-    return trusted
+    return trusted, patterns
+
+
+def _proposals(texts: DataFrame, patterns: DataFrame, store: Transform) -> DataFrame:
+    """Return each name of no telling shape that `patterns` stand by, and in how many slots."""
+    shared = _bloom_filter(patterns)
+
+    def find(batch: pa.Array) -> Iterator[list[tuple]]:
+        words, singles, pairs = _phrases(batch)
+        spans = np.column_stack(words.character_spans())
+        one, two = _may_hold(shared.value, singles), _may_hold(shared.value, pairs)
+        in_slot = np.roll(one, 1) | np.roll(two, 2) | np.roll(one | two, -1)
+        for text, first, stop in zip(batch.to_pylist(), words.offsets, words.offsets[1:]):
+            yield names_at(text, spans[first:stop][in_slot[first:stop]].tolist())
+
+    slots = store(_scan(texts, find).select("*", F.inline("patterns")).drop("patterns"))
+    n_slots = F.count_distinct("key", "start").alias("n_slots")
+    return (
+        lookup(slots, patterns, _PATTERN, "inner")
+        .groupBy("instance", "value")
+        .agg(n_slots, F.max("precision").alias("precision"))
+    )
+
+
+def _believed(proposals: DataFrame, mentions: DataFrame, rules: Bootstrap) -> DataFrame:
+    """Return the ``confidence`` of the proposals that are not common words outside their slots."""
+    totals = mentions.groupBy("instance").agg(F.count_distinct("key", "start").alias("total"))
+    n_slots = F.col("n_slots")
+    share = n_slots / (n_slots + rules.doubt * (F.greatest("total", n_slots) - n_slots))
+    return (
+        proposals.join(totals, "instance")
+        .where(share >= rules.min_confidence)
+        .select("instance", (share * F.col("precision")).alias("confidence"))
+    )
 
 
 def _digest(value: Column | str) -> Column:
@@ -183,30 +281,39 @@ def find_personal_data(
     find always stays, with confidence 1. An identifier that was learned has the kind
     ``identifier`` wherever it occurs. `known_values` can add seeds, such as customer numbers, in
     a column ``value``. A null text has no spans, and rows with equal texts get equal spans.
+
+    Known values are marked whatever their shape, though not inside a longer word. A good pattern
+    proposes whatever name stands in its slot. One of six or more characters with a digit or an at
+    sign is taken at once. Any other could be a plain word, so it teaches no further pattern, and
+    the share of its occurrences that lie in such slots must reach ``rules.min_confidence``, where
+    those elsewhere count by ``rules.doubt``.
     """
     key, spans = unused_name(), unused_name()
     texts = docs.select(whole_text(text).alias("text"))
     with scratch_tables(docs.sparkSession) as store:
-        mentions = store(
-            with_fields(texts.where(F.col("text").rlike("[0-9@]")), _MENTIONS, _mentions, "text")
-            .select(_digest("text").alias(key), "mentions")
-            .select(key, F.inline("mentions"))
-            .withColumn("instance", _digest("value"))
-            .drop("value")
-        )
+        mentions = store(_scan(texts.where(F.col("text").rlike("[0-9@]")), _by_shape).drop("value"))
         seeds = mentions.where(F.isnotnull("kind")).select("instance")
         if known_values is not None:
-            seeds = seeds.union(known_values.select(_digest(F.col("value").cast("string"))))
+            trimmed = F.regexp_replace(F.col("value").cast("string"), r"(?U)^\s+|\s+$", "")
+            known = known_values.select(trimmed.alias("value"))
+            seeds = seeds.union(known.select(_digest("value")))
+            mentions = mentions.unionByName(_occurrences(texts, known, store))
         seeds = store(seeds.distinct().withColumn("confidence", F.lit(1.0)))
         graph = _pattern_graph(texts, mentions, rules.min_support, store)
-        trusted = _bootstrap(graph, seeds, rules, store)
+        trusted, patterns = _bootstrap(graph, seeds, rules, store)
+        if not patterns.isEmpty():
+            names = store(_proposals(texts, patterns, store).join(trusted, "instance", "left_anti"))
+            if not names.isEmpty():
+                further = _occurrences(texts, names.select("value"), store)
+                mentions = mentions.unionByName(further)
+                trusted = trusted.unionByName(store(_believed(names, further, rules)))
 
         kind = F.coalesce("kind", F.lit(LEARNED_KIND))
         span = F.struct("start", "end", kind.alias("kind"), "confidence").alias("span")
         order = F.array_position(F.lit([*KINDS, LEARNED_KIND]), kind)
         per_text = materialize(
             lookup(mentions.drop("patterns"), trusted, ["instance"], "inner")
-            .groupBy(key)
+            .groupBy(F.col("key").alias(key))
             .agg(F.sort_array(F.collect_set(F.struct("start", order, span)))["span"].alias(spans))
         )
     return (

@@ -6,7 +6,7 @@ fail its check. All of them take time in proportion to the text, whatever it hol
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -22,6 +22,9 @@ _IDENTIFIER = re.compile(
     r"|(?=[\w.+%/-]{0,40}[0-9@])@?\w+(?:[@.+%/-]\w+)*)"
 )
 _MIN_IDENTIFIER_LENGTH = 6
+_NAME = re.compile(r"@?\w+(?:[@.+%/-]\w+)*")
+# A word or any other sign. In scripts that do not set names off by spaces, each character is one.
+TOKEN = re.compile(r"[^\W_\u0e00-\u0eff\u2e80-\ud7ff]+|\S")
 
 
 def _digits(text: str) -> str:
@@ -68,13 +71,41 @@ def find_seeds(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
+def _covered(text: str, spans: Iterable[tuple]) -> bytearray:
+    marks = bytearray(len(text))
+    for start, end, *_ in spans:
+        marks[start:end] = b"\1" * (end - start)
+    return marks
+
+
 def find_mentions(text: str) -> list[tuple[int, int, str | None]]:
     """Return the seeds, and without a kind whatever else has the shape of an identifier."""
-    seeds, is_seed = find_seeds(text), bytearray(len(text))
-    for start, end, _ in seeds:
-        is_seed[start:end] = b"\1" * (end - start)
+    seeds = find_seeds(text)
+    is_seed = _covered(text, seeds)
     return seeds + [
         (*match.span(), None)
         for match in _IDENTIFIER.finditer(text)
         if len(match[0]) >= _MIN_IDENTIFIER_LENGTH and is_seed.find(1, *match.span()) < 0
     ]
+
+
+def names_at(text: str, words: list[tuple[int, int]]) -> list[tuple[int, int, None]]:
+    """Widen `words` to the names that they are part of, unless `find_mentions` has those."""
+    if not words:
+        return []
+    is_wanted, is_taken = _covered(text, words), _covered(text, find_mentions(text))
+    return [
+        (*match.span(), None)
+        for match in _NAME.finditer(text)
+        if is_wanted.find(1, *match.span()) >= 0 and is_taken.find(1, *match.span()) < 0
+    ]
+
+
+def further_mentions(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, int, None]]:
+    """Return the `spans` that `find_mentions` does not have, as they are or within a seed."""
+    if not spans:
+        return []
+    taken = set(find_mentions(text))
+    is_seed = _covered(text, (mention for mention in taken if mention[2]))
+    found = [(*span, None) for span in spans if is_seed.find(0, *span) >= 0]
+    return [mention for mention in found if mention not in taken]

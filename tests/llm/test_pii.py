@@ -90,6 +90,25 @@ def test_known_values_are_seeds_and_spans_are_redacted(spark):
     assert bag(redact(found).select("doc_id", "text")) == bag(expected)
 
 
+def test_values_of_any_shape_are_known_or_found_in_slots(spark):
+    values = [*(f"1000{n}" for n in range(9)), "zorbo", " Ann O'Nym ", "张三"]
+    cases = [
+        *((f"customer 1000{n}", "customer <identifier>") for n in range(10)),
+        ("customer quix.otl", "customer <identifier>"),
+        ("é ask quix.otl", "é ask <identifier>"),
+        ("«zorbo» met Ann O'Nym, not zorbos", "«<identifier>» met <identifier>, not zorbos"),
+        ("请问张三在吗 zorbo@example.org", "请问<identifier>在吗 <email>"),
+        ("customer care", "customer care"),
+        ("take care, care, care, care", "take care, care, care, care"),
+        ("", ""),
+        (None, None),
+    ]
+    docs = documents(spark, [(n, before) for n, (before, _) in enumerate(cases)])
+    known = frame(spark, "value string", [(value,) for value in values])
+    found = redact(find_personal_data(docs, known_values=known))
+    assert bag(found.select("doc_id", "text")) == bag(enumerate(after for _, after in cases))
+
+
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 
