@@ -74,6 +74,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses to convert a number of thousands of digits.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# Matches every page in which `_cue` finds an article or a main element, and some others.
+MAY_DECLARE_ARTICLE = r"(?i)<article|<main|role|itemprop"
 
 
 def _cue(tag: str, attributes: list[tuple[str, str | None]]) -> Cue:

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.dom import Cue, parse_page
+from tallyhouse.frames import Transform, scratch_tables
+from tallyhouse.llm.dom import MAY_DECLARE_ARTICLE, Cue, parse_page
 from tallyhouse.llm.ragged import offsets_of
 from tallyhouse.llm.sampling import sample_texts
 from tallyhouse.llm.tasks import Columns, whole_text, with_fields
@@ -162,6 +163,26 @@ def fit_extractor(
     return UNTRAINED.fitted(pages.forest, pages.features(), states, n_steps, pull)
 
 
+def _declaring_pages(pages: DataFrame, n_wanted: int, store: Transform) -> DataFrame:
+    """Return `n_wanted` or more distinct pages that declare an article, or all that there are.
+
+    Parsing is costly, so it starts with a part drawn by hash, which grows until it holds enough.
+    """
+
+    def declares(htmls: pa.Array) -> Columns:
+        return [[bool(_Pages([parse_page(html)]).in_article.any()) for html in htmls.to_pylist()]]
+
+    stride = max(pages.count() // (2 * n_wanted), 1)
+    while True:
+        is_drawn = F.pmod(F.xxhash64("text"), F.lit(stride)) == 0
+        part = pages.where(is_drawn & F.col("text").rlike(MAY_DECLARE_ARTICLE))
+        judged = with_fields(part, "declares boolean", declares, "text")
+        found = store(judged.where("declares").drop("declares").distinct())
+        if stride == 1 or found.count() >= n_wanted:
+            return found
+        stride = max(stride // 8, 1)
+
+
 def train_extractor(
     pages: DataFrame,
     html: str = "html",
@@ -169,15 +190,23 @@ def train_extractor(
     max_pages: int = 500,
     max_bytes: int = 8 * 2**20,
 ) -> TreeModel:
-    """Train on at most `max_pages` whole pages of `max_bytes` in all, drawn by hash.
+    """Train on at most `max_pages` whole labelled pages of `max_bytes` in all, drawn by hash.
 
-    The column `main_text` holds the right result where it is known. Other pages are labelled by
-    their markup. Without any labelled page, the result is `UNTRAINED`, which follows the cues.
+    The column `main_text` holds the right result where it is known, and those pages come first.
+    Pages whose markup declares the article fill the room that is left. Without any labelled page,
+    the result is `UNTRAINED`, which follows the cues.
     """
     truth = F.col(main_text) if main_text else F.lit(None).cast("string")
-    labelled = pages.select(whole_text(html).alias("text"), truth.alias("truth"))
-    sample = sample_texts(labelled, max_pages, max_bytes).toArrow()
-    return fit_extractor(sample["text"].to_pylist(), sample["truth"].to_pylist())
+    rows = pages.select(whole_text(html).alias("text"), truth.alias("truth"))
+    sample = sample_texts(rows.where(F.isnotnull("truth")), max_pages, max_bytes).collect()
+    n_pages = max_pages - len(sample)
+    n_bytes = max_bytes - sum(len(row.text.encode()) for row in sample)
+    if n_pages and n_bytes:
+        others = rows.where(F.isnull("truth") & (F.octet_length("text") <= n_bytes))
+        with scratch_tables(pages.sparkSession) as store:
+            declaring = _declaring_pages(others, n_pages, store)
+            sample += sample_texts(declaring, n_pages, n_bytes).collect()
+    return fit_extractor([row.text for row in sample], [row.truth for row in sample])
 
 
 def main_texts_of(htmls: list[str], model: TreeModel) -> list[str]:

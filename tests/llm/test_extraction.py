@@ -97,6 +97,17 @@ def test_labelled_pages_change_the_model(spark):
     assert main_texts_of([page], trained) == [expected] != main_texts_of([page], UNTRAINED)
 
 
+def test_the_sample_is_drawn_from_labelled_pages(spark, monkeypatch):
+    given = [(f"<p>{prose(n, 5)}", prose(n, 5)) for n in range(3)]
+    tags = ["ARTICLE", "main", "div role='main'", "div itemprop=articleBody"]
+    declared = [(f"<{tag}><p>{NOTE}", None) for tag in tags]
+    unlabelled = [(f"<!-- <article> --><p>{prose(n, 5)}", None) for n in range(300)]
+    pages = frame(spark, "html string, right string", given + declared + unlabelled)
+    monkeypatch.setattr("tallyhouse.llm.extraction.fit_extractor", zip)
+    sample = set(train_extractor(pages, main_text="right", max_pages=6))
+    assert len(sample) == 6 and set(given) < sample < {*given, *declared}
+
+
 def test_odd_rows(spark):
     cases = [
         (1, None, ""),
