@@ -2,15 +2,14 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import empty_frame, materialize, scratch_tables
 from tallyhouse.functions.text import LAZY_ICU, lower_case
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.theme_model import ThemeModel, fit_model, heaviest_slots, infer_mixes
 from tallyhouse.session import session_settings
 
 THEME_WORDS = "theme int, place int, word string, weight double"
@@ -28,11 +27,10 @@ class Themes(NamedTuple):
     mixes: DataFrame
 
 
-def _theme_words(slots: DataFrame, vocabulary: DataFrame, words_per_theme: int) -> DataFrame:
+def _theme_words(model: ThemeModel, vocabulary: DataFrame, words_per_theme: int) -> DataFrame:
     """Name the heaviest slots of each theme. Terms that share a slot share its weight by count."""
-    weighted = slots.select(
-        F.col("topic").alias("theme"),
-        F.inline(F.arrays_zip("termIndices", "termWeights")).alias("slot", "weight"),
+    weighted = vocabulary.sparkSession.createDataFrame(
+        heaviest_slots(model, 2 * words_per_theme), "theme int, slot int, weight double"
     )
     share = F.col("total") / F.sum("total").over(Window.partitionBy("theme", "slot"))
     place = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("weight"), "term"))
@@ -44,14 +42,11 @@ def _theme_words(slots: DataFrame, vocabulary: DataFrame, words_per_theme: int)
     )
 
 
-def _file_mixes(inferred: DataFrame, n_themes: int) -> DataFrame:
-    mix = F.col("mix")
+def _file_mixes(inferred: DataFrame) -> DataFrame:
     ranked = F.expr("array_sort(transform(mix, (weight, at) -> struct(-weight, at AS theme)))")
-    weight = F.when(F.array_max(mix) > 0, mix[F.col("col.theme")]).otherwise(1 / n_themes)
-    return (
-        inferred.withColumn("mix", vector_to_array("topicDistribution"))
-        .select("file_path", "mix", F.posexplode(ranked))
-        .select("file_path", (F.col("pos") + 1).alias("place"), "col.theme", weight.alias("weight"))
+    weight = F.col("mix")[F.col("col.theme")]
+    return inferred.select("file_path", "mix", F.posexplode(ranked)).select(
+        "file_path", (F.col("pos") + 1).alias("place"), "col.theme", weight.alias("weight")
     )
 
 
@@ -97,14 +92,15 @@ def learn_themes(
         )
         hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_slots)
         vectors = store(hashing.transform(bags).drop("terms").sortWithinPartitions("file_path"))
-        model = LDA(
-            k=n_themes,
-            optimizer="em",
-            maxIter=iterations,
+        model = fit_model(
+            vectors,
+            n_themes,
+            n_slots,
+            file_concentration=_CONCENTRATION,
+            theme_concentration=1 + (_CONCENTRATION - 1) * min(vocabulary.count() / n_slots, 1),
+            iterations=iterations,
             seed=seed,
-            docConcentration=[_CONCENTRATION],
-            topicConcentration=1 + (_CONCENTRATION - 1) * min(vocabulary.count() / n_slots, 1),
-        ).fit(vectors)
-        words = _theme_words(model.describeTopics(2 * words_per_theme), vocabulary, words_per_theme)
-        mixes = _file_mixes(model.transform(vectors), n_themes)
+        )
+        words = _theme_words(model, vocabulary, words_per_theme)
+        mixes = _file_mixes(infer_mixes(vectors, model, _CONCENTRATION))
         return Themes(materialize(words), materialize(mixes))

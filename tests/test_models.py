@@ -9,7 +9,11 @@ from string import ascii_lowercase
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
 
+from tallyhouse.frames import materialize
+from tallyhouse.operators import theme_model
 from tallyhouse.operators.forecast import forecast_volume
 from tallyhouse.operators.templates import learn_templates
 from tallyhouse.operators.themes import learn_themes
@@ -160,3 +164,64 @@ def test_themes_use_thousands_of_words(spark):
     assert len({(path.partition("/")[0], theme) for path, _, theme, _ in firsts}) == 2
     assert len({theme for _, _, theme, _ in firsts}) == 2
     assert len(firsts) == len(rows) and min(weight for *_, weight in firsts) > 0.6
+
+
+@pytest.fixture
+def count_vectors(spark):
+    """Files of three subjects in three partitions. Some are empty, and some slots are unused."""
+    rng = random.Random(0)
+
+    def counts(number):
+        slots = range(30 * (number % 3), 30 * (number % 3) + 40)
+        return Vectors.sparse(128, dict(Counter(rng.choices(slots, k=20 * (number % 10)))))
+
+    rows = [(str(number), counts(number)) for number in range(90)]
+    return spark.sparkContext.parallelize(rows, 3).toDF(["file_path", "features"])
+
+
+def test_theme_model_in_blocks_equals_that_of_spark_ml(count_vectors):
+    expected = LDA(
+        k=3, optimizer="em", maxIter=12, seed=5, docConcentration=[1.1], topicConcentration=1.05
+    ).fit(count_vectors)
+    model = theme_model.fit_model(count_vectors, 3, 128, 1.1, 1.05, 12, seed=5, block_pairs=50)
+    tally = np.zeros((3, 128))
+    tally[:, model.slots] = model.tally
+    assert tally == pytest.approx(expected.topicsMatrix().toArray().T, rel=1e-9)
+
+    mixes = dict(theme_model.infer_mixes(count_vectors, model, 1.1).collect())
+    # Spark starts each file's mix at random, and stops when it hardly moves. An empty file gets
+    # zeros from it, and the even mix here.
+    assert mixes == {
+        path: pytest.approx(list(mix), abs=5e-3) if any(mix) else [1 / 3] * 3
+        for path, _, mix in expected.transform(count_vectors).collect()
+    }
+
+
+def test_theme_passes_do_not_shuffle_the_word_counts(count_vectors, monkeypatch):
+    plans = []
+
+    def noting_plan(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan())
+        return materialize(rows, path)
+
+    def shuffled_columns(plan):
+        if plan.nodeName() == "Exchange":
+            yield from plan.schema().fieldNames()
+        for number in range(plan.children().size()):
+            yield from shuffled_columns(plan.children().apply(number))
+
+    monkeypatch.setattr(theme_model, "materialize", noting_plan)
+    theme_model.fit_model(count_vectors, 3, 128, 1.1, 1.05, 2, seed=5, block_pairs=50)
+    assert [list(shuffled_columns(plan)) for plan in plans] == [[], *[["block", "tally"]] * 2]
+
+
+def test_theme_mixes_repeat_with_the_seed(spark):
+    rng, terms = random.Random(0), [a + b for a in "abcdefgh" for b in "abcdefgh"]
+    rows = [(str(number), " ".join(rng.choices(terms, k=12))) for number in range(40)]
+    files = frame(spark, "file_path string, body string", rows)
+
+    def weights():
+        mixes = learn_themes(files, n_themes=3, iterations=2).mixes
+        return {(path, theme): weight for path, _, theme, weight in mixes.collect()}
+
+    assert weights() == pytest.approx(weights(), rel=1e-9)
